@@ -11,7 +11,7 @@ from markbook.analytics.performances import ATHLETE, ATHLETE_EVENT, EVENT, KNOWN
 from markbook.functions.dates import age_on
 from markbook.functions.disciplines import best_first
 from markbook.operators.audits import PLAUSIBLE_AGE
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.ranking import largest_values, quantile, value_positions
 
 FORM_DAYS = 365
@@ -28,7 +28,7 @@ def personal_bests(valid: DataFrame) -> DataFrame:
         .agg(
             F.min(best).alias("best"),
             F.count("*").alias("performances"),
-            F.size(F.collect_set("season")).cast("bigint").alias("seasons"),
+            F.count_distinct("season").alias("seasons"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )

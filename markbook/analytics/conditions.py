@@ -12,9 +12,9 @@ from markbook.analytics.performances import (
     with_median_mark,
 )
 from markbook.operators.cleaning import UNKNOWN_COUNTRY
-from markbook.scaling.graph import HUB_LINKS, WeightedLinks
-from markbook.scaling.joins import join_on
-from markbook.scaling.scratch import materialize, numbered
+from markbook.scaling.graph import WeightedLinks
+from markbook.scaling.joins import join_summary
+from markbook.scaling.scratch import materialize, numbered, scalar
 
 # One athlete's results in one event and season, within which their form counts as constant.
 SERIES = [*ATHLETE_EVENT, "season"]
@@ -84,7 +84,7 @@ def home_advantage(valid: DataFrame) -> DataFrame:
     )
 
 
-def venue_effects(valid: DataFrame, passes: int = 10, hub_links: int = HUB_LINKS) -> DataFrame:
+def venue_effects(valid: DataFrame, passes: int = 10) -> DataFrame:
     """Estimate each venue's ``par_score``: what an average athlete would score there.
 
     A score is modelled as the level of its series plus the effect of its venue. Starting from no
@@ -99,14 +99,13 @@ def venue_effects(valid: DataFrame, passes: int = 10, hub_links: int = HUB_LINKS
     venues = numbered(cells.groupBy("venue").agg(*totals), "venue_no")
     series = numbered(cells.groupBy(*SERIES).agg(F.sum("results").alias("in_series")), "series_no")
     weighed_venues = venues.selectExpr("venue", "venue_no", f"results + {VENUE_PRIOR_ROWS} AS at_venue")
-    links = materialize(
-        join_on(join_on(cells, series, SERIES), weighed_venues, ["venue"]).drop(*SERIES, "venue")
-    )
+    by_series = join_summary(cells, series, SERIES).drop(*SERIES)
+    links = materialize(join_summary(by_series, weighed_venues, ["venue"]).drop("venue"))
 
     def residual_means(source: str, target: str, rows: str) -> WeightedLinks:
         terms = [f"-results / {rows} AS weight", f"points / {rows} AS offset"]
         ends = [f"{source} AS source", f"{target} AS target"]
-        return WeightedLinks(links.selectExpr(*ends, *terms), hub_links)
+        return WeightedLinks(links.selectExpr(*ends, *terms))
 
     to_levels = residual_means("venue_no", "series_no", "in_series")
     to_effects = residual_means("series_no", "venue_no", "at_venue")
@@ -116,10 +115,10 @@ def venue_effects(valid: DataFrame, passes: int = 10, hub_links: int = HUB_LINKS
         if done % _PASSES_PER_CHECKPOINT == 0:
             effects = materialize(effects)
 
-    overall_mean = venues.agg(F.expr("sum(points) / sum(results)")).first()[0]
+    overall_mean = scalar(venues, F.expr("sum(points) / sum(results)"))
     return venues.join(effects.toDF("venue_no", "effect"), "venue_no").select(
         "venue",
         F.expr("results AS performances"),
         F.expr("points / results AS mean_score"),
-        (F.col("effect") + F.lit(overall_mean)).alias("par_score"),
+        (F.col("effect") + overall_mean).alias("par_score"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from markbook.analytics.performances import ATHLETE, KNOWN_COUNTRY
 from markbook.functions.spelling import letters_only, minhash_bands, trigrams, without_accents
 from markbook.scaling.graph import connected_components
-from markbook.scaling.joins import TILE_ROWS, join_on, matching_pairs
+from markbook.scaling.joins import join_summary, matching_pairs
 from markbook.scaling.partitioning import spread
 from markbook.scaling.scratch import materialize, numbered
 
@@ -32,7 +32,7 @@ def _may_have_a_near_name(dated: DataFrame) -> DataFrame:
                 if(length(folded) <= {2 * _END_LETTERS}, xxhash64(sex, dob), NULL))) AS block""",
     ).dropna()
     shared = ends.groupBy("block").count().where("count > 1")
-    return dated.join(join_on(ends, shared, ["block"], "left_semi"), "profile_no", "left_semi")
+    return dated.join(join_summary(ends, shared, ["block"], "left_semi"), "profile_no", "left_semi")
 
 
 def _link_groups(profiles: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _links(profiles: DataFrame) -> DataFrame:
         .agg(F.min("profile_no").alias("a"), F.expr("bool_or(anchor) AND count(*) > 1 AS links"))
         .where("links")
     )
-    return join_on(members, firsts, group).selectExpr("a", "profile_no AS b")
+    return join_summary(members, firsts, group).selectExpr("a", "profile_no AS b")
 
 
 def athlete_identities(valid: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def athlete_identities(valid: DataFrame) -> DataFrame:
         F.expr("min(struct(dob IS NULL AS undated, dob, competitor, nat_full)) AS head"),
         F.count("*").alias("profiles"),
     )
-    together = join_on(linked, heads, ["person"]).select(
+    together = join_summary(linked, heads, ["person"]).select(
         *PROFILE, "head.competitor", "head.dob", "head.nat_full", "profiles"
     )
     alone = assigned.where("person IS NULL").selectExpr(*PROFILE, "competitor", "dob", "nat_full", "1L")
@@ -98,7 +98,7 @@ def athlete_identities(valid: DataFrame) -> DataFrame:
     return together.toDF(*names).union(alone.toDF(*names))
 
 
-def similar_names(valid: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def similar_names(valid: DataFrame) -> DataFrame:
     """Pairs of names within one sex and country whose letter trigrams mostly agree.
 
     Candidates come from MinHash buckets and are then verified, so every ``similarity`` is the exact
@@ -113,7 +113,7 @@ def similar_names(valid: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     bands = minhash_bands(F.col("grams"), _BANDS, _ROWS_PER_BAND).alias("bands")
     hashed = materialize(spread(names).select("name_no", F.xxhash64("sex", "nat_full").alias("pool"), bands))
     buckets = hashed.withColumn("band", F.explode("bands")).selectExpr("name_no", "band ^ pool AS bucket")
-    candidates = matching_pairs(buckets, ["bucket"], F.expr("a_name_no < b_name_no"), tile_rows)
+    candidates = matching_pairs(buckets, ["bucket"], F.expr("a_name_no < b_name_no"))
 
     def side(letter: str) -> DataFrame:
         return names.toDF(*(f"{letter}_{column}" for column in names.columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.analytics.performances import ATHLETE, ATHLETE_EVENT, EVENT, KNOWN_COUNTRY
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
 from markbook.scaling.ranking import largest_values
 from markbook.scaling.scratch import materialize
 
@@ -106,7 +106,7 @@ def meetings(valid: DataFrame) -> DataFrame:
     """Rebuild competitions from consecutive days at a venue; ``strength`` sums the ten best scores."""
     placed = valid.dropna(subset="venue")
     rows = materialize(placed.select(*ATHLETE_EVENT, "venue", "date", "nat_full", "result_score"))
-    held = join_on(rows, _meeting_days(rows), ["venue", "date"])
+    held = join_summary(rows, _meeting_days(rows), ["venue", "date"])
     fields = held.groupBy(*MEETING).agg(
         F.count_distinct(F.struct(*ATHLETE)).alias("athletes"),
         F.count_distinct(*EVENT).alias("events"),

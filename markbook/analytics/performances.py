@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from markbook.functions.dates import age_on
 from markbook.functions.disciplines import RELAYS
 from markbook.operators.cleaning import UNKNOWN_COUNTRY
-from markbook.scaling.joins import join_on
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.joins import join_summary
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.ranking import value_at, value_positions
 
 # The lists carry no athlete id. A null birth date is a value like any other in these keys.
@@ -66,4 +66,4 @@ def with_median_mark(valid: DataFrame) -> DataFrame:
     """Add each event's exact lower median as ``median_mark``. ``valid`` is read twice."""
     middle = value_at("mark_numeric", F.expr("ceil(total / 2)")).alias("median_mark")
     medians = value_positions(valid, EVENT, "mark_numeric").groupBy(*EVENT).agg(middle)
-    return join_on(valid, medians, EVENT)
+    return join_summary(valid, medians, EVENT)

@@ -11,7 +11,7 @@ from markbook.analytics.performances import (
     rankable_rows,
 )
 from markbook.functions.disciplines import best_first
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.ranking import quantile, value_at, value_positions
 from markbook.schema import BIGINT, DATE, DOUBLE, INT, declare
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from markbook.analytics.performances import EVENT, KNOWN_COUNTRY, PERFORMANCE_KEY
 from markbook.functions.disciplines import best_first
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
 from markbook.scaling.scratch import materialize
 
 NATIONAL_EVENT = ["nat_full", *EVENT]
@@ -57,7 +57,7 @@ def record_gaps(valid: DataFrame) -> DataFrame:
     national_record = F.when(F.expr(KNOWN_COUNTRY), F.abs(_best_of_earlier_days(NATIONAL_EVENT)))
     national = national_days.select(*NATIONAL_EVENT, "date", national_record.alias("national_record"))
     records = join_on(national, overall, [*EVENT, "date"])
-    return join_on(rows, records, [*NATIONAL_EVENT, "date"]).selectExpr(
+    return join_summary(rows, records, [*NATIONAL_EVENT, "date"]).selectExpr(
         *PERFORMANCE_KEY,
         "nat_full",
         "standing_record",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.analytics.performances import ATHLETE_EVENT, EVENT, PERFORMANCE_KEY
-from markbook.scaling.graph import HUB_LINKS, WeightedLinks
-from markbook.scaling.joins import TILE_ROWS, join_on, matching_pairs
+from markbook.scaling.graph import WeightedLinks
+from markbook.scaling.joins import join_summary, matching_pairs
 from markbook.scaling.scratch import materialize, numbered
 
 RACE = ["venue", "date", "heat", *EVENT]
@@ -27,7 +27,7 @@ def race_entries(valid: DataFrame) -> DataFrame:
     )
 
 
-def head_to_head(valid: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def head_to_head(valid: DataFrame) -> DataFrame:
     """One row per athlete and rival they have beaten in an event, with the score between them.
 
     The result itself has a row per pair. Each pair is met once per race and summed for both
@@ -38,7 +38,7 @@ def head_to_head(valid: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
         *RACE, "place", F.struct("competitor", "dob").alias("athlete")
     )
     return (
-        matching_pairs(entries, RACE, decided_once, tile_rows)
+        matching_pairs(entries, RACE, decided_once)
         .groupBy(*EVENT, "a_athlete", "b_athlete")
         .agg(
             F.expr("count_if(a_place < b_place) AS a_wins"),
@@ -86,10 +86,10 @@ def _contested_entries(entries: DataFrame) -> DataFrame:
         "race_no",
     )
     slots = races.selectExpr(*RACE, "race_no", "inline(places)")
-    return join_on(entries, slots, [*RACE, "place"]).drop("venue", "date", "heat")
+    return join_summary(entries, slots, [*RACE, "place"]).drop("venue", "date", "heat")
 
 
-def athlete_strength(valid: DataFrame, iterations: int = 20, hub_links: int = HUB_LINKS) -> DataFrame:
+def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank within each event, in which athletes pass their strength to those who beat them.
 
     No pairs are formed. Athletes pay one share per defeat into their place in each race, and a
@@ -104,8 +104,8 @@ def athlete_strength(valid: DataFrame, iterations: int = 20, hub_links: int = HU
     events = athletes.groupBy(*EVENT).agg(
         F.expr("1 / count(*) AS even_share"), F.expr("-1 - min(athlete_no) AS pool_no")
     )
-    members = join_on(athletes, events, EVENT)
-    in_races = join_on(entries, athletes, ATHLETE_EVENT).selectExpr(
+    members = join_summary(athletes, events, EVENT)
+    in_races = join_summary(entries, athletes, ATHLETE_EVENT).selectExpr(
         "athlete_no",
         "race_no",
         "place AS pays_at",
@@ -136,7 +136,7 @@ def athlete_strength(valid: DataFrame, iterations: int = 20, hub_links: int = HU
         "takes AS weight",
         "base AS offset",
     )
-    pay, take = WeightedLinks(paying, hub_links), WeightedLinks(taking, hub_links)
+    pay, take = WeightedLinks(paying), WeightedLinks(taking)
 
     worst_first = Window.partitionBy("node.race_no").orderBy(F.desc("node.place"))
     paid_by_worse = F.sum("value").over(worst_first.rowsBetween(Window.unboundedPreceding, -1))

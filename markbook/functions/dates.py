@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 # Ages ignore leap days, so they rise a few days before the birthday.
 DAYS_PER_YEAR = 365
 
+_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 _PRINTED_DATE = r"^[0-9]{1,2} +[A-Za-z]{3} +(?!0000)[0-9]{4}\z"
+# Most dates have this shape, exist for certain, and are cut apart at half the cost of a formatter.
+_USUAL_DATE = rf"^(?:0[1-9]|1[0-9]|2[0-8]) (?:{'|'.join(_MONTHS)}) [12][0-9]{{3}}\z"
 
 
 def parse_date(text: Column) -> Column:
     """Read a date such as ``04 MAY 1999``, in any case. Partial or impossible dates give null."""
-    compact = F.when(text.rlike(_PRINTED_DATE), F.replace(text, F.lit(" ")))
-    return F.try_to_date(compact, "dMMMyyyy")
+    day, year = F.substring(text, 1, 2).cast("int"), F.substring(text, 8, 4).cast("int")
+    month = F.find_in_set(F.substring(text, 4, 3), F.lit(",".join(_MONTHS)))
+    any_spelling = F.try_to_date(F.replace(text, F.lit(" ")), "dMMMyyyy")
+    usual = F.when(text.rlike(_USUAL_DATE), F.make_date(year, month, day))
+    return usual.when(text.rlike(_PRINTED_DATE), any_spelling)
 
 
 def age_on(date: Column, dob: Column) -> Column:

@@ -1,7 +1,8 @@
 """The event taxonomy: standard discipline names, event classes and which mark is better."""
 
-import json
 from collections.abc import Mapping
+from functools import reduce
+from itertools import chain
 from types import MappingProxyType
 
 from pyspark.sql import Column
@@ -38,14 +39,10 @@ def normalize_discipline(slug: Column, aliases: Mapping[str, str] = BUILT_IN_ALI
     occur and then one variant ending is removed. Apply this to raw slugs only: a second
     application would remove a second ending.
     """
-    targets = F.from_json(F.lit(json.dumps(dict(aliases))), "map<string,string>")
-    # The fold also ends the fused code stage here. Fused whole, cleaning compiles to one method
-    # that is too long for the JVM's compiler and runs several times slower.
-    respelled = F.aggregate(
-        F.map_entries(targets), slug, lambda text, alias: F.replace(text, alias.key, alias.value)
-    )
-    stripped = F.regexp_replace(respelled, _VARIANT_ENDING, "")
-    return F.coalesce(F.try_element_at(targets, slug), stripped)
+    pairs = [(F.lit(alias), F.lit(target)) for alias, target in aliases.items()]
+    whole_slug = F.try_element_at(F.create_map(*chain(*pairs)).cast("map<string,string>"), slug)
+    respelled = reduce(lambda text, pair: F.replace(text, *pair), pairs, slug)
+    return F.coalesce(whole_slug, F.regexp_replace(respelled, _VARIANT_ENDING, ""))
 
 
 def classify_event(event_type: Column) -> Column:

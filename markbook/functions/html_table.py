@@ -15,22 +15,33 @@ from pyspark import cloudpickle
 RESULTS_CLASS = "records-table"
 
 # HTML elements that have no content and no end tag.
-_VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
+_VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr".split()
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MARKUP = re.compile(
-    rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</script\s*>|\Z)
-      | style(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</style\s*>|\Z)
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | [!?][^>]*+>
-    )""",
-    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+_ATTRIBUTES = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_OPENS = rf"{_ATTRIBUTES}(?<!/)>"
+_IGNORED = (
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
+    rf"|<script{_OPENS}.*?(?:</script\s*>|\Z)|<style{_OPENS}.*?(?:</style\s*>|\Z)"
 )
+_MARKUP = re.compile(rf"{_IGNORED}|<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>", _FLAGS)
+
+
+def _inline(inside: str) -> str:
+    """A pattern for text with comments, images, breaks and closed elements around ``inside``."""
+    elements = "|".join(rf"<{name}{_OPENS}{inside}</{name}>" for name in ("a", "span", "b"))
+    return rf"[^<]*+(?:(?!</)(?>{elements}|<(?:img|br){_ATTRIBUTES}>|<!--.*?-->)[^<]*+)*+"
+
+
+# Nearly all tables are tidy: every element is closed, and cells hold only simple inline markup.
+_OTHER_TAG = rf"<(?!table[\s/>])/?[a-z][^\s/>]*+{_ATTRIBUTES}>"
+_NEXT_TABLE = re.compile(rf"(?:[^<]++|{_IGNORED}|{_OTHER_TAG})*+<table({_OPENS})", _FLAGS)
+_CONTENT = _inline(_inline("[^<]*+"))
+_CELLS = rf"(?:\s*+(?:<td{_OPENS}{_CONTENT}</td>|<th>[^<]*+</th>))*+\s*+"
+_ROWS = rf"(?:\s*+<tr{_OPENS}{_CELLS}</tr>)*+\s*+"
+_BODY = re.compile(rf"\s*+(?:<thead>{_ROWS}</thead>\s*+)?<tbody{_OPENS}({_ROWS})</tbody>", _FLAGS)
+_ROW_OR_CELL = re.compile(rf"<t(?:(r){_OPENS}|d{_OPENS}({_CONTENT}))", _FLAGS)
 
 # Executors receive this module with the job, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,26 +52,36 @@ def _is_results_table(attributes: str) -> bool:
     return RESULTS_CLASS in unescape(values.get("class", "")).split()
 
 
-def _cell_spans(tags: Iterable[tuple[str | None, str]]) -> list[list[list]]:
-    """For each row of the results body, give each cell's start and end as numbers of text pieces.
+def _tidy_cells(html: str) -> list[list[str]] | None:
+    """The markup inside each cell, by row, if the results table is tidy; else None."""
+    table = _NEXT_TABLE.match(html)
+    while table and not _is_results_table(table[1][:-1]):
+        table = _NEXT_TABLE.match(html, table.end())
+    body = table and _BODY.match(html, table.end())
+    if not body:
+        return None
+    rows = []
+    for starts_row, markup in _ROW_OR_CELL.findall(body[1]):
+        if starts_row:
+            rows.append([])
+        else:
+            rows[-1].append(markup)
+    return rows
 
-    A cell that is still open when the page ends has None for its end.
-    """
+
+def _nested_cells(html: str) -> list[list[str]]:
+    """The markup inside each cell, by row, found by following the open elements tag by tag."""
     rows, open_names, open_rows, open_cells = [], [], [], []
     in_body = False
     depth = 0  # Of the results table once it is found, then of its first body.
-    for number, (tag, attributes) in enumerate(tags, start=1):
-        if tag is None:
-            continue
-        name = tag.lower()
-        if name[0] == "/":
-            name = name[1:]
-        elif name in _VOID_ELEMENTS:
+    for markup in _MARKUP.finditer(html):
+        name, attributes = (markup[1] or "").lower(), markup[2]
+        if not name or name in _VOID_ELEMENTS:
             continue
-        else:
+        if not name.startswith("/"):
             open_names.append(name)
             if in_body and name == "td":
-                open_cells.append([number, None])
+                open_cells.append([markup.end(), len(html)])
                 for row in open_rows:
                     row.append(open_cells[-1])
             elif in_body and name == "tr":
@@ -72,31 +93,36 @@ def _cell_spans(tags: Iterable[tuple[str | None, str]]) -> list[list[list]]:
                 depth = len(open_names)
             if not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
                 continue
-        # An end tag closes its element and all that is still open inside; a stray one is ignored.
-        while name in open_names:
+        # An element ends together with all that is still open inside; a stray end tag is ignored.
+        name, closed = name.removeprefix("/"), None
+        while closed != name and name in open_names and len(open_names) >= depth:
             closed = open_names.pop()
-            if len(open_names) < depth:
-                return rows
             if in_body and closed == "td":
-                open_cells.pop()[1] = number
+                open_cells.pop()[1] = markup.start()
             elif in_body and closed == "tr":
                 open_rows.pop()
-            if closed == name:
-                break
-    return rows
+        if len(open_names) < depth:
+            break
+    return [[html[start:end] for start, end in row] for row in rows]
+
+
+def _text(markup: str) -> str:
+    if "<" in markup or "&" in markup:
+        markup = "".join(map(unescape, _MARKUP.split(markup)[::3]))
+    return markup.strip()
 
 
 def table_rows(html: str | None) -> list[list[str]]:
     """The decoded, trimmed cell texts of each row in the first body of the first results table."""
-    pieces = _MARKUP.split(html or "")
-    texts = [unescape(text) if "&" in text else text for text in pieces[::3]]
-    spans = _cell_spans(zip(pieces[1::3], pieces[2::3]))
-    return [["".join(texts[start:end]).strip() for start, end in row] for row in spans]
+    rows = _tidy_cells(html or "")
+    if rows is None:
+        rows = _nested_cells(html or "")
+    return [list(map(_text, row)) for row in rows]
 
 
 def replace_html_with_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: drop the ``html`` column and append its `table_rows`."""
     for batch in batches:
-        rows = (table_rows(page.as_py()) for page in batch.column("html"))
-        parsed = pa.array(rows, pa.list_(pa.list_(pa.string())), size=batch.num_rows)
+        rows = [table_rows(page.as_py()) for page in batch.column("html")]
+        parsed = pa.array(rows, pa.list_(pa.list_(pa.string())))
         yield batch.drop_columns("html").append_column("table_rows", parsed)

@@ -26,8 +26,8 @@ def letters_only(text: Column) -> Column:
 
 
 def trigrams(letters: Column) -> Column:
-    """The sorted set of all runs of three consecutive characters."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))"), 1)))
+    """The set of all runs of three consecutive letters."""
+    return F.array_distinct(F.regexp_extract_all(letters, F.lit(r"(?=(\p{L}{3}))"), 1))
 
 
 def minhash_bands(tokens: Column, bands: int, rows_per_band: int) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from markbook.scaling.joins import broadcast_if_small
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.joins import join_summary
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.scratch import materialize
 from markbook.schema import DOUBLE
 
@@ -41,7 +41,7 @@ def _solve(equations: pd.Series) -> pd.Series:
 
 def _with_terms(rows: DataFrame, curves: DataFrame) -> DataFrame:
     spread = "(mark_numeric - middle_mark) / mark_range"
-    return rows.join(curves, CURVE, "left").selectExpr(
+    return join_summary(rows, curves, CURVE, "left").selectExpr(
         "*",
         f"greatest(-{_FENCE}, least({_FENCE}, {spread})) AS x",
         "if(wind BETWEEN -10 AND 0, -wind, 0) AS headwind",
@@ -51,7 +51,7 @@ def _with_terms(rows: DataFrame, curves: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame, curves: DataFrame, trust: str) -> DataFrame:
     sums = (f"sum(trust * {a} * {b})" for a in _TERMS for b in (*_TERMS, "result_score"))
-    fitted = (
+    return (
         _with_terms(training, curves)
         .where(f"middle_mark IS NOT NULL AND abs(x) < {_FENCE}")
         .withColumn("trust", F.expr(trust))
@@ -60,7 +60,6 @@ def _fit(training: DataFrame, curves: DataFrame, trust: str) -> DataFrame:
         .withColumn("weights", _solve("equations"))
         .drop("equations")
     )
-    return broadcast_if_small(materialize(fitted))
 
 
 def scoring_curves(training: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def scoring_curves(training: DataFrame) -> DataFrame:
             "baseline_score",
         )
     )
-    first_fit = _fit(training, broadcast_if_small(materialize(scales)), "1D")
+    first_fit = _fit(training, scales, "1D")
     miss = f"(result_score - ({_PREDICTION})) / {_TOLERATED_POINTS}"
     return _fit(training, first_fit, f"1 / (1 + pow({miss}, 2))")
 

@@ -13,7 +13,7 @@ from markbook.operators.cleaning import (
     type_columns,
 )
 from markbook.scaling.joins import join_on
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.ranking import with_rank
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_COLUMNS, LIST_KEY, ORIGIN, RAW_COLUMNS

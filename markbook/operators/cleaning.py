@@ -14,6 +14,7 @@ from markbook.functions.dates import age_on, parse_date
 from markbook.functions.disciplines import BUILT_IN_ALIASES, classify_event, normalize_discipline
 from markbook.functions.numbers import null_if_missing, parse_mark, to_finite, to_whole
 from markbook.functions.venues import venue_code
+from markbook.scaling.evaluation import compile_apart
 from markbook.schema import CLEANED_COLUMNS, RAW_COLUMNS
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -40,6 +41,14 @@ def _mark() -> Column:
     return parse_mark(F.col("mark"))
 
 
+@cache
+def _event(discipline: str, event_type: str, aliases: tuple[tuple[str, str]]) -> dict[str, Column]:
+    return {
+        "normalized_discipline": normalize_discipline(F.col(discipline), dict(aliases)),
+        "track_field": classify_event(F.col(event_type)),
+    }
+
+
 def drop_missing_tokens(raw: DataFrame) -> DataFrame:
     """Turn missing-value tokens into nulls in whichever raw columns are present."""
     present = [name for name in raw.columns if name in RAW_COLUMNS]
@@ -69,12 +78,7 @@ def with_event(
     event_type: str = "type",
 ) -> DataFrame:
     """Set ``normalized_discipline`` and ``track_field`` from the two named columns."""
-    return rows.withColumns(
-        {
-            "normalized_discipline": normalize_discipline(F.col(discipline), aliases),
-            "track_field": classify_event(F.col(event_type)),
-        }
-    )
+    return rows.withColumns(_event(discipline, event_type, tuple(aliases.items())))
 
 
 def country_codes() -> dict[str, Column]:
@@ -110,9 +114,11 @@ def derive_columns(
     """Take rows from `type_columns` to the 21 cleaned columns; others pass through before them."""
     carried = [name for name in typed.columns if name not in CLEANED_COLUMNS]
     return (
-        with_event(typed, aliases)
+        compile_apart(typed)
+        .transform(with_event, aliases)
         .transform(with_mark)
         .transform(with_dates)
+        .transform(compile_apart)
         .transform(with_countries, countries)
         .select(*carried, *CLEANED_COLUMNS)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from markbook.functions.html_table import replace_html_with_rows
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
 from markbook.scaling.scratch import materialize
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RAW_PERFORMANCES, TEXT
 
@@ -68,7 +68,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def _with_end_page(parsed: DataFrame) -> DataFrame:
     ends = parsed.where("ends_list").groupBy(*ATTEMPT_KEY).agg(F.min("page").alias("end_page"))
-    return join_on(parsed.drop("results"), ends, ATTEMPT_KEY, "left")
+    return join_summary(parsed.drop("results"), ends, ATTEMPT_KEY, "left")
 
 
 def judge_attempts(parsed: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def attempt_rows(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     pages = parsed.where("page >= 1 AND usable_rows > 0").select(*ATTEMPT_KEY, "page", "results")
     cells = (f"cells[{place}] AS {name}" for name, place in CELL_OF_COLUMN.items())
     return (
-        join_on(pages, chosen, ATTEMPT_KEY)
+        join_summary(pages, chosen, ATTEMPT_KEY)
         .where("page < end_page")
         .withColumn("cells", F.explode("results"))
         .selectExpr(*chosen.columns, *cells)

@@ -1,14 +1,16 @@
 """How lists changed from one fetch to the next.
 
-Results are compared without their rank, which shifts whenever a result is added. Windows run over
-the attempts of one list or the sightings of one result on it, never over a list's rows.
+Results are compared without their rank, which shifts whenever a result is added. Seeing a result
+in an attempt gives it a period that lasts until the list's next attempt; where one period ends and
+the next begins, nothing changed. That is found by aggregation, so only real changes reach a window.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.operators.extraction import attempt_rows
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.scratch import materialize
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RESULT_COLUMNS, TIMESTAMP, declare
 
 LISTED_RESULT = [*LIST_KEY, *RESULT_COLUMNS]
@@ -26,33 +28,65 @@ _BY_RESULT = ["competitor", *(name for name in LISTED_RESULT if name != "competi
 
 
 def in_sequence(attempts: DataFrame) -> DataFrame:
-    """The complete attempts with rows, each with the times of its neighbours and of the last."""
+    """The complete attempts with rows, each with the times of its neighbours and of the last.
+
+    Neighbours are looked for within the day and then among the list's days, so a list that is
+    fetched very often is not sorted in one task.
+    """
+    with_rows = attempts.where("usable_rows > 0")
+    dated = materialize(with_rows.selectExpr(*ATTEMPT_KEY, "end_page", "date(fetched_at) AS day"))
     whole_list = Window.partitionBy(*LIST_KEY)
-    by_time = whole_list.orderBy("fetched_at")
-    return attempts.where("usable_rows > 0").select(
+    days = (
+        dated.groupBy(*LIST_KEY, "day")
+        .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        .select(
+            *LIST_KEY,
+            "day",
+            F.lag("last").over(whole_list.orderBy("day")).alias("day_before"),
+            F.lead("first").over(whole_list.orderBy("day")).alias("day_after"),
+            F.max("last").over(whole_list).alias("merged_through"),
+        )
+    )
+    same_day = Window.partitionBy(*LIST_KEY, "day").orderBy("fetched_at")
+    sequenced = join_on(dated, days, [*LIST_KEY, "day"]).select(
         *ATTEMPT_KEY,
         "end_page",
-        F.lag("fetched_at").over(by_time).alias("previous_fetched_at"),
-        F.lead("fetched_at").over(by_time).alias("next_fetched_at"),
-        F.max("fetched_at").over(whole_list).alias("merged_through"),
+        F.coalesce(F.lag("fetched_at").over(same_day), "day_before").alias("previous_fetched_at"),
+        F.coalesce(F.lead("fetched_at").over(same_day), "day_after").alias("next_fetched_at"),
+        "merged_through",
+    )
+    return materialize(sequenced)
+
+
+def _sightings(parsed: DataFrame, sequence: DataFrame) -> DataFrame:
+    period = {"fetched_at": "valid_from", "next_fetched_at": "valid_to"}
+    return attempt_rows(parsed, sequence).withColumnsRenamed(period).select(*LISTING_HISTORY.names)
+
+
+def _boundaries(periods: DataFrame) -> DataFrame:
+    """For each ``moment`` that bounds a period: whether the result is ``shown`` and ``was_shown``."""
+    ends = "stack(2, valid_from, true, valid_to, false) AS (moment, begins)"
+    return (
+        periods.selectExpr(*_BY_RESULT, "merged_through", ends)
+        .dropna(subset="moment")
+        .groupBy(*_BY_RESULT, "merged_through", "moment")
+        .agg(F.bool_or("begins").alias("shown"), F.expr("bool_or(NOT begins) AS was_shown"))
     )
 
 
 def changes_between_attempts(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
     """Count the results that each attempt added, removed and kept, against the one before."""
-    attempt = [*ATTEMPT_KEY, "previous_fetched_at"]
-    last_seen = F.lag("fetched_at").over(Window.partitionBy(*_BY_RESULT).orderBy("fetched_at"))
-    shown_before = F.lag("shown", 1, 0).over(Window.partitionBy(*LIST_KEY).orderBy("fetched_at"))
-    return (
-        attempt_rows(parsed, in_sequence(attempts))
-        .select(*attempt, *RESULT_COLUMNS)
-        .distinct()
-        .withColumn("last_seen", last_seen)
-        .groupBy(*attempt)
-        .agg(F.count("*").alias("shown"), F.expr("count_if(last_seen = previous_fetched_at) AS kept"))
-        .withColumn("shown_before", shown_before)
-        .selectExpr(*attempt, "shown - kept AS added", "shown_before - kept AS removed", "kept")
+    sequence = in_sequence(attempts)
+    counts = (
+        _boundaries(_sightings(parsed, sequence))
+        .groupBy(*LIST_KEY, F.expr("moment AS fetched_at"))
+        .agg(
+            F.expr("count_if(NOT was_shown) AS added"),
+            F.expr("count_if(NOT shown) AS removed"),
+            F.expr("count_if(shown AND was_shown) AS kept"),
+        )
     )
+    return join_on(sequence.select(*ATTEMPT_KEY, "previous_fetched_at"), counts, ATTEMPT_KEY)
 
 
 def unmerged_attempts(attempts: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,31 +99,20 @@ def unmerged_attempts(attempts: DataFrame, history: DataFrame) -> DataFrame:
 def extend_history(history: DataFrame, parsed: DataFrame, unmerged: DataFrame) -> DataFrame:
     """The full new history of the lists that have `unmerged_attempts`.
 
-    A sighting is a period from its attempt to the next, and a period that was open now ends at the
-    first new attempt. Periods of a result that touch are then joined into one.
+    A period that was open now ends at the list's first new attempt, unless that attempt carries
+    it on.
     """
-    sighted = (
-        attempt_rows(parsed, unmerged)
-        .withColumnsRenamed({"fetched_at": "valid_from", "next_fetched_at": "valid_to"})
-        .select(*LISTING_HISTORY.names)
-        .distinct()
-    )
     first_attempts = unmerged.where("previous_fetched_at IS NULL")
     carried = (
-        join_on(history.drop("merged_through"), first_attempts, LIST_KEY)
+        join_summary(history.drop("merged_through"), first_attempts, LIST_KEY)
         .withColumn("valid_to", F.coalesce("valid_to", "fetched_at"))
         .select(*LISTING_HISTORY.names)
     )
-    return _join_touching(carried.unionByName(sighted))
-
-
-def _join_touching(periods: DataFrame) -> DataFrame:
-    by_time = Window.partitionBy(*_BY_RESULT).orderBy("valid_from")
-    opens = ~F.lag("valid_to").over(by_time).eqNullSafe(F.col("valid_from"))
-    goes_on = F.lead("valid_from").over(by_time) == F.col("valid_to")
+    next_change = F.lead("moment").over(Window.partitionBy(*_BY_RESULT).orderBy("moment"))
     return (
-        periods.withColumns({"opened_at": F.when(opens, F.col("valid_from")), "goes_on": goes_on})
-        .withColumn("valid_from", F.max("opened_at").over(by_time))
-        .where("goes_on IS NOT TRUE")
+        _boundaries(carried.unionByName(_sightings(parsed, unmerged)))
+        .where("shown != was_shown")
+        .withColumns({"valid_from": F.col("moment"), "valid_to": next_change})
+        .where("shown")
         .select(*LISTING_HISTORY.names)
     )

@@ -13,7 +13,7 @@ from markbook.functions.csv_text import (
 )
 from markbook.functions.disciplines import BUILT_IN_ALIASES, normalize_discipline
 from markbook.operators.cleaning import clean, with_event
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_summary
 from markbook.schema import CLEANED_COLUMNS, RAW_COLUMNS
 from markbook.scope import ALL_TIME, SEASONS
 
@@ -108,12 +108,13 @@ def file_rows(parsed: DataFrame, carry: Sequence[str]) -> DataFrame:
     """
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in RAW_COLUMNS)
     readable = "if(status = 'ok', records, NULL)"
-    quoted = (f"get(fields, places[{no}]) AS {name}" for no, name in enumerate(RAW_COLUMNS))
+    values = F.transform(F.expr("transform(places, place -> get(fields, place))"), field_value)
+    named = (f"values[{number}] AS {name}" for number, name in enumerate(RAW_COLUMNS))
     return (
         parsed.withColumn("places", F.expr(f"array({places})"))
-        .selectExpr("file_id", *carry, "places", f"posexplode({readable}) AS (place, fields)")
-        .selectExpr("file_id", "place + 1 AS row_no", *carry, *quoted)
-        .withColumns({name: field_value(F.col(name)) for name in RAW_COLUMNS})
+        .selectExpr("file_id", *carry, "places", f"posexplode({readable}) AS (record_no, fields)")
+        .withColumn("values", values)
+        .selectExpr("file_id", "record_no + 1 AS row_no", *carry, *named)
     )
 
 
@@ -144,7 +145,7 @@ def clean_lists(
     ``venue_country``, not even ``Unknown``.
     """
     groups = file_groups(parsed, aliases).where("has_mark")
-    usable = join_on(_with_group(parsed, aliases), groups, FILE_GROUP)
+    usable = join_summary(_with_group(parsed, aliases), groups, FILE_GROUP)
     return (
         clean(file_rows(usable, [*PATH_KEY, "has_venue"]), countries, aliases)
         .transform(with_event, aliases, "path_discipline", "path_type")

@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 
 from markbook.operators import coverage, extraction
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
 from markbook.scaling.scratch import materialize
-from markbook.schema import BIGINT, LIST_KEY, TIMESTAMP, declare
+from markbook.schema import LIST_KEY
 from markbook.scope import SEASONS, Scope
-from markbook.sources.stores import KeyedStore
-
-QUEUE = declare(
-    [*LIST_KEY, "status", "settled_at", "tries", "row_count"],
-    settled_at=TIMESTAMP,
-    tries=BIGINT,
-    row_count=BIGINT,
-)
 
 
 class Backfill:
@@ -28,7 +20,7 @@ class Backfill:
     def __init__(self, warehouse: Warehouse, as_of: date) -> None:
         self._warehouse = warehouse
         self._as_of = as_of
-        self._queue = KeyedStore(warehouse.state / "backfill_queue", QUEUE, LIST_KEY)
+        self._queue = warehouse.backfill_queue
         self._queue.recover()
 
     def enqueue(self, requests: DataFrame, catalog: DataFrame) -> None:
@@ -48,32 +40,43 @@ class Backfill:
 
     def pending_years(self) -> list[int]:
         """The years that still have pending lists, oldest first."""
-        return sorted(row.list_year for row in self._pending().select("list_year").distinct().collect())
+        years = self._pending().select("list_year").distinct()
+        return sorted(row.list_year for row in years.collect())
+
+    def work_year_by_year(self, pages: DataFrame) -> None:
+        """Work through the whole queue, committing after each year."""
+        self._register_finished()
+        for year in self.pending_years():
+            self.work(pages, [year])
 
-    def work(self, pages: DataFrame, years: Sequence[int] | None = None) -> None:
-        """Settle the pending lists of ``years``, by default of all, from the pages stored so far.
+    def work(self, pages: DataFrame, years: Sequence[int]) -> None:
+        """Settle the pending lists of ``years`` from the pages stored so far.
 
         Rows are written before their list leaves the queue, and the queue before the registry, so
         a stop at any point only causes an idempotent step to be repeated.
         """
-        in_years = F.col("list_year").isin(list(self.pending_years() if years is None else years))
+        in_years = F.col("list_year").isin(list(years))
         pending = self._pending().where(in_years)
         timely = coverage.fetched_by(Scope(SEASONS).restrict(pages), self._as_of).where(
             in_years & coverage.fetched_out_of_season()
         )
-        parsed = materialize(extraction.parse_pages(join_on(timely, pending, LIST_KEY, "left_semi")))
+        wanted = join_summary(timely, pending.select(*LIST_KEY), LIST_KEY, "left_semi")
+        parsed = materialize(extraction.parse_pages(wanted))
         outcome = materialize(coverage.settle_lists(pending, extraction.judge_attempts(parsed)))
         deciding = outcome.where("status = 'written'").selectExpr(
             *LIST_KEY, "settled_at AS fetched_at", "end_page"
         )
         self._warehouse.raw.replace(extraction.attempt_rows(parsed, deciding))
         self._queue.replace(outcome)
-        self._warehouse.finished_seasons.add(self._seasons().where("season_done"))
+        self._register_finished()
 
     def status(self) -> DataFrame:
         """Every queued list, with ``season_done`` if its source and year have none pending."""
         return join_on(self._queue.read().drop("mode"), self._seasons(), coverage.SOURCE_SEASON)
 
+    def _register_finished(self) -> None:
+        self._warehouse.finished_seasons.add(self._seasons().where("season_done"))
+
     def _pending(self) -> DataFrame:
         return self._queue.read().where("status = 'pending'")
 

@@ -27,9 +27,9 @@ class ListingHistory:
         """
         self._store.recover()
         parsed = materialize(extraction.parse_pages(pages))
-        stored = self._store.read()
-        unmerged = materialize(history.unmerged_attempts(extraction.judge_attempts(parsed), stored))
-        self._store.replace(history.extend_history(self._store.lookup(unmerged), parsed, unmerged))
+        stored = self._store.lookup(parsed)
+        unmerged = history.unmerged_attempts(extraction.judge_attempts(parsed), stored)
+        self._store.replace(history.extend_history(stored, parsed, unmerged))
 
     def read(self) -> DataFrame:
         """All periods; ``valid_to`` is null while a result still stands."""

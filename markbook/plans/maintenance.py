@@ -13,7 +13,7 @@ from markbook.operators.cleaning import country_codes, with_countries, with_coun
 from markbook.operators.extraction import extract
 from markbook.plans.warehouse import Warehouse
 from markbook.scaling.joins import join_on
-from markbook.scaling.partitioning import filter_computed
+from markbook.scaling.evaluation import filter_computed
 from markbook.scaling.scratch import materialize
 from markbook.schema import ORIGIN
 from markbook.scope import SEASONS, Scope
@@ -32,6 +32,7 @@ def reset_season(warehouse: Warehouse, pages: DataFrame, year: int) -> DataFrame
     season = Scope(SEASONS, year)
     warehouse.raw.recover()
     before = materialize(stored_rows("rows_before"))
+    warehouse.backfill_queue.clear(season)
     warehouse.finished_seasons.reopen(year)
     warehouse.raw.overwrite(extract(season.restrict(pages)), season)
     counts = join_on(before, stored_rows("rows_after"), ORIGIN, "full")

@@ -16,7 +16,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.scaling.scratch import scratch_folder
-from markbook.schema import LIST_KEY, RAW_PERFORMANCES
+from markbook.schema import BACKFILL_QUEUE, LIST_KEY, RAW_PERFORMANCES
 from markbook.sources.folder import Folder
 from markbook.sources.registry import SeasonRegistry
 from markbook.sources.stores import CleanedStore, KeyedStore
@@ -36,6 +36,7 @@ class Warehouse:
         self.tables = self.root / "tables"
         self.state = self.root / "state"
         self.reports = self.root / "reports"
+        self.backfill_queue = KeyedStore(self.state / "backfill_queue", BACKFILL_QUEUE, LIST_KEY)
         self.finished_seasons = SeasonRegistry(self.state / "finished_seasons")
 
 

@@ -10,7 +10,7 @@ from markbook.plans import ingest
 from markbook.plans.history import ListingHistory
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import Inputs
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import materialize, scalar
 from markbook.scope import BOTH, Scope
 
 
@@ -60,9 +60,8 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     The table is written from the older half of the fetches, and the newer half is merged into it.
     """
     inputs = Inputs(spark, data_dir)
-    middle = F.percentile_approx("fetched_at", 0.5).cast("string")
-    cutoff = inputs.table("result_pages").agg(middle).first()[0]
-    is_older = F.col("fetched_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    halfway = scalar(inputs.table("result_pages"), F.percentile_approx("fetched_at", 0.5))
+    is_older = F.col("fetched_at") <= halfway
     pages = inputs.pages()
     history = ListingHistory(Warehouse(spark, output_dir))
     history.merge(pages.where(is_older))

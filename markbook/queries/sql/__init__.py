@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def has_statement(name: str) -> bool:
+    """Tell whether there is a statement of this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def _source(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

@@ -5,41 +5,23 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markbook.scaling.joins import SaltedRows
 from markbook.scaling.scratch import materialize
 
-HUB_LINKS = 1_000_000
-_MAX_HUBS = 1000
-
 
 class WeightedLinks:
     """Checkpointed links with ``source``, ``target``, ``weight`` and ``offset``, for repeated use.
 
-    A source with more than ``hub_links`` links and a thousandth of all links is a hub. Its links
-    are salted into shards of at most that size, and its value is sent to each shard.
+    Sources with very many links are salted once; busy targets are summed on the map side.
     """
 
-    def __init__(self, links: DataFrame, hub_links: int = HUB_LINKS) -> None:
-        total = links.count()
-        shard_size = max(hub_links, total // _MAX_HUBS)
-        self._hubs = None
-        if total > shard_size:
-            shards = F.ceil(F.count("*") / shard_size).cast("int").alias("shards")
-            hubs = materialize(links.groupBy("source").agg(shards).where("shards > 1"))
-            # By the choice of the shard size there are no more than _MAX_HUBS of them.
-            self._hubs = None if hubs.isEmpty() else F.broadcast(hubs)
-        self._links = self._sharded(links, "pmod(hash(target), coalesce(shards, 1))")
-
-    def _sharded(self, rows: DataFrame, shard: str) -> DataFrame:
-        if self._hubs is None:
-            return rows
-        return rows.join(self._hubs, "source", "left").withColumn("shard", F.expr(shard))
+    def __init__(self, links: DataFrame) -> None:
+        self._links = SaltedRows(links, ["source"])
 
     def push(self, values: DataFrame) -> DataFrame:
-        """From a ``value`` per source ``node`` to each target's sum of ``offset + weight * value``."""
-        sent = values.selectExpr("node AS source", "value")
-        sent = self._sharded(sent, "explode(sequence(0, coalesce(shards, 1) - 1))")
+        """From a ``value`` per ``node`` to each target's sum of ``offset + weight * value``."""
         return (
-            self._links.join(sent, ["source"] if self._hubs is None else ["source", "shard"])
+            self._links.join(values.selectExpr("node AS source", "value"))
             .groupBy(F.expr("target AS node"))
             .agg(F.expr("sum(offset + weight * value) AS value"))
         )

@@ -4,22 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
 
-BROADCAST_ROWS = 100_000
-TILE_ROWS = 1000
+from markbook.scaling.partitioning import shuffle_tasks
+from markbook.scaling.scratch import materialize
+from markbook.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 
+# A key is hot if it has more than this share of the rows that one task should get.
+_HOT_SHARE_OF_TASK = 0.25
 
-def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored or checkpointed table of short rows and mark it for broadcast if it is small."""
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
-
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which null equals null and each key column appears once.
-
-    No strategy is forced. Spark broadcasts a side that is small enough; otherwise both sides are
-    shuffled afresh on the null-safe keys, which lets adaptive execution split a hot key.
-    """
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join in which null equals null and each key column appears once."""
     twins = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
@@ -28,32 +26,96 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
-def matching_pairs(
-    members: DataFrame, group: Sequence[str], condition: Column, tile_rows: int = TILE_ROWS
+def _bytes_of(field: StructField) -> str:
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
+        return "8L"
+    return f"16L + coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
+
+
+def fits_broadcast(checkpointed: DataFrame) -> bool:
+    """Measure a table and tell whether it is small enough to send to every executor."""
+    row_bytes = " + ".join(map(_bytes_of, checkpointed.schema))
+    size = checkpointed.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= BROADCAST_BYTES.of(checkpointed.sparkSession)
+
+
+class SaltedRows:
+    """The large side of a join, with the rows of each hot key divided into shards.
+
+    The keys are counted once. A hot key holds a fixed share of a task's rows, so there are at most
+    a few of them per task, which bounds the one table that is broadcast here.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._hot_keys = self._find_hot_keys(rows)
+        # The task a row comes from tells even identical rows apart, and is the same on a retry.
+        self._rows = self._with_shard(rows, "pmod(spark_partition_id(), {shards})")
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with few rows per key; its rows of hot keys are sent to every shard."""
+        if self._hot_keys is None:
+            return join_on(self._rows, other, self._keys, how)
+        copies = self._with_shard(other, "explode(sequence(0, {shards} - 1))")
+        return join_on(self._rows, copies, [*self._keys, "_shard"], how).drop("_shard")
+
+    def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        spark = rows.sparkSession
+        counts = materialize(rows.groupBy(*self._keys).agg(F.count("*").alias("_rows")))
+        total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+        fair_share = (total or 0) / shuffle_tasks(spark)
+        shard_rows = max(HOT_KEY_ROWS.of(spark), int(fair_share * _HOT_SHARE_OF_TASK))
+        if (largest or 0) <= shard_rows:
+            return None
+        shards = f"int(ceil(_rows / {shard_rows})) AS _shards"
+        return F.broadcast(counts.where(f"_rows > {shard_rows}").selectExpr(*self._keys, shards))
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        if self._hot_keys is None:
+            return rows
+        marked = join_on(rows, self._hot_keys, self._keys, "left")
+        number = F.expr(shard.format(shards="coalesce(_shards, 1)"))
+        return marked.withColumn("_shard", number).drop("_shards")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
+    """Join many rows to a table with one row per key, however unevenly the keys are spread.
+
+    The summary is computed once and measured. A small one is broadcast, so the rows are not
+    shuffled at all; otherwise the rows are read once more to find the hot keys, which are salted.
+    """
+    summary = materialize(summary)
+    if fits_broadcast(summary):
+        return join_on(rows, F.broadcast(summary), keys, how)
+    return SaltedRows(rows, keys).join(summary, how)
+
+
+def matching_pairs(members: DataFrame, group: Sequence[str], condition: Column) -> DataFrame:
     """Find the pairs of rows that share ``group`` and meet ``condition``.
 
-    The other columns of the two rows are called ``a_<name>`` and ``b_<name>``. A group larger than
-    ``tile_rows`` is cut into tiles, and every two tiles meet under a join key of their own, so no
-    key brings more than about ``tile_rows`` rows a side and no pair is lost. Groups of one row
-    are left out. ``members`` is read more than once and should be cheap to compute.
+    The other columns of the two rows are called ``a_<name>`` and ``b_<name>``. A large group is
+    cut into tiles, and every two tiles meet under a join key of their own, so no key brings more
+    than about one tile a side and no pair is lost. Groups of one row are left out. ``members`` is
+    read more than once and should be cheap to compute.
     """
     details = [name for name in members.columns if name not in group]
-    tile_counts = (
-        members.groupBy(*group)
-        .count()
-        .where("count > 1")
-        .select(*group, F.ceil(F.col("count") / tile_rows).cast("int").alias("_tiles"))
-    )
-    tiled = join_on(members, tile_counts, group)
+    tiles = f"int(ceil(count / {TILE_ROWS.of(members.sparkSession)})) AS _tiles"
+    tile_counts = members.groupBy(*group).count().where("count > 1").selectExpr(*group, tiles)
+    tiled = materialize(join_summary(members, tile_counts, group))
+    meeting = [*group, "_a_tile", "_b_tile"]
 
     def side(own: str, other: str) -> DataFrame:
-        return tiled.select(
+        placed = tiled.select(
             *group,
             F.pmod(F.hash(*details), "_tiles").alias(f"_{own}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(f"_{other}_tile"),
+            F.explode(F.expr("sequence(0, _tiles - 1)")).alias(f"_{other}_tile"),
             *(F.col(name).alias(f"{own}_{name}") for name in details),
         )
+        # Few rows can make many pairs, so Spark must not merge these tasks for their small input.
+        keyed = placed.withColumn("_meeting", F.struct(*meeting)).drop(*meeting)
+        return keyed.repartition(shuffle_tasks(members.sparkSession), "_meeting")
 
-    tiles = ["_a_tile", "_b_tile"]
-    return join_on(side("a", "b"), side("b", "a"), [*group, *tiles]).where(condition).drop(*tiles)
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), "_meeting").where(condition)
+    return pairs.select(*(f"_meeting.{name}" for name in group), *pairs.columns[1:])

@@ -1,9 +1,15 @@
 """Ways to distribute rows over tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share a shuffle whose work is not in proportion to its bytes."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that would leave most cores idle; large scans are returned as they are.
 
@@ -23,12 +29,3 @@ def sorted_ranges(rows: DataFrame, *order: Column | str, tasks: int | None = Non
     tagged = rows.withColumn("_came_from", F.spark_partition_id())
     ranged = tagged.repartitionByRange(tasks, *keys) if tasks else tagged.repartitionByRange(*keys)
     return ranged.drop("_came_from").sortWithinPartitions(*order)
-
-
-def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on costly derived columns without computing them twice.
-
-    Catalyst moves a plain filter below a projection by pasting in the expression of each column
-    it names, once per mention. Exploding an array of one or no elements stays where it is put.
-    """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_on, join_summary
 
 # Slices per e-fold of the value: each slice spans less than one per cent.
 _SLICE_DENSITY = 128
@@ -50,13 +50,13 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
 def with_rank(rows: DataFrame, group: Sequence[str], order: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows of the group with a smaller ``order``; nulls rank last.
 
-    ``rows`` is read twice, once of them only for the columns that ``group`` and ``order`` need.
+    ``rows`` is read more than once, but in full only for the result.
     """
     keyed = rows.withColumn("_order", order)
     ranks = value_positions(keyed, group, "_order").select(
         *group, "_order", (F.col("ahead") + 1).alias(name)
     )
-    return join_on(keyed, ranks, [*group, "_order"], "left").drop("_order")
+    return join_summary(keyed, ranks, [*group, "_order"], "left").drop("_order")
 
 
 def value_at(value: str, position: Column | int) -> Column:

@@ -6,7 +6,8 @@ import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Give every row a unique number. The checkpoint stops retried tasks from renumbering."""
     return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+
+
+def scalar(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one aggregate now and return it as a literal, which scans can use to skip data.
+
+    The value travels as text, so that Python's time zone cannot shift a timestamp.
+    """
+    value = rows.agg(aggregate.alias("value"))
+    text = value.selectExpr("CAST(value AS string)").first()[0]
+    return F.lit(text).cast(value.schema["value"].dataType)

@@ -107,3 +107,10 @@ DATASET_LISTING = declare(
 CONFIG_FILES = declare(["file_name", "body"])
 
 EXTRA_ALIASES = declare(["alias_no", "alias_slug", "target_slug"], alias_no=BIGINT)
+
+BACKFILL_QUEUE = declare(
+    [*LIST_KEY, "status", "settled_at", "tries", "row_count"],
+    settled_at=TIMESTAMP,
+    tries=BIGINT,
+    row_count=BIGINT,
+)

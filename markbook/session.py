@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings, overridden by ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("markbook").config(map=chosen).getOrCreate()
 

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import BUILT_IN_ALIASES
+from markbook.settings import BROADCAST_BYTES
 
 log = logging.getLogger(__name__)
 
 OPTIONS_FILE = "options.json"
 COMPLETED_SEASONS_FILE = "completed_seasons.json"
 
-# Tables taken from a document up to this size are broadcast; larger ones join by shuffle.
-BROADCAST_DOCUMENT_BYTES = 8 << 20
-
-# Aliases travel inside the query plan, so their number must stay modest.
-MAX_ALIASES = 10_000
+# Aliases become nested column expressions, so their number must stay modest.
+MAX_ALIASES = 200
 
 _IS_ARRAY = r"json_array_length(body) IS NOT NULL AND body RLIKE r'\]\s*\z'"
 
@@ -44,7 +42,9 @@ class _Document:
     size_bytes: int
 
     def as_dimension(self, derived: DataFrame) -> DataFrame:
-        return F.broadcast(derived) if self.size_bytes <= BROADCAST_DOCUMENT_BYTES else derived
+        """Mark a table taken from this document for broadcast, unless the document is too large."""
+        is_small = self.size_bytes <= BROADCAST_BYTES.of(derived.sparkSession)
+        return F.broadcast(derived) if is_small else derived
 
     def cases_of(self, option: str) -> DataFrame:
         """The cases of all entries with this name; ``entry_no`` and ``case_no`` order them."""

@@ -97,8 +97,7 @@ def scan_cleaned_csv(
     the ``name=value`` folders below ``base``.
     """
     listing = {"basePath": base, "pathGlobFilter": "*.csv"}
-    text_reader = spark.read.format("text").schema(declare(["value", *folder_columns]))
-    lines = _load(spark, text_reader.options(**listing), paths)
+    lines = _load(spark, spark.read.format("text").options(lineSep="\n", **listing), paths)
     headers = materialize(_headers(lines))
     layouts = [row.header for row in headers.select("header").distinct().collect()]
 
@@ -142,16 +141,24 @@ def _scan_layout(
     listing: dict[str, str],
 ) -> DataFrame:
     """Read files as if they had this header, flagging the rows that do not fit as ``damaged``."""
+    fields = [name.removesuffix("\r") for name in header]
     names = [
-        name if name in CLEANED_COLUMNS and header.index(name) == place else f"_extra_{place}"
-        for place, name in enumerate(header)
+        name if name in CLEANED_COLUMNS and fields.index(name) == place else f"_extra_{place}"
+        for place, name in enumerate(fields)
     ]
-    lenient = {"mode": "PERMISSIVE", "enforceSchema": "true", "columnNameOfCorruptRecord": "_misfit"}
+    lenient = {
+        "mode": "PERMISSIVE",
+        "enforceSchema": "true",
+        "columnNameOfCorruptRecord": "_misfit",
+        "lineSep": "\n" if fields == header else "\r\n",
+    }
     rows = scan_csv(spark, paths, [*names, "_misfit", *folder_columns], **lenient, **listing)
     bad_values = (f"{name} != '' AND {_parsed(name)} IS NULL" for name in names if name in _TYPED)
+    # Spark refuses a scan of the corrupt-record column alone, so the test also names the mark.
+    misfit = "concat(_misfit, coalesce(mark, '')) IS NOT NULL"
     return rows.selectExpr(
         _THIS_FILE,
         *folder_columns,
         *(name if name in names else f"CAST(NULL AS string) AS {name}" for name in CLEANED_COLUMNS),
-        " OR ".join(["_misfit IS NOT NULL", *bad_values]) + " AS damaged",
+        " OR ".join([misfit, *bad_values]) + " AS damaged",
     )

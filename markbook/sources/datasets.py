@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import best_first
-from markbook.scaling.partitioning import sorted_ranges
+from markbook.scaling.partitioning import shuffle_tasks, sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
 from markbook.sources.csv_format import (
     WRITE_OPTIONS,
@@ -101,17 +101,10 @@ def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> No
     """Publish each group that ``name`` tells apart as a dataset, best mark first across its parts."""
     named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
     order = ["dataset", best_first().asc_nulls_last()]
-    ordered = sorted_ranges(named, *order, tasks=tasks_for_many_files(folder))
+    ordered = sorted_ranges(named, *order, tasks=shuffle_tasks(folder.spark))
     save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
 
 
-def tasks_for_many_files(folder: Folder) -> int:
-    """A fixed task count for writes whose cost lies in the number of files, not in their bytes."""
-    spark = folder.spark
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def write_cleaned_tree(cleaned: DataFrame, folder: Folder) -> None:
     """Export cleaned rows into folders by mode and list year, with ages spelled like ``22.0``."""
     exported = cleaned.select(*CLEANED_COLUMNS, *_TREE_FOLDERS).hint("rebalance", *_TREE_FOLDERS)

@@ -7,7 +7,6 @@ from markbook.schema import ORIGIN, declare
 from markbook.scope import SEASONS, Scope
 from markbook.sources.folder import Folder
 from markbook.sources.stores import KeyedStore
-from markbook.sources.tables import no_rows
 
 _KEY = ["source_id", "list_year"]
 
@@ -28,5 +27,4 @@ class SeasonRegistry:
 
     def reopen(self, year: int) -> None:
         """Strike a year for all sources."""
-        store = self._store
-        store.overwrite(no_rows(store.folder.spark, store.schema), Scope(SEASONS, year))
+        self._store.clear(Scope(SEASONS, year))

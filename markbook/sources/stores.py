@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.functions.disciplines import KNOWN_TYPES, best_first
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_summary
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_PERFORMANCES, GROUP_KEY, declare
 from markbook.scope import EVERYTHING, Scope, list_section, section_year
+from markbook.settings import STORE_BUCKETS
 from markbook.sources.folder import Folder
 from markbook.sources.tables import no_rows, read_parquet_folder
 
-BUCKETS_SETTING = "spark.markbook.buckets"
-
 _PARTITION = ["section", "shard"]
 _PARTITION_PATH = "concat('section=', section, '/shard=', shard)"
 _BUCKETS_MARKER = "_BUCKETS_"
@@ -63,6 +62,11 @@ class PartitionedStore(ABC):
         self._write(self._placed(scope.restrict(rows)))
         self._empty([name for name, files in earlier_files.items() if files & self._files(name)])
 
+    def clear(self, scope: Scope) -> None:
+        """Leave no rows in a scope."""
+        self.recover()
+        self._empty(self._partitions(scope))
+
     def recover(self) -> None:
         """Finish a rewrite that stopped while it was swapping partitions. Writers do this first."""
         for name in self._staging.names():
@@ -126,8 +130,8 @@ class KeyedStore(PartitionedStore):
     """A table in which all rows of a key, such as a list, are replaced together.
 
     Keys are hashed into a fixed number of buckets per section, so replacing one rewrites a single
-    bucket, and the number of folders does not grow with the number of keys. The number is taken
-    from ``spark.markbook.buckets``, else from the size of the cluster, when the table is created.
+    bucket, and the number of folders does not grow with the number of keys. The number of buckets
+    is chosen when the table is created and is stored with it.
     """
 
     def __init__(
@@ -144,7 +148,8 @@ class KeyedStore(PartitionedStore):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets only."""
         buckets = self._scan_partitions(self._partitions_of(self._placed(keys)))
-        return join_on(buckets, keys.select(*self.key), self.key, "left_semi").drop(*_PARTITION)
+        wanted = keys.select(*self.key).distinct()
+        return join_summary(buckets, wanted, self.key, "left_semi").drop(*_PARTITION)
 
     def replace(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with their keys.
@@ -163,7 +168,7 @@ class KeyedStore(PartitionedStore):
             drained = self._partitions_of(self._placed(withdrawn)) - refilled
         if refilled or drained:
             stored = self._scan_partitions(refilled | drained)
-            kept = join_on(stored, keys.distinct(), self.key, "left_anti")
+            kept = join_summary(stored, keys.distinct(), self.key, "left_anti")
             emptied = drained - self._partitions_of(kept) if drained else drained
             self._rewrite(kept.unionByName(incoming))
             self._empty(emptied)
@@ -171,8 +176,7 @@ class KeyedStore(PartitionedStore):
     def _bucket_count(self) -> int:
         if not self.folder.names(_BUCKETS_MARKER):
             spark = self.folder.spark
-            by_cluster_size = max(2, spark.sparkContext.defaultParallelism // 4)
-            count = int(spark.conf.get(BUCKETS_SETTING, str(by_cluster_size)))
+            count = STORE_BUCKETS.of(spark) or max(2, spark.sparkContext.defaultParallelism // 4)
             self.folder.add_file(f"{_BUCKETS_MARKER}{count}")
         return int(self.folder.names(_BUCKETS_MARKER)[0].removeprefix(_BUCKETS_MARKER))
 
@@ -197,6 +201,10 @@ class CleanedStore(PartitionedStore):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, CLEANED_PERFORMANCES)
 
+    def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        # Sorting samples its input first, and cleaning costs more than reading a checkpoint.
+        super().overwrite(materialize(scope.restrict(rows)), scope)
+
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the folders named by ``mode``, ``list_year`` and ``type`` of ``affected``.
 

@@ -1,6 +1,6 @@
 """Streaming jobs over fetched pages."""
 
-from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from markbook.functions.dates import hour_start
 from markbook.operators import extraction
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_on
-from markbook.scaling.scratch import materialize
+from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.scratch import materialize, scalar
 from markbook.schema import ATTEMPT_KEY, BIGINT, DOUBLE, INT, LIST_KEY, TIMESTAMP, declare
+from markbook.sources.folder import Folder
 from markbook.sources.stores import KeyedStore
+from markbook.sources.tables import read_parquet_folder
 from markbook.streaming.job import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -34,84 +36,87 @@ def _year_section(moment: str) -> Column:
     return F.year(moment).cast("string")
 
 
-class _PageLogJob(StreamJob):
-    """Parses each page once into a log, from which the lists with new pages are judged again.
+def _append_batch(rows: DataFrame, folder: Folder, batch_id: int) -> DataFrame:
+    """Store one batch of a log, replacing an earlier try, and return the whole log with ``batch``."""
+    rows.write.parquet((folder / f"batch={batch_id}").path, mode="overwrite")
+    return read_parquet_folder(folder, rows.withColumn("batch", F.lit(batch_id)).schema)
 
-    The pages of an attempt may be spread over any number of batches. A log, unlike state kept per
-    list, never has to hold one list in one task.
-    """
 
-    table = "result_pages"
+def _since_oldest(log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Skip, by their Parquet statistics, the parts of a log that predate all these attempts."""
+    return log.where(F.col("fetched_at") >= scalar(attempts, F.min("fetched_at")))
 
-    @abstractmethod
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        """What the log keeps of each page."""
 
-    @abstractmethod
-    def _update(self, log: DataFrame, batch_id: int) -> None:
-        """Bring the result up to date with the log, whose ``batch`` column dates each page."""
+def _judge_touched(log: DataFrame, batch_id: int) -> DataFrame:
+    """Judge the attempts that have pages in this batch, by all their pages logged so far.
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._take_batch)
+    The pages of an attempt may be spread over any number of batches. A log, unlike state kept per
+    key, never has to hold a whole list in one task.
+    """
+    new_pages = log.where(F.col("batch") == batch_id)
+    touched = new_pages.select(*ATTEMPT_KEY).distinct()
+    pages = join_summary(_since_oldest(log, new_pages), touched, ATTEMPT_KEY, "left_semi")
+    return extraction.judge_attempts(pages)
 
-    def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        folder = self.state / "page_log"
-        parsed = self._parse(pages)
-        parsed.write.parquet((folder / f"batch={batch_id}").path, mode="overwrite")
-        schema = parsed.withColumn("batch", F.lit(batch_id)).schema
-        self._update(self.warehouse.spark.read.schema(schema).parquet(folder.path), batch_id)
 
-    @staticmethod
-    def _with_new_pages(log: DataFrame, batch_id: int, key: list[str]) -> DataFrame:
-        touched = log.where(F.col("batch") == batch_id).select(*key).distinct()
-        return join_on(log, touched, key, "left_semi")
+def _changed_lists(verdicts: DataFrame, batch_id: int) -> DataFrame:
+    """The lists whose attempt in force, ``now``, is not the one before this batch."""
+    touched = verdicts.where(F.col("batch") == batch_id).select(*LIST_KEY).distinct()
+    candidate = "if(usable_rows > 0, struct(fetched_at, end_page, usable_rows), NULL)"
+    return (
+        join_on(verdicts, touched, LIST_KEY, "left_semi")
+        .groupBy(*ATTEMPT_KEY)
+        .agg(
+            F.expr(f"max_by({candidate}, batch) AS now"),
+            F.expr(f"max_by({candidate}, nullif(batch, {batch_id})) AS before"),
+        )
+        .groupBy(*LIST_KEY)
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .where("NOT now <=> before")
+    )
 
 
-class ListIngest(_PageLogJob):
-    """Keeps the raw store equal to an extraction of all pages seen so far."""
+class ListIngest(StreamJob):
+    """Keeps the raw store equal to an extraction of all pages seen so far; each is parsed once."""
 
     name = "list_ingest"
+    table = "result_pages"
 
     def result(self) -> DataFrame:
         return self.warehouse.raw.read()
 
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        return extraction.parse_pages(pages)
-
-    def _update(self, log: DataFrame, batch_id: int) -> None:
-        def in_force(pages: DataFrame, name: str) -> DataFrame:
-            chosen = extraction.attempts_in_force(extraction.judge_attempts(pages))
-            return chosen.select(*LIST_KEY, F.struct("fetched_at", "end_page", "usable_rows").alias(name))
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._take_batch)
 
-        touched = materialize(self._with_new_pages(log.drop("results"), batch_id, LIST_KEY))
-        before = in_force(touched.where(F.col("batch") < batch_id), "before")
-        changed = materialize(
-            join_on(in_force(touched, "now"), before, LIST_KEY, "full").where("NOT now <=> before")
-        )
-        rows = extraction.attempt_rows(log, changed.select(*LIST_KEY, "now.*"))
+    def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
+        log = _append_batch(extraction.parse_pages(pages), self.state / "pages", batch_id)
+        verdicts = _append_batch(_judge_touched(log, batch_id), self.state / "verdicts", batch_id)
+        changed = materialize(_changed_lists(verdicts, batch_id))
+        chosen = changed.select(*LIST_KEY, "now.*")
+        rows = extraction.attempt_rows(_since_oldest(log, chosen), chosen)
         self.warehouse.raw.replace(rows, withdrawn=changed.where("now IS NULL"))
 
 
-class AttemptStatus(_PageLogJob):
+class AttemptStatus(StreamJob):
     """Tells for each fetch attempt whether it is ``complete``, has ``failed`` or is ``waiting``."""
 
     name = "attempt_status"
+    table = "result_pages"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        folder = warehouse.tables / self.name
-        self._store = KeyedStore(
-            folder, ATTEMPT_STATUS, ATTEMPT_KEY, lambda: _year_section("fetched_at")
-        )
+        section = partial(_year_section, "fetched_at")
+        self._store = KeyedStore(warehouse.tables / self.name, ATTEMPT_STATUS, ATTEMPT_KEY, section)
 
     def result(self) -> DataFrame:
         return self._store.read()
 
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        return extraction.parse_pages(pages).drop("results")
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._take_batch)
 
-    def _update(self, log: DataFrame, batch_id: int) -> None:
-        attempts = extraction.judge_attempts(self._with_new_pages(log, batch_id, ATTEMPT_KEY))
+    def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
+        summaries = extraction.parse_pages(pages).drop("results")
+        attempts = _judge_touched(_append_batch(summaries, self.state / "pages", batch_id), batch_id)
         status = "CASE WHEN complete THEN 'complete' WHEN broken THEN 'failed' ELSE 'waiting' END"
         self._store.replace(attempts.withColumn("status", F.expr(status)))
 
@@ -139,7 +144,7 @@ class FetchHealth(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         folder, key = warehouse.tables / self.name, ["source_id", "hour_start"]
-        self._store = KeyedStore(folder, FETCH_HEALTH, key, lambda: _year_section("hour_start"))
+        self._store = KeyedStore(folder, FETCH_HEALTH, key, partial(_year_section, "hour_start"))
 
     def result(self) -> DataFrame:
         return self._store.read()

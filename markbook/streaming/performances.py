@@ -36,7 +36,7 @@ class SeasonPublisher(StreamJob):
         self._folder = warehouse.live / SEASONS
 
     def result(self) -> DataFrame:
-        name = F.regexp_extract("_metadata.file_path", DATASET_IN_PATH, 1)
+        name = F.regexp_extract(F.input_file_name(), DATASET_IN_PATH, 1)
         rows = scan_csv_folder(self._folder, CLEANED_COLUMNS).withColumn("file_name", name)
         return with_list_year(as_typed(rows)).drop("file_name")
 
