@@ -144,10 +144,11 @@ def junior_retention(valid: DataFrame) -> DataFrame:
     """For each year's junior entrants, the share that still competes in each later season."""
     intake = Window.partitionBy("cohort", "sex")
     return (
-        valid.groupBy(*ATHLETE)
-        .agg(F.min("date").alias("debut"), F.collect_set("season").alias("seasons"))
+        valid.groupBy(*ATHLETE, "season")
+        .agg(F.min("date").alias("opener"))
+        .withColumn("debut", F.min("opener").over(Window.partitionBy(*ATHLETE)))
         .where(age_on(F.col("debut"), F.col("dob")).between(*JUNIOR_ENTRY_AGES))
-        .selectExpr("year(debut) AS cohort", "sex", "explode(seasons) AS season")
+        .withColumn("cohort", F.year("debut"))
         .groupBy("cohort", "sex", F.expr("season - cohort AS years_after"))
         .agg(F.count("*").alias("active"))
         # Every entrant is active in their first season, so no later count is larger.

@@ -103,9 +103,7 @@ def venue_effects(valid: DataFrame, passes: int = 10) -> DataFrame:
     links = materialize(join_summary(by_series, weighed_venues, ["venue"]).drop("venue"))
 
     def residual_means(source: str, target: str, rows: str) -> WeightedLinks:
-        terms = [f"-results / {rows} AS weight", f"points / {rows} AS offset"]
-        ends = [f"{source} AS source", f"{target} AS target"]
-        return WeightedLinks(links.selectExpr(*ends, *terms))
+        return WeightedLinks(links, source, target, f"-results / {rows}", f"points / {rows}")
 
     to_levels = residual_means("venue_no", "series_no", "in_series")
     to_effects = residual_means("series_no", "venue_no", "at_venue")

@@ -64,6 +64,6 @@ def valid_performances(cleaned: DataFrame) -> DataFrame:
 
 def with_median_mark(valid: DataFrame) -> DataFrame:
     """Add each event's exact lower median as ``median_mark``. ``valid`` is read twice."""
-    middle = value_at("mark_numeric", F.expr("ceil(total / 2)")).alias("median_mark")
+    middle = value_at("mark_numeric", "ceil(total / 2)").alias("median_mark")
     medians = value_positions(valid, EVENT, "mark_numeric").groupBy(*EVENT).agg(middle)
     return join_summary(valid, medians, EVENT)

@@ -1,16 +1,13 @@
-"""Races rebuilt from finishing positions: who beat whom, and how strong that makes them."""
+"""Races rebuilt from finishing positions, and who beat whom in them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.analytics.performances import ATHLETE_EVENT, EVENT, PERFORMANCE_KEY
-from markbook.scaling.graph import WeightedLinks
-from markbook.scaling.joins import join_summary, matching_pairs
-from markbook.scaling.scratch import materialize, numbered
+from markbook.analytics.performances import EVENT, PERFORMANCE_KEY
+from markbook.scaling.joins import matching_pairs
+from markbook.scaling.scratch import materialize
 
 RACE = ["venue", "date", "heat", *EVENT]
-DAMPING = 0.85
-_ITERATIONS_PER_CHECKPOINT = 2
 
 # A place of up to four digits, then perhaps a heat, as in "2sf1".
 _POSITION = r"^([0-9]{1,4})((?:[a-z]+[0-9]*)?)\z"
@@ -64,88 +61,3 @@ def head_to_head(valid: DataFrame) -> DataFrame:
             "last_win",
         )
     )
-
-
-def _contested_entries(entries: DataFrame) -> DataFrame:
-    """Number the races and count the rivals ``ahead`` of and ``behind`` each entry that has any."""
-    race = Window.partitionBy(*RACE).orderBy("place")
-    places = (
-        entries.groupBy(*RACE, "place")
-        .count()
-        .select(
-            *RACE,
-            "place",
-            F.sum("count").over(race.rowsBetween(Window.unboundedPreceding, -1)).alias("ahead"),
-            (F.sum("count").over(Window.partitionBy(*RACE)) - F.sum("count").over(race)).alias("behind"),
-        )
-        .fillna(0, ["ahead"])
-        .where("ahead + behind > 0")
-    )
-    races = numbered(
-        places.groupBy(*RACE).agg(F.expr("collect_list(struct(place, ahead, behind)) AS places")),
-        "race_no",
-    )
-    slots = races.selectExpr(*RACE, "race_no", "inline(places)")
-    return join_summary(entries, slots, [*RACE, "place"]).drop("venue", "date", "heat")
-
-
-def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
-    """PageRank within each event, in which athletes pass their strength to those who beat them.
-
-    No pairs are formed. Athletes pay one share per defeat into their place in each race, and a
-    running sum over the race's places, of which there are at most 10,000, gives each place what
-    all worse ones paid. The unbeaten pay into one more race per event, which everyone wins.
-    """
-    entries = materialize(_contested_entries(materialize(race_entries(valid))))
-    athletes = numbered(
-        entries.groupBy(*ATHLETE_EVENT).agg(F.expr("sum(behind) AS wins"), F.expr("sum(ahead) AS losses")),
-        "athlete_no",
-    )
-    events = athletes.groupBy(*EVENT).agg(
-        F.expr("1 / count(*) AS even_share"), F.expr("-1 - min(athlete_no) AS pool_no")
-    )
-    members = join_summary(athletes, events, EVENT)
-    in_races = join_summary(entries, athletes, ATHLETE_EVENT).selectExpr(
-        "athlete_no",
-        "race_no",
-        "place AS pays_at",
-        "if(ahead > 0, 1 / losses, 0) AS pays",
-        "place AS takes_at",
-        f"{DAMPING}D AS takes",
-        "0D AS base",
-    )
-    in_pool = members.selectExpr(
-        "athlete_no",
-        "pool_no AS race_no",
-        "int(losses = 0) AS pays_at",
-        "double(losses = 0) AS pays",
-        "0 AS takes_at",
-        f"{DAMPING} * even_share AS takes",
-        f"(1 - {DAMPING}) * even_share AS base",
-    )
-    roles = materialize(in_races.unionByName(in_pool))
-    paying = roles.selectExpr(
-        "athlete_no AS source",
-        "struct(race_no, pays_at AS place) AS target",
-        "pays AS weight",
-        "0D AS offset",
-    )
-    taking = roles.selectExpr(
-        "struct(race_no, takes_at AS place) AS source",
-        "athlete_no AS target",
-        "takes AS weight",
-        "base AS offset",
-    )
-    pay, take = WeightedLinks(paying), WeightedLinks(taking)
-
-    worst_first = Window.partitionBy("node.race_no").orderBy(F.desc("node.place"))
-    paid_by_worse = F.sum("value").over(worst_first.rowsBetween(Window.unboundedPreceding, -1))
-    winnings = F.coalesce(paid_by_worse, F.lit(0.0))
-    strengths = members.selectExpr("athlete_no AS node", "even_share AS value")
-    for done in range(1, iterations + 1):
-        strengths = take.push(pay.push(strengths).withColumn("value", winnings))
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            strengths = materialize(strengths)
-    return athletes.join(strengths.toDF("athlete_no", "strength"), "athlete_no").select(
-        *EVENT, "competitor", "dob", "wins", "losses", "strength"
-    )

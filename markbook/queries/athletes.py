@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.analytics import careers, identity, rivalry
+from markbook.analytics import careers, identity, rivalry, strength
 from markbook.queries.inputs import Inputs
 
 
@@ -43,7 +43,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank athletes within each event by whom they beat, weighting strong rivals more."""
-    return rivalry.athlete_strength(Inputs(spark, data_dir).valid(countries=False))
+    return strength.athlete_strength(Inputs(spark, data_dir).valid(countries=False))
 
 
 def athlete_identities(spark: SparkSession, data_dir: str) -> DataFrame:

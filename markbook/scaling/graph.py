@@ -10,13 +10,16 @@ from markbook.scaling.scratch import materialize
 
 
 class WeightedLinks:
-    """Checkpointed links with ``source``, ``target``, ``weight`` and ``offset``, for repeated use.
+    """Links for repeated use, given as SQL expressions over a checkpointed table.
 
     Sources with very many links are salted once; busy targets are summed on the map side.
     """
 
-    def __init__(self, links: DataFrame) -> None:
-        self._links = SaltedRows(links, ["source"])
+    def __init__(
+        self, rows: DataFrame, source: str, target: str, weight: str, offset: str = "0D"
+    ) -> None:
+        links = rows.selectExpr(source, target, weight, offset)
+        self._links = SaltedRows(links.toDF("source", "target", "weight", "offset"), ["source"])
 
     def push(self, values: DataFrame) -> DataFrame:
         """From a ``value`` per ``node`` to each target's sum of ``offset + weight * value``."""

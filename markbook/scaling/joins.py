@@ -52,12 +52,12 @@ class SaltedRows:
         # The task a row comes from tells even identical rows apart, and is the same on a retry.
         self._rows = self._with_shard(rows, "pmod(spark_partition_id(), {shards})")
 
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """Join a table with few rows per key; its rows of hot keys are sent to every shard."""
-        if self._hot_keys is None:
-            return join_on(self._rows, other, self._keys, how)
         copies = self._with_shard(other, "explode(sequence(0, {shards} - 1))")
-        return join_on(self._rows, copies, [*self._keys, "_shard"], how).drop("_shard")
+        keys = self._keys if self._hot_keys is None else [*self._keys, "_shard"]
+        hinted = copies.hint(strategy) if strategy else copies
+        return join_on(self._rows, hinted, keys, how).drop("_shard")
 
     def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
         spark = rows.sparkSession
@@ -89,7 +89,7 @@ def join_summary(
     summary = materialize(summary)
     if fits_broadcast(summary):
         return join_on(rows, F.broadcast(summary), keys, how)
-    return SaltedRows(rows, keys).join(summary, how)
+    return SaltedRows(rows, keys).join(summary, how, strategy="merge")
 
 
 def matching_pairs(members: DataFrame, group: Sequence[str], condition: Column) -> DataFrame:

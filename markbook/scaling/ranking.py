@@ -59,18 +59,19 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Column, name: str) -
     return join_summary(keyed, ranks, [*group, "_order"], "left").drop("_order")
 
 
-def value_at(value: str, position: Column | int) -> Column:
-    """Aggregate over `value_positions`: the value at a position counted from 1, null past the end."""
-    ahead = F.col("ahead")
-    return F.max(F.when((ahead < position) & (ahead + F.col("tied") >= position), F.col(value)))
+def value_at(value: str, position: int | str) -> Column:
+    """Aggregate over `value_positions`: the value at a position from 1, or null past the end.
+
+    The position may be an SQL expression of ``total``.
+    """
+    return F.expr(f"max(if(({position}) BETWEEN ahead + 1 AND ahead + tied, {value}, NULL))")
 
 
 def quantile(value: str, share: float) -> Column:
     """Aggregate over `value_positions`: the exact quantile, interpolated between neighbours."""
-    position = 1 + share * (F.col("total") - 1)
-    below = value_at(value, F.floor(position))
-    above = value_at(value, F.ceil(position))
-    weight = F.max(position - F.floor(position))
+    position = f"1 + {share}D * (total - 1)"
+    below, above = value_at(value, f"floor({position})"), value_at(value, f"ceil({position})")
+    weight = F.expr(f"max(({position}) % 1)")
     return below * (1 - weight) + above * weight
 
 
@@ -80,15 +81,11 @@ def largest_values(rows: DataFrame, group: Sequence[str], value: str, keep: int)
     Equal values are counted on the map side, so a group's task sees each distinct value once.
     """
     descending = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
-    copies = f"array_repeat({value}, int(least(tied, {keep})))"
-    candidates = f"collect_list(if(place <= {keep} AND {value} IS NOT NULL, {copies}, NULL))"
+    largest = F.array(*(value_at(value, position) for position in range(1, keep + 1)))
     return (
         rows.groupBy(*group, value)
         .agg(F.count("*").alias("tied"))
-        .withColumn("place", F.row_number().over(descending))
+        .withColumn("ahead", F.sum("tied").over(descending) - F.col("tied"))
         .groupBy(*group)
-        .agg(
-            F.sum("tied").alias("row_count"),
-            F.expr(f"slice(sort_array(flatten({candidates}), false), 1, {keep}) AS largest"),
-        )
+        .agg(F.sum("tied").alias("row_count"), F.array_compact(largest).alias("largest"))
     )

@@ -166,12 +166,15 @@ class KeyedStore(PartitionedStore):
         if withdrawn is not None:
             keys = keys.unionByName(withdrawn.select(*self.key))
             drained = self._partitions_of(self._placed(withdrawn)) - refilled
-        if refilled or drained:
-            stored = self._scan_partitions(refilled | drained)
+        occupied = {name for name in refilled | drained if (self.folder / name).exists()}
+        if occupied:
+            stored = self._scan_partitions(occupied)
             kept = join_summary(stored, keys.distinct(), self.key, "left_anti")
             emptied = drained - self._partitions_of(kept) if drained else drained
             self._rewrite(kept.unionByName(incoming))
             self._empty(emptied)
+        elif refilled:
+            self._write(incoming)
 
     def _bucket_count(self) -> int:
         if not self.folder.names(_BUCKETS_MARKER):

@@ -13,7 +13,7 @@ def grouped(rows, key) -> dict:
     return groups
 
 
-def strengths(duels: list[tuple]) -> list[tuple]:
+def strengths(duels: list[tuple], iterations: int = 20) -> list[tuple]:
     """PageRank over the rows of a head-to-head table."""
     result = []
     for event, rows in grouped(duels, lambda row: row[:3]).items():
@@ -24,7 +24,7 @@ def strengths(duels: list[tuple]) -> list[tuple]:
             losses[loser] += times
         athletes = set(wins) | set(losses)
         strength = dict.fromkeys(athletes, 1 / len(athletes))
-        for _ in range(20):
+        for _ in range(iterations):
             unbeaten = sum(strength[athlete] for athlete in athletes if not losses[athlete])
             received = dict.fromkeys(athletes, unbeaten / len(athletes))
             for winner, loser, times in edges:

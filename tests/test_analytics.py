@@ -1,13 +1,21 @@
 """The rules of the studies, on a few made-up results each."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 
-from markbook.analytics import careers, identity, participation, rankings, records, rivalry, venues
+from markbook.analytics import (
+    careers,
+    identity,
+    participation,
+    rankings,
+    records,
+    rivalry,
+    strength,
+    venues,
+)
 from markbook.operators.datasets import with_sort_position
-from markbook.scaling.graph import WeightedLinks
-from markbook.scaling.scratch import materialize
 from tests import brute_force
 from tests.support import (
     ALL_TIME_LIST,
@@ -92,12 +100,19 @@ def test_rivals_meet_only_in_the_same_heat():
 
 
 @pytest.mark.usefixtures("either_scale")
-def test_values_reach_all_links_of_a_hub(spark):
-    links = spark.range(30).selectExpr(
-        "if(id < 20, 0, id) AS source", "id % 2 AS target", "2D AS weight", "1D AS offset"
-    )
-    values = spark.range(30).selectExpr("id AS node", "1D AS value")
-    assert rows_of(WeightedLinks(materialize(links)).push(values)) == [(0, 45.0), (1, 45.0)]
+def test_strength_equals_page_rank_over_all_duels():
+    chance = random.Random(5)
+    sprints = [
+        {"competitor": name, "dob": None, "position": f"{chance.randint(1, 4)}h{heat}"}
+        for heat in range(6)
+        for name in chance.sample("ABCDEFG", 4)
+    ]
+    unbeaten = {"competitor": "Z", "position": "0h1"}
+    jumps = [JUMP | {"competitor": name, "position": at} for name, at in (("A", "1"), ("B", "2"))]
+    without_rival = [{"position": "1h9"}, {"sex": "female"}]
+    valid = valid_rows(*sprints, unbeaten, *jumps, *without_rival)
+    expected = brute_force.strengths(rows_of(rivalry.head_to_head(valid)), iterations=3)
+    assert_same_rows(strength.athlete_strength(valid, iterations=3), expected)
 
 
 @pytest.mark.usefixtures("either_scale")
