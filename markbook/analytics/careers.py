@@ -20,8 +20,9 @@ JUNIOR_ENTRY_AGES = (10, 19)
 
 
 def personal_bests(valid: DataFrame) -> DataFrame:
-    """Every athlete's best wind-legal mark in each event, where it was first set, and career totals."""
-    best = F.struct(best_first().alias("merit"), "date", F.isnull("venue").alias("nowhere"), "venue")
+    """Every athlete's best wind-legal mark per event, where it was first set, and career totals."""
+    nowhere = F.isnull("venue").alias("nowhere")
+    best = F.struct(best_first().alias("merit"), "date", nowhere, "venue")
     return (
         valid.where("wind_legal")
         .groupBy(*ATHLETE_EVENT)
@@ -78,7 +79,9 @@ def rolling_form(valid: DataFrame) -> DataFrame:
     scored = valid.dropna(subset="result_score")
     days = largest_values(scored, [*ATHLETE_EVENT, "date"], "result_score", FORM_RESULTS)
     period = (
-        Window.partitionBy(*ATHLETE_EVENT).orderBy(F.unix_date("date")).rangeBetween(1 - FORM_DAYS, 0)
+        Window.partitionBy(*ATHLETE_EVENT)
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(1 - FORM_DAYS, 0)
     )
     return (
         days.withColumns(
@@ -154,6 +157,11 @@ def junior_retention(valid: DataFrame) -> DataFrame:
         # Every entrant is active in their first season, so no later count is larger.
         .withColumn("cohort_size", F.max("active").over(intake))
         .selectExpr(
-            "cohort", "sex", "years_after", "cohort_size", "active", "active / cohort_size AS retention"
+            "cohort",
+            "sex",
+            "years_after",
+            "cohort_size",
+            "active",
+            "active / cohort_size AS retention",
         )
     )

@@ -98,7 +98,8 @@ def venue_effects(valid: DataFrame, passes: int = 10) -> DataFrame:
     )
     venues = numbered(cells.groupBy("venue").agg(*totals), "venue_no")
     series = numbered(cells.groupBy(*SERIES).agg(F.sum("results").alias("in_series")), "series_no")
-    weighed_venues = venues.selectExpr("venue", "venue_no", f"results + {VENUE_PRIOR_ROWS} AS at_venue")
+    at_venue = f"results + {VENUE_PRIOR_ROWS} AS at_venue"
+    weighed_venues = venues.selectExpr("venue", "venue_no", at_venue)
     by_series = join_summary(cells, series, SERIES).drop(*SERIES)
     links = materialize(join_summary(by_series, weighed_venues, ["venue"]).drop("venue"))
 

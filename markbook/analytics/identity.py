@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.analytics.performances import ATHLETE, KNOWN_COUNTRY
+from markbook.functions.dates import age_on
 from markbook.functions.spelling import letters_only, minhash_bands, trigrams, without_accents
 from markbook.scaling.graph import connected_components
 from markbook.scaling.joins import join_summary, matching_pairs
@@ -81,7 +82,8 @@ def athlete_identities(valid: DataFrame) -> DataFrame:
     a birth date. A person is a chain of links and is named after their earliest-born profile.
     """
     folded = letters_only(without_accents(F.col("competitor")))
-    profiles = numbered(valid.select(*PROFILE).distinct().withColumn("folded", folded), "profile_no")
+    distinct = valid.select(*PROFILE).distinct()
+    profiles = numbered(distinct.withColumn("folded", folded), "profile_no")
     people = connected_components(_links(profiles)).toDF("profile_no", "person")
     assigned = materialize(profiles.drop("folded").join(people, "profile_no", "left"))
 
@@ -93,11 +95,28 @@ def athlete_identities(valid: DataFrame) -> DataFrame:
     together = join_summary(linked, heads, ["person"]).select(
         *PROFILE, "head.competitor", "head.dob", "head.nat_full", "profiles"
     )
-    alone = assigned.where("person IS NULL").selectExpr(*PROFILE, "competitor", "dob", "nat_full", "1L")
+    alone = assigned.where("person IS NULL").selectExpr(
+        *PROFILE, "competitor", "dob", "nat_full", "1L"
+    )
     names = [*PROFILE, "person_name", "person_dob", "person_country", "profiles"]
     return together.toDF(*names).union(alone.toDF(*names))
 
 
+def by_person(valid: DataFrame) -> DataFrame:
+    """Rewrite each performance to the name and birth date of its person.
+
+    Any study of athletes can run on the result, and then counts all spellings of a name as one.
+    """
+    rows = materialize(valid)
+    person = {"competitor": F.col("person_name"), "dob": F.col("person_dob")}
+    return (
+        join_summary(rows, athlete_identities(rows), PROFILE)
+        .withColumns(person)
+        .withColumn("age_at_event", age_on(F.col("date"), F.col("dob")))
+        .select(*valid.columns)
+    )
+
+
 def similar_names(valid: DataFrame) -> DataFrame:
     """Pairs of names within one sex and country whose letter trigrams mostly agree.
 
@@ -111,8 +130,10 @@ def similar_names(valid: DataFrame) -> DataFrame:
         "name_no",
     ).where("size(grams) > 0")
     bands = minhash_bands(F.col("grams"), _BANDS, _ROWS_PER_BAND).alias("bands")
-    hashed = materialize(spread(names).select("name_no", F.xxhash64("sex", "nat_full").alias("pool"), bands))
-    buckets = hashed.withColumn("band", F.explode("bands")).selectExpr("name_no", "band ^ pool AS bucket")
+    pool = F.xxhash64("sex", "nat_full").alias("pool")
+    hashed = materialize(spread(names).select("name_no", pool, bands))
+    banded = hashed.withColumn("band", F.explode("bands"))
+    buckets = banded.selectExpr("name_no", "band ^ pool AS bucket")
     candidates = matching_pairs(buckets, ["bucket"], F.expr("a_name_no < b_name_no"))
 
     def side(letter: str) -> DataFrame:
@@ -129,7 +150,8 @@ def similar_names(valid: DataFrame) -> DataFrame:
             "a_nat_full AS nat_full",
             "least(a_competitor, b_competitor) AS name_a",
             "greatest(a_competitor, b_competitor) AS name_b",
-            "size(array_intersect(a_grams, b_grams)) / size(array_union(a_grams, b_grams)) AS similarity",
+            """size(array_intersect(a_grams, b_grams)) / size(array_union(a_grams, b_grams))
+               AS similarity""",
         )
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )

@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 
 def participation_cube(valid: DataFrame) -> DataFrame:
-    """Performances, exact athlete counts and scores by season, sex, type and country, with subtotals.
+    """Performances, exact athlete counts and scores by any of season, sex, type and country.
 
     An athlete has one sex, so athletes add up over it: only the other three dimensions need a row
     per athlete and subtotal, which halves the largest shuffle.
@@ -103,7 +103,7 @@ def _meeting_days(rows: DataFrame) -> DataFrame:
 
 
 def meetings(valid: DataFrame) -> DataFrame:
-    """Rebuild competitions from consecutive days at a venue; ``strength`` sums the ten best scores."""
+    """Rebuild competitions from consecutive days at a venue; ``strength`` sums ten best scores."""
     placed = valid.dropna(subset="venue")
     rows = materialize(placed.select(*ATHLETE_EVENT, "venue", "date", "nat_full", "result_score"))
     held = join_summary(rows, _meeting_days(rows), ["venue", "date"])

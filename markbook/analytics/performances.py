@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from markbook.functions.dates import age_on
 from markbook.functions.disciplines import RELAYS
 from markbook.operators.cleaning import UNKNOWN_COUNTRY
-from markbook.scaling.joins import join_summary
 from markbook.scaling.evaluation import filter_computed
+from markbook.scaling.joins import join_summary
 from markbook.scaling.ranking import value_at, value_positions
 
 # The lists carry no athlete id. A null birth date is a value like any other in these keys.
@@ -35,7 +35,7 @@ def rankable_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def valid_performances(cleaned: DataFrame) -> DataFrame:
-    """Merge the ``listings`` of each individual result on junior, senior, all-time and other lists."""
+    """Merge the ``listings`` of each individual result, whichever lists and sources show it."""
     known_country = f"min(if({KNOWN_COUNTRY}, nat_full, NULL))"
     return (
         rankable_rows(cleaned.where(f"type != '{RELAYS}'"))

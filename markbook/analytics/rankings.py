@@ -67,14 +67,16 @@ def country_standings(valid: DataFrame) -> DataFrame:
             F.count("*").alias("finalists"),
             *(F.expr(f"count_if(place = {place}) AS {name}") for name, place in medals.items()),
         )
-        .withColumn("standing", F.rank().over(Window.partitionBy("season").orderBy(F.desc("points"))))
+        .withColumn("standing", F.expr("rank() OVER (PARTITION BY season ORDER BY points DESC)"))
     )
 
 
 def event_depth(valid: DataFrame) -> DataFrame:
-    """The first, tenth, hundredth and median season best of each event, beside last year's median."""
+    """The first, tenth, hundredth and median season best of each event, and last year's median."""
     season_bests = (
-        valid.where("wind_legal").groupBy(*ATHLETE_EVENT, "season").agg(F.min(best_first()).alias("merit"))
+        valid.where("wind_legal")
+        .groupBy(*ATHLETE_EVENT, "season")
+        .agg(F.min(best_first()).alias("merit"))
     )
     depths = {"best_mark": 1, "tenth_mark": 10, "hundredth_mark": 100}
     year_before = Window.partitionBy(*EVENT).orderBy("season").rangeBetween(-1, -1)
@@ -91,7 +93,7 @@ def event_depth(valid: DataFrame) -> DataFrame:
 
 
 def mark_percentiles(valid: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Approximate ascending percentiles of the marks per event and season, from mergeable sketches."""
+    """Approximate ascending percentiles of the marks per event and season."""
     sketch = F.percentile_approx("mark_numeric", list(PERCENTILES.values()), round(1 / rank_error))
     return (
         valid.groupBy(*EVENT, "season")

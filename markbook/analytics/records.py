@@ -55,7 +55,7 @@ def record_gaps(valid: DataFrame) -> DataFrame:
         .select(*EVENT, "date", F.abs(_best_of_earlier_days(EVENT)).alias("standing_record"))
     )
     national_record = F.when(F.expr(KNOWN_COUNTRY), F.abs(_best_of_earlier_days(NATIONAL_EVENT)))
-    national = national_days.select(*NATIONAL_EVENT, "date", national_record.alias("national_record"))
+    national = national_days.withColumn("national_record", national_record).drop("merit")
     records = join_on(national, overall, [*EVENT, "date"])
     return join_summary(rows, records, [*NATIONAL_EVENT, "date"]).selectExpr(
         *PERFORMANCE_KEY,

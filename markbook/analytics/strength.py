@@ -89,7 +89,7 @@ def _contested_entries(entries: DataFrame) -> DataFrame:
 
 
 def _roles(entries: DataFrame, athletes: DataFrame) -> DataFrame:
-    """Where each athlete pays and takes. The unbeaten pay into a pool, a race that everyone wins."""
+    """Where each athlete pays and takes. The unbeaten pay into a pool, a race that all win."""
     pools = athletes.groupBy(*EVENT).agg(
         F.expr("1 / count(*) AS even_share"), F.expr("-1 - min(athlete_no) AS race_no")
     )
@@ -125,7 +125,8 @@ def _rate_across_tasks(entries: DataFrame, iterations: int) -> DataFrame:
     worst_first = Window.partitionBy("node.race_no").orderBy(F.desc("node.place"))
     paid_by_worse = F.sum("value").over(worst_first.rowsBetween(Window.unboundedPreceding, -1))
     winnings = F.coalesce(paid_by_worse, F.lit(0.0))
-    strengths = roles.where("even_share > 0").selectExpr("athlete_no AS node", "even_share AS value")
+    in_pools = roles.where("even_share > 0")
+    strengths = in_pools.selectExpr("athlete_no AS node", "even_share AS value")
     for done in range(1, iterations + 1):
         strengths = take.push(pay.push(strengths).withColumn("value", winnings))
         if done % _ITERATIONS_PER_CHECKPOINT == 0:

@@ -83,7 +83,8 @@ def _combine(call: _Call) -> None:
 
 def _split(call: _Call) -> None:
     """split the combined and all-time datasets by sex, type and discipline"""
-    for mode, split in {SEASONS: publishing.split_seasons, ALL_TIME: publishing.split_all_time}.items():
+    splitters = {SEASONS: publishing.split_seasons, ALL_TIME: publishing.split_all_time}
+    for mode, split in splitters.items():
         if call.scope.mode in (mode, BOTH):
             manifest = split(call.warehouse, call.warehouse.cleaned.read(Scope(mode)))
             save(manifest, call.warehouse.reports / f"splits/{mode}")
@@ -96,7 +97,7 @@ def _inventory(call: _Call) -> DataFrame:
 
 def _export(call: _Call) -> DataFrame:
     """write each raw list and each cleaned discipline group as CSV"""
-    cleaning.export_groups(call.warehouse, call.scope)
+    cleaning.export_groups(call.warehouse, call.warehouse.cleaned.read(call.scope))
     return ingest.export_lists(call.warehouse, call.warehouse.raw.read(call.scope))
 
 

@@ -37,7 +37,7 @@ def minhash_bands(tokens: Column, bands: int, rows_per_band: int) -> Column:
     ``s ** rows_per_band``.
     """
     generator = np.random.default_rng(0)
-    factors = generator.integers(1 << 64, size=(bands, rows_per_band), dtype=np.uint64) | np.uint64(1)
+    factors = generator.integers(1 << 63, size=(bands, rows_per_band), dtype=np.uint64) * 2 + 1
 
     @F.arrow_udf(ArrayType(BIGINT))
     def buckets(hashes: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ def is_indoor(venue: Column) -> Column:
 
 
 def closing_code(venue: Column) -> Column:
-    """The lowercased code at the end of a venue text, where its country stands; null without one."""
+    """The lowercased code at the end of a venue text, where its country stands, or null."""
     code = F.regexp_extract(F.regexp_replace(venue, _INDOOR, ""), _CLOSING_CODE, 1)
     return F.nullif(F.lower(code), F.lit(""))
 

@@ -40,5 +40,6 @@ def career_clusters(valid: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     if not scaled:
         return careers.withColumn("cluster_id", F.lit(0))
     points = with_features(careers, scaled)
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
+    model = k_means.fit(points)
     return model.transform(points).drop("features")

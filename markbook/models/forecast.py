@@ -49,7 +49,7 @@ def forecast_season_bests(valid: DataFrame, season: int) -> DataFrame:
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
-    """The mean absolute error where the outcome is known, beside that of repeating the last score."""
+    """The mean absolute error on known outcomes, beside that of repeating the last score."""
     return forecasts.selectExpr(
         "count(actual_score) AS test_rows",
         "avg(abs(predicted_score - actual_score)) AS mean_error",

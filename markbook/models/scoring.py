@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from markbook.scaling.joins import join_summary
 from markbook.scaling.evaluation import filter_computed
+from markbook.scaling.joins import join_summary
 from markbook.scaling.scratch import materialize
 from markbook.schema import DOUBLE
 
@@ -92,7 +92,8 @@ def impute_scores(cleaned: DataFrame) -> DataFrame:
     usable = """sex IS NOT NULL AND discipline IS NOT NULL
                 AND mark_numeric > 0 AND mark_numeric < double('inf')"""
     shown = [*CURVE, "competitor", "date", "mark_numeric", "wind", "result_score"]
-    rows = materialize(filter_computed(cleaned, F.expr(usable)).selectExpr(f"{_ROLE} AS role", *shown))
+    measured = filter_computed(cleaned, F.expr(usable))
+    rows = materialize(measured.selectExpr(f"{_ROLE} AS role", *shown))
     curves = scoring_curves(rows.where("role = 'train'"))
     return _with_terms(rows.where("role != 'train'"), curves).selectExpr(
         "role", *shown, f"{_PREDICTION} AS predicted_score", "baseline_score"
@@ -104,5 +105,6 @@ def imputation_error(imputed: DataFrame) -> DataFrame:
     return imputed.where("role = 'test' AND predicted_score IS NOT NULL").selectExpr(
         "count(*) AS test_rows",
         "percentile_approx(abs(predicted_score - result_score), 0.5) AS median_error",
-        "percentile_approx(abs(double(baseline_score) - result_score), 0.5) AS baseline_median_error",
+        """percentile_approx(abs(double(baseline_score) - result_score), 0.5)
+           AS baseline_median_error""",
     )

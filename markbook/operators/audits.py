@@ -12,8 +12,8 @@ from markbook.operators.cleaning import (
     drop_missing_tokens,
     type_columns,
 )
-from markbook.scaling.joins import join_on
 from markbook.scaling.evaluation import filter_computed
+from markbook.scaling.joins import join_on
 from markbook.scaling.ranking import with_rank
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_COLUMNS, LIST_KEY, ORIGIN, RAW_COLUMNS
@@ -131,7 +131,7 @@ def reconcile_all_time(cleaned: DataFrame) -> DataFrame:
     result = ["competitor", "sex", "normalized_discipline", "date", "mark_numeric"]
     sourced = ["source_id", *result]
     covering = ["source_id", "sex", "normalized_discipline", "list_year"]
-    usable = F.expr("competitor IS NOT NULL AND date IS NOT NULL") & is_finite(F.col("mark_numeric"))
+    usable = F.isnotnull("competitor") & F.isnotnull("date") & is_finite(F.col("mark_numeric"))
     rows = materialize(filter_computed(cleaned.select("mode", "list_year", *sourced), usable))
     seasons = rows.where("mode = 'seasons'")
 

@@ -83,10 +83,13 @@ def with_event(
 
 def country_codes() -> dict[str, Column]:
     """The registry code behind each of the two country columns."""
-    return {"nat_full": F.lower("nationality"), "venue_country": F.lower(venue_code(F.col("venue")))}
+    host = venue_code(F.col("venue"))
+    return {"nat_full": F.lower("nationality"), "venue_country": F.lower(host)}
 
 
-def with_country(rows: DataFrame, countries: DataFrame | None, name: str, code: Column) -> DataFrame:
+def with_country(
+    rows: DataFrame, countries: DataFrame | None, name: str, code: Column
+) -> DataFrame:
     """Set column ``name`` to the registry's label for ``code``, or to ``Unknown``."""
     if countries is None:
         return rows.withColumn(name, F.lit(UNKNOWN_COUNTRY))

@@ -51,5 +51,6 @@ def merged_groups(cleaned: DataFrame) -> DataFrame:
             F.count("*").alias("list_count"),
             F.sum("count").alias("row_count"),
         )
-        .select(*GROUP_KEY, group_file_name().alias("file_name"), "slugs", "list_count", "row_count")
+        .withColumn("file_name", group_file_name())
+        .select(*GROUP_KEY, "file_name", "slugs", "list_count", "row_count")
     )

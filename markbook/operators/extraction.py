@@ -5,6 +5,7 @@ so neither a long list nor a list that was fetched very often gathers in one tas
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ MIN_CELLS = 11
 
 
 def with_table_rows(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``table_rows``, the cell texts of each page; failed pages have none."""
+    """The ``keep`` columns and ``table_rows``, each page's cell texts; failed pages have none."""
     readable = pages.selectExpr(*keep, "if(ok, html, NULL) AS html")
     table_rows = StructField("table_rows", ArrayType(ArrayType(TEXT)))
     schema = StructType([*readable.schema.fields[:-1], table_rows])
@@ -171,12 +172,52 @@ def attempt_rows(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
+class Fetches(NamedTuple):
+    """Parsed pages and the verdicts on their attempts."""
+
+    pages: DataFrame
+    attempts: DataFrame
+
+
+def read_fetches(pages: DataFrame) -> Fetches:
+    """Parse stored pages and judge their attempts, each once."""
+    parsed = materialize(parse_pages(pages))
+    return Fetches(parsed, materialize(judge_attempts(parsed)))
+
+
+def current_rows(fetches: Fetches) -> DataFrame:
     """The raw rows of each list's attempt in force."""
-    return attempt_rows(parsed, attempts_in_force(attempts)).select(*RAW_PERFORMANCES.names)
+    rows = attempt_rows(fetches.pages, attempts_in_force(fetches.attempts))
+    return rows.select(*RAW_PERFORMANCES.names)
+
+
+def first_missing_pages(fetches: Fetches) -> DataFrame:
+    """For each list whose newest attempt is incomplete, the lowest ``page`` that it lacks.
+
+    ``failed`` tells a page that was tried in vain from one that was never stored.
+    """
+    unfinished = (
+        fetches.attempts.groupBy(*LIST_KEY)
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by("complete", "fetched_at").alias("complete"),
+        )
+        .where("NOT complete")
+    )
+    # The first gap is page 1 or follows a stored page.
+    candidates = "stack(3, page, ok, try_add(page, 1), NULL, 1, NULL) AS (page, ok)"
+    return (
+        join_summary(fetches.pages, unfinished, ATTEMPT_KEY, "left_semi")
+        .selectExpr(*ATTEMPT_KEY, candidates)
+        .where("page >= 1")
+        .groupBy(*ATTEMPT_KEY, "page")
+        .agg(F.bool_or("ok").alias("ok"))
+        .where("ok IS NOT TRUE")
+        .groupBy(*ATTEMPT_KEY)
+        .agg(F.min("page").alias("page"), F.expr("min_by(ok IS NOT NULL, page) AS failed"))
+    )
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Turn stored pages into raw rows, parsing each page once."""
-    parsed = materialize(parse_pages(pages))
-    return current_rows(parsed, judge_attempts(parsed))
+    """Turn stored pages into raw rows."""
+    return current_rows(read_fetches(pages))

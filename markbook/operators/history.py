@@ -8,8 +8,9 @@ the next begins, nothing changed. That is found by aggregation, so only real cha
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.operators.extraction import attempt_rows
+from markbook.operators.extraction import Fetches, attempt_rows
 from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.ranking import with_neighbours
 from markbook.scaling.scratch import materialize
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RESULT_COLUMNS, TIMESTAMP, declare
 
@@ -28,34 +29,10 @@ _BY_RESULT = ["competitor", *(name for name in LISTED_RESULT if name != "competi
 
 
 def in_sequence(attempts: DataFrame) -> DataFrame:
-    """The complete attempts with rows, each with the times of its neighbours and of the last.
-
-    Neighbours are looked for within the day and then among the list's days, so a list that is
-    fetched very often is not sorted in one task.
-    """
-    with_rows = attempts.where("usable_rows > 0")
-    dated = materialize(with_rows.selectExpr(*ATTEMPT_KEY, "end_page", "date(fetched_at) AS day"))
-    whole_list = Window.partitionBy(*LIST_KEY)
-    days = (
-        dated.groupBy(*LIST_KEY, "day")
-        .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        .select(
-            *LIST_KEY,
-            "day",
-            F.lag("last").over(whole_list.orderBy("day")).alias("day_before"),
-            F.lead("first").over(whole_list.orderBy("day")).alias("day_after"),
-            F.max("last").over(whole_list).alias("merged_through"),
-        )
-    )
-    same_day = Window.partitionBy(*LIST_KEY, "day").orderBy("fetched_at")
-    sequenced = join_on(dated, days, [*LIST_KEY, "day"]).select(
-        *ATTEMPT_KEY,
-        "end_page",
-        F.coalesce(F.lag("fetched_at").over(same_day), "day_before").alias("previous_fetched_at"),
-        F.coalesce(F.lead("fetched_at").over(same_day), "day_after").alias("next_fetched_at"),
-        "merged_through",
-    )
-    return materialize(sequenced)
+    """The complete attempts with rows, each with the times of its neighbours and of the last."""
+    with_rows = attempts.where("usable_rows > 0").select(*ATTEMPT_KEY, "end_page")
+    sequence = with_neighbours(with_rows, LIST_KEY, time="fetched_at", key="fetched_at")
+    return materialize(sequence.withColumnRenamed("last_fetched_at", "merged_through"))
 
 
 def _sightings(parsed: DataFrame, sequence: DataFrame) -> DataFrame:
@@ -64,7 +41,7 @@ def _sightings(parsed: DataFrame, sequence: DataFrame) -> DataFrame:
 
 
 def _boundaries(periods: DataFrame) -> DataFrame:
-    """For each ``moment`` that bounds a period: whether the result is ``shown`` and ``was_shown``."""
+    """Each ``moment`` that bounds a period, and whether the result stands after and before it."""
     ends = "stack(2, valid_from, true, valid_to, false) AS (moment, begins)"
     return (
         periods.selectExpr(*_BY_RESULT, "merged_through", ends)
@@ -74,11 +51,11 @@ def _boundaries(periods: DataFrame) -> DataFrame:
     )
 
 
-def changes_between_attempts(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
+def changes_between_attempts(fetches: Fetches) -> DataFrame:
     """Count the results that each attempt added, removed and kept, against the one before."""
-    sequence = in_sequence(attempts)
+    sequence = in_sequence(fetches.attempts)
     counts = (
-        _boundaries(_sightings(parsed, sequence))
+        _boundaries(_sightings(fetches.pages, sequence))
         .groupBy(*LIST_KEY, F.expr("moment AS fetched_at"))
         .agg(
             F.expr("count_if(NOT was_shown) AS added"),

@@ -13,10 +13,12 @@ from markbook.functions.labels import (
     size_label,
     whole_megabytes,
 )
-from markbook.scaling.ranking import with_rank
+from markbook.scaling.ranking import with_neighbours, with_rank
 from markbook.scaling.scratch import materialize
 
 _YEARLY_PATH = rf"^seasons/([0-9]{{1,9}}){re.escape(YEARLY_ENDING)}\z"
+_SIZE_CHANGE = """CASE WHEN bytes_after > bytes_before THEN 'grown'
+                       WHEN bytes_after < bytes_before THEN 'shrunk' END"""
 
 
 def is_reported(path: Column) -> Column:
@@ -53,16 +55,20 @@ def labelled_sizes(listing: DataFrame) -> DataFrame:
     )
 
 
+def _yearly_files(listing: DataFrame) -> DataFrame:
+    year = F.regexp_extract("path", _YEARLY_PATH, 1).try_cast("int")
+    return listing.where(F.col("path").rlike(_YEARLY_PATH)).withColumn("list_year", year)
+
+
 def combined_dataset_state(listing: DataFrame) -> DataFrame:
-    """Tell for each release whether its combined dataset is ``missing``, ``stale`` or ``current``."""
+    """Tell whether each release's combined dataset is ``missing``, ``stale`` or ``current``."""
     yearly = (
-        listing.where(F.col("path").rlike(_YEARLY_PATH))
-        .withColumn("year", F.regexp_extract("path", _YEARLY_PATH, 1).cast("int"))
+        _yearly_files(listing)
         .groupBy("release_id")
         .agg(
             F.count("*").alias("yearly_files"),
-            F.min("year").alias("min_year"),
-            F.max("year").alias("max_year"),
+            F.min("list_year").alias("min_year"),
+            F.max("list_year").alias("max_year"),
             F.max("modified_at").alias("newest_year_at"),
         )
         .withColumn("combined_name", fill(COMBINED_DATASET))
@@ -83,3 +89,34 @@ def combined_dataset_state(listing: DataFrame) -> DataFrame:
                 WHEN combined_at < newest_year_at THEN 'stale'
                 ELSE 'current' END AS state""",
     )
+
+
+def yearly_dataset_changes(listing: DataFrame) -> DataFrame:
+    """Compare each release's yearly datasets with those of the release finished before it.
+
+    Lists only grow, so a year that was ``removed`` or has ``shrunk`` points to a partial fetch.
+    The other changes are ``added`` and ``grown``; equal and unknown sizes give no row.
+    """
+    files = (
+        _yearly_files(listing)
+        .groupBy("release_id", "list_year")
+        .agg(F.sum("size_bytes").alias("size_bytes"))
+    )
+    finished = listing.groupBy("release_id").agg(F.max("modified_at").alias("finished_at"))
+    releases = with_neighbours(finished, [], "finished_at", "release_id")
+    views = "stack(2, release_id, true, next_release_id, false) AS (release_id, is_own)"
+    change = """CASE WHEN bool_and(is_own) THEN 'added'
+                     WHEN NOT bool_or(is_own) THEN 'removed' END AS change"""
+    return (
+        files.join(releases, "release_id")
+        .selectExpr("list_year", "size_bytes", views)
+        .dropna(subset="release_id")
+        .groupBy("release_id", "list_year")
+        .agg(
+            F.expr(change),
+            F.expr("max(if(is_own, NULL, size_bytes)) AS bytes_before"),
+            F.expr("max(if(is_own, size_bytes, NULL)) AS bytes_after"),
+        )
+        .withColumn("change", F.coalesce("change", F.expr(_SIZE_CHANGE)))
+        .dropna(subset="change")
+    )

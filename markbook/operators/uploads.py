@@ -5,12 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.csv_text import (
-    ends_inside_quotes,
-    field_value,
-    split_fields,
-    split_records,
-)
+from markbook.functions.csv_text import ends_inside_quotes, field_value, split_fields, split_records
 from markbook.functions.disciplines import BUILT_IN_ALIASES, normalize_discipline
 from markbook.operators.cleaning import clean, with_event
 from markbook.scaling.joins import join_summary
@@ -30,7 +25,7 @@ _LIST_PATHS = {
 
 
 def with_path_key(files: DataFrame) -> DataFrame:
-    """Add what each path says. ``mode`` is its top folder; the rest is null unless it names a list."""
+    """Add what each path says. ``mode`` is its top folder; only a list's path gives the rest."""
     pattern = F.when(F.expr(f"mode = '{SEASONS}'"), _LIST_PATHS[SEASONS]).otherwise(
         _LIST_PATHS[ALL_TIME]
     )
@@ -74,7 +69,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def parse_lists(files: DataFrame) -> DataFrame:
-    """`parse_files` with the path key. A file whose path names no list has the status ``bad_path``."""
+    """`parse_files` with the path key. If a path names no list, the status is ``bad_path``."""
     named = F.expr("path_sex IS NOT NULL")
     located = with_path_key(files).withColumn("content", F.when(named, F.col("content")))
     status = F.when(named, F.col("status")).otherwise("bad_path")
@@ -124,7 +119,7 @@ def _with_group(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 
 def file_groups(parsed: DataFrame, aliases: Mapping[str, str] = BUILT_IN_ALIASES) -> DataFrame:
-    """The discipline groups that the paths form, and whether any file has a mark or venue column."""
+    """The discipline groups that the paths form, and whether they have mark and venue columns."""
     return (
         _with_group(parsed, aliases)
         .groupBy(*FILE_GROUP)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from markbook.operators import extraction, history
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.scratch import materialize
 from markbook.schema import LIST_KEY
 from markbook.sources.stores import KeyedStore
 
@@ -20,16 +19,19 @@ class ListingHistory:
         self._store = KeyedStore(folder, history.LISTING_HISTORY, LIST_KEY)
 
     def merge(self, pages: DataFrame) -> None:
-        """Close and open periods for the attempts in ``pages``, which must come with all their pages.
+        """Close and open periods for the attempts in ``pages``, each of which must be there whole.
 
         Attempts no newer than the last one merged into their list are passed over, so merging the
         same pages again changes nothing.
         """
+        self.merge_fetches(extraction.read_fetches(pages))
+
+    def merge_fetches(self, fetches: extraction.Fetches) -> None:
+        """`merge` for pages that are already parsed and judged."""
         self._store.recover()
-        parsed = materialize(extraction.parse_pages(pages))
-        stored = self._store.lookup(parsed)
-        unmerged = history.unmerged_attempts(extraction.judge_attempts(parsed), stored)
-        self._store.replace(history.extend_history(stored, parsed, unmerged))
+        stored = self._store.lookup(fetches.attempts)
+        unmerged = history.unmerged_attempts(fetches.attempts, stored)
+        self._store.replace(history.extend_history(stored, fetches.pages, unmerged))
 
     def read(self) -> DataFrame:
         """All periods; ``valid_to`` is null while a result still stands."""

@@ -12,8 +12,8 @@ from markbook.functions.disciplines import normalize_discipline
 from markbook.operators.cleaning import country_codes, with_countries, with_country, with_event
 from markbook.operators.extraction import extract
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_on
 from markbook.scaling.evaluation import filter_computed
+from markbook.scaling.joins import join_on
 from markbook.scaling.scratch import materialize
 from markbook.schema import ORIGIN
 from markbook.scope import SEASONS, Scope
@@ -70,7 +70,9 @@ def regroup(warehouse: Warehouse, aliases: Mapping[str, str]) -> DataFrame:
 def relabel_countries(warehouse: Warehouse, countries: DataFrame) -> DataFrame:
     """Resolve both country columns of the cleaned store again, with an edited registry."""
     labels = [
-        F.struct(F.lit(name).alias("column_name"), code.alias("code"), F.col(name).alias("old_label"))
+        F.struct(
+            F.lit(name).alias("column_name"), code.alias("code"), F.col(name).alias("old_label")
+        )
         for name, code in country_codes().items()
     ]
     change = ["mode", "list_year", "column_name", "code", "old_label"]

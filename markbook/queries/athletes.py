@@ -51,6 +51,11 @@ def athlete_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.athlete_identities(Inputs(spark, data_dir).valid())
 
 
+def merged_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`personal_bests` with misspelt and undated results credited to the person they belong to."""
+    return careers.personal_bests(identity.by_person(Inputs(spark, data_dir).valid()))
+
+
 def similar_athlete_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose pairs of similar names within a country that may be one athlete."""
     return identity.similar_names(Inputs(spark, data_dir).valid())

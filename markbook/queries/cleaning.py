@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from markbook.functions.numbers import mark_status
 from markbook.functions.venues import venue_code
 from markbook.operators import cleaning, datasets
-from markbook.plans.cleaning import clean_lists
+from markbook.plans.cleaning import clean_lists, export_groups
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import Inputs
 from markbook.scaling.partitioning import spread
@@ -40,6 +40,13 @@ def clean_performances(
     return clean_lists(warehouse, spread(inputs.raw()), inputs.countries(), Scope(mode))
 
 
+def write_cleaned_groups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export each cleaned discipline group as CSV, best mark first, and return the manifest."""
+    return export_groups(Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned())
+
+
 def type_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn missing-value tokens into nulls, and wind and score into numbers."""
     return cleaning.type_columns(Inputs(spark, data_dir).raw())

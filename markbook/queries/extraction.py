@@ -48,10 +48,15 @@ def page_urls(spark: SparkSession, data_dir: str, site: str = SITE_URL) -> DataF
     return pages.select("page_id", "ok", page_url(site).alias("url"))
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str, site: str = SITE_URL) -> DataFrame:
+    """Give the page and address at which each list's unfinished newest fetch can be resumed."""
+    fetches = extraction.read_fetches(Inputs(spark, data_dir).pages())
+    return extraction.first_missing_pages(fetches).withColumn("url", page_url(site))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the results added and withdrawn between successive fetches of each list."""
-    parsed = materialize(extraction.parse_pages(Inputs(spark, data_dir).pages()))
-    return changes_between_attempts(parsed, extraction.judge_attempts(parsed))
+    return changes_between_attempts(extraction.read_fetches(Inputs(spark, data_dir).pages()))
 
 
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,17 +64,17 @@ def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The table is written from the older half of the fetches, and the newer half is merged into it.
     """
-    inputs = Inputs(spark, data_dir)
-    halfway = scalar(inputs.table("result_pages"), F.percentile_approx("fetched_at", 0.5))
-    is_older = F.col("fetched_at") <= halfway
-    pages = inputs.pages()
+    pages, attempts = extraction.read_fetches(Inputs(spark, data_dir).pages())
+    is_older = F.col("fetched_at") <= scalar(attempts, F.percentile_approx("fetched_at", 0.5))
     history = ListingHistory(Warehouse(spark, output_dir))
-    history.merge(pages.where(is_older))
-    history.merge(pages.where(~is_older))
+    for half in (is_older, ~is_older):
+        history.merge_fetches(extraction.Fetches(pages, attempts.where(half)))
     return history.read()
 
 
-def upsert_raw_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_raw_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw table into the store, merge in the extracted lists, and report on each list."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.raw.overwrite(inputs.raw())

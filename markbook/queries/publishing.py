@@ -39,7 +39,7 @@ def combine_seasons(spark: SparkSession, data_dir: str, output_dir: str | None =
 def split_season_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the multi-year dataset by kind of event, sex, type and discipline; give the manifest."""
+    """Split the combined dataset by kind of event, sex, type and discipline; give the manifest."""
     return publishing.split_seasons(Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned())
 
 
@@ -82,7 +82,7 @@ def refresh_season(
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load the raw season rows, update one season from the pages, and return all yearly datasets."""
+    """Load the raw season rows, update one season from the pages, and give all yearly datasets."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.raw.overwrite(datasets.season_rows(inputs.raw()), Scope(SEASONS))
     runs.refresh_season(warehouse, inputs.pages(), inputs.countries(), as_of, year)
@@ -107,3 +107,8 @@ def size_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past release's range of years, and whether its combined dataset is up to date."""
     return releases.combined_dataset_state(Inputs(spark, data_dir).table("dataset_listing"))
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly datasets that each release added, dropped or resized, to catch lost data."""
+    return releases.yearly_dataset_changes(Inputs(spark, data_dir).table("dataset_listing"))

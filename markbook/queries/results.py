@@ -83,7 +83,7 @@ def canonical_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venue_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every venue text to its row in `canonical_venues`, so that results can be joined to it."""
+    """Map every venue text to its row in `canonical_venues`, for joining results to venues."""
     spellings = venues.match_spellings(drop_missing_tokens(Inputs(spark, data_dir).raw()))
     return spellings.select("venue", "venue_id", "indoor", "listings")
 

@@ -9,7 +9,8 @@ WITH used AS (
     SELECT * FROM used WHERE mode = 'seasons'
 )
 SELECT DISTINCT source_id, competitor, sex, normalized_discipline, date, mark_numeric,
-       CASE WHEN EXISTS (FROM yearly y WHERE y.result = a.result AND y.source_id = a.source_id) THEN 'found'
+       CASE WHEN EXISTS (FROM yearly y WHERE y.result = a.result AND y.source_id = a.source_id)
+           THEN 'found'
             WHEN EXISTS (FROM yearly y WHERE y.result = a.result) THEN 'other_source'
             WHEN EXISTS (FROM yearly y WHERE y.source_id = a.source_id AND y.event = a.event
                                          AND y.list_year = a.season) THEN 'missing'

@@ -1,3 +1,4 @@
 -- The rows of the all-time dataset.
 -- uses: clean_performances
-SELECT DISTINCT * EXCLUDE (source_id, mode, list_year) FROM clean_performances WHERE mode = 'all-time'
+SELECT DISTINCT * EXCLUDE (source_id, mode, list_year) FROM clean_performances
+           WHERE mode = 'all-time'

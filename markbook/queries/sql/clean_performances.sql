@@ -1,7 +1,8 @@
 -- The typed performance table.
 -- uses: normalize_discipline, parse_mark, parse_dates, nationality_lookup, venue_country_lookup
 SELECT t.* REPLACE (d.dob AS dob, d.date AS date),
-       normalized_discipline, track_field, mark_numeric, nat_full, venue_country, age_at_event, season
+       normalized_discipline, track_field, mark_numeric, nat_full, venue_country, age_at_event,
+           season
 FROM type_raw_columns t
 JOIN normalize_discipline e
   ON e.discipline IS NOT DISTINCT FROM t.discipline AND e.type IS NOT DISTINCT FROM t.type

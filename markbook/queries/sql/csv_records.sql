@@ -9,7 +9,8 @@ WITH lexed AS (
     FROM raw_files
 )
 SELECT * EXCLUDE (field, lines),
-       regexp_full_match(lines[-1], '(?:(?:"(?:[^"]|"")*"|[^,"][^,]*)?,)*"(?:[^"]|"")*') AS open_quote,
+       regexp_full_match(lines[-1], '(?:(?:"(?:[^"]|"")*"|[^,"][^,]*)?,)*"(?:[^"]|"")*')
+           AS open_quote,
        [[nullif(if(text ^@ '"', replace(text[2:-2], '""', '"'), text), '')
          FOR text IN regexp_extract_all(line || ',', '(' || field || '),', 1)]
         FOR line IN lines] AS records

@@ -12,5 +12,6 @@ WITH depths AS (
 )
 SELECT *
 FROM depths
-LEFT JOIN (SELECT sex, type, normalized_discipline, season + 1 AS season, median_mark AS previous_median
+LEFT JOIN (SELECT sex, type, normalized_discipline, season + 1 AS season, median_mark
+    AS previous_median
            FROM depths) USING (sex, type, normalized_discipline, season)

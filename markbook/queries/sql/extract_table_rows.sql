@@ -20,7 +20,8 @@ SELECT page_id, row_no, len(elements)::INTEGER AS cell_count,
                  WHEN piece LIKE '&#%;' THEN chr(piece[3:-2]::INTEGER)
                  ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"',
                                     '&nbsp;': chr(160), '&aacute;': 'á'}[piece], piece) END
-            FOR piece IN regexp_extract_all(regexp_replace(element, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+')],
+            FOR piece IN regexp_extract_all(regexp_replace(element, '<[^>]*>', '', 'g'),
+                '&#?\w+;|&|[^&]+')],
            ''), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
         FOR element IN elements] AS cells
 FROM marked_up

@@ -7,7 +7,8 @@ WITH entries AS (
     WHERE regexp_full_match(position, '[0-9]{1,4}([a-z]+[0-9]*)?')
     GROUP BY ALL
 )
-SELECT sex, type, normalized_discipline, a.competitor, a.dob, b.competitor AS rival, b.dob AS rival_dob,
+SELECT sex, type, normalized_discipline, a.competitor, a.dob, b.competitor AS rival, b.dob
+           AS rival_dob,
        count(*) FILTER (a.place < b.place) AS wins, count(*) FILTER (a.place > b.place) AS losses,
        max(date) FILTER (a.place < b.place) AS last_win
 FROM entries a JOIN entries b USING (sex, type, normalized_discipline, venue, date, heat)

@@ -2,7 +2,8 @@
 -- uses: fetched_rows
 WITH sightings AS (
     SELECT * EXCLUDE (rank), attempt_no - dense_rank() OVER (
-        PARTITION BY list_no, mark, wind, competitor, dob, nationality, position, venue, date, result_score
+        PARTITION BY list_no, mark, wind, competitor, dob, nationality, position, venue, date,
+            result_score
         ORDER BY attempt_no) AS run
     FROM fetched_rows
 ), runs AS (

@@ -3,7 +3,8 @@
 WITH marks AS (
     SELECT mark, count(*) AS row_count,
            [TRY_CAST(regexp_extract(
-                part, '^[\s\pZ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)[\s\pZ]*$', 1) AS DOUBLE)
+                part, '^[\s\pZ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)[\s\pZ]*$',
+                    1) AS DOUBLE)
             FOR part IN string_split(replace(lower(mark), 'h', ''), ':')] AS parts
     FROM type_raw_columns
     GROUP BY mark
@@ -15,6 +16,7 @@ WITH marks AS (
 )
 SELECT mark,
        CASE WHEN isfinite(amount) THEN amount WHEN mark IS NOT NULL THEN 'inf' END AS mark_numeric,
-       CASE WHEN mark IS NULL THEN 'missing' WHEN isfinite(amount) THEN 'valid' ELSE 'junk' END AS status,
+       CASE WHEN mark IS NULL THEN 'missing' WHEN isfinite(amount) THEN 'valid' ELSE 'junk' END
+           AS status,
        row_count
 FROM valued

@@ -14,7 +14,8 @@ WITH attempts AS (
     GROUP BY ALL
 )
 SELECT source_id, list_year, sex, age_cat, type, discipline,
-       CASE WHEN settled_at IS NULL THEN 'pending' WHEN row_count = 0 THEN 'empty' ELSE 'written' END AS status,
+       CASE WHEN settled_at IS NULL THEN 'pending' WHEN row_count = 0 THEN 'empty'
+           ELSE 'written' END AS status,
        settled_at, tries, row_count,
        bool_and(settled_at IS NOT NULL) OVER (PARTITION BY source_id, list_year) AS season_done
 FROM queue

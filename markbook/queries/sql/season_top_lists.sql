@@ -7,7 +7,8 @@ WITH bests AS (
     QUALIFY row_number() OVER (athlete ORDER BY merit, date, nat_full) = 1
 )
 SELECT season, sex, type, normalized_discipline, competitor, dob,
-       (rank() OVER (PARTITION BY season, sex, type, normalized_discipline ORDER BY merit))::INTEGER AS place,
+       (rank() OVER (PARTITION BY season, sex, type, normalized_discipline ORDER BY merit))::INTEGER
+           AS place,
        mark_numeric AS best_mark, date AS best_date, nat_full, performances
 FROM bests
 QUALIFY place <= 20

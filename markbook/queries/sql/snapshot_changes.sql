@@ -3,7 +3,8 @@
 WITH attempts AS (
     SELECT source_id, mode, list_year, sex, age_cat, type, discipline, fetched_at, list_no,
            list(DISTINCT to_json(
-               [mark, wind, competitor, dob, nationality, position, venue, date, result_score])) AS shown
+               [mark, wind, competitor, dob, nationality, position, venue, date, result_score]))
+                   AS shown
     FROM fetched_rows
     GROUP BY ALL
 ), paired AS (

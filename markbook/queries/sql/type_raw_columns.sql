@@ -4,7 +4,8 @@ WITH tokens AS (
             'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'] AS missing
 ), present AS (
     SELECT source_id, mode, list_year,
-           CASE WHEN NOT list_contains(missing, COLUMNS(* EXCLUDE (source_id, mode, list_year, missing)))
+           CASE WHEN NOT list_contains(missing, COLUMNS(* EXCLUDE (source_id, mode, list_year,
+               missing)))
                 THEN COLUMNS(* EXCLUDE (source_id, mode, list_year, missing)) END
     FROM raw_performances, tokens
 ), numbers AS (

@@ -11,4 +11,5 @@ SELECT file_id, path, modified_at, records, mode,
        folders[-2] AS path_sex, parts[1] AS path_type,
        array_to_string(parts[2:-2], '_') AS path_discipline
 FROM located
-WHERE len(parts) >= 3 AND regexp_full_match(path, '(seasons/[0-9]{1,9}/(male|female)|all-time/[^/]+)/[^/]*')
+WHERE len(parts) >= 3
+    AND regexp_full_match(path, '(seasons/[0-9]{1,9}/(male|female)|all-time/[^/]+)/[^/]*')

@@ -17,7 +17,9 @@ def check_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest.check_uploads(Warehouse(spark, output_dir), Inputs(spark, data_dir).files())
 
 
-def scan_raw_seasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_raw_seasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the uploaded season lists as text, with year, sex, type and discipline from the path."""
     files = Inputs(spark, data_dir).files()
     parsed = ingest.open_uploaded_lists(Warehouse(spark, output_dir), files, Scope(SEASONS))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession, per_core: int = 1) -> int:
     """How many tasks share a shuffle whose work is not in proportion to its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:

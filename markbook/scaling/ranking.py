@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never sort a whole group in one task."""
+"""Exact ranks, quantiles and neighbours that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -24,7 +24,9 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     number = F.col(value)
     value_slice = F.rint(F.signum(number) * F.log1p(F.abs(number)) * _SLICE_DENSITY)
     counts = (
-        rows.groupBy(*group, value).agg(F.count("*").alias("tied")).withColumn("_slice", value_slice)
+        rows.groupBy(*group, value)
+        .agg(F.count("*").alias("tied"))
+        .withColumn("_slice", value_slice)
     )
 
     whole_group = Window.partitionBy(*group)
@@ -89,3 +91,32 @@ def largest_values(rows: DataFrame, group: Sequence[str], value: str, keep: int)
         .groupBy(*group)
         .agg(F.sum("tied").alias("row_count"), F.array_compact(largest).alias("largest"))
     )
+
+
+def with_neighbours(rows: DataFrame, group: Sequence[str], time: str, key: str) -> DataFrame:
+    """Add the ``previous_<key>``, ``next_<key>`` and ``last_<key>`` of each group in order of time.
+
+    Neighbours are looked for within the day and then among the group's days, so a busy group is
+    not sorted in one task. ``key`` breaks ties, and ``rows`` is read twice.
+    """
+    dated = rows.withColumn("_day", F.col(time).cast("date"))
+    moment = F.struct(F.col(time).alias("time"), key)
+    whole_group = Window.partitionBy(*group)
+    days = (
+        dated.groupBy(*group, "_day")
+        .agg(F.min_by(key, moment).alias("first"), F.max_by(key, moment).alias("last"))
+        .select(
+            *group,
+            "_day",
+            F.lag("last").over(whole_group.orderBy("_day")).alias("_day_before"),
+            F.lead("first").over(whole_group.orderBy("_day")).alias("_day_after"),
+            F.max_by("last", "_day").over(whole_group).alias(f"last_{key}"),
+        )
+    )
+    same_day = Window.partitionBy(*group, "_day").orderBy(time, key)
+    return join_on(dated, days, [*group, "_day"]).select(
+        *rows.columns,
+        F.coalesce(F.lag(key).over(same_day), "_day_before").alias(f"previous_{key}"),
+        F.coalesce(F.lead(key).over(same_day), "_day_after").alias(f"next_{key}"),
+        f"last_{key}",
+    )

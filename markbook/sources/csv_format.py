@@ -25,6 +25,7 @@ WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 # With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\uffff"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TYPED = {
     field.name: field.dataType
     for field in CLEANED_PERFORMANCES
@@ -73,9 +74,9 @@ def scan_csv_folder(folder: Folder, columns: Sequence[str]) -> DataFrame:
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """List a tree of many folders with one task per core, where Spark would start one per folder."""
+    """List a tree of many folders with one task per core, not Spark's one task per folder."""
     cores = str(spark.sparkContext.defaultParallelism)
-    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+    with temporary_setting(spark, _LISTING_TASKS, cores):
         return reader.load(list(paths))
 
 

@@ -28,6 +28,12 @@ _PREFIX = "dataset="
 DATASET_IN_PATH = rf".*/{_PREFIX}([^/]*)/"
 _TREE_FOLDERS = ["mode", "list_year"]
 
+# On a local disk, leave out the hidden checksum file that Hadoop puts beside every CSV file.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def dataset_folder(parent: Folder, name: str) -> Folder:
     """Where the dataset with this standard name is stored."""
@@ -47,8 +53,13 @@ def save_partitioned(
     Folders that receive rows are replaced. The others stay if ``keep_others`` is set.
     """
     overwrite = "dynamic" if keep_others else "static"
-    writer = rows.write.options(**WRITE_OPTIONS, partitionOverwriteMode=overwrite)
-    writer.partitionBy(*levels).csv(folder.path, mode="overwrite")
+    writer = rows.write.options(**WRITE_OPTIONS, **_NO_LOCAL_CHECKSUMS).partitionBy(*levels)
+    writer.option("partitionOverwriteMode", overwrite).csv(folder.path, mode="overwrite")
+
+
+def for_many_files(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows for a write whose cost lies in its number of files, in tasks that even out."""
+    return sorted_ranges(rows, *order, tasks=shuffle_tasks(rows.sparkSession, per_core=4))
 
 
 def write_datasets(cleaned: DataFrame, folder: Folder, name: Column) -> None:
@@ -98,10 +109,9 @@ def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None
 
 
 def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> None:
-    """Publish each group that ``name`` tells apart as a dataset, best mark first across its parts."""
+    """Publish each group that ``name`` tells apart as a dataset, best mark first over all parts."""
     named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
-    order = ["dataset", best_first().asc_nulls_last()]
-    ordered = sorted_ranges(named, *order, tasks=shuffle_tasks(folder.spark))
+    ordered = for_many_files(named, "dataset", best_first().asc_nulls_last())
     save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.labels import fill, list_file_name
-from markbook.scaling.partitioning import shuffle_tasks, sorted_ranges
 from markbook.schema import CATALOG_KEY, ORIGIN, RAW_COLUMNS, RAW_PERFORMANCES
 from markbook.scope import ALL_TIME, SEASONS
 from markbook.sources.csv_format import scan_csv_folder
-from markbook.sources.datasets import save_partitioned
+from markbook.sources.datasets import for_many_files, save_partitioned
 from markbook.sources.folder import Folder
 
 _LEVELS = [*ORIGIN, "folder", "dataset"]
@@ -36,8 +35,7 @@ def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
         _storage_name(F.col("sex"), "sex").alias("folder"),
         _storage_name(list_file_name(), "type", "discipline", "age_cat").alias("dataset"),
     )
-    arranged = sorted_ranges(located, *_LEVELS, tasks=shuffle_tasks(folder.spark))
-    save_partitioned(arranged, folder, _LEVELS, keep_others=True)
+    save_partitioned(for_many_files(located, *_LEVELS), folder, _LEVELS, keep_others=True)
 
 
 def read_raw_lists(folder: Folder) -> DataFrame:

@@ -48,7 +48,8 @@ class PartitionedStore(ABC):
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows of a scope; other partitions are not opened. A missing table is empty."""
-        return self._scan(self.folder).where(F.col("section").rlike(scope.sections)).drop(*_PARTITION)
+        in_scope = F.col("section").rlike(scope.sections)
+        return self._scan(self.folder).where(in_scope).drop(*_PARTITION)
 
     def season_years(self) -> list[int]:
         """The list years that have a section in this table."""
@@ -147,6 +148,8 @@ class KeyedStore(PartitionedStore):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets only."""
+        if self._is_new():
+            return self.read()
         buckets = self._scan_partitions(self._partitions_of(self._placed(keys)))
         wanted = keys.select(*self.key).distinct()
         return join_summary(buckets, wanted, self.key, "left_semi").drop(*_PARTITION)
@@ -158,7 +161,7 @@ class KeyedStore(PartitionedStore):
         """
         self.recover()
         incoming = self._placed(rows.select(*self.schema.names))
-        if not self.folder.names("section="):
+        if self._is_new():
             self._write(incoming)
             return
         incoming = materialize(incoming)
@@ -176,6 +179,9 @@ class KeyedStore(PartitionedStore):
         elif refilled:
             self._write(incoming)
 
+    def _is_new(self) -> bool:
+        return not self.folder.names("section=")
+
     def _bucket_count(self) -> int:
         if not self.folder.names(_BUCKETS_MARKER):
             spark = self.folder.spark
@@ -209,7 +215,7 @@ class CleanedStore(PartitionedStore):
         super().overwrite(materialize(scope.restrict(rows)), scope)
 
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the folders named by ``mode``, ``list_year`` and ``type`` of ``affected``.
+        """Apply ``change`` to the folder of each affected ``mode``, ``list_year`` and ``type``.
 
         The change must keep every row and these three columns.
         """

@@ -37,7 +37,7 @@ def _year_section(moment: str) -> Column:
 
 
 def _append_batch(rows: DataFrame, folder: Folder, batch_id: int) -> DataFrame:
-    """Store one batch of a log, replacing an earlier try, and return the whole log with ``batch``."""
+    """Store one batch of a log, replacing an earlier try; return the whole log with ``batch``."""
     rows.write.parquet((folder / f"batch={batch_id}").path, mode="overwrite")
     return read_parquet_folder(folder, rows.withColumn("batch", F.lit(batch_id)).schema)
 
@@ -116,7 +116,8 @@ class AttemptStatus(StreamJob):
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
         summaries = extraction.parse_pages(pages).drop("results")
-        attempts = _judge_touched(_append_batch(summaries, self.state / "pages", batch_id), batch_id)
+        log = _append_batch(summaries, self.state / "pages", batch_id)
+        attempts = _judge_touched(log, batch_id)
         status = "CASE WHEN complete THEN 'complete' WHEN broken THEN 'failed' ELSE 'waiting' END"
         self._store.replace(attempts.withColumn("status", F.expr(status)))
 

@@ -56,4 +56,5 @@ class UploadIngest(StreamJob):
             .select("path", "newest.*")
         )
         winners = candidates.join(newest, version, "left_semi")
-        self._store.replace(uploads.file_rows(winners, ["path", "mode", "list_year", "modified_at"]))
+        rows = uploads.file_rows(winners, ["path", "mode", "list_year", "modified_at"])
+        self._store.replace(rows)

@@ -39,7 +39,10 @@ def venue_pars(results: list[tuple]) -> list[tuple]:
     by_series, by_venue = (grouped(results, lambda row, at=at: row[at]) for at in (0, 1))
     effect = dict.fromkeys(by_venue, 0.0)
     for _ in range(10):
-        level = {s: fmean(score - effect[v] for _, v, score in rows) for s, rows in by_series.items()}
+        level = {
+            series: fmean(score - effect[v] for _, v, score in rows)
+            for series, rows in by_series.items()
+        }
         effect = {
             venue: sum(score - level[s] for s, _, score in rows) / (len(rows) + 10)
             for venue, rows in by_venue.items()
@@ -62,7 +65,7 @@ def _within_one_edit(a: str, b: str) -> bool:
 
 
 def persons(profiles: list[tuple]) -> list[tuple]:
-    """Compare all profiles (name, birth date, sex, country) with each other and merge the linked."""
+    """Compare every two profiles (name, birth date, sex, country) and merge the linked."""
     folded = {p: _letters(unicodedata.normalize("NFD", p[0].lower())) for p in profiles}
     person = {profile: {profile} for profile in profiles}
     for a, b in combinations(filter(folded.get, profiles), 2):

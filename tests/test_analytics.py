@@ -43,7 +43,8 @@ def test_junk_leads_field_lists_and_missing_marks_come_last():
 
 def test_listings_of_one_result_are_merged():
     listings = [{"nationality": "XXX"}, ALL_TIME_LIST | {"wind": "2.1"}, {"nationality": "BBB"}]
-    unusable = [{"mark": "DNF"}, {"mark": "0"}, {"type": "relays"}, {"type": None}, {"date": "2024"}]
+    unusable = [{"mark": "DNF"}, {"mark": "0"}, {"type": "relays"}, {"type": None}]
+    unusable.append({"date": "2024"})
     valid = valid_rows(*listings, *unusable)
     assert rows_of(valid, "listings", "nat_full", "wind_legal") == [(3, "Aland", False)]
 
@@ -74,7 +75,10 @@ def test_a_record_must_be_beaten_with_legal_wind_on_a_later_day():
 def test_form_looks_back_364_days():
     start = date(2020, 1, 1)
     scores = {0: 1000, 364: 800, 365: 600}
-    days = [{"date": printed(start + timedelta(n)), "result_score": str(s)} for n, s in scores.items()]
+    days = [
+        {"date": printed(start + timedelta(day)), "result_score": str(score)}
+        for day, score in scores.items()
+    ]
     form = careers.rolling_form(valid_rows(*days)).orderBy("date")
     assert [row.form_score for row in form.collect()] == [1000, 900, 700]
 
@@ -90,7 +94,8 @@ def test_a_meeting_runs_over_new_year_but_not_over_a_free_day():
 
 @pytest.mark.usefixtures("either_scale")
 def test_rivals_meet_only_in_the_same_heat():
-    places = [("A", "1"), ("A", "9"), ("B", "2"), ("C", "2"), ("D", "3."), ("B", "1h1"), ("A", "2h1")]
+    places = [("A", "1"), ("A", "9"), ("B", "2"), ("C", "2"), ("D", "3.")]
+    places += [("B", "1h1"), ("A", "2h1")]
     valid = valid_rows(*({"competitor": name, "position": at, "dob": None} for name, at in places))
     assert rows_of(rivalry.head_to_head(valid), "competitor", "rival", "wins", "losses") == [
         ("A", "B", 1, 1),
@@ -133,8 +138,9 @@ def test_identities_follow_chains_of_links():
 
 
 def test_similar_names_stay_within_sex_and_country():
-    names = ["Marianne Example", "MARIANNE-EXAMPLE", "Marianne Examples", "Someone Else", "Al", "AL"]
-    valid = valid_rows(*({"competitor": n} for n in names), {"competitor": "marianne example", "sex": "x"})
+    alike = ["Marianne Example", "MARIANNE-EXAMPLE", "Marianne Examples"]
+    names = ({"competitor": name} for name in [*alike, "Someone Else", "Al", "AL"])
+    valid = valid_rows(*names, {"competitor": "marianne example", "sex": "female"})
     expected = brute_force.similar_pairs(rows_of(valid, "sex", "nat_full", "competitor"))
     assert len(expected) == 3
     assert {row[:4]: row[4] for row in identity.similar_names(valid).collect()} == expected
@@ -148,10 +154,11 @@ def test_spellings_of_a_stadium_become_one_venue():
         "Élan Stad., Town, ST (aaa)",
         *["Élan Stadium Town ST"] * 3,
     ]
-    others = ["Park (Old), Town (AAA)", "Park, Town (AAA)", "Town (AAA)", "Town (BBB)", "Town", None]
-    spellings = venues.match_spellings(raw_rows(*({"venue": text} for text in one_stadium + others)))
+    others = ["Park (Old), Town (AAA)", "Park, Town (AAA)", "Town (AAA)", "Town (BBB)", "Town"]
+    rows = raw_rows(*({"venue": text} for text in [*one_stadium, *others, None]))
+    spellings = venues.match_spellings(rows)
     merged = venues.canonical_venues(spellings, countries())
-    assert rows_of(merged, "name", "city", "country", "spellings", "listings", "indoor_listings") == [
+    assert rows_of(merged.drop("venue_id", "country_code")) == [
         ("Park", "Town", "Aland", 1, 1, 0),
         ("Park (Old)", "Town", "Aland", 1, 1, 0),
         ("Town", "Town", "Aland", 1, 1, 0),

@@ -16,7 +16,8 @@ def test_stages_run_one_by_one_on_what_the_last_one_stored(command, warehouse, d
     for job in ("extract", "clean", "publish", "export", "inventory"):
         command(job)
     published = statement("published_rows", raw_rows="extract_performances")
-    assert_same_rows(read_published(warehouse), connect(data_root / "sf0.001").sql(published).fetchall())
+    expected = connect(data_root / "sf0.001").sql(published).fetchall()
+    assert_same_rows(read_published(warehouse), expected)
     assert len(csv_records(warehouse.exports / "cleaned_groups")) == warehouse.raw.read().count()
     assert "_track_field_performances.csv" in capsys.readouterr().out
 

@@ -20,13 +20,15 @@ def offer(discipline, event_type="sprints"):
 
 
 def test_last_case_of_a_sex_and_age_replaces_earlier_ones_whole():
-    men, boys = {"gender": "male", "ageCategory": "senior"}, {"gender": "male", "ageCategory": "u18"}
+    men, boys = ({"gender": "male", "ageCategory": age} for age in ("senior", "u18"))
+    earlier = {"values": [offer("100")]}
+    nobody = {"values": [offer("60")]}
     later = [offer("200"), offer("200"), offer("400", None), {"typeNameUrlSlug": "jumps"}]
     options = [
-        {"name": "disciplineCode", "cases": [case | {"values": [offer("100")]} for case in (men, boys)]},
+        {"name": "disciplineCode", "cases": [men | earlier, boys | earlier]},
         {"name": "limit", "cases": "of another shape", "values": [{"value": 10}]},
         {"name": "other", "cases": [men | {"values": [offer("ignored")]}]},
-        {"name": "disciplineCode", "cases": [men | {"values": later}, boys, {"values": [offer("60")]}]},
+        {"name": "disciplineCode", "cases": [men | {"values": later}, boys, nobody]},
     ]
     assert rows_of(configuration.discipline_catalog(files(options))) == [
         ("male", "senior", "200", "sprints"),
@@ -60,7 +62,8 @@ def test_absent_configuration_is_reported_and_empty(caplog):
 
 
 def test_finished_years_hold_for_all_sources():
-    years = configuration.finished_seasons(files([2020, 2018, 2020, None], "completed_seasons.json"))
+    declared = files([2020, 2018, 2020, None], "completed_seasons.json")
+    years = configuration.finished_seasons(declared)
     assert rows_of(years) == [(None, 2018), (None, 2020)]
 
 

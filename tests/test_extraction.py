@@ -7,7 +7,6 @@ from markbook.operators.history import changes_between_attempts
 from markbook.plans import fetching, ingest
 from markbook.plans.backfill import Backfill
 from markbook.plans.history import ListingHistory
-from markbook.scaling.scratch import materialize
 from markbook.schema import CATALOG_KEY, RUN_REQUESTS
 from markbook.scope import BOTH, Scope
 from tests.support import (
@@ -49,7 +48,8 @@ def test_attempts_are_judged_up_to_their_first_empty_page():
         attempt("2025-01-05", END),
     )
     judged = extraction.attempts_of(pages).orderBy("fetched_at")
-    assert judged.select("pages_failed", "end_page", "complete", "usable_rows", "broken").collect() == [
+    verdicts = judged.select("pages_failed", "end_page", "complete", "usable_rows", "broken")
+    assert verdicts.collect() == [
         (1, 4, True, 2, False),
         (1, 3, False, 0, True),
         (0, None, False, 0, False),
@@ -92,8 +92,7 @@ COMING_AND_GOING = [
 
 
 def test_changes_between_attempts():
-    parsed = materialize(extraction.parse_pages(page_rows(*COMING_AND_GOING)))
-    changes = changes_between_attempts(parsed, extraction.judge_attempts(parsed))
+    changes = changes_between_attempts(extraction.read_fetches(page_rows(*COMING_AND_GOING)))
     assert rows_of(changes, "previous_fetched_at", "added", "removed", "kept") == [
         (datetime(2025, 1, 1, 8), 0, 1, 1),
         (datetime(2025, 1, 1, 9), 1, 0, 1),

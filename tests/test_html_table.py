@@ -49,7 +49,8 @@ def rows_by_tree(html: str) -> list[list[str]]:
 @pytest.mark.parametrize(
     ("body", "rows"),
     [
-        ("<tr><th>no</th><td> <a href='>'>A&amp;B</a>  C&nbsp;</td><td></td></tr>", [["A&B  C", ""]]),
+        ("<tr><td> <a href='>'>A&amp;B</a>  C&nbsp;</td></tr>", [["A&B  C"]]),
+        ("<tr><th>no cell</th><td></td></tr>", [[""]]),
         ("<tr><td>a<!-- </td><td> -->b</td></tr><tr></tr>", [["ab"], []]),
         ("<tr><td>&lt;b&gt; &amp;amp; 1 < 2</td></tr>", [["<b> &amp; 1 < 2"]]),
         ("<tr><td>a<td>b</tr><tr><td><i>c</td></tr>", [["ab", "b"], ["c"]]),

@@ -117,6 +117,7 @@ def test_career_clusters_are_tight(spark, sample_dir, ask):
 
 def test_models_fall_back_when_there_is_little_to_learn_from(spark):
     valid = valid_rows(*({"date": f"01 JUN {year}"} for year in (2022, 2023, 2024)), {"dob": None})
-    assert rows_of(forecast.forecast_season_bests(valid, 2024), "predicted_score") == [(1200.0,)] * 2
+    forecasts = forecast.forecast_season_bests(valid, 2024)
+    assert rows_of(forecasts, "predicted_score") == [(1200.0,)] * 2
     assert rows_of(dropout.dropout_risks(valid, 2024), "risk") == [(0.25,)] * 2
     assert rows_of(clusters.career_clusters(valid), "seasons", "cluster_id") == [(3, 0)]

@@ -33,7 +33,7 @@ def yearly(warehouse, year: int):
 
 def awkward_rows() -> list[dict]:
     chance = random.Random(3)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "𝔸", "\ufeff", "\u2028", "'", "a"]
+    pieces = [*"\"',\\\n\r \t#aé𝔸﻿ ", "\r\n"]
 
     def text() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(1, 5)))
@@ -54,7 +54,8 @@ def test_datasets_read_back_without_loss(warehouse):
 def test_republishing_a_year_leaves_the_others_alone(warehouse):
     publishing.publish_seasons(warehouse, cleaned_rows({}, {}, {"list_year": 2025}))
     other_year = data_files(yearly(warehouse, 2025))
-    publishing.publish_seasons(warehouse, cleaned_rows({"mark": "DNF", "venue": 'A "B"', "wind": ""}))
+    again = cleaned_rows({"mark": "DNF", "venue": 'A "B"', "wind": ""})
+    publishing.publish_seasons(warehouse, again)
     (record,) = csv_records(yearly(warehouse, 2024))
     assert list(record) == CLEANED_COLUMNS
     spelled = [record[name] for name in ("mark_numeric", "venue", "wind", "date")]
@@ -67,7 +68,8 @@ def test_all_time_rows_are_compared_after_cleaning(warehouse):
     assert datasets.dataset_names(warehouse.datasets / "all-time") == []
     same = [{}, {"source_id": 2}, {"date": "16  aug 2024"}]
     different = [{"mark": "10.0"}, {"age_cat": "u20"}]
-    publishing.publish_all_time(warehouse, cleaned_rows(*(ALL_TIME_LIST | c for c in same + different)))
+    cleaned = cleaned_rows(*(ALL_TIME_LIST | change for change in same + different))
+    publishing.publish_all_time(warehouse, cleaned)
     assert values_of(publishing.read_all_time(warehouse), "file_name") == [ALL_TIME_DATASET] * 3
 
 
@@ -156,7 +158,8 @@ def test_inventory_of_plain_files_and_of_a_missing_folder(warehouse):
     for path in ("all-time/a.csv", "all-time/deep/b.csv", "seasons/deep/c.csv", "seasons/d.txt"):
         warehouse.datasets.add_file(path, "mark\n1\n")
     inventory = publishing.take_inventory(warehouse.datasets)
-    assert rows_of(inventory, "path", "row_count") == [("all-time/a.csv", 1), ("seasons/deep/c.csv", 1)]
+    listed = dict(rows_of(inventory, "path", "row_count"))
+    assert listed == {"all-time/a.csv": 1, "seasons/deep/c.csv": 1}
 
 
 def test_lists_that_share_a_file_name_are_exported_apart(spark, warehouse):

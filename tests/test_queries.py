@@ -22,7 +22,17 @@ from markbook.schema import CLEANED_COLUMNS
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
-MODULES = (athletes, audits, cleaning, coverage, extraction, maintenance, publishing, results, uploads)
+MODULES = (
+    athletes,
+    audits,
+    cleaning,
+    coverage,
+    extraction,
+    maintenance,
+    publishing,
+    results,
+    uploads,
+)
 
 STATEMENTS = {
     query: statement(name)
@@ -79,7 +89,8 @@ def test_athlete_strength(spark, rough_dir, ask):
 
 def test_venue_effects(spark, rough_dir, ask):
     scores = ask(
-        """SELECT to_json((competitor, dob, sex, type, normalized_discipline, season)), venue, result_score
+        """SELECT to_json((competitor, dob, sex, type, normalized_discipline, season)),
+                  venue, result_score
            FROM valid WHERE venue IS NOT NULL AND result_score IS NOT NULL"""
     )
     assert_same_rows(results.venue_effects(spark, rough_dir), brute_force.venue_pars(scores))
@@ -90,8 +101,25 @@ def test_athlete_identities(spark, rough_dir, ask):
     assert_same_rows(athletes.athlete_identities(spark, rough_dir), expected)
 
 
+def test_merged_personal_bests(spark, rough_dir, ask):
+    persons = brute_force.persons(ask("SELECT DISTINCT competitor, dob, sex, nat_full FROM valid"))
+    person_of = {row[:4]: row[4:6] for row in persons}
+    legal = ask(
+        """SELECT competitor, dob, sex, nat_full, type, normalized_discipline,
+                  if(track_field = 'track', 1, -1) * mark_numeric
+           FROM valid WHERE wind_legal"""
+    )
+    careers = brute_force.grouped(legal, lambda row: (*person_of[row[:4]], row[2], *row[4:6]))
+    expected = [
+        (*key, abs(min(row[6] for row in rows)), len(rows)) for key, rows in careers.items()
+    ]
+    bests = athletes.merged_personal_bests(spark, rough_dir)
+    assert_same_rows(bests.select(*bests.columns[:6], "performances"), expected)
+
+
 def test_similar_athlete_names(spark, rough_dir, ask):
-    true_pairs = brute_force.similar_pairs(ask("SELECT DISTINCT sex, nat_full, competitor FROM valid"))
+    names = ask("SELECT DISTINCT sex, nat_full, competitor FROM valid")
+    true_pairs = brute_force.similar_pairs(names)
     rows = athletes.similar_athlete_names(spark, rough_dir).collect()
     found = {row[:4]: row.similarity for row in rows}
     assert len(found) == len(rows) >= 0.97 * len(true_pairs) > 0
@@ -125,9 +153,11 @@ def test_approx_mark_percentiles(spark, rough_dir, ask):
 
 
 def test_every_venue_text_leads_to_one_canonical_venue(spark, rough_dir, ask):
-    texts = ask(f"SELECT venue, row_count FROM ({statement('venue_country_lookup')}) WHERE venue != ''")
+    counted = statement("venue_country_lookup")
+    texts = ask(f"SELECT venue, row_count FROM ({counted}) WHERE venue IS NOT NULL")
     spellings = results.venue_spellings(spark, rough_dir)
     venues = results.canonical_venues(spark, rough_dir)
     assert_same_rows(spellings.select("venue", "listings"), texts)
-    assert_same_rows(venues.select("venue_id", "listings"), spellings.groupBy("venue_id").sum("listings"))
+    per_venue = spellings.groupBy("venue_id").sum("listings")
+    assert_same_rows(venues.select("venue_id", "listings"), per_venue)
     assert venues.count() < len(texts) / 2

@@ -29,7 +29,8 @@ def keyed(pairs):
 
 def skewed_pairs(values, count=400):
     chance = random.Random(1)
-    return [(chance.choice(["hot"] * 5 + ["a", "b", None]), chance.choice(values)) for _ in range(count)]
+    keys = ["hot"] * 5 + ["a", "b", None]
+    return [(chance.choice(keys), chance.choice(values)) for _ in range(count)]
 
 
 def largest_task_share(rows) -> float:
@@ -58,7 +59,7 @@ def test_quantiles_and_largest_values_are_exact():
     )
     assert_same_rows(
         ranking.largest_values(keyed([*pairs, ("none", None)]), ["key"], "value", 5),
-        [("none", 1, []), *((key, len(values), values[::-1][:5]) for key, values in groups.items())],
+        [("none", 1, []), *((k, len(v), v[::-1][:5]) for k, v in groups.items())],
     )
 
 

@@ -30,7 +30,8 @@ def test_unknown_mode_is_rejected():
 
 
 def test_odd_keys_survive_storage(warehouse):
-    odd = [{"sex": None}, {"sex": ""}, {"discipline": "a/b c=%" * 99}, {"mode": ""}, {"list_year": -5}]
+    odd = [{"sex": None}, {"sex": ""}, {"mode": ""}, {"list_year": -5}]
+    odd.append({"discipline": "a/b c=%" * 99})
     rows = raw_rows({}, {}, {"list_year": None}, *odd)
     warehouse.raw.replace(rows)
     warehouse.raw.replace(rows)
@@ -138,7 +139,8 @@ def test_reset_purges_a_season_and_reopens_it(warehouse):
     stored = raw_rows({}, {}, {"source_id": 2}, {"list_year": 2020})
     warehouse.raw.replace(stored)
     warehouse.finished_seasons.add(stored)
-    pages = page_rows(full_fetch("2025-01-01", "New"), full_fetch("2025-01-01", "X", list_year=2020))
+    other_year = full_fetch("2025-01-01", "Other year", list_year=2020)
+    pages = page_rows(full_fetch("2025-01-01", "New"), other_year)
     assert rows_of(maintenance.reset_season(warehouse, pages, 2024).drop("mode")) == [
         (1, 2020, 1, 1, True),
         (1, 2024, 2, 1, False),

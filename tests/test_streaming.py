@@ -133,7 +133,8 @@ def test_only_a_newer_readable_file_replaces_a_path(spark, warehouse):
 
     job = UploadIngest(warehouse)
     deliver(job, version(1, 2, "mark\na\nb\n"))
-    losers = version(2, 1, "mark\nolder").union(version(3, 3, 'mark\n"')).union(version(4, 3, "mark"))
+    older, unreadable = version(2, 1, "mark\nolder"), version(3, 3, 'mark\n"')
+    losers = older.union(unreadable).union(version(4, 3, "mark"))
     deliver(job, losers)
     assert values_of(job.result(), "mark") == ["a", "b"]
     deliver(job, version(5, 2, "mark\nsame time\n"))

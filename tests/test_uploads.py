@@ -53,7 +53,8 @@ def test_agrees_with_the_standard_csv_reader_on_random_text():
 def test_a_very_long_quoted_field_is_read_whole():
     venue = 'a "b",\n' * 50_000
     content = 'venue\n"' + venue.replace('"', '""') + '"\n'
-    assert uploads.file_rows(uploads.parse_files(uploaded((PATH, content))), []).first().venue == venue
+    rows = uploads.file_rows(uploads.parse_files(uploaded((PATH, content))), [])
+    assert values_of(rows, "venue") == [venue]
 
 
 def test_columns_bind_by_their_first_exact_name():
