@@ -20,6 +20,23 @@ from markbook.session import build_session
 from markbook.sources.configuration import OPTIONS_FILE, extended_aliases
 from markbook.sources.folder import Folder
 from markbook.sources.raw_lists import read_upload
+from markbook.sources.tables import stream_table
+from markbook.streaming.pages import AttemptStatus, FetchHealth, ListIngest
+from markbook.streaming.performances import AllTimePublisher, SeasonLeaders, SeasonPublisher
+from markbook.streaming.uploads import UploadIngest
+
+STREAMS = {
+    job.name: job
+    for job in (
+        ListIngest,
+        AttemptStatus,
+        FetchHealth,
+        SeasonPublisher,
+        AllTimePublisher,
+        SeasonLeaders,
+        UploadIngest,
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -102,10 +119,20 @@ def _export(call: _Call) -> DataFrame:
 
 
 def _clean_uploads(call: _Call) -> None:
-    """clean CSV lists from --upload-dir, or else from the raw_files table"""
-    folder = call.arguments.upload_dir
-    files = read_upload(Folder(call.warehouse.spark, folder)) if folder else call.inputs.files()
-    cleaning.clean_uploads(call.warehouse, files, call.countries(), call.scope, call.aliases())
+    """rebuild the cleaned store from the CSV lists in --upload-dir or raw_files"""
+    folder, warehouse = call.arguments.upload_dir, call.warehouse
+    files = read_upload(Folder(warehouse.spark, folder)) if folder else call.inputs.files()
+    rows = cleaning.clean_uploads(warehouse, files, call.countries(), call.scope, call.aliases())
+    warehouse.cleaned.overwrite(rows.selectExpr("*", "bigint(NULL) AS source_id"), call.scope)
+
+
+def _follow(call: _Call) -> None:
+    """run the streaming job --stream on the Parquet files that arrive in --landing-dir"""
+    kind = STREAMS[call.arguments.stream]
+    cleans = kind in (SeasonPublisher, AllTimePublisher)
+    job = kind(call.warehouse, call.countries(), call.aliases()) if cleans else kind(call.warehouse)
+    arrivals = stream_table(call.warehouse.spark, call.arguments.landing_dir, job.table)
+    job.start(arrivals, call.arguments.every).awaitTermination()
 
 
 def _queue(call: _Call) -> DataFrame:
@@ -174,6 +201,7 @@ JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "relabel": _relabel,
     "history": _history,
     "results": _results,
+    "follow": _follow,
 }
 
 
@@ -191,10 +219,16 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--mode", choices=MODES, default=BOTH, help="the lists to work on")
     add("--year", type=int, help="limit season lists to one year")
     add("--as-of", type=date.fromisoformat, default=date.today(), help="today, as YYYY-MM-DD")
-    add("--options-file", default=OPTIONS_FILE, help="the row of config_files to use")
+    add("--config-dir", help="a folder of JSON files to use instead of the config_files table")
+    add("--options-file", default=OPTIONS_FILE, help="the document with disciplines and countries")
     add("--extra-aliases", action="store_true", help="also apply the extra_aliases table")
     add("--upload-dir", help="a folder of raw CSV lists")
+    add("--stream", choices=STREAMS, help="the streaming job to run")
+    add("--landing-dir", help="the folder in which new Parquet files arrive")
+    add("--every", help="keep following at this interval, such as '5 minutes'")
     arguments = parser.parse_args(argv)
+    if arguments.job == "follow" and not (arguments.stream and arguments.landing_dir):
+        parser.error("follow needs --stream and --landing-dir")
     if arguments.job == "reset" and arguments.year is None:
         parser.error("reset needs --year")
     return arguments

@@ -77,7 +77,7 @@ def judge_attempts(parsed: DataFrame) -> DataFrame:
 
     An attempt is ``complete`` if every page up to its first empty one, ``end_page``, was fetched.
     Only then does it have ``usable_rows``, and a ``ready_at`` when the last of those pages arrived.
-    ``broken`` tells whether a page that it needs has failed.
+    ``broken`` tells whether a page before its end has failed.
     """
     # Counting per page number first keeps a page that was stored twice from filling a gap.
     page_numbers = (
@@ -98,7 +98,7 @@ def judge_attempts(parsed: DataFrame) -> DataFrame:
             F.sum("failures").alias("pages_failed"),
             F.expr("count_if(needed AND failures < copies) <=> end_page AS complete"),
             F.expr("sum(if(needed AND page < end_page, usable_rows, 0)) AS usable_rows"),
-            F.expr("bool_or(needed AND failures > 0) AS broken"),
+            F.expr("bool_or(needed AND failures > 0 AND NOT page <=> end_page) AS broken"),
             F.expr("max(if(needed, stored_at, NULL)) AS ready_at"),
         )
         .selectExpr(

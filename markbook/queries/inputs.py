@@ -24,6 +24,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    config_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -45,17 +46,23 @@ class Inputs:
         """The log of requested fetch runs."""
         return self.table("run_requests")
 
+    def config_files(self) -> DataFrame:
+        """The JSON documents: the files in ``config_dir`` if it is given, else their table."""
+        if self.config_dir is None:
+            return self.table("config_files")
+        return configuration.read_config_folder(self.spark, self.config_dir)
+
     def catalog(self, file_name: str = OPTIONS_FILE) -> DataFrame:
         """The discipline catalog of a configuration file."""
-        return configuration.discipline_catalog(self.table("config_files"), file_name)
+        return configuration.discipline_catalog(self.config_files(), file_name)
 
     def countries(self, file_name: str = OPTIONS_FILE) -> DataFrame:
         """The country registry of a configuration file."""
-        return configuration.country_registry(self.table("config_files"), file_name)
+        return configuration.country_registry(self.config_files(), file_name)
 
     def finished_seasons(self) -> DataFrame:
         """The years that the configuration declares finished."""
-        return configuration.finished_seasons(self.table("config_files"))
+        return configuration.finished_seasons(self.config_files())
 
     def cleaned(self, countries: bool = True) -> DataFrame:
         """The cleaned rows. Queries that use no country name can leave the registry unread."""

@@ -40,7 +40,7 @@ def fits_broadcast(checkpointed: DataFrame) -> bool:
 
 
 class SaltedRows:
-    """The large side of a join, with the rows of each hot key divided into shards.
+    """A large table in which the rows of each hot key are divided into shards.
 
     The keys are counted once. A hot key holds a fixed share of a task's rows, so there are at most
     a few of them per task, which bounds the one table that is broadcast here.
@@ -55,9 +55,16 @@ class SaltedRows:
     def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """Join a table with few rows per key; its rows of hot keys are sent to every shard."""
         copies = self._with_shard(other, "explode(sequence(0, {shards} - 1))")
-        keys = self._keys if self._hot_keys is None else [*self._keys, "_shard"]
         hinted = copies.hint(strategy) if strategy else copies
-        return join_on(self._rows, hinted, keys, how).drop("_shard")
+        return join_on(self._rows, hinted, self._shuffle_keys(), how).drop("_shard")
+
+    def clustered(self) -> DataFrame:
+        """Bring the rows of a key together, those of a hot key in several tasks, for writing."""
+        tasks = shuffle_tasks(self._rows.sparkSession, per_core=2)
+        return self._rows.repartition(tasks, *self._shuffle_keys()).drop("_shard")
+
+    def _shuffle_keys(self) -> list[str]:
+        return self._keys if self._hot_keys is None else [*self._keys, "_shard"]
 
     def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
         spark = rows.sparkSession

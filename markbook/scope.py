@@ -48,12 +48,11 @@ class Scope:
             rows = rows.where((F.col("mode") != SEASONS) | (F.col("list_year") == self.year))
         return rows
 
-    @property
-    def sections(self) -> str:
-        """A regular expression for the values of `list_section` that lie in this scope."""
-        seasons = f"{SEASONS}.*" if self.year is None else f"{SEASONS}-{self.year}"
-        choices = {SEASONS: seasons, ALL_TIME: ALL_TIME, BOTH: f"{seasons}|(?!{SEASONS}).*"}
-        return f"^(?:{choices[self.mode]})$"
+    def covers(self, section: str) -> bool:
+        """Tell whether the rows with this `list_section` lie in the scope."""
+        if section.startswith(SEASONS):
+            return self.mode != ALL_TIME and self.year in (None, section_year(section))
+        return self.mode in (BOTH, section)
 
 
 EVERYTHING = Scope()

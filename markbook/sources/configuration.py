@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import BUILT_IN_ALIASES
@@ -34,6 +34,12 @@ _OPTIONS_SCHEMA = """
 """
 
 
+def read_config_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Present the JSON files of a folder as rows of the ``config_files`` table."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
+
+
 @dataclass(frozen=True)
 class _Document:
     """A JSON array from the configuration table, as at most one row with the column ``items``."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.scaling.joins import join_summary
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_COLUMNS, CLEANED_PERFORMANCES, INT, TEXT, declare
 from markbook.session import temporary_setting
@@ -18,12 +19,14 @@ from markbook.sources.tables import no_rows
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
+# A file with quoted line breaks is read by a single task, so parts stay below about 100 MB.
+WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
 # With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\uffff"}
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TYPED = {
@@ -106,7 +109,8 @@ def scan_cleaned_csv(
         rows = _scan_layout(spark, paths, header, folder_columns, listing)
         if len(layouts) <= 1:
             return rows
-        return rows.join(headers.where(F.col("header") == F.lit(header)), "file", "left_semi")
+        with_this_header = headers.where(F.col("header") == F.lit(header)).select("file")
+        return join_summary(rows, with_this_header, ["file"], "left_semi")
 
     rows = reduce(DataFrame.unionByName, map(scan_layout, layouts or [CLEANED_COLUMNS]))
     # Scans pass over files of zero bytes, so the names come from Spark's own listing.
@@ -115,7 +119,7 @@ def scan_cleaned_csv(
     headless = files.join(headers, "file", "left_anti").selectExpr("file", "'no_header' AS reason")
     damaged = rows.where("damaged").select("file").distinct().join(headers, "file", "left_semi")
     skipped = materialize(headless.union(damaged.selectExpr("file", "'bad_record' AS reason")))
-    sound = rows if skipped.isEmpty() else rows.join(skipped, "file", "left_anti")
+    sound = rows if skipped.isEmpty() else join_summary(rows, skipped, ["file"], "left_anti")
     return CheckedScan(sound.select(*folder_columns, *CLEANED_COLUMNS), skipped)
 
 

@@ -28,12 +28,6 @@ _PREFIX = "dataset="
 DATASET_IN_PATH = rf".*/{_PREFIX}([^/]*)/"
 _TREE_FOLDERS = ["mode", "list_year"]
 
-# On a local disk, leave out the hidden checksum file that Hadoop puts beside every CSV file.
-_NO_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def dataset_folder(parent: Folder, name: str) -> Folder:
     """Where the dataset with this standard name is stored."""
@@ -53,25 +47,16 @@ def save_partitioned(
     Folders that receive rows are replaced. The others stay if ``keep_others`` is set.
     """
     overwrite = "dynamic" if keep_others else "static"
-    writer = rows.write.options(**WRITE_OPTIONS, **_NO_LOCAL_CHECKSUMS).partitionBy(*levels)
+    writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*levels)
     writer.option("partitionOverwriteMode", overwrite).csv(folder.path, mode="overwrite")
 
 
-def for_many_files(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows for a write whose cost lies in its number of files, in tasks that even out."""
-    return sorted_ranges(rows, *order, tasks=shuffle_tasks(rows.sparkSession, per_core=4))
-
-
 def write_datasets(cleaned: DataFrame, folder: Folder, name: Column) -> None:
-    """Publish each row in the dataset that ``name`` gives it; other datasets are left alone."""
-    named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
-    balanced = named.hint("rebalance", "dataset")
-    save_partitioned(as_text(balanced), folder, ["dataset"], keep_others=True)
+    """Publish each row in the dataset that ``name`` gives it; other datasets are left alone.
 
-
-def write_dataset(cleaned: DataFrame, folder: Folder, name: str) -> None:
-    """Publish all rows as one dataset, which needs no shuffle. Without rows nothing is written."""
-    named = cleaned.select(*CLEANED_COLUMNS, F.lit(name).alias("dataset"))
+    There are few such datasets, so each task writes its own parts and nothing is shuffled.
+    """
+    named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
     save_partitioned(as_text(named), folder, ["dataset"], keep_others=True)
 
 
@@ -98,8 +83,7 @@ def with_list_year(yearly: DataFrame) -> DataFrame:
 
 def write_splits(routed: DataFrame, folder: Folder) -> None:
     """Replace a folder with the datasets that the ``folder`` and ``dataset`` columns name."""
-    levels = ["folder", "dataset"]
-    save_partitioned(routed.hint("rebalance", *levels), folder, levels, keep_others=False)
+    save_partitioned(routed, folder, ["folder", "dataset"], keep_others=False)
 
 
 def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None:
@@ -111,13 +95,15 @@ def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None
 def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> None:
     """Publish each group that ``name`` tells apart as a dataset, best mark first over all parts."""
     named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
-    ordered = for_many_files(named, "dataset", best_first().asc_nulls_last())
+    # The cost lies in the number of files, so more and smaller tasks than usual even it out.
+    tasks = shuffle_tasks(folder.spark, per_core=4)
+    ordered = sorted_ranges(named, "dataset", best_first().asc_nulls_last(), tasks=tasks)
     save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
 
 
 def write_cleaned_tree(cleaned: DataFrame, folder: Folder) -> None:
     """Export cleaned rows into folders by mode and list year, with ages spelled like ``22.0``."""
-    exported = cleaned.select(*CLEANED_COLUMNS, *_TREE_FOLDERS).hint("rebalance", *_TREE_FOLDERS)
+    exported = cleaned.select(*CLEANED_COLUMNS, *_TREE_FOLDERS)
     exported = exported.withColumn("age_at_event", F.col("age_at_event").cast("double"))
     save_partitioned(as_text(exported), folder, _TREE_FOLDERS, keep_others=True)
 

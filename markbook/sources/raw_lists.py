@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.labels import fill, list_file_name
-from markbook.schema import CATALOG_KEY, ORIGIN, RAW_COLUMNS, RAW_PERFORMANCES
+from markbook.scaling.joins import SaltedRows
+from markbook.schema import CATALOG_KEY, LIST_KEY, ORIGIN, RAW_COLUMNS, RAW_PERFORMANCES
 from markbook.scope import ALL_TIME, SEASONS
 from markbook.sources.csv_format import scan_csv_folder
-from markbook.sources.datasets import for_many_files, save_partitioned
+from markbook.sources.datasets import save_partitioned
 from markbook.sources.folder import Folder
 
 _LEVELS = [*ORIGIN, "folder", "dataset"]
@@ -29,13 +30,14 @@ def _storage_name(name: Column, *made_of: str) -> Column:
 
 def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
     """Export each list as a CSV dataset of the 14 raw columns, replacing that list and no other."""
-    located = raw.where(belongs_to_a_list()).select(
+    lists = SaltedRows(raw.where(belongs_to_a_list()), LIST_KEY).clustered()
+    located = lists.select(
         *RAW_COLUMNS,
         *ORIGIN,
         _storage_name(F.col("sex"), "sex").alias("folder"),
         _storage_name(list_file_name(), "type", "discipline", "age_cat").alias("dataset"),
     )
-    save_partitioned(for_many_files(located, *_LEVELS), folder, _LEVELS, keep_others=True)
+    save_partitioned(located, folder, _LEVELS, keep_others=True)
 
 
 def read_raw_lists(folder: Folder) -> DataFrame:

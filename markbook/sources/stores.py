@@ -6,7 +6,6 @@ stay in the files, where null, empty and very long texts survive. Each table exp
 a time.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.functions.disciplines import KNOWN_TYPES, best_first
-from markbook.scaling.joins import join_summary
+from markbook.scaling.joins import SaltedRows, join_summary
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_PERFORMANCES, GROUP_KEY, declare
@@ -47,14 +46,13 @@ class PartitionedStore(ABC):
         """Distribute placed rows over the tasks that write them."""
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The rows of a scope; other partitions are not opened. A missing table is empty."""
-        in_scope = F.col("section").rlike(scope.sections)
-        return self._scan(self.folder).where(in_scope).drop(*_PARTITION)
+        """The rows of a scope; other sections are not even listed. A missing table is empty."""
+        return self._scan_sections(self._sections(scope)).drop(*_PARTITION)
 
-    def season_years(self) -> list[int]:
-        """The list years that have a section in this table."""
-        sections = (name.removeprefix("section=") for name in self.folder.names("section="))
-        return [year for year in map(section_year, sections) if year is not None]
+    def season_years(self, scope: Scope = EVERYTHING) -> list[int]:
+        """The list years that have, or once had, rows in this table."""
+        years = (section_year(name.removeprefix("section=")) for name in self._sections(scope))
+        return [year for year in years if year is not None]
 
     def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make those of ``rows`` that lie in the scope its whole content, and leave the rest."""
@@ -88,7 +86,7 @@ class PartitionedStore(ABC):
             self._apply(area)
 
     def _apply(self, area: Folder) -> None:
-        self._write(self._scan(area / "rows"))
+        self._write(read_parquet_folder(area / "rows", self._stored_schema))
         area.add_file("_APPLIED")
 
     def _write(self, placed: DataFrame) -> None:
@@ -103,18 +101,26 @@ class PartitionedStore(ABC):
             nothing = no_rows(self.folder.spark, self.schema)
             nothing.write.parquet((self.folder / name).path, mode="overwrite")
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        return read_parquet_folder(folder, self._stored_schema)
+    def _scan_sections(self, sections: Collection[str]) -> DataFrame:
+        if not sections:
+            return no_rows(self.folder.spark, self._stored_schema)
+        reader = self.folder.spark.read.schema(self._stored_schema)
+        paths = ((self.folder / name).path for name in sections)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _scan_partitions(self, partitions: Collection[str]) -> DataFrame:
+        sections = {name.split("/")[0] for name in partitions}.intersection(self._sections())
         wanted = ", ".join(f"'{name}'" for name in sorted(partitions)) or "NULL"
-        return self._scan(self.folder).where(f"{_PARTITION_PATH} IN ({wanted})")
+        return self._scan_sections(sections).where(f"{_PARTITION_PATH} IN ({wanted})")
+
+    def _sections(self, scope: Scope = EVERYTHING) -> list[str]:
+        names = self.folder.names("section=")
+        return [name for name in names if scope.covers(name.removeprefix("section="))]
 
     def _partitions(self, scope: Scope) -> list[str]:
         return [
             f"{section}/{shard}"
-            for section in self.folder.names("section=")
-            if re.match(scope.sections, section.removeprefix("section="))
+            for section in self._sections(scope)
             for shard in (self.folder / section).names("shard=")
         ]
 
@@ -148,7 +154,7 @@ class KeyedStore(PartitionedStore):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets only."""
-        if self._is_new():
+        if not self._sections():
             return self.read()
         buckets = self._scan_partitions(self._partitions_of(self._placed(keys)))
         wanted = keys.select(*self.key).distinct()
@@ -161,11 +167,12 @@ class KeyedStore(PartitionedStore):
         """
         self.recover()
         incoming = self._placed(rows.select(*self.schema.names))
-        if self._is_new():
+        if not self._sections():
             self._write(incoming)
             return
         incoming = materialize(incoming)
-        keys, refilled, drained = incoming.select(*self.key), self._partitions_of(incoming), set()
+        keys = incoming.select(*self.key)
+        refilled, drained = self._partitions_of(incoming), set()
         if withdrawn is not None:
             keys = keys.unionByName(withdrawn.select(*self.key))
             drained = self._partitions_of(self._placed(withdrawn)) - refilled
@@ -179,9 +186,6 @@ class KeyedStore(PartitionedStore):
         elif refilled:
             self._write(incoming)
 
-    def _is_new(self) -> bool:
-        return not self.folder.names("section=")
-
     def _bucket_count(self) -> int:
         if not self.folder.names(_BUCKETS_MARKER):
             spark = self.folder.spark
@@ -196,7 +200,7 @@ class KeyedStore(PartitionedStore):
         return rows.withColumns({"section": self._section(), "shard": bucket})
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
-        return placed.hint("rebalance", *_PARTITION)
+        return SaltedRows(placed, _PARTITION).clustered()
 
 
 class CleanedStore(PartitionedStore):

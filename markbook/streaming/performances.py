@@ -1,10 +1,14 @@
 """Streaming jobs over raw performance rows."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from markbook.analytics.rankings import SEASON_LEADERS, season_leaders
+from markbook.functions.disciplines import BUILT_IN_ALIASES
 from markbook.functions.labels import ALL_TIME_DATASET, yearly_dataset_name
 from markbook.operators.cleaning import clean
 from markbook.operators.datasets import season_rows
@@ -30,9 +34,14 @@ class SeasonPublisher(StreamJob):
     name = "season_publisher"
     table = "raw_performances"
 
-    def __init__(self, warehouse: Warehouse, countries: DataFrame) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        countries: DataFrame,
+        aliases: Mapping[str, str] = BUILT_IN_ALIASES,
+    ) -> None:
         super().__init__(warehouse)
-        self._countries = countries
+        self._clean = partial(clean, countries=countries, aliases=aliases)
         self._folder = warehouse.live / SEASONS
 
     def result(self) -> DataFrame:
@@ -41,7 +50,7 @@ class SeasonPublisher(StreamJob):
         return with_list_year(as_typed(rows)).drop("file_name")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        cleaned = clean(season_rows(arrivals), self._countries)
+        cleaned = self._clean(season_rows(arrivals))
         named = as_text(cleaned.select(*CLEANED_COLUMNS, yearly_dataset_name().alias("dataset")))
         writer = named.writeStream.format("csv").partitionBy("dataset")
         return writer.options(path=self._folder.path, **WRITE_OPTIONS)
@@ -53,9 +62,14 @@ class AllTimePublisher(StreamJob):
     name = "all_time_publisher"
     table = "raw_performances"
 
-    def __init__(self, warehouse: Warehouse, countries: DataFrame) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        countries: DataFrame,
+        aliases: Mapping[str, str] = BUILT_IN_ALIASES,
+    ) -> None:
         super().__init__(warehouse)
-        self._countries = countries
+        self._clean = partial(clean, countries=countries, aliases=aliases)
         self._folder = dataset_folder(warehouse.live / ALL_TIME, ALL_TIME_DATASET)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -70,7 +84,7 @@ class AllTimePublisher(StreamJob):
         # Unlike dropDuplicates, an aggregation merges copies before the shuffle. A row is new if
         # the first and the last batch that saw it, told by their timestamps, are the same.
         return (
-            clean(Scope(ALL_TIME).restrict(arrivals), self._countries)
+            self._clean(Scope(ALL_TIME).restrict(arrivals))
             .withColumn("seen_at", F.current_timestamp())
             .groupBy(*CLEANED_COLUMNS)
             .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))

@@ -21,6 +21,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # The tables are tiny, so the time goes into tasks, files and plans, not into rows.
+            "spark.default.parallelism": "3",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

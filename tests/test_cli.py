@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from markbook import cli
@@ -22,7 +24,20 @@ def test_stages_run_one_by_one_on_what_the_last_one_stored(command, warehouse, d
     assert "_track_field_performances.csv" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("words", [["run", "--mode", "Seasons"], ["reset"], ["fly"]])
+def test_from_a_folder_of_csv_lists_and_a_json_file_to_a_dataset(command, warehouse, tmp_path):
+    registry = {"regionType": "countries", "values": [{"value": "aaa", "label": "Aland"}]}
+    (tmp_path / "options.json").write_text(json.dumps([{"name": "region", "cases": [registry]}]))
+    upload = tmp_path / "upload"
+    (upload / "seasons/2024/male").mkdir(parents=True)
+    list_file = upload / "seasons/2024/male/2024_middlelong_800-metres_senior.csv"
+    list_file.write_text("mark,nationality\n1:45.30,AAA\n")
+    command("clean-uploads", "--upload-dir", str(upload), "--config-dir", str(tmp_path))
+    command("publish")
+    published = read_published(warehouse).select("list_year", "mark_numeric", "nat_full")
+    assert_same_rows(published, [(2024, 105.3, "Aland")])
+
+
+@pytest.mark.parametrize("words", [["run", "--mode", "Seasons"], ["reset"], ["follow"], ["fly"]])
 def test_bad_arguments_are_rejected_before_any_work(command, warehouse, words):
     with pytest.raises(SystemExit):
         command(*words)

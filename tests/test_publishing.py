@@ -6,6 +6,7 @@ from datetime import date
 from markbook.functions.labels import ALL_TIME_DATASET
 from markbook.plans import ingest, publishing, runs
 from markbook.schema import CLEANED_COLUMNS, RAW_COLUMNS
+from markbook.scope import SEASONS, Scope
 from markbook.sources import datasets
 from markbook.sources.raw_lists import read_raw_lists
 from tests.support import (
@@ -175,7 +176,7 @@ def test_lists_that_share_a_file_name_are_exported_apart(spark, warehouse):
     assert list(csv_records(warehouse.exports)[0]) == RAW_COLUMNS
 
 
-def test_refresh_republishes_only_its_season(warehouse):
+def test_refreshing_or_purging_a_season_republishes_only_that_season(warehouse):
     current = {"list_year": 2026}
     warehouse.raw.replace(raw_rows({}, current, current | {"sex": "female", "competitor": "Kept"}))
     pages = page_rows(
@@ -192,3 +193,7 @@ def test_refresh_republishes_only_its_season(warehouse):
         (2026, "New"),
     ]
     assert data_files(yearly(warehouse, 2024)) == other_year
+
+    warehouse.cleaned.clear(Scope(SEASONS, 2024))
+    runs.publish_stored(warehouse, Scope(SEASONS, 2024))
+    assert values_of(publishing.read_seasons(warehouse), "list_year") == [2026, 2026]

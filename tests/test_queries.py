@@ -2,6 +2,7 @@
 
 import inspect
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -59,13 +60,26 @@ def ask(rough_db):
     return lambda sql: rough_db.sql(sql).fetchall()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, rough_dir):
+    """Run the selected queries side by side, as each alone leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, rough_dir)
+        return result.columns, result.collect()
+
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, rough_dir, rough_db, query):
-    result, expected = query(spark, rough_dir), rough_db.sql(STATEMENTS[query])
-    expected_rows = expected.fetchall()
-    assert expected_rows
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected_rows)
+def test_query_matches_its_statement(outcomes, rough_db, query):
+    columns, rows = outcomes[query].result()
+    expected = rough_db.sql(STATEMENTS[query])
+    assert rows and columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 def test_dataset_inventory(spark, rough_dir, ask):

@@ -57,7 +57,7 @@ def test_top_lists_prune_columns_and_cut_before_the_shuffle(inputs, plan_of):
     assert re.search(r"rank\(.*\), 20, Partial", plan)
 
 
-def test_reading_one_season_prunes_partitions(warehouse, plan_of):
+def test_reading_one_season_touches_no_other(warehouse):
     warehouse.raw.replace(raw_rows({}, {"list_year": 2020}))
-    plan = plan_of(warehouse.raw.read(Scope(SEASONS, 2024)))
-    assert re.search(r"PartitionFilters: .*seasons-2024", plan)
+    (file,) = warehouse.raw.read(Scope(SEASONS, 2024)).inputFiles()
+    assert "section=seasons-2024" in file
