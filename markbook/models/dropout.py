@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markbook.analytics.performances import ATHLETE
 from markbook.models.seasons import AGE_FEATURES, season_histories, with_features
-from markbook.scaling.joins import join_on
+from markbook.scaling.joins import join_summary
 from markbook.scaling.ranking import value_positions
 from markbook.scaling.scratch import materialize
 
@@ -53,7 +53,7 @@ def risk_quality(risks: DataFrame) -> DataFrame:
     """The exact area under the ROC curve, by the rank sum of the dropouts, and the calibration."""
     leavers = "double(count_if(dropped_out))"
     rank_sum = "sum(if(dropped_out, ahead + (tied + 1) / 2, 0))"
-    return join_on(risks, value_positions(risks, [], "risk"), ["risk"]).selectExpr(
+    return join_summary(risks, value_positions(risks, [], "risk"), ["risk"]).selectExpr(
         "count(*) AS athletes",
         f"""try_divide({rank_sum} - {leavers} * ({leavers} + 1) / 2,
                        {leavers} * (count(*) - {leavers})) AS area_under_curve""",

@@ -31,10 +31,6 @@ def unknown_mode_requests(requests: DataFrame) -> DataFrame:
     return requests.where(~F.col("mode").isin(*MODES)).distinct()
 
 
-def _each_list_mode() -> Column:
-    return F.explode(F.lit([SEASONS, ALL_TIME]))
-
-
 def requested_targets(requests: DataFrame) -> DataFrame:
     """Each requested source, mode and year, with the number of distinct ``requests`` for it.
 
@@ -43,7 +39,7 @@ def requested_targets(requests: DataFrame) -> DataFrame:
     year = f"if(mode = '{SEASONS}', coalesce(list_year, year(requested_at)), NULL)"
     return (
         requests.withColumnRenamed("mode", "asked")
-        .withColumn("mode", _each_list_mode())
+        .withColumn("mode", F.explode(F.lit([SEASONS, ALL_TIME])))
         .where(f"coalesce(asked, '{BOTH}') IN (mode, '{BOTH}')")
         .withColumn("list_year", F.expr(year))
         .groupBy(*ORIGIN)
@@ -52,8 +48,12 @@ def requested_targets(requests: DataFrame) -> DataFrame:
 
 
 def lists_of_targets(targets: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Expand each target into the lists that the catalog offers for its mode."""
-    return targets.join(catalog.withColumn("mode", _each_list_mode()), "mode")
+    """Expand each target into the lists of the catalog.
+
+    The catalog came from one document, so it fits one array, which each task explodes in place.
+    """
+    offered = catalog.agg(F.collect_list(F.struct(*CATALOG_KEY))).scalar()
+    return targets.withColumn("offered", offered).select(*targets.columns, F.inline("offered"))
 
 
 def expected_lists(requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from markbook.functions.html_table import replace_html_with_rows
-from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.joins import join_summary
 from markbook.scaling.scratch import materialize
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RAW_PERFORMANCES, TEXT
 
@@ -137,7 +137,7 @@ def snapshot_overview(attempts: DataFrame) -> DataFrame:
     in_force = attempts_in_force(attempts)
     tried = attempts.selectExpr(*LIST_KEY, "fetched_at AS tried_at")
     return (
-        join_on(tried, in_force, LIST_KEY)
+        join_summary(tried, in_force, LIST_KEY)
         .groupBy(*ATTEMPT_KEY, "usable_rows")
         .agg(
             F.count("*").alias("attempts"),

@@ -17,7 +17,10 @@ _HOT_SHARE_OF_TASK = 0.25
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join in which null equals null and each key column appears once."""
+    """Equi-join in which null equals null and each key column appears once.
+
+    The strategy and any skew are left to Spark's adaptive execution; see also `join_summary`.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)

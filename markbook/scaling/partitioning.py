@@ -1,5 +1,7 @@
 """Ways to distribute rows over tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def sorted_ranges(rows: DataFrame, *order: Column | str, tasks: int | None = None) -> DataFrame:
-    """Sort across tasks, so that a large group fills several files that follow one another.
+def sorted_ranges(
+    rows: DataFrame, group: Sequence[str], order: Column, tasks: int | None = None
+) -> DataFrame:
+    """Sort by ``group`` and then ``order``, nulls last; a large group fills consecutive tasks.
 
-    Rows that tie in ``order`` are told apart by the task they came from, which spreads even a
-    mass of identical rows and, unlike a random number, is the same when a task is retried.
+    Rows that tie are told apart by the task they came from, which spreads even a mass of identical
+    rows and, unlike a random number, is the same when a task is retried.
     """
-    keys = [*order, "_came_from"]
-    tagged = rows.withColumn("_came_from", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(tasks, *keys) if tasks else tagged.repartitionByRange(*keys)
-    return ranged.drop("_came_from").sortWithinPartitions(*order)
+    keys = [*group, F.asc_nulls_last("_order")]
+    tagged = rows.withColumns({"_order": order, "_came_from": F.spark_partition_id()})
+    task_count = [] if tasks is None else [tasks]
+    ranged = tagged.repartitionByRange(*task_count, *keys, "_came_from")
+    return ranged.sortWithinPartitions(*keys).drop("_order", "_came_from")

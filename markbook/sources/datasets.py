@@ -97,7 +97,7 @@ def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> No
     named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
     # The cost lies in the number of files, so more and smaller tasks than usual even it out.
     tasks = shuffle_tasks(folder.spark, per_core=4)
-    ordered = sorted_ranges(named, "dataset", best_first().asc_nulls_last(), tasks=tasks)
+    ordered = sorted_ranges(named, ["dataset"], best_first(), tasks)
     save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
 
 

@@ -234,4 +234,4 @@ class CleanedStore(PartitionedStore):
         return rows.withColumns({"section": list_section(), "shard": shard})
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
-        return sorted_ranges(placed, *_PARTITION, *GROUP_KEY, best_first().asc_nulls_last())
+        return sorted_ranges(placed, [*_PARTITION, *GROUP_KEY], best_first())

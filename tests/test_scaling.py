@@ -82,7 +82,7 @@ def test_copies_of_one_row_do_not_gather_in_one_task(spark):
         summary = scratch.materialize(rows.distinct())
         assert largest_task_share(joins.join_on(rows, summary, ["key"])) > 0.5
         assert largest_task_share(joins.SaltedRows(rows, ["key"]).join(summary)) < 0.3
-        assert largest_task_share(sorted_ranges(rows, "key")) < 0.3
+        assert largest_task_share(sorted_ranges(rows, [], F.col("key"))) < 0.3
 
 
 @pytest.mark.usefixtures("either_scale")
