@@ -239,7 +239,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parse(argv)
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.getActiveSession() or build_session()
-    warehouse, inputs = Warehouse(spark, arguments.warehouse), Inputs(spark, arguments.data_dir)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    inputs = Inputs(spark, arguments.data_dir, arguments.config_dir)
     call = _Call(warehouse, inputs, Scope(arguments.mode, arguments.year), arguments)
     report = JOBS[arguments.job](call)
     if report is not None:

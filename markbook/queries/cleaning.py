@@ -12,6 +12,7 @@ from markbook.operators import cleaning, datasets
 from markbook.plans.cleaning import clean_lists, export_groups
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import Inputs
+from markbook.scaling.evaluation import compile_apart
 from markbook.scaling.partitioning import spread
 from markbook.schema import GROUP_KEY
 from markbook.scope import BOTH, Scope
@@ -19,7 +20,7 @@ from markbook.scope import BOTH, Scope
 
 def _counted(inputs: Inputs, *columns: str) -> DataFrame:
     typed = cleaning.drop_missing_tokens(inputs.raw().select(*columns))
-    return typed.groupBy(*columns).agg(F.count("*").alias("row_count"))
+    return compile_apart(typed.groupBy(*columns).agg(F.count("*").alias("row_count")))
 
 
 def discipline_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from markbook.analytics.performances import valid_performances
 from markbook.analytics.rankings import season_top_lists
 from markbook.operators.cleaning import clean
+from markbook.operators.coverage import lists_of_targets
 from markbook.operators.datasets import season_rows
 from markbook.queries.inputs import Inputs
 from markbook.scope import SEASONS, Scope
@@ -57,6 +58,12 @@ def test_top_lists_prune_columns_and_cut_before_the_shuffle(inputs, plan_of):
     assert re.search(r"rank\(.*\), 20, Partial", plan)
 
 
+def test_expanding_seasons_into_lists_is_no_cross_join(inputs, plan_of):
+    seasons = inputs.requests().selectExpr("source_id", "'seasons' AS mode", "list_year")
+    plan = plan_of(lists_of_targets(seasons, inputs.catalog()))
+    assert not re.search("NestedLoop|Cartesian", plan)
+
+
 def test_reading_one_season_touches_no_other(warehouse):
     warehouse.raw.replace(raw_rows({}, {"list_year": 2020}))
     (file,) = warehouse.raw.read(Scope(SEASONS, 2024)).inputFiles()
