@@ -22,15 +22,19 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def sorted_ranges(
-    rows: DataFrame, group: Sequence[str], order: Column, tasks: int | None = None
+    rows: DataFrame, group: Sequence[str], order: Column, tasks_per_core: int = 1
 ) -> DataFrame:
     """Sort by ``group`` and then ``order``, nulls last; a large group fills consecutive tasks.
 
     Rows that tie are told apart by the task they came from, which spreads even a mass of identical
-    rows and, unlike a random number, is the same when a task is retried.
+    rows and, unlike a random number, is the same when a task is retried. The number of tasks is
+    fixed, as Spark would otherwise merge those rows again for compressing so well.
     """
     keys = [*group, F.asc_nulls_last("_order")]
-    tagged = rows.withColumns({"_order": order, "_came_from": F.spark_partition_id()})
-    task_count = [] if tasks is None else [tasks]
-    ranged = tagged.repartitionByRange(*task_count, *keys, "_came_from")
-    return ranged.sortWithinPartitions(*keys).drop("_order", "_came_from")
+    tasks = shuffle_tasks(rows.sparkSession, tasks_per_core)
+    return (
+        rows.withColumns({"_order": order, "_came_from": F.spark_partition_id()})
+        .repartitionByRange(tasks, *keys, "_came_from")
+        .sortWithinPartitions(*keys)
+        .drop("_order", "_came_from")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import best_first
-from markbook.scaling.partitioning import shuffle_tasks, sorted_ranges
+from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
 from markbook.sources.csv_format import (
     WRITE_OPTIONS,
@@ -96,8 +96,7 @@ def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> No
     """Publish each group that ``name`` tells apart as a dataset, best mark first over all parts."""
     named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
     # The cost lies in the number of files, so more and smaller tasks than usual even it out.
-    tasks = shuffle_tasks(folder.spark, per_core=4)
-    ordered = sorted_ranges(named, ["dataset"], best_first(), tasks)
+    ordered = sorted_ranges(named, ["dataset"], best_first(), tasks_per_core=4)
     save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
 
 
