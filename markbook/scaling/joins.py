@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
@@ -12,6 +12,7 @@ from markbook.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 
 # A key is hot if it has more than this share of the rows that one task should get.
 _HOT_SHARE_OF_TASK = 0.25
+_SHARDS = "coalesce(_shards, 1)"
 
 
 def join_on(
@@ -42,22 +43,40 @@ def fits_broadcast(checkpointed: DataFrame) -> bool:
     return size <= BROADCAST_BYTES.of(checkpointed.sparkSession)
 
 
+def shard_rows(spark: SparkSession, total: int) -> int:
+    """How many of a table's ``total`` rows one key may bring to a task."""
+    return max(HOT_KEY_ROWS.of(spark), int(total / shuffle_tasks(spark) * _HOT_SHARE_OF_TASK))
+
+
+def shard_of_row(columns: Sequence[str], shards: str) -> str:
+    """SQL that deals a row to one of ``shards`` shards, and to the same one on a retry.
+
+    Its values spread the rows of one task, and its task spreads identical rows.
+    """
+    values = ", ".join(f"`{name}`" for name in columns)
+    return f"if({shards} = 1, 0, int(pmod(xxhash64({values}, spark_partition_id()), {shards})))"
+
+
 class SaltedRows:
     """A large table in which the rows of each hot key are divided into shards.
 
-    The keys are counted once. A hot key holds a fixed share of a task's rows, so there are at most
-    a few of them per task, which bounds the one table that is broadcast here.
+    The keys are counted once, unless the caller has stored their ``row_count`` in ``counts``. A hot
+    key holds a fixed share of a task's rows, so there are at most a few of them per task, which
+    bounds the one table that is broadcast here.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+    ) -> None:
         self._keys = list(keys)
-        self._hot_keys = self._find_hot_keys(rows)
-        # The task a row comes from tells even identical rows apart, and is the same on a retry.
-        self._rows = self._with_shard(rows, "pmod(spark_partition_id(), {shards})")
+        if counts is None:
+            counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("row_count")))
+        self._hot_keys = self._find_hot_keys(counts)
+        self._rows = self._with_shard(rows, shard_of_row(rows.columns, _SHARDS))
 
     def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """Join a table with few rows per key; its rows of hot keys are sent to every shard."""
-        copies = self._with_shard(other, "explode(sequence(0, {shards} - 1))")
+        copies = self._with_shard(other, f"explode(sequence(0, {_SHARDS} - 1))")
         hinted = copies.hint(strategy) if strategy else copies
         return join_on(self._rows, hinted, self._shuffle_keys(), how).drop("_shard")
 
@@ -69,23 +88,19 @@ class SaltedRows:
     def _shuffle_keys(self) -> list[str]:
         return self._keys if self._hot_keys is None else [*self._keys, "_shard"]
 
-    def _find_hot_keys(self, rows: DataFrame) -> DataFrame | None:
-        spark = rows.sparkSession
-        counts = materialize(rows.groupBy(*self._keys).agg(F.count("*").alias("_rows")))
-        total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
-        fair_share = (total or 0) / shuffle_tasks(spark)
-        shard_rows = max(HOT_KEY_ROWS.of(spark), int(fair_share * _HOT_SHARE_OF_TASK))
-        if (largest or 0) <= shard_rows:
+    def _find_hot_keys(self, counts: DataFrame) -> DataFrame | None:
+        total, largest = counts.agg(F.sum("row_count"), F.max("row_count")).first()
+        most = shard_rows(counts.sparkSession, total or 0)
+        if (largest or 0) <= most:
             return None
-        shards = f"int(ceil(_rows / {shard_rows})) AS _shards"
-        return F.broadcast(counts.where(f"_rows > {shard_rows}").selectExpr(*self._keys, shards))
+        shards = f"int(ceil(row_count / {most})) AS _shards"
+        return F.broadcast(counts.where(f"row_count > {most}").selectExpr(*self._keys, shards))
 
     def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
         if self._hot_keys is None:
             return rows
         marked = join_on(rows, self._hot_keys, self._keys, "left")
-        number = F.expr(shard.format(shards="coalesce(_shards, 1)"))
-        return marked.withColumn("_shard", number).drop("_shards")
+        return marked.withColumn("_shard", F.expr(shard)).drop("_shards")
 
 
 def join_summary(

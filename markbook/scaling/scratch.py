@@ -1,22 +1,27 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import atexit
-import shutil
-import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.session import temporary_setting
+from markbook.sources.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out. It then gets a temporary folder,
-    which is removed when the process ends.
+    Where that is unset, the application gets a new folder in the session's SQL warehouse, which
+    executors share as well. That folder is removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -25,11 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current is None or not urlparse(current).path.startswith(urlparse(configured).path):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        own_folder = tempfile.mkdtemp(prefix="markbook-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
+        shared = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "scratch"
+        context.setCheckpointDir(shared.process_area().path)
     return context.getCheckpointDir()
 
 
@@ -44,6 +46,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default on scratch space, and read it.
+
+    Unlike a checkpoint, the table is compact and later steps read only the columns they need. The
+    shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    with temporary_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like `staged` whose tables last only as long as the ``with`` block."""
+    with Folder(spark, checkpoint_root(spark)).work_area() as area:
+        yield lambda rows: staged(rows, (area / uuid4().hex).path)
+
+
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Give every row a unique number. The checkpoint stops retried tasks from renumbering."""
     return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import atexit
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,11 @@ class Folder:
         file_system, location = self._locate()
         return file_system.makeQualified(location).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, by which libraries other than Spark can open it."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names directly inside that start with ``prefix``; none if it is missing."""
         file_system, location = self._locate()
@@ -60,3 +66,10 @@ class Folder:
         yield area
         file_system, location = area._locate()
         file_system.delete(location, True)
+
+    def process_area(self) -> "Folder":
+        """Name a new subfolder, which is removed when this process ends."""
+        area = self / uuid4().hex
+        file_system, location = area._locate()
+        atexit.register(file_system.delete, location, True)
+        return area

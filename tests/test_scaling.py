@@ -5,7 +5,6 @@ import math
 import random
 import statistics
 from collections import Counter
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +16,7 @@ from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, DOUBLE, declare
 from markbook.session import temporary_setting
 from markbook.settings import HOT_KEY_ROWS
+from markbook.sources.folder import Folder
 from tests.support import assert_same_rows, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -85,6 +85,12 @@ def test_copies_of_one_row_do_not_gather_in_one_task(spark):
         assert largest_task_share(sorted_ranges(rows, [], F.col("key"))) < 0.3
 
 
+def test_a_hot_key_from_one_input_partition_spreads_over_tasks(spark):
+    rows = spark.range(0, 9000, 1, 1).selectExpr("'hot' AS key", "id")
+    with temporary_setting(spark, HOT_KEY_ROWS.name, "100"):
+        assert largest_task_share(joins.SaltedRows(rows, ["key"]).clustered()) < 0.3
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_tiles_give_each_matching_pair_once():
     members = [(key, float(no)) for no, (key, _) in enumerate(skewed_pairs([0], count=40))]
@@ -120,7 +126,13 @@ def test_scratch_space_lies_in_the_configured_folder():
     assert scratch.scratch_folder(session, "job").startswith("hdfs:///shared/job-")
 
 
-def test_only_a_single_machine_may_do_without_a_checkpoint_folder():
-    assert Path(scratch.checkpoint_root(stand_in_session("local[2]", {}))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_root(stand_in_session("yarn", {}))
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse(spark):
+    assert scratch.checkpoint_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_a_staging_area_holds_tables_only_until_its_block_ends(spark):
+    with scratch.staging_area(spark) as stage:
+        stored = stage(spark.range(10))
+        part = Folder(spark, stored.inputFiles()[0])
+        assert stored.count() == 10 and part.exists()
+    assert not part.exists()
