@@ -63,7 +63,7 @@ def byte_excerpts(data: Column, spans: Column) -> Column:
     """The part of a binary value under each span."""
 
     def excerpts(whole: Column) -> Column:
-        return F.transform(spans, lambda s: F.substring(whole, s["start"] + 1, s["end"] - s["start"]))
+        return F.transform(spans, lambda s: whole.substr(s["start"] + 1, s["end"] - s["start"]))
 
     return bind(data, excerpts)
 

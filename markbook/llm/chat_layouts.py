@@ -34,8 +34,8 @@ def _turn(role: Column, text: Column) -> Column:
 class Field:
     """One turn of a fixed role, from the text at ``path``.
 
-    A text at ``addition`` is appended after a blank line. An ``optional`` turn is left out if it has
-    no text.
+    A text at ``addition`` is appended after a blank line. An ``optional`` turn is left out if it
+    has no text.
     """
 
     role: str
@@ -158,7 +158,7 @@ def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """From ``conv_id`` and ``record`` to rows of ``conv_id``, ``layout``, ``turn``, ``role``, ``text``.
+    """Turn each ``conv_id`` and ``record`` into rows of ``layout``, ``turn``, ``role``, ``text``.
 
     A record that is null, malformed or of no known layout has no turns; `schema_census` reports
     those. A null text is empty, a null role stays null, and unknown fields and other columns are

@@ -5,8 +5,8 @@ Each turn is written as::
     ### role
     text</turn>
 
-Inside a role or text, ``\``, ``###`` and ``</turn>`` are written as ``\b``, ``\h`` and ``\e``, and a
-line break in a role as ``\n``. So no text can open or close a turn, and nothing is lost.
+Inside a role or text, ``\``, ``###`` and ``</turn>`` are written as ``\b``, ``\h`` and ``\e``, and
+a line break in a role as ``\n``. So no text can open or close a turn, and nothing is lost.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.llm.arrays import span, text_excerpts
-from markbook.llm.documents import text_or_empty
 
 _OPENING, _CLOSING = "### ", "</turn>\n"
 _TEXT_ESCAPES = (("\\", r"\b"), ("###", r"\h"), ("</turn>", r"\e"))
@@ -54,7 +53,8 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     body = span(F.expr("end - length(written) + length(head)"), F.col("end") - len(_CLOSING))
     loss = F.when(role.isin(*trained_roles), body).alias("loss")
     return (
-        turns.select("conv_id", "turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
+        turns.select("conv_id", "turn", "role", "text")
+        .fillna("", ["role", "text"])
         .withColumn("head", head)
         .withColumn("written", written)
         .withColumn("end", end.cast("int"))

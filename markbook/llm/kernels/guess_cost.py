@@ -10,7 +10,7 @@ from math import inf, log10
 
 BRUTE_FORCE = "brute_force"
 
-# No pattern is longer than this, which keeps the search linear; a longer one takes several segments.
+# No pattern is longer, which keeps the search linear; a longer one takes several segments.
 _LONGEST_PATTERN = 64
 _LONGEST_UNIT = 16
 # Each segment after the first could have been of any of the five kinds.

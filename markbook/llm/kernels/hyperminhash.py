@@ -1,9 +1,10 @@
 """Shingle sets and their HyperMinHash sketches (Yu and Weber, "HyperMinHash", 2020).
 
-The hashes of a set are divided into buckets by their leading bits. A bucket's register describes its
-least hash in 15 bits: one more than its number of leading zeros, and then the mantissa bits after
-its leading one. An empty bucket borrows the register of another, negated, so that small sets can be
-banded like large ones (Shrivastava, "Optimal densification for fast and accurate minwise hashing").
+The hashes of a set are divided into buckets by their leading bits. A bucket's register describes
+its least hash in 15 bits: one more than its number of leading zeros, and then the mantissa bits
+after its leading one. An empty bucket borrows the register of another, negated, so that small sets
+can be banded like large ones (Shrivastava, "Optimal densification for fast and accurate minwise
+hashing").
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,7 +41,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def _lenders() -> np.ndarray:
-    """Row by row, the bucket that each bucket asks next; the order is random but always the same."""
+    """Row by row, the bucket that each bucket asks next, in a random but fixed order."""
     draws = np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)
     for _ in range(3):
         draws = (draws ^ draws >> 29) * _MULTIPLIER
@@ -82,10 +83,11 @@ def sketch_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
     """Replace the binary ``text`` with the ``size``, ``digest`` and ``registers`` of its set."""
     for rows, sets in _with_sets(batches, width):
         offsets = np.arange(len(sets) + 1) * REGISTERS
+        registers = pa.ListArray.from_arrays(offsets, registers_of(sets).ravel())
         yield (
             rows.append_column("size", pa.array(map(len, sets), pa.int64()))
             .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-            .append_column("registers", pa.ListArray.from_arrays(offsets, registers_of(sets).ravel()))
+            .append_column("registers", registers)
         )
 
 

@@ -59,14 +59,15 @@ def anchored_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterato
                 np.cumsum(block * powers[: len(block)], out=sums[1:])
                 hashes = (sums[width:] - sums[:-width]) * inverse_powers[: len(sums) - width]
                 anchor, recurs, starts, ends = _anchors(hashes, choices)
-                found.append((np.full(len(anchor), row), anchor, recurs, first + starts, first + ends))
+                rows = np.full(len(anchor), row)
+                found.append((rows, anchor, recurs, first + starts, first + ends))
         if found:
             rows, *columns = map(np.concatenate, zip(*found))
             names = ["doc", "anchor", "recurs", "start", "end"]
             yield pa.record_batch([part["doc"].take(rows), *columns], names)
 
 
-def repeated_windows(stretches: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def repeated_windows(stretches: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Sort the suffixes of a shard and mark the windows of each stretch in two ways.
 
     The first marks those that occur again in the shard, the second one of each distinct window.

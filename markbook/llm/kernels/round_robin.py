@@ -48,7 +48,7 @@ class DeficitRoundRobin:
         self._sent_at_landmarks = self._sent_in(self._landmarks).sum(axis=1)
 
     def pieces(self, queue: np.ndarray, first: np.ndarray, tokens: np.ndarray) -> Iterator[Pieces]:
-        """Cut the documents that hold ``tokens`` from place ``first`` of their ``queue``, in order."""
+        """Cut, in order, the documents that hold ``tokens`` from place ``first`` of a ``queue``."""
         first_window = self._window_of(queue, first)
         counts = self._window_of(queue, first + tokens - 1) - first_window + 1
         documents = np.repeat(np.arange(len(queue)), counts)

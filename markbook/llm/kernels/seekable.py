@@ -5,8 +5,8 @@
     frame of document 1 | ... | frame of document n | document table | seek table
 
 Both tables are skippable frames, so any zstd tool unpacks a file into its bare ids. The document
-table holds the width of an id and the ``doc_id`` of each frame; frames beyond it have none. The seek
-table holds each frame's two sizes and the low 32 bits of the XXH64 of its content.
+table holds the width of an id and the ``doc_id`` of each frame; frames beyond it have none. The
+seek table holds each frame's two sizes and the low 32 bits of the XXH64 of its content.
 """
 
 import struct

@@ -31,7 +31,7 @@ _NAVIGATION_LABELS = (
 )
 # Phrases of legal and technical notices, anywhere in a short line.
 _NOTICE_PHRASES = (
-    r"all rights reserved|(copyright|©|\(c\)) ?\d{4}|licensed under|released under the .* licen[cs]e"
+    r"all rights reserved|(copyright|©|\(c\)) ?\d{4}|licensed under|released under .* licen[cs]e"
     "|spdx-license-identifier|terms of (use|service)|(privacy|cookie) policy|uses? cookies"
     "|enable javascript|javascript is (disabled|required)|lorem ipsum"
 )
@@ -149,8 +149,8 @@ def clean_lines(
 
     A rule tells whether a trimmed line fails; blank lines always stay. ``removed_lines`` counts the
     lines by the first rule they failed, and ``n_lost_words`` their words. The other measures are of
-    the original text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier line) and ``n_repeat_words`` (words in 8-word windows that recur).
+    the original text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
+    word that equal an earlier line) and ``n_repeat_words`` (words in 8-word windows that recur).
     ``base_failed`` marks a text that is too short or too repetitive, which is never kept.
 
     A null or empty text has no words and fails. A share exactly at its limit passes. Each row is

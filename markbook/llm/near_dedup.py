@@ -1,11 +1,13 @@
 """Grouping near copies by HyperMinHash banding, with every link confirmed on the full sets.
 
-Documents with the same shingle set are first reduced to one *node*. Nodes that agree in a whole band
-of registers share a *bucket*. A bucket is never expanded into all its pairs, and none is capped:
+Documents with the same shingle set are first reduced to one *node*. Nodes that agree in a whole
+band of registers share a *bucket*. A bucket is never expanded into all its pairs, and none is
+capped:
 
 1. Every member is compared with the bucket's most central one, which settles a family of copies.
-2. Where a bucket still spans several components, each member counts the shingles that it shares with
-   any other component. That bounds its overlap exactly, and only the pairs within the bound remain.
+2. Where a bucket still spans several components, each member counts the shingles that it shares
+   with any other component. That bounds its overlap exactly, and only the pairs within the bound
+   remain.
 
 So the components are those that comparing all pairs of every bucket would give.
 """
@@ -25,6 +27,7 @@ from markbook.scaling.joins import SaltedRows
 from markbook.scaling.scratch import Stage, staged, staging_area
 
 _SKETCHES = f"doc {KEY_TYPE}, size bigint, digest binary, registers array<smallint>"
+_SETS = "node bigint, size bigint, registers array<smallint>, shingles array<bigint>"
 
 # A pair is confirmed unless its estimate lies this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
@@ -35,8 +38,9 @@ class Similarity:
     """Two texts are linked if their sets of shingles have a Jaccard index of ``percent`` or more.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text of fewer than
-    ``shingle_words`` words is one shingle. With these defaults, banding misses about one in a million
-    of the pairs that lie right at the threshold; use fewer ``band_registers`` for a lower one.
+    ``shingle_words`` words is one shingle. With these defaults, banding misses about one in a
+    million of the pairs that lie right at the threshold; use fewer ``band_registers`` for a lower
+    one.
     """
 
     percent: int = 75
@@ -79,7 +83,8 @@ def _bucket_members(nodes: DataFrame, width: int, stage: Stage) -> DataFrame:
         for first in range(1, REGISTERS - width + 2, width)
     )
     banded = nodes.selectExpr("node", "size", f"explode(array({', '.join(bands)})) AS bucket")
-    shared = stage(banded.groupBy("bucket").agg(F.expr("count(*) row_count")).where("row_count > 1"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("row_count"))
+    shared = stage(sizes.where("row_count > 1"))
     members = stage(
         SaltedRows(banded, ["bucket"], counts=shared)
         .join(shared)
@@ -108,7 +113,8 @@ class _Linker:
         spokes = members.selectExpr("pivot.node AS a", "node AS b", "pivot").distinct()
         links = self._confirmed(spokes)
         hubs = links.groupBy(F.col("b").alias("node")).agg(F.max("pivot").alias("hub"))
-        stars = self._sets.join(hubs, "node", "left").selectExpr("node", "nvl(hub.node, node) label")
+        star = F.coalesce("hub.node", "node").alias("label")
+        stars = self._sets.join(hubs, "node", "left").select("node", star)
         labels = self._merged(self._stage(stars), links)
 
         unsettled = self._unsettled(members, labels)
@@ -118,7 +124,7 @@ class _Linker:
         return labels if pairs.isEmpty() else self._merged(labels, self._confirmed(pairs))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that are links. Only plausible ones are joined to the full sets."""
+        """The pairs ``a``, ``b`` that are links. Only plausible ones meet their full sets."""
 
         def side(name: str, value: str) -> DataFrame:
             return self._sets.selectExpr(f"node AS {name}", value)
@@ -164,7 +170,8 @@ class _Linker:
         """Add ``overlap``, the most that a member can share with one of another component."""
         nodes = self._sets.join(unsettled.select("node", "label").distinct(), "node")
         shingles = nodes.select("node", "label", F.explode_outer("shingles").alias("shingle"))
-        overlaps = self._spanning(shingles, "shingle").groupBy("node").agg(F.expr("count(*) overlap"))
+        shared = self._spanning(shingles, "shingle")
+        overlaps = shared.groupBy("node").agg(F.count("*").alias("overlap"))
         enough = f"100 * overlap >= {self._similarity.percent} * size"
         return self._stage(unsettled.join(overlaps, "node").where(enough))
 
@@ -210,7 +217,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             texts.join(nodes.join(involved, "node"), "doc")
             .select("node", "size", "registers", "text")
             .dropDuplicates(["node"])
-            .mapInArrow(shingle, "node long, size long, registers array<short>, shingles array<long>")
+            .mapInArrow(shingle, _SETS)
         )
         labels = _Linker(sets, similarity, stage).labels(members)
         classes = stage(

@@ -32,15 +32,15 @@ class Mixture:
 
     The sources in ``shares`` get theirs, and the others divide the rest in proportion to their
     tokens. So by default every sequence mirrors the corpus. When a source runs out, the others fill
-    its room. The named and the ``max_queues`` largest sources have a queue of their own; any further
-    ones, and documents without a source, share one.
+    its room. The named and the ``max_queues`` largest sources have a queue of their own; any
+    further ones, and documents without a source, share one.
     """
 
     shares: Mapping[str, float] = field(default_factory=dict)
     max_queues: int = 128
 
     def __post_init__(self) -> None:
-        if any(share <= 0 for share in self.shares.values()) or sum(self.shares.values()) > 1 + 1e-9:
+        if min(self.shares.values(), default=1) <= 0 or sum(self.shares.values()) > 1 + 1e-9:
             raise ValueError("shares must be positive and add up to at most 1")
 
     def targets(self, sources: list[str | None], backlogs: list[int]) -> list[float]:
@@ -56,7 +56,8 @@ def _encoded(docs: DataFrame, encoder: DocumentEncoder, seed: int) -> DataFrame:
             yield part.drop_columns("text").append_column("ids", encoder.encode(part["text"]))
 
     return (
-        docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), encodable_text())
+        docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
+        .withColumn("text", encodable_text())
         .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .mapInArrow(encode, "doc_id bigint, source string, lot bigint, ids binary")
         .withColumn("doc_tokens", F.expr(f"length(ids) DIV {encoder.id_type.itemsize}"))
@@ -105,9 +106,10 @@ def pack_documents(
 ) -> DataFrame:
     """Cut documents with a ``source`` into the pieces that fill sequences; only the last is short.
 
-    A piece has its document's ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` and ``length``
-    there, the ``sequence_id`` and ``offset`` that it goes to, and its ``token_ids`` (little-endian
-    unsigned 32-bit numbers). The result does not depend on how the input is partitioned.
+    A piece has its document's ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` and
+    ``length`` there, the ``sequence_id`` and ``offset`` that it goes to, and its ``token_ids``
+    (little-endian unsigned 32-bit numbers). The result does not depend on how the input is
+    partitioned.
 
     Every token lies in exactly one piece. A null or empty text is just the end id, a long text
     spans many sequences, and rows with null or repeated ids are packed like any other. Other

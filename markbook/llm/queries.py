@@ -40,7 +40,7 @@ def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Do
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word passage of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(_texts(spark, data_dir), benchmark).selectExpr(
         "doc_id",
@@ -63,7 +63,7 @@ def token_files(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as seekable token files, and read each document's place and checksum back."""
+    """Write the corpus as seekable token files; read each document's place and checksum back."""
     encoder = DocumentEncoder(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
     store = TokenStore(spark, output_dir or scratch_folder(spark, "token-store"))
     store.write(_texts(spark, data_dir), encoder)
@@ -76,7 +76,7 @@ def sentence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality by a rule ensemble, and whether its label was held out of training."""
+    """Each document's quality by a rule ensemble, and whether its label was held out."""
     docs = _texts(spark, data_dir)
     ensemble = fit_rule_ensemble(docs, training_labels(spark, data_dir))
     held_out = _held_out().alias("held_out")
@@ -84,7 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to 400-byte strings that occur twice, and a digest of the rest."""
     return remove_repeated_strings(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
@@ -109,7 +109,9 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The pieces that fill sequences of 2,048 tokens, each with the corpus's mixture of sources."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return piece_digests(pack_documents(docs, packing_encoder(spark, tokenizer_dir)))
@@ -142,7 +144,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format chat records, and describe each conversation by what can be read back from its text."""
+    """Format chat records, and describe each conversation by what its text gives back."""
     formatted = F.col("formatted")
     read_back = format_chats(canonical_turns(records)).select(
         "conv_id",

@@ -113,7 +113,7 @@ class Training:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``label`` and ``statistics`` of a bounded sample, in an order that the data alone fixes."""
+    """The ``label`` and ``statistics`` of a bounded sample, in an order that the data fixes."""
     pick = [F.xxhash64("doc_id", F.lit(training.seed)), "label"]
     usable = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("double"))
     present = usable.distinct().join(docs.select("doc_id").distinct(), "doc_id")
@@ -160,7 +160,8 @@ def fit_rule_ensemble(
     forest = RandomForestClassifier(
         numTrees=training.trees, maxDepth=training.depth, maxBins=256, seed=training.seed
     ).fit(design(statistics[name] for name in names))
-    rules = sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, names)})
+    paths = (rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, names))
+    rules = sorted(set(paths))
     lasso = LogisticRegression(regParam=training.lasso, elasticNetParam=1.0, maxIter=60)
     fitted = lasso.fit(design([_holds(rule, statistics) for rule in rules] or [F.lit(0)]))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
@@ -180,7 +181,8 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = 0.
     Other columns pass through unless a result replaces them.
     """
     score = F.col("score")
-    return unwrapped(_scored(docs, ensemble), score=score, predicted=(score >= threshold).cast("int"))
+    predicted = (score >= threshold).cast("int")
+    return unwrapped(_scored(docs, ensemble), score=score, predicted=predicted)
 
 
 def drop_low_quality(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = 0.7) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding and masking credentials in texts.
 
-Three fixed forms are always reported. Beyond them, every value in a place where a credential belongs
-is priced by the guesses that it would take. That tells a real password from the ordinary word or
-the placeholder that stands there in prose and in examples, whatever its length or alphabet.
+Three fixed forms are always reported. Beyond them, every value in a place where a credential
+belongs is priced by the guesses that it would take. That tells a real password from the ordinary
+word or the placeholder that stands there in prose and in examples, whatever its length or alphabet.
 """
 
 import re
@@ -21,7 +21,7 @@ from markbook.llm.kernels.guess_cost import cheapest_segmentation
 # Each fixed form, whose last group is the secret, with the fewest characters that the secret has.
 FIXED_FORMS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
         12,
     ),
     "access": ("(AKIA[A-Z0-9]+)", 18),
@@ -29,7 +29,7 @@ FIXED_FORMS = {
 }
 KINDS = (*FIXED_FORMS, "guessable", "strong")
 
-_NAME = "pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|auth|private)[_-]?key"
+_NAME = "pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private)[_-]?key"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.]))"""
 # Where credentials stand: assignments, prose and options, authorization headers, and addresses.
 _CONTEXT = "(?i)" + "|".join(
@@ -67,7 +67,7 @@ _FINDING = pa.struct(
 
 
 def common_words(docs: DataFrame, count: int = 30_000, min_documents: int = 5) -> list[str]:
-    """The ``count`` words that occur in the most documents: a dictionary in the corpus's languages."""
+    """The ``count`` words in the most documents: a dictionary of the corpus's own languages."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0)
     frequent = (
         docs.select(F.explode(F.array_distinct(words)).alias("word"))
@@ -123,10 +123,10 @@ def _scanned(docs: DataFrame, words: Sequence[str]) -> DataFrame:
 def find_secrets(docs: DataFrame, words: Sequence[str] = ()) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding, in code points.
 
-    The kinds ``assign``, ``access`` and ``hex`` are the fixed forms. Priced values are ``guessable``
-    or ``strong`` and come with ``log_guesses`` and the ``segments`` of their cheapest spelling; a
-    single known word or repetition is taken for a placeholder. Findings of different kinds may
-    overlap. ``words`` extends the dictionary, most frequent first; see `common_words`.
+    The kinds ``assign``, ``access`` and ``hex`` are the fixed forms. Priced values are
+    ``guessable`` or ``strong`` and come with ``log_guesses`` and the ``segments`` of their cheapest
+    spelling; a single known word or repetition is taken for a placeholder. Findings of different
+    kinds may overlap. ``words`` extends the dictionary, most frequent first; see `common_words`.
 
     A null or empty text has no findings. Each row is scanned alone and whole, without a shuffle,
     and other columns pass through unless the result replaces them.

@@ -44,7 +44,7 @@ def _runs(sentences: Column, count: int, least_bytes: int) -> Column:
 
 
 def _hashed_spans(docs: DataFrame, spans: Spans) -> DataFrame:
-    """Each span's ``doc``, ``first`` sentence and ``count``, with 96 bits of ``hash`` and ``check``."""
+    """Each span's ``doc``, ``first`` sentence and ``count``; ``hash`` and ``check`` name it."""
 
     def all_runs(sentences: Column) -> Column:
         shorter = (_runs(sentences, count, spans.long_bytes) for count in range(1, spans.sentences))

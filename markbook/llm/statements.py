@@ -52,5 +52,6 @@ WITH RECURSIVE worded AS (
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
+JOIN sets USING (doc_id)
 """

@@ -1,7 +1,7 @@
 """Removing every long byte string that occurs twice anywhere in the corpus, by suffix arrays.
 
-No machine can sort the suffixes of a whole corpus, so the work is cut into shards in such a way that
-equal strings always meet:
+No machine can sort the suffixes of a whole corpus, so the work is cut into shards in such a way
+that equal strings always meet:
 
 1. Every window of the given length gets an anchor that depends on its content alone. A window whose
    anchor occurs once cannot repeat, which rules out most of a corpus without moving its text.
@@ -52,13 +52,14 @@ def _suspect_windows(texts: DataFrame, length: int, stage: Stage) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """The ``bytes`` under each range of windows, and their digest as the name of the ``stretch``."""
+    """The ``bytes`` under each range of windows, and their digest, which names the ``stretch``."""
     extents = F.transform("ranges", lambda one: span(one["start"], one["end"] + length - 1))
     cut = F.arrays_zip("ranges", byte_excerpts(F.col("text"), extents).alias("bytes"))
     return (
         texts.join(suspects, "doc")
         .select("doc", F.inline(cut))
-        .selectExpr("doc", "ranges.owner", "ranges.start", "bytes", "unhex(sha2(bytes, 256)) stretch")
+        .select("doc", "ranges.owner", "ranges.start", "bytes")
+        .withColumn("stretch", F.unhex(F.sha2("bytes", 256)))
     )
 
 
@@ -106,7 +107,8 @@ def remove_repeated_strings(
     ``shard_bytes`` bounds the memory of a task and does not change the result.
 
     A null text has no bytes, and a text shorter than ``length`` stays whole. Ids play no part, so
-    repeated rows are copies of each other. Other columns pass through unless a result replaces them.
+    repeated rows are copies of each other. Other columns pass through unless a result replaces
+    them.
     """
     texts = docs.where(F.octet_length("text") >= length).select(
         document_key(), F.col("text").cast("binary")

@@ -34,8 +34,8 @@ class DocumentEncoder:
     """Encodes whole texts without added special tokens, and ends each with ``end_id``.
 
     The file is in the format of the ``tokenizers`` library and is needed only where the application
-    starts; a vocabulary is a few megabytes and is broadcast. With ``literal_specials``, the spelling
-    of a special token inside a text is encoded as ordinary text.
+    starts; a vocabulary is a few megabytes and is broadcast. With ``literal_specials``, the
+    spelling of a special token inside a text is encoded as ordinary text.
     """
 
     def __init__(

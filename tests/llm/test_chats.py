@@ -29,7 +29,9 @@ RECORDS = {
             {"role": "model", "parts": [{"text": "3"}]},
         ]
     },
-    "speakers": {"conversations": [{"from": "human", "value": ASKED}, {"from": "gpt", "value": "3"}]},
+    "speakers": {
+        "conversations": [{"from": "human", "value": ASKED}, {"from": "gpt", "value": "3"}]
+    },
     "instruction": {"instruction": "Add.", "input": "1 and 2", "output": "3", "system": None},
     "task": {"instruction": ASKED, "context": "", "response": "3"},
     "completion": {"prompt": ASKED, "completion": "3", "meta": {"tags": ["sum"]}},
@@ -60,7 +62,8 @@ def test_a_fingerprint_depends_on_nested_paths_alone():
         '{"prompt": "a", "meta": {"completion": "b"}}',
         "{broken",
     ]
-    assert values(schema_census(records(enumerate(given))), "paths", "records", "layout") == ordered(
+    census = schema_census(records(enumerate(given)))
+    assert values(census, "paths", "records", "layout") == ordered(
         [
             (["completion", "meta.ids[]", "prompt"], 2, "completion"),
             (["meta.completion", "prompt"], 1, None),

@@ -4,7 +4,16 @@ from markbook.llm.decontamination import Search, drop_contaminated, find_contami
 from markbook.llm.documents import TABLES
 from markbook.scaling.scratch import staged
 from tests.llm import brute_force
-from tests.llm.corpora import documents, odd_rows, ordered, prose, rows_table, values, with_clashes, words
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    ordered,
+    prose,
+    rows_table,
+    values,
+    with_clashes,
+    words,
+)
 
 QUESTION = words(1, 16)
 ITEMS = [

@@ -62,7 +62,7 @@ def test_every_token_lies_in_one_piece_of_a_full_sequence(encoder):
 
     assert Counter(
         token for p in pieces for token in tokens(p.doc_id, p.token_ids, p.doc_tokens, p.start)
-    ) == Counter(token for row, own in zip(rows, ids) for token in tokens(row[0], own, len(own) // 4))
+    ) == Counter(one for row, own in zip(rows, ids) for one in tokens(row[0], own, len(own) // 4))
     assert {sequence.total() for sequence in tokens_by_sequence(pieces)[:-1]} == {256}
 
     in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))

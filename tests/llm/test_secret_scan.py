@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from markbook.llm.kernels.guess_cost import character_cost, cheapest_segmentation, patterns_at
-from markbook.llm.secret_scan import FIXED_FORMS, common_words, find_secrets, mask_secrets, secrets_in
+from markbook.llm.secret_scan import (
+    FIXED_FORMS,
+    common_words,
+    find_secrets,
+    mask_secrets,
+    secrets_in,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, ordered, prose, values, with_clashes
 
@@ -60,7 +66,7 @@ def test_the_cost_is_the_least_of_all_segmentations(parts):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(["Token", "=", ":", " ", '"', "AKIA", "0123abcd", "ABCD1234", "é"])))
+@given(st.lists(st.sampled_from(["Token", *'=: "é', "AKIA", "0123abcd", "ABCD1234"])))
 def test_fixed_forms_equal_plain_patterns(parts):
     text = "".join(parts * 3)
     fixed = [finding[:3] for finding in secrets_in(text, RANKS) if finding[0] in FIXED_FORMS]

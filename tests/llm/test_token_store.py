@@ -98,7 +98,8 @@ def test_round_trip_in_order_of_id(spark, encoder, tmp_path):
     packed = io.BytesIO(b"".join(file.read_bytes() for file in files))
     plain = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True).read()
     assert len(files) > 3
-    assert np.frombuffer(plain, "<u2").astype("<u4").tobytes() == b"".join(r.token_ids for r in read)
+    widened = np.frombuffer(plain, "<u2").astype("<u4")
+    assert widened.tobytes() == b"".join(row.token_ids for row in read)
 
 
 def test_only_requested_frames_of_listed_files_are_read(spark, encoder, tmp_path):
