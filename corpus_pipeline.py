@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder. All but the
-last return the columns they were given. A stage treats odd rows as the operator that it calls does,
-and an empty table stays empty.
+Each stage takes a session, the documents that the stage before kept, and the data folder. All but
+the last return the columns they were given. A stage treats odd rows as the operator that it calls
+does, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
