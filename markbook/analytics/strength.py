@@ -3,13 +3,8 @@
 No pairs of athletes are formed. Each athlete pays one share per defeat into their place in each
 race, and a running sum over the race's places, of which there are at most 10,000, gives each place
 what all worse ones paid.
-
-Events do not affect each other, so they are counted first. One that fits a task is iterated inside
-it, which saves three shuffles per iteration; any larger one is iterated across the cluster.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,62 +12,12 @@ from markbook.analytics.performances import ATHLETE_EVENT, EVENT
 from markbook.analytics.rivalry import RACE, race_entries
 from markbook.scaling.graph import WeightedLinks
 from markbook.scaling.joins import join_summary
-from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import materialize, numbered
-from markbook.schema import BIGINT, DATE, DOUBLE, declare
-from markbook.settings import TASK_ROWS
-
-STRENGTHS = declare(
-    [*EVENT, "competitor", "dob", "wins", "losses", "strength"],
-    dob=DATE,
-    wins=BIGINT,
-    losses=BIGINT,
-    strength=DOUBLE,
-)
 
 DAMPING = 0.85
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
-def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
-    """Rate every athlete who beat or lost to another; the strengths of an event add up to 1."""
-    entries = materialize(race_entries(valid))
-    counted = entries.groupBy(*EVENT).count()
-    large = materialize(counted.where(F.col("count") > TASK_ROWS.of(valid.sparkSession)))
-    if large.isEmpty():
-        return _rate_in_tasks(entries, iterations)
-    within = _rate_in_tasks(join_summary(entries, large, EVENT, "left_anti"), iterations)
-    across = _rate_across_tasks(join_summary(entries, large, EVENT, "left_semi"), iterations)
-    return within.unionByName(across)
-
-
-def _rate_in_tasks(entries: DataFrame, iterations: int) -> DataFrame:
-    def rate_event(rows: pd.DataFrame) -> pd.DataFrame:
-        rows["race"] = rows.groupby(["venue", "date", "heat"], sort=False).ngroup()
-        contested = rows.groupby("race").place.transform("nunique") > 1
-        rows = rows[contested].sort_values(["race", "place"])
-        race, slot = rows.race.to_numpy(), rows.groupby(["race", "place"]).ngroup().to_numpy()
-        race_end, slot_end = race.searchsorted(race, "right"), slot.searchsorted(slot, "right")
-        ahead = slot.searchsorted(slot) - race.searchsorted(race)
-
-        athlete = rows.groupby(["competitor", "dob"], sort=False, dropna=False).ngroup().to_numpy()
-        rated = rows.iloc[np.unique(athlete, return_index=True)[1]][ATHLETE_EVENT]
-        wins = np.bincount(athlete, race_end - slot_end).astype(np.int64)
-        losses = np.bincount(athlete, ahead).astype(np.int64)
-
-        even_share = 1 / max(len(rated), 1)
-        strength = np.full(len(rated), even_share)
-        for _ in range(iterations):
-            paid = (strength / losses.clip(1))[athlete].cumsum(dtype=np.longdouble)
-            won = np.bincount(athlete, (paid[race_end - 1] - paid[slot_end - 1]).astype(float))
-            pooled = strength[losses == 0].sum()
-            strength = (1 - DAMPING) * even_share + DAMPING * (won + pooled * even_share)
-        return rated.assign(wins=wins, losses=losses, strength=strength)
-
-    by_event = entries.repartition(shuffle_tasks(entries.sparkSession), *EVENT).groupBy(*EVENT)
-    return by_event.applyInPandas(rate_event, STRENGTHS)
-
-
 def _contested_entries(entries: DataFrame) -> DataFrame:
     """Number the races and count the rivals ``ahead`` of and ``behind`` each entry that has any."""
     race = Window.partitionBy(*RACE)
@@ -112,8 +57,9 @@ def _roles(entries: DataFrame, athletes: DataFrame) -> DataFrame:
     return materialize(in_races.unionByName(in_pools))
 
 
-def _rate_across_tasks(entries: DataFrame, iterations: int) -> DataFrame:
-    entries = _contested_entries(entries)
+def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
+    """Rate every athlete who beat or lost to another; the strengths of an event add up to 1."""
+    entries = _contested_entries(materialize(race_entries(valid)))
     totals = [F.sum("behind").alias("wins"), F.sum("ahead").alias("losses")]
     athletes = numbered(entries.groupBy(*ATHLETE_EVENT).agg(*totals), "athlete_no")
     roles = _roles(entries, athletes)
@@ -132,4 +78,4 @@ def _rate_across_tasks(entries: DataFrame, iterations: int) -> DataFrame:
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             strengths = materialize(strengths)
     rated = athletes.join(strengths.toDF("athlete_no", "strength"), "athlete_no")
-    return rated.select(*STRENGTHS.names)
+    return rated.select(*EVENT, "competitor", "dob", "wins", "losses", "strength")

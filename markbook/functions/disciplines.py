@@ -1,8 +1,8 @@
 """The event taxonomy: standard discipline names, event classes and which mark is better."""
 
+import json
 from collections.abc import Mapping
-from functools import reduce
-from itertools import chain
+from itertools import takewhile
 from types import MappingProxyType
 
 from pyspark.sql import Column
@@ -32,6 +32,22 @@ BUILT_IN_ALIASES = MappingProxyType(
 _VARIANT_ENDING = r"[-_](?:u18|u20|senior|girls|boys|[0-9]+(?:kg|g|cm))\z"
 
 
+def _as_map(aliases: Mapping[str, str]) -> Column:
+    """One literal that keeps the order of the aliases, however many there are."""
+    return F.from_json(F.lit(json.dumps(dict(aliases))), "map<string, string>")
+
+
+def _respelled(slug: Column, aliases: Mapping[str, str]) -> Column:
+    """Replace each alias in turn. The built-in ones are compiled, and a user's are folded over."""
+    added = dict(aliases)
+    for alias in takewhile(BUILT_IN_ALIASES.__contains__, aliases):
+        slug = F.replace(slug, F.lit(alias), F.lit(added.pop(alias)))
+    if not added:
+        return slug
+    entries = F.map_entries(_as_map(added))
+    return F.aggregate(entries, slug, lambda text, one: F.replace(text, one["key"], one["value"]))
+
+
 def normalize_discipline(slug: Column, aliases: Mapping[str, str] = BUILT_IN_ALIASES) -> Column:
     """Map a raw slug to its standard event name.
 
@@ -39,10 +55,8 @@ def normalize_discipline(slug: Column, aliases: Mapping[str, str] = BUILT_IN_ALI
     occur and then one variant ending is removed. Apply this to raw slugs only: a second
     application would remove a second ending.
     """
-    pairs = [(F.lit(alias), F.lit(target)) for alias, target in aliases.items()]
-    whole_slug = F.try_element_at(F.create_map(*chain(*pairs)).cast("map<string,string>"), slug)
-    respelled = reduce(lambda text, pair: F.replace(text, *pair), pairs, slug)
-    return F.coalesce(whole_slug, F.regexp_replace(respelled, _VARIANT_ENDING, ""))
+    trimmed = F.regexp_replace(_respelled(slug, aliases), _VARIANT_ENDING, "")
+    return F.coalesce(F.try_element_at(_as_map(aliases), slug), trimmed)
 
 
 def classify_event(event_type: Column) -> Column:

@@ -11,11 +11,6 @@ from markbook.scaling.joins import join_summary
 from markbook.scaling.ranking import value_positions
 from markbook.scaling.scratch import materialize
 
-MIN_EXAMPLES_PER_OUTCOME = 50
-
-# Lists deepen over the years and so keep more athletes; only recent seasons give today's rate.
-TRAINING_SEASONS = 3
-
 _FEATURES = (
     *AGE_FEATURES,
     "ln(performances)",
@@ -28,21 +23,23 @@ _FEATURES = (
 )
 
 
-def dropout_risks(valid: DataFrame, season: int) -> DataFrame:
+def dropout_risks(valid: DataFrame, season: int, half_life: float = 1.5) -> DataFrame:
     """For each athlete active in ``season``, the probability of having no result in the next.
 
-    A logistic model learns from seasons up to ``season`` only. With too few examples of either
-    outcome, everyone gets the smoothed overall rate.
+    A logistic model learns from all seasons up to ``season``. Lists deepen over the years and so
+    keep more athletes, so an example's weight halves with every ``half_life`` seasons of its age.
+    Until both outcomes have occurred, everyone gets the smoothed overall rate.
     """
-    histories = season_histories(valid, ATHLETE)
-    rows = materialize(histories.where(F.col("season").between(season - TRAINING_SEASONS, season)))
+    rows = materialize(season_histories(valid, ATHLETE).where(F.col("season") <= season))
     rows = with_features(rows, _FEATURES)
     training = rows.where(F.col("season") < season)
     latest = rows.where(F.col("season") == season)
     stayed, left = training.selectExpr("count_if(returns)", "count_if(NOT returns)").first()
-    if min(stayed, left) >= MIN_EXAMPLES_PER_OUTCOME:
-        examples = training.selectExpr("features", "double(NOT returns) AS label")
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
+    if stayed and left:
+        weight = f"greatest(pow(0.5, ({season - 1} - season) / {half_life}), 1e-6) AS weight"
+        examples = training.selectExpr("features", "double(NOT returns) AS label", weight)
+        learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, weightCol="weight")
+        model = learner.fit(examples)
         latest = model.transform(latest).withColumn("risk", vector_to_array("probability")[1])
     else:
         latest = latest.withColumn("risk", F.lit((left + 1) / (stayed + left + 2)))

@@ -8,9 +8,6 @@ from markbook.analytics.performances import ATHLETE_EVENT
 from markbook.models.seasons import AGE_FEATURES, season_histories, with_features
 from markbook.scaling.scratch import materialize
 
-MIN_TRAINING_ROWS = 200
-TRAINING_SEASONS = 10
-
 # A season best far above the season's mean or earlier bests was partly luck and tends to fall back.
 _FEATURES = (
     *AGE_FEATURES,
@@ -27,19 +24,19 @@ _FEATURES = (
 def forecast_season_bests(valid: DataFrame, season: int) -> DataFrame:
     """Forecast the best score after ``season`` for each athlete and event with a score in it.
 
-    A linear model learns the change from one season to the next, from seasons up to ``season``
-    only. With too few examples the forecast is the last score.
+    A linear model learns the change from one season to the next, from all seasons up to
+    ``season``. If nobody has competed in two seasons running, the forecast is the last score.
     """
     histories = season_histories(valid.dropna(subset="result_score"), ATHLETE_EVENT)
-    rows = materialize(histories.where(F.col("season").between(season - TRAINING_SEASONS, season)))
+    rows = materialize(histories.where(F.col("season") <= season))
     rows = with_features(rows, _FEATURES)
     training = rows.where(f"season < {season} AND returns")
     latest = rows.where(F.col("season") == season)
-    if training.count() >= MIN_TRAINING_ROWS:
+    if training.isEmpty():
+        latest = latest.withColumn("prediction", F.lit(0.0))
+    else:
         examples = training.selectExpr("features", "double(next_best) - best AS label")
         latest = LinearRegression(solver="normal", regParam=0.01).fit(examples).transform(latest)
-    else:
-        latest = latest.withColumn("prediction", F.lit(0.0))
     return latest.selectExpr(
         *ATHLETE_EVENT,
         "best AS last_score",

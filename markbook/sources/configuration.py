@@ -14,13 +14,10 @@ log = logging.getLogger(__name__)
 OPTIONS_FILE = "options.json"
 COMPLETED_SEASONS_FILE = "completed_seasons.json"
 
-# Aliases become nested column expressions, so their number must stay modest.
-MAX_ALIASES = 200
-
 _IS_ARRAY = r"json_array_length(body) IS NOT NULL AND body RLIKE r'\]\s*\z'"
 
-_OPTIONS_SCHEMA = """
-    array<struct<
+_OPTION_TYPE = """
+    struct<
         name: string,
         cases: array<struct<
             gender: string,
@@ -30,7 +27,7 @@ _OPTIONS_SCHEMA = """
                 value: string,
                 label: string,
                 disciplineNameUrlSlug: string,
-                typeNameUrlSlug: string>>>>>>
+                typeNameUrlSlug: string>>>>>
 """
 
 
@@ -42,7 +39,10 @@ def read_config_folder(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Document:
-    """A JSON array from the configuration table, as at most one row with the column ``items``."""
+    """A JSON array from the configuration table, as at most one row with the column ``items``.
+
+    The items are still JSON texts, so one of an unexpected shape cannot spoil the others.
+    """
 
     parsed: DataFrame
     size_bytes: int
@@ -56,13 +56,14 @@ class _Document:
         """The cases of all entries with this name; ``entry_no`` and ``case_no`` order them."""
         return (
             self.parsed.selectExpr("posexplode_outer(items) AS (entry_no, entry)")
+            .withColumn("entry", F.from_json("entry", _OPTION_TYPE))
             .where(F.col("entry.name") == option)
             .selectExpr("entry_no", "posexplode(entry.cases) AS (case_no, found)")
             .select("entry_no", "case_no", "found.*")
         )
 
 
-def _load(config_files: DataFrame, file_name: str, schema: str) -> _Document:
+def _load(config_files: DataFrame, file_name: str) -> _Document:
     """Parse one document. If it is absent or no JSON array, say so and treat it as empty."""
     named = config_files.where(F.col("file_name") == file_name)
     size_bytes, is_array = named.selectExpr("octet_length(body)", _IS_ARRAY).first() or (0, None)
@@ -70,14 +71,14 @@ def _load(config_files: DataFrame, file_name: str, schema: str) -> _Document:
         problem = "absent" if is_array is None else "unparsable"
         log.warning("configuration %s is %s and counts as empty", file_name, problem)
         named = named.limit(0)
-    items = F.from_json("body", schema, {"allowSingleQuotes": "false"})
+    items = F.from_json("body", "array<string>", {"allowSingleQuotes": "false"})
     # A document is a single row, so flattening it in one partition saves every shuffle.
     return _Document(named.coalesce(1).select(items.alias("items")), size_bytes)
 
 
 def discipline_catalog(config_files: DataFrame, file_name: str = OPTIONS_FILE) -> DataFrame:
     """The disciplines offered per sex and age category; a repeated case replaces the earlier."""
-    document = _load(config_files, file_name, _OPTIONS_SCHEMA)
+    document = _load(config_files, file_name)
     catalog = (
         document.cases_of("disciplineCode")
         .groupBy("gender", "ageCategory")
@@ -94,7 +95,7 @@ def discipline_catalog(config_files: DataFrame, file_name: str = OPTIONS_FILE) -
 
 def country_registry(config_files: DataFrame, file_name: str = OPTIONS_FILE) -> DataFrame:
     """One ``label`` per country ``code``, both exactly as written; the last label wins."""
-    document = _load(config_files, file_name, _OPTIONS_SCHEMA)
+    document = _load(config_files, file_name)
     registry = (
         document.cases_of("region")
         .where("regionType = 'countries'")
@@ -109,7 +110,7 @@ def country_registry(config_files: DataFrame, file_name: str = OPTIONS_FILE) ->
 def finished_seasons(config_files: DataFrame, file_name: str = COMPLETED_SEASONS_FILE) -> DataFrame:
     """The years declared finished. Their ``source_id`` is null, which stands for every source."""
     return (
-        _load(config_files, file_name, "array<string>")
+        _load(config_files, file_name)
         .parsed.selectExpr("explode(items) AS year")
         .selectExpr("CAST(NULL AS bigint) AS source_id", "try_cast(year AS int) AS list_year")
         .dropna(subset="list_year")
@@ -124,9 +125,9 @@ def extended_aliases(extra_aliases: DataFrame) -> dict[str, str]:
     """
     declared = (
         extra_aliases.where("alias_slug != '' AND target_slug IS NOT NULL")
-        .orderBy("alias_no")
-        .take(MAX_ALIASES + 1)
+        .groupBy("alias_slug")
+        .agg(F.expr("min(alias_no) AS place"), F.expr("max_by(target_slug, alias_no) target_slug"))
+        .orderBy("place")
+        .collect()
     )
-    if len(declared) > MAX_ALIASES:
-        raise ValueError(f"at most {MAX_ALIASES} discipline aliases are supported")
     return {**BUILT_IN_ALIASES, **{row.alias_slug: row.target_slug for row in declared}}

@@ -1,8 +1,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from markbook.functions.disciplines import BUILT_IN_ALIASES
+from markbook.functions.disciplines import BUILT_IN_ALIASES, normalize_discipline
 from markbook.schema import CONFIG_FILES, EXTRA_ALIASES
 from markbook.sources import configuration
 from tests.support import rows_of, table
@@ -74,3 +75,18 @@ def test_alias_declared_again_keeps_its_place_and_takes_its_last_target():
     aliases = configuration.extended_aliases(table(EXTRA_ALIASES, rows))
     assert list(aliases) == [*BUILT_IN_ALIASES, "x", "-5kg"]
     assert (aliases["x"], aliases["-5kg"], aliases["100m-hurdles"]) == ("last", "", "new")
+
+
+def test_a_thousand_aliases_are_applied_in_their_order(spark):
+    chained = [(number, f"<{number}>", f"<{number + 1}>") for number in range(1000)]
+    rows = (dict(zip(EXTRA_ALIASES.names, row)) for row in reversed(chained))
+    aliases = configuration.extended_aliases(table(EXTRA_ALIASES, rows))
+    slugs = ["400m-hurdles<0>-u18", "<7>", None]
+    names = (normalize_discipline(F.lit(slug).cast("string"), aliases) for slug in slugs)
+    assert spark.range(1).select(*names).first() == ("400-metres-hurdles<1000>", "<8>", None)
+
+
+def test_an_entry_that_is_no_object_does_not_spoil_the_others():
+    case = {"regionType": "countries", "values": [{"value": "aaa", "label": "Aland"}]}
+    options = [7, "note", None, [1], {"name": "region", "cases": [case]}]
+    assert rows_of(configuration.country_registry(files(options))) == [("aaa", "Aland")]

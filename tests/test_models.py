@@ -9,7 +9,7 @@ from markbook.queries import models
 from markbook.queries.inputs import Inputs
 from markbook.queries.sql import statement
 from markbook.scaling.scratch import materialize
-from tests.support import assert_same_rows, cleaned_rows, connect, rows_of, valid_rows
+from tests.support import assert_same_rows, cleaned_rows, connect, rows_of, valid_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -115,9 +115,35 @@ def test_career_clusters_are_tight(spark, sample_dir, ask):
     assert ((points - centres[labels]) ** 2).sum() < 0.5 * (points**2).sum()
 
 
-def test_models_fall_back_when_there_is_little_to_learn_from(spark):
-    valid = valid_rows(*({"date": f"01 JUN {year}"} for year in (2022, 2023, 2024)), {"dob": None})
-    forecasts = forecast.forecast_season_bests(valid, 2024)
-    assert rows_of(forecasts, "predicted_score") == [(1200.0,)] * 2
-    assert rows_of(dropout.dropout_risks(valid, 2024), "risk") == [(0.25,)] * 2
-    assert rows_of(clusters.career_clusters(valid), "seasons", "cluster_id") == [(3, 0)]
+def test_sixty_examples_from_long_ago_are_enough_for_a_forecast(spark):
+    def result(athlete: int, year: int, score: int) -> dict:
+        return {"competitor": f"A{athlete}", "date": f"01 JUN {year}", "result_score": str(score)}
+
+    # Everybody moves halfway towards 1000 points.
+    history = [result(no, 1990, 700 + 10 * no) for no in range(60)]
+    history += [result(no, 1991, 850 + 5 * no) for no in range(60)]
+    rows = [*history, result(98, 2024, 800), result(99, 2024, 1200)]
+    forecasts = forecast.forecast_season_bests(valid_rows(*(r | {"dob": None} for r in rows)), 2024)
+    assert values_of(forecasts, "predicted_score") == pytest.approx([900, 1100], abs=1)
+
+
+def test_a_few_examples_from_long_ago_tell_risks_apart(spark):
+    def result(athlete: int, year: int) -> dict:
+        score = "1100" if athlete % 2 else "700"
+        return {"competitor": f"A{athlete}", "date": f"01 JUN {year}", "result_score": score}
+
+    rows = [result(no, 2010) for no in range(6)] + [result(98, 2024), result(99, 2024)]
+    rows += [result(no, year) for no in (1, 3, 5) for year in range(2011, 2025)]
+    risks = dropout.dropout_risks(valid_rows(*(row | {"dob": None} for row in rows)), 2024)
+    risk_of = dict(rows_of(risks, "competitor", "risk"))
+    assert risk_of["A98"] > 0.5 > risk_of["A99"]
+
+
+def test_models_have_an_answer_when_there_is_nothing_to_learn(spark):
+    newcomer = valid_rows({})
+    assert values_of(forecast.forecast_season_bests(newcomer, 2024), "predicted_score") == [1200]
+    assert values_of(dropout.dropout_risks(newcomer, 2024), "risk") == [0.5]
+    steady = valid_rows(*({"date": f"01 JUN {year}"} for year in (2022, 2023, 2024)), {"dob": None})
+    assert values_of(forecast.forecast_season_bests(steady, 2024), "predicted_score") == [1200] * 2
+    assert values_of(dropout.dropout_risks(steady, 2024), "risk") == [0.25] * 2
+    assert rows_of(clusters.career_clusters(steady), "seasons", "cluster_id") == [(3, 0)]
