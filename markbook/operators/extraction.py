@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from markbook.functions.html_table import replace_html_with_rows
 from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import materialize, staged
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RAW_PERFORMANCES, TEXT
 
 # The place of each raw column among the cells of a table row; cell 7 shows a flag.
@@ -181,7 +181,7 @@ class Fetches(NamedTuple):
 
 def read_fetches(pages: DataFrame) -> Fetches:
     """Parse stored pages and judge their attempts, each once."""
-    parsed = materialize(parse_pages(pages))
+    parsed = staged(parse_pages(pages))
     return Fetches(parsed, materialize(judge_attempts(parsed)))
 
 

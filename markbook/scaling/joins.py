@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from markbook.scaling.partitioning import shuffle_tasks
-from markbook.scaling.scratch import materialize
+from markbook.scaling.partitioning import clustered_by, shuffle_tasks
+from markbook.scaling.scratch import materialize, measured
 from markbook.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 
 # A key is hot if it has more than this share of the rows that one task should get.
@@ -36,11 +36,15 @@ def _bytes_of(field: StructField) -> str:
     return f"16L + coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
 
 
-def fits_broadcast(checkpointed: DataFrame) -> bool:
-    """Measure a table and tell whether it is small enough to send to every executor."""
-    row_bytes = " + ".join(map(_bytes_of, checkpointed.schema))
-    size = checkpointed.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= BROADCAST_BYTES.of(checkpointed.sparkSession)
+def _weighed(table: DataFrame) -> tuple[DataFrame, bool]:
+    stored, (size,) = measured(table, f"sum({' + '.join(map(_bytes_of, table.schema))})")
+    return stored, (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def join_side(table: DataFrame) -> DataFrame:
+    """Compute and measure a table; a join then broadcasts it if it is small, and else merges."""
+    stored, is_small = _weighed(table)
+    return stored.hint("broadcast" if is_small else "merge")
 
 
 def shard_rows(spark: SparkSession, total: int) -> int:
@@ -69,9 +73,7 @@ class SaltedRows:
         self, rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
     ) -> None:
         self._keys = list(keys)
-        if counts is None:
-            counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("row_count")))
-        self._hot_keys = self._find_hot_keys(counts)
+        self._hot_keys = self._find_hot_keys(rows, counts)
         self._rows = self._with_shard(rows, shard_of_row(rows.columns, _SHARDS))
 
     def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
@@ -82,14 +84,19 @@ class SaltedRows:
 
     def clustered(self) -> DataFrame:
         """Bring the rows of a key together, those of a hot key in several tasks, for writing."""
-        tasks = shuffle_tasks(self._rows.sparkSession, per_core=2)
-        return self._rows.repartition(tasks, *self._shuffle_keys()).drop("_shard")
+        shard = F.lit(0) if self._hot_keys is None else F.col("_shard")
+        return clustered_by(self._rows, self._keys, shard).drop("_shard")
 
     def _shuffle_keys(self) -> list[str]:
         return self._keys if self._hot_keys is None else [*self._keys, "_shard"]
 
-    def _find_hot_keys(self, counts: DataFrame) -> DataFrame | None:
-        total, largest = counts.agg(F.sum("row_count"), F.max("row_count")).first()
+    def _find_hot_keys(self, rows: DataFrame, counts: DataFrame | None) -> DataFrame | None:
+        extent = "sum(row_count)", "max(row_count)"
+        if counts is None:
+            counted = rows.groupBy(*self._keys).agg(F.count("*").alias("row_count"))
+            counts, (total, largest) = measured(counted, *extent)
+        else:
+            total, largest = counts.selectExpr(*extent).first()
         most = shard_rows(counts.sparkSession, total or 0)
         if (largest or 0) <= most:
             return None
@@ -111,8 +118,8 @@ def join_summary(
     The summary is computed once and measured. A small one is broadcast, so the rows are not
     shuffled at all; otherwise the rows are read once more to find the hot keys, which are salted.
     """
-    summary = materialize(summary)
-    if fits_broadcast(summary):
+    summary, is_small = _weighed(summary)
+    if is_small:
         return join_on(rows, F.broadcast(summary), keys, how)
     return SaltedRows(rows, keys).join(summary, how, strategy="merge")
 

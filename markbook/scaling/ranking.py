@@ -94,7 +94,7 @@ def largest_values(rows: DataFrame, group: Sequence[str], value: str, keep: int)
 
 
 def with_neighbours(rows: DataFrame, group: Sequence[str], time: str, key: str) -> DataFrame:
-    """Add the ``previous_<key>``, ``next_<key>`` and ``last_<key>`` of each group in order of time.
+    """Add the ``previous_<key>`` and ``next_<key>`` of each row in its group, in order of time.
 
     Neighbours are looked for within the day and then among the group's days, so a busy group is
     not sorted in one task. ``key`` breaks ties, and ``rows`` is read twice.
@@ -110,7 +110,6 @@ def with_neighbours(rows: DataFrame, group: Sequence[str], time: str, key: str)
             "_day",
             F.lag("last").over(whole_group.orderBy("_day")).alias("_day_before"),
             F.lead("first").over(whole_group.orderBy("_day")).alias("_day_after"),
-            F.max_by("last", "_day").over(whole_group).alias(f"last_{key}"),
         )
     )
     same_day = Window.partitionBy(*group, "_day").orderBy(time, key)
@@ -118,5 +117,4 @@ def with_neighbours(rows: DataFrame, group: Sequence[str], time: str, key: str)
         *rows.columns,
         F.coalesce(F.lag(key).over(same_day), "_day_before").alias(f"previous_{key}"),
         F.coalesce(F.lead(key).over(same_day), "_day_after").alias(f"next_{key}"),
-        f"last_{key}",
     )

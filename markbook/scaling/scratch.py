@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.session import temporary_setting
@@ -41,16 +41,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, and release the shuffles behind it."""
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    with temporary_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return rows.select("*").checkpoint()
+
+
+def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """`materialize`, and the values of SQL aggregates that are gathered in the same pass."""
+    observation = Observation()
+    named = (F.expr(text).alias(f"_{place}") for place, text in enumerate(aggregates))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, list(observation.get.values())
 
 
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default on scratch space, and read it.
 
-    Unlike a checkpoint, the table is compact and later steps read only the columns they need. The
-    shuffle files that led to it are released at once.
+    Unlike a checkpoint, the table is compact and later steps read only the columns they need.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting: its original value, and then that of each block that is still open.
+_open_blocks: dict[tuple[int, str], dict[object, str | None]] = {}
+_settings_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -29,13 +34,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change one SQL setting for the length of a ``with`` block.
+
+    Blocks in several threads may overlap; the original value returns when the last one ends.
+    """
+    block = object()
+    with _settings_lock:
+        values = _open_blocks.setdefault((id(spark), name), {None: spark.conf.get(name, None)})
+        values[block] = value
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        with _settings_lock:
+            del values[block]
+            if len(values) == 1:
+                del _open_blocks[id(spark), name]
+            previous = next(reversed(values.values()))
+            if previous is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)

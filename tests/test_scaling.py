@@ -113,21 +113,23 @@ def test_components_of_a_long_chain_a_star_and_a_pair():
     assert graph.connected_components(edge_table([])).isEmpty()
 
 
-def stand_in_session(master: str, settings: dict[str, str]):
+def stand_in_session(settings: dict[str, str]):
     folders = [None]
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_scratch_space_lies_in_the_configured_folder():
-    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    session = stand_in_session({"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.scratch_folder(session, "job").startswith("hdfs:///shared/job-")
 
 
-def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse(spark):
-    assert scratch.checkpoint_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse(spark, tmp_path):
+    session = stand_in_session({"spark.sql.warehouse.dir": str(tmp_path)})
+    session.sparkContext._jvm, session.sparkContext._jsc = spark._jvm, spark._jsc
+    assert scratch.checkpoint_root(session).startswith(f"{tmp_path}/scratch/")
 
 
 def test_a_staging_area_holds_tables_only_until_its_block_ends(spark):
