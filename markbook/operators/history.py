@@ -16,46 +16,46 @@ from markbook.schema import ATTEMPT_KEY, LIST_KEY, RESULT_COLUMNS, TIMESTAMP, de
 
 LISTED_RESULT = [*LIST_KEY, *RESULT_COLUMNS]
 
-# merged_through is the newest attempt of the list that the history has taken in.
-LISTING_HISTORY = declare(
-    [*LISTED_RESULT, "valid_from", "valid_to", "merged_through"],
-    valid_from=TIMESTAMP,
-    valid_to=TIMESTAMP,
-    merged_through=TIMESTAMP,
-)
+_PERIOD = [*LISTED_RESULT, "valid_from", "valid_to"]
+
+# A row is either a period, or has only the list and fetched_at of an attempt that was taken in.
+# Keeping both in one table lets a single write change them together.
+LISTING_HISTORY = declare([*_PERIOD, "fetched_at"], valid_from=TIMESTAMP, valid_to=TIMESTAMP)
 
 # Spark sorts by a prefix of the first column, so the most telling one leads.
 _BY_RESULT = ["competitor", *(name for name in LISTED_RESULT if name != "competitor")]
 
 
-def in_sequence(attempts: DataFrame) -> DataFrame:
-    """The complete attempts with rows, each with the times of its neighbours and of the last."""
-    with_rows = attempts.where("usable_rows > 0").select(*ATTEMPT_KEY, "end_page")
-    sequence = with_neighbours(with_rows, LIST_KEY, time="fetched_at", key="fetched_at")
-    return materialize(sequence.withColumnRenamed("last_fetched_at", "merged_through"))
+def _qualifying(attempts: DataFrame) -> DataFrame:
+    return attempts.where("usable_rows > 0").select(*ATTEMPT_KEY, "end_page")
+
 
+def _in_sequence(attempts: DataFrame) -> DataFrame:
+    """Add the times of each attempt's neighbours in its list."""
+    return materialize(with_neighbours(attempts, LIST_KEY, time="fetched_at", key="fetched_at"))
 
-def _sightings(parsed: DataFrame, sequence: DataFrame) -> DataFrame:
-    period = {"fetched_at": "valid_from", "next_fetched_at": "valid_to"}
-    return attempt_rows(parsed, sequence).withColumnsRenamed(period).select(*LISTING_HISTORY.names)
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    """Results seen in attempts that are in sequence, as periods up to the next attempt."""
+    return rows.select(*LISTED_RESULT, "fetched_at", "next_fetched_at").toDF(*_PERIOD)
 
 
 def _boundaries(periods: DataFrame) -> DataFrame:
     """Each ``moment`` that bounds a period, and whether the result stands after and before it."""
     ends = "stack(2, valid_from, true, valid_to, false) AS (moment, begins)"
     return (
-        periods.selectExpr(*_BY_RESULT, "merged_through", ends)
+        periods.selectExpr(*_BY_RESULT, ends)
         .dropna(subset="moment")
-        .groupBy(*_BY_RESULT, "merged_through", "moment")
+        .groupBy(*_BY_RESULT, "moment")
         .agg(F.bool_or("begins").alias("shown"), F.expr("bool_or(NOT begins) AS was_shown"))
     )
 
 
 def changes_between_attempts(fetches: Fetches) -> DataFrame:
     """Count the results that each attempt added, removed and kept, against the one before."""
-    sequence = in_sequence(fetches.attempts)
+    sequence = _in_sequence(_qualifying(fetches.attempts))
     counts = (
-        _boundaries(_sightings(fetches.pages, sequence))
+        _boundaries(_sightings(attempt_rows(fetches.pages, sequence)))
         .groupBy(*LIST_KEY, F.expr("moment AS fetched_at"))
         .agg(
             F.expr("count_if(NOT was_shown) AS added"),
@@ -66,30 +66,37 @@ def changes_between_attempts(fetches: Fetches) -> DataFrame:
     return join_on(sequence.select(*ATTEMPT_KEY, "previous_fetched_at"), counts, ATTEMPT_KEY)
 
 
-def unmerged_attempts(attempts: DataFrame, history: DataFrame) -> DataFrame:
-    """The attempts, `in_sequence`, that are newer than all their list's history has taken in."""
-    marks = history.groupBy(*LIST_KEY).agg(F.max("merged_through").alias("known_until"))
-    marked = join_on(attempts, marks, LIST_KEY, "left")
-    return in_sequence(marked.where("known_until IS NULL OR fetched_at > known_until"))
+def periods_of(history: DataFrame) -> DataFrame:
+    """The periods in a history table."""
+    return history.where("fetched_at IS NULL").select(*_PERIOD)
 
 
-def extend_history(history: DataFrame, parsed: DataFrame, unmerged: DataFrame) -> DataFrame:
-    """The full new history of the lists that have `unmerged_attempts`.
+def extend_history(history: DataFrame, fetches: Fetches) -> DataFrame:
+    """The full new history of the lists that have attempts which it has not taken in.
 
-    A period that was open now ends at the list's first new attempt, unless that attempt carries
-    it on.
+    Stored periods are cut at a list's first new attempt. What they say about later attempts is
+    replayed among the new ones, so the order in which attempts are merged makes no difference.
     """
-    first_attempts = unmerged.where("previous_fetched_at IS NULL")
-    carried = (
-        join_summary(history.drop("merged_through"), first_attempts, LIST_KEY)
-        .withColumn("valid_to", F.coalesce("valid_to", "fetched_at"))
-        .select(*LISTING_HISTORY.names)
+    merged = history.where("fetched_at IS NOT NULL").select(*ATTEMPT_KEY)
+    new = materialize(join_on(_qualifying(fetches.attempts), merged, ATTEMPT_KEY, "left_anti"))
+    cuts = new.groupBy(*LIST_KEY).agg(F.min("fetched_at").alias("cut"))
+    stored = materialize(join_summary(history, cuts, LIST_KEY))
+    later = stored.where("fetched_at > cut").select(*ATTEMPT_KEY)
+    sequence = _in_sequence(new.unionByName(later, allowMissingColumns=True))
+
+    carried = stored.where("valid_from < cut").withColumn("valid_to", F.least("valid_to", "cut"))
+    outlasting = periods_of(stored.where("valid_to IS NULL OR valid_to > cut"))
+    replayed = join_summary(outlasting, sequence.where("end_page IS NULL"), LIST_KEY).where(
+        "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
     )
+    seen = attempt_rows(fetches.pages, sequence.where("end_page IS NOT NULL"))
     next_change = F.lead("moment").over(Window.partitionBy(*_BY_RESULT).orderBy("moment"))
-    return (
-        _boundaries(carried.unionByName(_sightings(parsed, unmerged)))
+    periods = (
+        _boundaries(periods_of(carried).union(_sightings(replayed)).union(_sightings(seen)))
         .where("shown != was_shown")
         .withColumns({"valid_from": F.col("moment"), "valid_to": next_change})
         .where("shown")
-        .select(*LISTING_HISTORY.names)
     )
+    taken_in = stored.where("fetched_at < cut").select(*ATTEMPT_KEY)
+    taken_in = taken_in.union(sequence.select(*ATTEMPT_KEY))
+    return periods.unionByName(taken_in, allowMissingColumns=True).select(*LISTING_HISTORY.names)

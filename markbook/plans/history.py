@@ -21,8 +21,8 @@ class ListingHistory:
     def merge(self, pages: DataFrame) -> None:
         """Close and open periods for the attempts in ``pages``, each of which must be there whole.
 
-        Attempts no newer than the last one merged into their list are passed over, so merging the
-        same pages again changes nothing.
+        Attempts may be merged in any order, and one that was incomplete may be offered again later.
+        Merging the same attempt again changes nothing.
         """
         self.merge_fetches(extraction.read_fetches(pages))
 
@@ -30,12 +30,11 @@ class ListingHistory:
         """`merge` for pages that are already parsed and judged."""
         self._store.recover()
         stored = self._store.lookup(fetches.attempts)
-        unmerged = history.unmerged_attempts(fetches.attempts, stored)
-        self._store.replace(history.extend_history(stored, fetches.pages, unmerged))
+        self._store.replace(history.extend_history(stored, fetches))
 
     def read(self) -> DataFrame:
         """All periods; ``valid_to`` is null while a result still stands."""
-        return self._store.read().drop("merged_through")
+        return history.periods_of(self._store.read())
 
     def lists_at(self, moment: datetime) -> DataFrame:
         """The results that stood on each list at a past moment."""

@@ -25,8 +25,5 @@ HOT_KEY_ROWS = Setting("spark.markbook.hotKeyRows", 50_000)
 # A group whose rows are compared with each other is cut into tiles of this many rows.
 TILE_ROWS = Setting("spark.markbook.tileRows", 500)
 
-# A group is handed to a single task only if it was counted and has no more rows than this.
-TASK_ROWS = Setting("spark.markbook.taskRows", 1_000_000)
-
-# Buckets per section of a new keyed store; 0 takes one for every four cores of the cluster.
-STORE_BUCKETS = Setting("spark.markbook.storeBuckets", 0)
+# A keyed store gives a section more buckets when they hold more than this on average.
+BUCKET_BYTES = Setting("spark.markbook.bucketBytes", 32 << 20)

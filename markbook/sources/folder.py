@@ -47,6 +47,17 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if name.startswith(prefix))
 
+    def any_part(self) -> "Folder | None":
+        """One of the part files directly inside, if there are any."""
+        file_system, location = self._locate()
+        found = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        return next((self / name for name in found if name.startswith("part-")), None)
+
+    def size_bytes(self) -> int:
+        """The size of all files at or below this path."""
+        file_system, location = self._locate()
+        return file_system.getContentSummary(location).getLength()
+
     def add_file(self, name: str, text: str = "") -> None:
         """Create a marker or another small file inside."""
         file_system, location = (self / name)._locate()

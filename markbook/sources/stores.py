@@ -6,6 +6,7 @@ stay in the files, where null, empty and very long texts survive. Each table exp
 a time.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
@@ -19,13 +20,15 @@ from markbook.scaling.partitioning import sorted_ranges
 from markbook.scaling.scratch import materialize
 from markbook.schema import CLEANED_PERFORMANCES, GROUP_KEY, declare
 from markbook.scope import EVERYTHING, Scope, list_section, section_year
-from markbook.settings import STORE_BUCKETS
+from markbook.settings import BUCKET_BYTES
 from markbook.sources.folder import Folder
 from markbook.sources.tables import no_rows, read_parquet_folder
 
 _PARTITION = ["section", "shard"]
 _PARTITION_PATH = "concat('section=', section, '/shard=', shard)"
 _BUCKETS_MARKER = "_BUCKETS_"
+# About what a row takes in Parquet. It sizes the buckets of a section that has no files yet.
+_STORED_ROW_BYTES = 32
 
 
 class PartitionedStore(ABC):
@@ -57,9 +60,9 @@ class PartitionedStore(ABC):
     def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make those of ``rows`` that lie in the scope its whole content, and leave the rest."""
         self.recover()
-        earlier_files = {name: self._files(name) for name in self._partitions(scope)}
+        witnesses = {name: (self.folder / name).any_part() for name in self._partitions(scope)}
         self._write(self._placed(scope.restrict(rows)))
-        self._empty([name for name, files in earlier_files.items() if files & self._files(name)])
+        self._empty([name for name, part in witnesses.items() if part and part.exists()])
 
     def clear(self, scope: Scope) -> None:
         """Leave no rows in a scope."""
@@ -74,15 +77,17 @@ class PartitionedStore(ABC):
             if "_STAGED" in markers and "_APPLIED" not in markers:
                 self._apply(area)
 
-    def _rewrite(self, placed: DataFrame) -> None:
+    def _rewrite(self, placed: DataFrame, *markers: str) -> None:
         """Overwrite partitions with rows derived from them.
 
         Spark deletes a partition just before it moves the new one in, so the rows are first saved
-        elsewhere: a stop between the two steps would otherwise lose them.
+        elsewhere: a stop between the two steps would otherwise lose them. The ``markers`` are
+        saved with them for `_apply` to act on.
         """
         with self._staging.work_area() as area:
             placed.write.parquet((area / "rows").path)
-            area.add_file("_STAGED")
+            for marker in (*markers, "_STAGED"):
+                area.add_file(marker)
             self._apply(area)
 
     def _apply(self, area: Folder) -> None:
@@ -124,9 +129,6 @@ class PartitionedStore(ABC):
             for shard in (self.folder / section).names("shard=")
         ]
 
-    def _files(self, partition: str) -> set[str]:
-        return set((self.folder / partition).names("part-"))
-
     @staticmethod
     def _partitions_of(placed: DataFrame) -> set[str]:
         """The folders that these rows belong in; there are no more than the layout allows."""
@@ -136,9 +138,10 @@ class PartitionedStore(ABC):
 class KeyedStore(PartitionedStore):
     """A table in which all rows of a key, such as a list, are replaced together.
 
-    Keys are hashed into a fixed number of buckets per section, so replacing one rewrites a single
-    bucket, and the number of folders does not grow with the number of keys. The number of buckets
-    is chosen when the table is created and is stored with it.
+    Keys are hashed into buckets, so replacing one rewrites a single bucket, and the number of
+    folders follows the bytes and not the keys. Like a hash table, a section that outgrows its
+    buckets is dealt out anew to at least twice as many, which keeps the cost of a replacement
+    level.
     """
 
     def __init__(
@@ -152,6 +155,12 @@ class KeyedStore(PartitionedStore):
         self.key = list(key)
         self._section = section
 
+    def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        self.recover()
+        sections = self._open_sections(scope.restrict(rows))
+        super().overwrite(rows, scope)
+        self._grow(sections)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets only."""
         if not self._sections():
@@ -166,11 +175,13 @@ class KeyedStore(PartitionedStore):
         The keys in ``withdrawn`` lose their stored rows even if they get no new ones.
         """
         self.recover()
-        incoming = self._placed(rows.select(*self.schema.names))
+        rows = rows.select(*self.schema.names)
         if not self._sections():
-            self._write(incoming)
+            self.overwrite(rows)
             return
-        incoming = materialize(incoming)
+        rows = materialize(rows)
+        sections = self._open_sections(rows)
+        incoming = self._placed(rows)
         keys = incoming.select(*self.key)
         refilled, drained = self._partitions_of(incoming), set()
         if withdrawn is not None:
@@ -185,19 +196,55 @@ class KeyedStore(PartitionedStore):
             self._empty(emptied)
         elif refilled:
             self._write(incoming)
+        self._grow(sections)
+
+    def _bucket_counts(self) -> dict[str, int]:
+        """The buckets of each section that has more than one. Of its markers, the highest holds."""
+        names = self.folder.names(_BUCKETS_MARKER)
+        markers = (name.removeprefix(_BUCKETS_MARKER) for name in names)
+        counts = (marker.split("_", 1) for marker in markers)
+        return dict(sorted((section, int(count)) for count, section in counts))
+
+    def _buckets_for(self, size_bytes: int) -> int:
+        return 1 << (size_bytes // BUCKET_BYTES.of(self.folder.spark)).bit_length()
+
+    def _open_sections(self, rows: DataFrame) -> list[str]:
+        """The sections of these rows, after giving the new ones enough buckets for them."""
+        sizes = dict(rows.groupBy(self._section()).count().collect())
+        stored = self._sections()
+        for section, row_count in sizes.items():
+            count = self._buckets_for(row_count * _STORED_ROW_BYTES)
+            if count > 1 and f"section={section}" not in stored:
+                self.folder.add_file(f"{_BUCKETS_MARKER}{count}_{section}")
+        return list(sizes)
+
+    def _grow(self, sections: Collection[str]) -> None:
+        counts = self._bucket_counts()
+        for section in sections:
+            count = self._buckets_for((self.folder / f"section={section}").size_bytes())
+            if count > counts.get(section, 1):
+                stored = self._scan_sections([f"section={section}"])
+                dealt = stored.withColumn("shard", self._bucket(F.lit(count)))
+                self._rewrite(dealt, f"{_BUCKETS_MARKER}{count}_{section}")
 
-    def _bucket_count(self) -> int:
-        if not self.folder.names(_BUCKETS_MARKER):
-            spark = self.folder.spark
-            count = STORE_BUCKETS.of(spark) or max(2, spark.sparkContext.defaultParallelism // 4)
-            self.folder.add_file(f"{_BUCKETS_MARKER}{count}")
-        return int(self.folder.names(_BUCKETS_MARKER)[0].removeprefix(_BUCKETS_MARKER))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _apply(self, area: Folder) -> None:
+        for marker in area.names(_BUCKETS_MARKER):
+            section = f"section={marker.removeprefix(_BUCKETS_MARKER).split('_', 1)[1]}"
+            refilled = self._partitions_of(read_parquet_folder(area / "rows", self._stored_schema))
+            earlier = {f"{section}/{shard}" for shard in (self.folder / section).names("shard=")}
+            self._empty(earlier - refilled)
+            self.folder.add_file(marker)
+        super()._apply(area)
+
+    def _bucket(self, count: Column) -> Column:
         # Hashing text keeps a key in its bucket whichever integer width the caller's rows have.
         key_texts = ", ".join(f"CAST(`{name}` AS string)" for name in self.key)
-        bucket = F.expr(f"CAST(pmod(xxhash64({key_texts}), {self._bucket_count()}) AS string)")
-        return rows.withColumns({"section": self._section(), "shard": bucket})
+        return F.pmod(F.expr(f"xxhash64({key_texts})"), count).cast("string")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        counts = F.from_json(F.lit(json.dumps(self._bucket_counts())), "map<string, int>")
+        count = F.coalesce(F.try_element_at(counts, F.col("section")), F.lit(1))
+        return rows.withColumn("section", self._section()).withColumn("shard", self._bucket(count))
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
         return SaltedRows(placed, _PARTITION).clustered()
@@ -214,10 +261,6 @@ class CleanedStore(PartitionedStore):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, CLEANED_PERFORMANCES)
 
-    def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
-        # Sorting samples its input first, and cleaning costs more than reading a checkpoint.
-        super().overwrite(materialize(scope.restrict(rows)), scope)
-
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the folder of each affected ``mode``, ``list_year`` and ``type``.
 

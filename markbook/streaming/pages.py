@@ -5,20 +5,33 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from markbook.functions.dates import hour_start
 from markbook.operators import extraction
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_on, join_summary
-from markbook.scaling.scratch import materialize, scalar
-from markbook.schema import ATTEMPT_KEY, BIGINT, DOUBLE, INT, LIST_KEY, TIMESTAMP, declare
-from markbook.sources.folder import Folder
+from markbook.scaling.joins import join_on
+from markbook.scaling.scratch import materialize
+from markbook.schema import ATTEMPT_KEY, BIGINT, BOOLEAN, DOUBLE, INT, LIST_KEY, TIMESTAMP, declare
+from markbook.settings import BUCKET_BYTES
 from markbook.sources.stores import KeyedStore
-from markbook.sources.tables import read_parquet_folder
 from markbook.streaming.job import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+# About what a parsed page takes in Parquet.
+_LOGGED_PAGE_BYTES = 4096
+
+_PAGE_SUMMARY = declare(
+    [*ATTEMPT_KEY, "page", "ok", "stored_at", "ends_list", "usable_rows", "batch"],
+    page=INT,
+    ok=BOOLEAN,
+    stored_at=TIMESTAMP,
+    ends_list=BOOLEAN,
+    usable_rows=INT,
+    batch=BIGINT,
+)
+
 ATTEMPT_STATUS = declare(
     [*ATTEMPT_KEY, "status", "end_page", "ready_at"], end_page=INT, ready_at=TIMESTAMP
 )
@@ -36,52 +49,47 @@ def _year_section(moment: str) -> Column:
     return F.year(moment).cast("string")
 
 
-def _append_batch(rows: DataFrame, folder: Folder, batch_id: int) -> DataFrame:
-    """Store one batch of a log, replacing an earlier try; return the whole log with ``batch``."""
-    rows.write.parquet((folder / f"batch={batch_id}").path, mode="overwrite")
-    return read_parquet_folder(folder, rows.withColumn("batch", F.lit(batch_id)).schema)
-
-
-def _since_oldest(log: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Skip, by their Parquet statistics, the parts of a log that predate all these attempts."""
-    return log.where(F.col("fetched_at") >= scalar(attempts, F.min("fetched_at")))
-
+def _index_pages(index: KeyedStore, summaries: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to an index of pages, and return all pages of the keys that it touches.
 
-def _judge_touched(log: DataFrame, batch_id: int) -> DataFrame:
-    """Judge the attempts that have pages in this batch, by all their pages logged so far.
-
-    The pages of an attempt may be spread over any number of batches. A log, unlike state kept per
-    key, never has to hold a whole list in one task.
+    The pages of an attempt may be spread over any number of batches. An index, unlike state kept
+    per key, never has to hold a whole list in one task, and only its touched buckets are read.
     """
-    new_pages = log.where(F.col("batch") == batch_id)
-    touched = new_pages.select(*ATTEMPT_KEY).distinct()
-    pages = join_summary(_since_oldest(log, new_pages), touched, ATTEMPT_KEY, "left_semi")
-    return extraction.judge_attempts(pages)
+    index.recover()
+    arrived = summaries.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    earlier = index.lookup(arrived).where(F.col("batch") != batch_id)
+    known = materialize(earlier.unionByName(arrived.select(*index.schema.names)))
+    index.replace(known)
+    return known
 
 
-def _changed_lists(verdicts: DataFrame, batch_id: int) -> DataFrame:
+def _changed_lists(known: DataFrame, batch_id: int) -> DataFrame:
     """The lists whose attempt in force, ``now``, is not the one before this batch."""
-    touched = verdicts.where(F.col("batch") == batch_id).select(*LIST_KEY).distinct()
-    candidate = "if(usable_rows > 0, struct(fetched_at, end_page, usable_rows), NULL)"
-    return (
-        join_on(verdicts, touched, LIST_KEY, "left_semi")
-        .groupBy(*ATTEMPT_KEY)
-        .agg(
-            F.expr(f"max_by({candidate}, batch) AS now"),
-            F.expr(f"max_by({candidate}, nullif(batch, {batch_id})) AS before"),
-        )
-        .groupBy(*LIST_KEY)
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
-        .where("NOT now <=> before")
-    )
+
+    def in_force(pages: DataFrame, name: str) -> DataFrame:
+        attempts = extraction.attempts_in_force(extraction.judge_attempts(pages))
+        return attempts.selectExpr(*LIST_KEY, f"struct(fetched_at, end_page, usable_rows) {name}")
+
+    before = in_force(known.where(F.col("batch") != batch_id), "before")
+    return join_on(in_force(known, "now"), before, LIST_KEY, "full").where("NOT now <=> before")
 
 
 class ListIngest(StreamJob):
-    """Keeps the raw store equal to an extraction of all pages seen so far; each is parsed once."""
+    """Keeps the raw store equal to an extraction of all pages seen so far; each is parsed once.
+
+    Parsed pages are appended to a log of small files, and an index by list knows the file of each.
+    So a page that completes an old attempt costs a few files, however long the log has grown.
+    """
 
     name = "list_ingest"
     table = "result_pages"
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self._log = self.state / "pages"
+        located = StructType([*_PAGE_SUMMARY, *declare(["file"])])
+        self._index = KeyedStore(self.state / "page_index", located, LIST_KEY)
+
     def result(self) -> DataFrame:
         return self.warehouse.raw.read()
 
@@ -89,11 +97,22 @@ class ListIngest(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        log = _append_batch(extraction.parse_pages(pages), self.state / "pages", batch_id)
-        verdicts = _append_batch(_judge_touched(log, batch_id), self.state / "verdicts", batch_id)
-        changed = materialize(_changed_lists(verdicts, batch_id))
+        parsed, batch = extraction.parse_pages(pages), f"batch={batch_id}"
+        file_pages = max(1, BUCKET_BYTES.of(self.warehouse.spark) // _LOGGED_PAGE_BYTES)
+        writer = parsed.write.option("maxRecordsPerFile", file_pages)
+        writer.parquet((self._log / batch).path, mode="overwrite")
+
+        def logged(*files: str) -> DataFrame:
+            paths = ((self._log / name).path for name in (batch, *files))
+            return self.warehouse.spark.read.schema(parsed.schema).parquet(*paths)
+
+        located = logged().selectExpr("*", f"concat('{batch}/', _metadata.file_name) AS file")
+        known = _index_pages(self._index, located, batch_id)
+        changed = materialize(_changed_lists(known, batch_id))
         chosen = changed.select(*LIST_KEY, "now.*")
-        rows = extraction.attempt_rows(_since_oldest(log, chosen), chosen)
+        needed = join_on(known.where(F.col("batch") != batch_id), chosen, ATTEMPT_KEY, "left_semi")
+        earlier_files = (row.file for row in needed.select("file").distinct().collect())
+        rows = extraction.attempt_rows(logged(*earlier_files), chosen)
         self.warehouse.raw.replace(rows, withdrawn=changed.where("now IS NULL"))
 
 
@@ -106,6 +125,7 @@ class AttemptStatus(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         section = partial(_year_section, "fetched_at")
+        self._index = KeyedStore(self.state / "page_index", _PAGE_SUMMARY, ATTEMPT_KEY, section)
         self._store = KeyedStore(warehouse.tables / self.name, ATTEMPT_STATUS, ATTEMPT_KEY, section)
 
     def result(self) -> DataFrame:
@@ -115,9 +135,8 @@ class AttemptStatus(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        summaries = extraction.parse_pages(pages).drop("results")
-        log = _append_batch(summaries, self.state / "pages", batch_id)
-        attempts = _judge_touched(log, batch_id)
+        summaries = materialize(extraction.parse_pages(pages).drop("results"))
+        attempts = extraction.judge_attempts(_index_pages(self._index, summaries, batch_id))
         status = "CASE WHEN complete THEN 'complete' WHEN broken THEN 'failed' ELSE 'waiting' END"
         self._store.replace(attempts.withColumn("status", F.expr(status)))
 

@@ -66,7 +66,6 @@ def either_scale(request, spark) -> Iterator[None]:
         settings.BROADCAST_BYTES.name: "-1",
         settings.HOT_KEY_ROWS.name: "2",
         settings.TILE_ROWS.name: "3",
-        settings.TASK_ROWS.name: "5",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with ExitStack() as stack:

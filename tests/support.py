@@ -2,9 +2,12 @@
 
 import csv
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from html import escape
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -163,3 +166,23 @@ def csv_records(folder: Folder) -> list[dict[str, str]]:
         with path.open(newline="", encoding="utf-8") as lines:
             records.extend(csv.DictReader(lines))
     return records
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that all stages inside the block ``read`` from files and have ``written``."""
+    context = spark.sparkContext
+
+    def stages() -> Iterator:
+        """The stages so far, the newest first."""
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        found = context._jsc.sc().statusStore().stageList(
+            None, False, False, context._gateway.new_array(context._jvm.double, 0), None
+        )
+        return map(found.apply, range(found.size()))
+
+    work = Counter()
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())

@@ -115,6 +115,25 @@ def test_history_is_merged_in_steps_and_only_once(warehouse):
     assert values_of(history.lists_at(datetime(2025, 1, 1, 9)), "competitor") == ["Stays"]
 
 
+@pytest.mark.parametrize("order", [(0, 2, 1), (2, 1, 0), (1, 2, 0)])
+def test_any_order_of_merging_gives_the_same_history(warehouse, order):
+    shown = [("A", "C"), ("B", "C"), ("A", "C"), ("A", "B"), ("B", "C")]
+    fetches = [full_fetch(f"2025-01-0{day}", *names) for day, names in enumerate(shown, start=1)]
+    deliveries = [fetches[:1], fetches[1::2], fetches[2::2]]
+    history = ListingHistory(warehouse)
+    for number in order:
+        history.merge(page_rows(*deliveries[number]))
+    days = history.read().selectExpr("competitor", "day(valid_from)", "day(valid_to)")
+    assert rows_of(days) == [
+        ("A", 1, 2),
+        ("A", 3, 5),
+        ("B", 2, 3),
+        ("B", 4, None),
+        ("C", 1, 4),
+        ("C", 5, None),
+    ]
+
+
 def requests(*asked: tuple[str | None, int | None]):
     shared = {"source_id": 1, "requested_at": datetime(2026, 5, 1)}
     rows = (

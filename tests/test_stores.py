@@ -1,3 +1,4 @@
+import random
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from markbook.plans import cleaning, ingest, maintenance
 from markbook.schema import GROUP_KEY, LIST_KEY
 from markbook.scope import ALL_TIME, SEASONS, Scope
 from markbook.session import temporary_setting
-from markbook.settings import STORE_BUCKETS
+from markbook.settings import BUCKET_BYTES
 from markbook.sources.stores import KeyedStore
 from tests.support import (
     ALL_TIME_LIST,
@@ -39,14 +40,33 @@ def test_odd_keys_survive_storage(warehouse):
     assert sorted(warehouse.raw.season_years()) == [-5, 2024]
 
 
-def test_replacing_a_list_rewrites_only_its_bucket(spark, warehouse):
-    with temporary_setting(spark, STORE_BUCKETS.name, "8"):
-        warehouse.raw.replace(raw_rows(*({"source_id": source} for source in range(40))))
-    before = set(data_files(warehouse.raw.folder))
-    warehouse.raw.replace(raw_rows({"source_id": 7, "mark": "9.99"}))
+def test_buckets_multiply_with_the_bytes_and_a_list_rewrites_only_its_own(spark, warehouse):
+    def lists(sources: range):
+        venues = ((source, random.Random(source).randbytes(2000).hex()) for source in sources)
+        return raw_rows(*({"source_id": source, "venue": venue} for source, venue in venues))
+
+    with temporary_setting(spark, BUCKET_BYTES.name, "150000"):
+        warehouse.raw.replace(lists(range(20)))
+        assert len(data_files(warehouse.raw.folder)) == 1
+        warehouse.raw.replace(lists(range(10, 200)))
+        before = set(data_files(warehouse.raw.folder))
+        warehouse.raw.replace(raw_rows({"source_id": 7, "mark": "9.99"}))
     assert len(before) == 8
     assert len(before - set(data_files(warehouse.raw.folder))) == 1
-    assert values_of(warehouse.raw.read(), "mark") == ["10.00"] * 39 + ["9.99"]
+    assert values_of(warehouse.raw.read(), "mark") == ["10.00"] * 199 + ["9.99"]
+
+
+def test_a_stop_while_adding_buckets_loses_and_doubles_nothing(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    warehouse.raw.replace(raw_rows({"mark": "old"}, {"sex": "female", "mark": "bystander"}))
+    with temporary_setting(spark, BUCKET_BYTES.name, "100"), monkeypatch.context() as patch:
+        patch.setattr(KeyedStore, "_write", stop)
+        with pytest.raises(InterruptedError):
+            warehouse.raw._grow(["seasons-2024"])
+    warehouse.raw.replace(raw_rows({"mark": "new"}))
+    assert values_of(warehouse.raw.read(), "mark") == ["bystander", "new"]
 
 
 def test_upsert_replaces_lists_whole(warehouse):
@@ -65,13 +85,12 @@ def test_withdrawing_the_only_list_of_a_bucket(warehouse):
     assert values_of(warehouse.raw.read(), "list_year") == [2024]
 
 
-def test_a_stop_while_swapping_partitions_loses_nothing(spark, warehouse, monkeypatch):
+def test_a_stop_while_swapping_partitions_loses_nothing(warehouse, monkeypatch):
     def lose_partition_and_stop(store, _):
         store._empty(store._partitions(Scope()))
         raise InterruptedError
 
-    with temporary_setting(spark, STORE_BUCKETS.name, "1"):
-        warehouse.raw.replace(raw_rows({"mark": "old"}, {"sex": "female", "mark": "bystander"}))
+    warehouse.raw.replace(raw_rows({"mark": "old"}, {"sex": "female", "mark": "bystander"}))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedStore, "_write", lose_partition_and_stop)
         warehouse.raw.replace(raw_rows({"mark": "new"}))
