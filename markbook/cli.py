@@ -88,7 +88,7 @@ def _run(call: _Call) -> None:
 
 
 def _refresh(call: _Call) -> None:
-    """update one season, by default the current one, and republish it"""
+    """update one season, by default the current one, and republish all years"""
     pages, as_of, year = call.inputs.pages(), call.arguments.as_of, call.scope.year
     runs.refresh_season(call.warehouse, pages, call.countries(), as_of, year, call.aliases())
 
@@ -109,7 +109,7 @@ def _split(call: _Call) -> None:
 
 def _inventory(call: _Call) -> DataFrame:
     """report the size and row count of every dataset"""
-    return publishing.take_inventory(call.warehouse.datasets)
+    return publishing.take_inventory(call.warehouse.datasets, call.warehouse.live)
 
 
 def _export(call: _Call) -> DataFrame:
@@ -123,7 +123,16 @@ def _clean_uploads(call: _Call) -> None:
     folder, warehouse = call.arguments.upload_dir, call.warehouse
     files = read_upload(Folder(warehouse.spark, folder)) if folder else call.inputs.files()
     rows = cleaning.clean_uploads(warehouse, files, call.countries(), call.scope, call.aliases())
-    warehouse.cleaned.overwrite(rows.selectExpr("*", "bigint(NULL) AS source_id"), call.scope)
+    cleaning.import_cleaned(warehouse, rows, call.scope)
+
+
+def _load_cleaned(call: _Call) -> None:
+    """rebuild the cleaned store from the cleaned CSV files in --cleaned-dir"""
+    warehouse = call.warehouse
+    tree = Folder(warehouse.spark, call.arguments.cleaned_dir)
+    if not tree.exists():
+        raise FileNotFoundError(tree.path)
+    cleaning.import_cleaned(warehouse, cleaning.load_cleaned_tree(warehouse, tree), call.scope)
 
 
 def _follow(call: _Call) -> None:
@@ -193,6 +202,7 @@ JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "load": _load,
     "export": _export,
     "clean-uploads": _clean_uploads,
+    "load-cleaned": _load_cleaned,
     "queue": _queue,
     "finish": _finish,
     "backfill": _backfill,
@@ -223,12 +233,15 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--options-file", default=OPTIONS_FILE, help="the document with disciplines and countries")
     add("--extra-aliases", action="store_true", help="also apply the extra_aliases table")
     add("--upload-dir", help="a folder of raw CSV lists")
+    add("--cleaned-dir", help="a folder with cleaned CSV files in seasons/<year> and all-time")
     add("--stream", choices=STREAMS, help="the streaming job to run")
     add("--landing-dir", help="the folder in which new Parquet files arrive")
     add("--every", help="keep following at this interval, such as '5 minutes'")
     arguments = parser.parse_args(argv)
     if arguments.job == "follow" and not (arguments.stream and arguments.landing_dir):
         parser.error("follow needs --stream and --landing-dir")
+    if arguments.job == "load-cleaned" and not arguments.cleaned_dir:
+        parser.error("load-cleaned needs --cleaned-dir")
     if arguments.job == "reset" and arguments.year is None:
         parser.error("reset needs --year")
     return arguments

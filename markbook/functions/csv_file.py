@@ -1,0 +1,61 @@
+"""Parsing whole CSV files, each under its own header.
+
+Spark's CSV reader binds one schema to all files of a scan by position, so files with different
+columns would need a scan each. This step hands every file to Arrow's parser once instead.
+"""
+
+import csv
+import io
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NO_HEADER, BAD_RECORD = "no_header", "bad_record"
+_BATCH_ROWS = 10_000
+
+
+def _parsed(content: pa.Buffer, columns: Sequence[str], required: str) -> pa.Table | str:
+    """The records of a file, or the reason why it has none."""
+    text = io.TextIOWrapper(pa.BufferReader(content), "utf-8-sig", errors="replace", newline="")
+    conversion = arrow_csv.ConvertOptions(
+        column_types=dict.fromkeys(columns, pa.string()),
+        include_columns=columns,
+        include_missing_columns=True,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    # A single block lets a record be of any length.
+    reading = arrow_csv.ReadOptions(use_threads=False, block_size=content.size + 1)
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    try:
+        if required not in next(filter(None, csv.reader(text)), []):
+            return NO_HEADER
+        return arrow_csv.read_csv(pa.BufferReader(content), reading, parsing, conversion)
+    except (csv.Error, pa.ArrowInvalid):
+        return BAD_RECORD
+
+
+def replace_content_with_records(
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], required: str
+) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the ``columns`` of each record, the file's own columns and a ``reason``.
+
+    A file whose header lacks the ``required`` column, or that has a record which does not fit its
+    header, gives a single row, and only such a row has a reason.
+    """
+    no_record = pa.table({name: pa.nulls(1, pa.string()) for name in columns})
+    for batch in batches:
+        for row, content in enumerate(batch["content"]):
+            outcome = _parsed(content.as_buffer(), columns, required)
+            records, reason = (no_record, outcome) if isinstance(outcome, str) else (outcome, None)
+            shared = {name: batch[name][row] for name in batch.schema.names if name != "content"}
+            shared["reason"] = pa.scalar(reason, pa.string())
+            for part in records.to_batches(_BATCH_ROWS):
+                repeated = [pa.repeat(value, len(part)) for value in shared.values()]
+                yield pa.record_batch([*part.columns, *repeated], [*columns, *shared])

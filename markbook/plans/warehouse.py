@@ -6,7 +6,8 @@
     cleaned/             cleaned rows by discipline group, best mark first
     datasets/seasons/    yearly and combined CSV datasets, and their splits
     datasets/all-time/   the all-time CSV dataset and its splits
-    live/                the yearly and all-time datasets that streams append to
+    live/                the yearly and all-time datasets that streams append to; each counts
+                         unless a dataset of its name has been published
     exports/             CSV per raw list, per discipline group and per year
     tables/              derived Parquet tables
     state/               queues, registries and the progress of streams

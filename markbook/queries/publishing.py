@@ -58,7 +58,7 @@ def dataset_inventory(
     warehouse, cleaned = Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned()
     publishing.split_seasons(warehouse, cleaned)
     publishing.split_all_time(warehouse, cleaned)
-    return publishing.take_inventory(warehouse.datasets)
+    return publishing.take_inventory(warehouse.datasets, warehouse.live)
 
 
 def end_to_end(

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from markbook.functions.csv_file import BAD_RECORD, NO_HEADER, replace_content_with_records
 from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import measured, staged
 from markbook.schema import CLEANED_COLUMNS, CLEANED_PERFORMANCES, INT, TEXT, declare
 from markbook.session import temporary_setting
 from markbook.sources.folder import Folder
@@ -25,8 +27,8 @@ _DIALECT = {
 }
 # A file with quoted line breaks is read by a single task, so parts stay below about 100 MB.
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
-# With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+# With a null text that no file holds, only an unquoted empty field reads as null.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TYPED = {
@@ -36,7 +38,6 @@ _TYPED = {
 }
 # Spark spells an address without a host both as file:/x and as file:///x.
 _FILE = "replace({uri}, ':///', ':/') AS file"
-_THIS_FILE = _FILE.format(uri="_metadata.file_path")
 
 
 def as_text(cleaned: DataFrame) -> DataFrame:
@@ -91,79 +92,35 @@ class CheckedScan:
     skipped: DataFrame
 
 
-def scan_cleaned_csv(
-    spark: SparkSession, paths: Sequence[str], base: str, folder_columns: Sequence[str]
-) -> CheckedScan:
-    """Read ``*.csv`` files of cleaned rows as text, aligning their columns by name.
+def scan_cleaned_csv(spark: SparkSession, paths: Sequence[str], **of_file: Column) -> CheckedScan:
+    """Read the ``*.csv`` files at or below ``paths`` as text, aligning their columns by name.
 
-    A file is skipped whole if it has no header with a ``mark`` column, a record that does not fit
-    its header, or a value that does not fit its column's type. ``folder_columns`` are read from
-    the ``name=value`` folders below ``base``.
+    Each file, of up to 2 GB, is parsed once. It is skipped whole if it has no header with a
+    ``mark`` column, a record that does not fit its header, or a value that does not fit its
+    column's type. ``of_file`` are further columns, as expressions over the address ``file``.
     """
-    listing = {"basePath": base, "pathGlobFilter": "*.csv"}
-    lines = _load(spark, spark.read.format("text").options(lineSep="\n", **listing), paths)
-    headers = materialize(_headers(lines))
-    layouts = [row.header for row in headers.select("header").distinct().collect()]
-
-    def scan_layout(header: list[str]) -> DataFrame:
-        rows = _scan_layout(spark, paths, header, folder_columns, listing)
-        if len(layouts) <= 1:
-            return rows
-        with_this_header = headers.where(F.col("header") == F.lit(header)).select("file")
-        return join_summary(rows, with_this_header, ["file"], "left_semi")
-
-    rows = reduce(DataFrame.unionByName, map(scan_layout, layouts or [CLEANED_COLUMNS]))
-    # Scans pass over files of zero bytes, so the names come from Spark's own listing.
-    listed = pa.table({"uri": pa.array(lines.inputFiles(), pa.string())})
-    files = spark.createDataFrame(listed).selectExpr(_FILE.format(uri="uri"))
-    headless = files.join(headers, "file", "left_anti").selectExpr("file", "'no_header' AS reason")
-    damaged = rows.where("damaged").select("file").distinct().join(headers, "file", "left_semi")
-    skipped = materialize(headless.union(damaged.selectExpr("file", "'bad_record' AS reason")))
-    sound = rows if skipped.isEmpty() else join_summary(rows, skipped, ["file"], "left_anti")
-    return CheckedScan(sound.select(*folder_columns, *CLEANED_COLUMNS), skipped)
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """The column names of each file: its first line that has a field called ``mark``."""
-    return (
-        lines.where("_metadata.file_block_start = 0 AND contains(value, 'mark')")
-        .selectExpr(
-            _THIS_FILE,
-            "split(translate(value, '\"\\uFEFF', ''), ',') AS header",
-            "monotonically_increasing_id() AS line_no",
-        )
-        .where("array_contains(header, 'mark')")
-        .groupBy("file")
-        .agg(F.min_by("header", "line_no").alias("header"))
-    )
-
-
-def _scan_layout(
-    spark: SparkSession,
-    paths: Sequence[str],
-    header: list[str],
-    folder_columns: Sequence[str],
-    listing: dict[str, str],
-) -> DataFrame:
-    """Read files as if they had this header, flagging the rows that do not fit as ``damaged``."""
-    fields = [name.removesuffix("\r") for name in header]
-    names = [
-        name if name in CLEANED_COLUMNS and fields.index(name) == place else f"_extra_{place}"
-        for place, name in enumerate(fields)
-    ]
-    lenient = {
-        "mode": "PERMISSIVE",
-        "enforceSchema": "true",
-        "columnNameOfCorruptRecord": "_misfit",
-        "lineSep": "\n" if fields == header else "\r\n",
-    }
-    rows = scan_csv(spark, paths, [*names, "_misfit", *folder_columns], **lenient, **listing)
-    bad_values = (f"{name} != '' AND {_parsed(name)} IS NULL" for name in names if name in _TYPED)
-    # Spark refuses a scan of the corrupt-record column alone, so the test also names the mark.
-    misfit = "concat(_misfit, coalesce(mark, '')) IS NOT NULL"
-    return rows.selectExpr(
-        _THIS_FILE,
-        *folder_columns,
-        *(name if name in names else f"CAST(NULL AS string) AS {name}" for name in CLEANED_COLUMNS),
-        " OR ".join([misfit, *bad_values]) + " AS damaged",
-    )
+    everywhere = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    reader = spark.read.format("binaryFile").options(**everywhere)
+    files = _load(spark, reader, paths)
+    parse = partial(replace_content_with_records, columns=CLEANED_COLUMNS, required="mark")
+    misfit = " OR ".join(f"{name} != '' AND {_parsed(name)} IS NULL" for name in _TYPED)
+    reason = F.expr(f"if({misfit}, '{BAD_RECORD}', reason)")
+    scanned = files.selectExpr(_FILE.format(uri="_metadata.file_path"), "content")
+    described = scanned.withColumns(of_file)
+    columns = [*declare(CLEANED_COLUMNS), *described.drop("content").schema, *declare(["reason"])]
+    records = staged(described.mapInArrow(parse, StructType(columns)).withColumn("reason", reason))
+    # Scans pass over files of zero bytes, so those are found in Spark's listing alone.
+    blank = _listing(files).join(scanned, "file", "left_anti").select("file", F.lit(NO_HEADER))
+    damaged = records.dropna(subset="reason").select("file", "reason").distinct()
+    skipped, (count,) = measured(damaged.union(blank), "count(*)")
+    sound = join_summary(records, skipped, ["file"], "left_anti") if count else records
+    return CheckedScan(sound.select(*of_file, *CLEANED_COLUMNS), skipped)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The files that Spark found for a scan, as a table that is made without leaving the JVM."""
+    spark = scan.sparkSession
+    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    as_text_rows = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = spark._jsparkSession.createDataset(as_sequence(scan._jdf.inputFiles()), as_text_rows)
+    return DataFrame(table.toDF(), spark).selectExpr(_FILE.format(uri="value"))

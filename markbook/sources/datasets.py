@@ -1,18 +1,21 @@
 """Published CSV datasets.
 
 A dataset is a folder ``dataset=<name>`` of part files that each have a header, so that many tasks
-can write and read it and one job can publish any number of datasets.
+can write and read it and one job can publish any number of datasets. A plain CSV file under its
+standard name is read as a dataset too.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import best_first
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
+from markbook.scope import ALL_TIME, SEASONS
 from markbook.sources.csv_format import (
     WRITE_OPTIONS,
     CheckedScan,
@@ -22,10 +25,14 @@ from markbook.sources.csv_format import (
     scan_csv,
 )
 from markbook.sources.folder import Folder
+from markbook.sources.stored_names import record_true_names, storable
 from markbook.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 _PREFIX = "dataset="
-DATASET_IN_PATH = rf".*/{_PREFIX}([^/]*)/"
+_WITHDRAWN = "_WITHDRAWN"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _TREE_FOLDERS = ["mode", "list_year"]
 
 
@@ -34,9 +41,35 @@ def dataset_folder(parent: Folder, name: str) -> Folder:
     return parent / f"{_PREFIX}{name}"
 
 
-def dataset_names(folder: Folder) -> list[str]:
-    """The names of the datasets directly in a folder."""
-    return [unquote(name.removeprefix(_PREFIX)) for name in folder.names(_PREFIX)]
+def find_datasets(*folders: Folder) -> dict[str, Folder]:
+    """The name and the place of each dataset directly in the folders, but for withdrawn ones.
+
+    Of several with one name, a folder of parts goes before a plain file, and then the first counts.
+    """
+    entries = [(name, folder) for folder in folders for name in folder.names()]
+    found: dict[str, Folder] = {}
+    for entry, folder in sorted(entries, key=lambda pair: not pair[0].startswith(_PREFIX)):
+        name = unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry
+        if name in found:
+            log.warning("%s is passed over for %s", (folder / entry).path, found[name].path)
+        elif name.endswith(".csv"):
+            found[name] = folder / entry
+    return {name: place for name, place in found.items() if not _is_withdrawn(place)}
+
+
+def _has_parts(place: Folder) -> bool:
+    return place.path.rpartition("/")[2].startswith(_PREFIX)
+
+
+def _is_withdrawn(place: Folder) -> bool:
+    return _has_parts(place) and (place / _WITHDRAWN).exists()
+
+
+def withdraw(folder: Folder, name: str) -> None:
+    """Empty a dataset and mark it as absent, until it is published again."""
+    place = dataset_folder(folder, name)
+    no_rows(folder.spark, declare(CLEANED_COLUMNS)).write.csv(place.path, mode="overwrite")
+    place.add_file(_WITHDRAWN)
 
 
 def save_partitioned(
@@ -60,18 +93,35 @@ def write_datasets(cleaned: DataFrame, folder: Folder, name: Column) -> None:
     save_partitioned(as_text(named), folder, ["dataset"], keep_others=True)
 
 
-def scan_datasets(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The 21 columns of the named datasets as text, and ``dataset``. Absent ones give no rows."""
-    columns = [*CLEANED_COLUMNS, "dataset"]
-    paths = [dataset_folder(folder, name).path for name in dataset_names(folder) if name in names]
-    if not paths:
-        return no_rows(folder.spark, declare(columns))
-    return scan_csv(folder.spark, paths, columns, basePath=folder.path)
+def dataset_of_file() -> Column:
+    """The name of the dataset that the address ``file`` is, or is a part of."""
+    pattern = rf"/(?:{_PREFIX}([^/]*)(?:/batch=[0-9]+)?/[^/]*|([^/]*))\z"
+    return _percent_decoded(F.concat(*(F.regexp_extract("file", pattern, n) for n in (1, 2))))
+
+
+def check_datasets(spark: SparkSession, places: Collection[Folder]) -> CheckedScan:
+    """`scan_cleaned_csv` for datasets of any origin, with their name in ``dataset``."""
+    return scan_cleaned_csv(spark, [place.path for place in places], dataset=dataset_of_file())
 
 
-def read_datasets(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The ``file_name`` and the 21 typed columns of the named datasets."""
-    typed = as_typed(scan_datasets(folder, names))
+def scan_datasets(spark: SparkSession, places: Collection[Folder]) -> DataFrame:
+    """The 21 columns of the datasets at these places as text, and their name in ``dataset``."""
+    rows = no_rows(spark, declare([*CLEANED_COLUMNS, "dataset"]))
+    if folders := [place.path for place in places if _has_parts(place)]:
+        name = f"substring_index(substring_index(_metadata.file_path, '/{_PREFIX}', -1), '/', 1)"
+        parts = scan_csv(spark, folders, CLEANED_COLUMNS, recursiveFileLookup="true")
+        rows = parts.withColumn("dataset", F.expr(name))
+    if plain_files := [place for place in places if not _has_parts(place)]:
+        checked = check_datasets(spark, plain_files)
+        if damage := checked.skipped.first():
+            raise ValueError(f"cannot read the dataset {damage.file}: {damage.reason}")
+        rows = rows.unionByName(checked.rows)
+    return rows
+
+
+def read_datasets(spark: SparkSession, places: Collection[Folder]) -> DataFrame:
+    """The ``file_name`` and the 21 typed columns of the datasets at these places."""
+    typed = as_typed(scan_datasets(spark, places))
     return typed.selectExpr("dataset AS file_name", *CLEANED_COLUMNS)
 
 
@@ -94,10 +144,19 @@ def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None
 
 def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> None:
     """Publish each group that ``name`` tells apart as a dataset, best mark first over all parts."""
-    named = cleaned.select(*CLEANED_COLUMNS, name.alias("dataset"))
+    named = cleaned.select(*CLEANED_COLUMNS, name.alias("name"))
+    stored = storable(F.col("name"))
+    renamed = Observation()
     # The cost lies in the number of files, so more and smaller tasks than usual even it out.
-    ordered = sorted_ranges(named, ["dataset"], best_first(), tasks_per_core=4)
-    save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
+    ordered = (
+        sorted_ranges(named, ["name"], best_first(), tasks_per_core=4)
+        .withColumn("dataset", stored)
+        .observe(renamed, F.expr("count_if(dataset != name) AS rows"))
+        .sortWithinPartitions("dataset", best_first().asc_nulls_last())
+    )
+    save_partitioned(as_text(ordered.drop("name")), folder, ["dataset"], keep_others=True)
+    if renamed.get["rows"]:
+        record_true_names(named.withColumn("stored", stored), folder)
 
 
 def write_cleaned_tree(cleaned: DataFrame, folder: Folder) -> None:
@@ -108,12 +167,23 @@ def write_cleaned_tree(cleaned: DataFrame, folder: Folder) -> None:
 
 
 def read_cleaned_tree(folder: Folder) -> CheckedScan:
-    """Load such a tree into the typed table, skipping damaged files whole."""
+    """Load a tree of cleaned CSV files into the typed table, skipping damaged files whole.
+
+    The tree is one that `write_cleaned_tree` wrote, or has the plain folders ``seasons/<year>`` and
+    ``all-time``.
+    """
     spark = folder.spark
     if not folder.exists():
         nothing = no_rows(spark, declare([*_TREE_FOLDERS, *CLEANED_COLUMNS]))
         return CheckedScan(as_typed(nothing), no_rows(spark, declare(["file", "reason"])))
-    scan = scan_cleaned_csv(spark, [folder.path], folder.path, _TREE_FOLDERS)
+
+    def level(pattern: str) -> Column:
+        value = F.regexp_extract(_path_below(folder), pattern, 1)
+        return F.when(~value.isin("", _NULL_FOLDER), _percent_decoded(value))
+
+    mode = level(f"^(?:mode=|(?={SEASONS}/|{ALL_TIME}/))([^/]*)/")
+    list_year = level(f"^(?:mode=[^/]*/list_year=|{SEASONS}/)([^/]*)/").try_cast("int")
+    scan = scan_cleaned_csv(spark, [folder.path], mode=mode, list_year=list_year)
     return CheckedScan(as_typed(scan.rows), scan.skipped)
 
 
@@ -121,6 +191,11 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _path_below(root: Folder) -> Column:
+    absolute = _percent_decoded(F.regexp_replace("file", r"^[^:/]+:(//[^/]*)?", ""))
+    return F.substr(absolute, F.lit(len(root.absolute_path()) + 2))
+
+
 def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
     """Measure the CSV files at or below the paths ``inside`` a root folder.
 
@@ -143,13 +218,12 @@ def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
         recursiveFileLookup="true",
         pathGlobFilter="*.csv",
     )
-    absolute = _percent_decoded(F.regexp_replace("file", r"^[^:/]+:(//[^/]*)?", ""))
-    relative = F.substr(absolute, F.lit(len(root.absolute_path()) + 2))
-    storage_only = r"/part-[^/]*\z|splits/\w+/(?=folder=)|(?<=/)(?:folder|dataset)="
+    storage_only = r"(/batch=[0-9]+)?/part-[^/]*\z|splits/\w+/(?=folder=)|(?<=/)(folder|dataset)="
+    path = _percent_decoded(F.regexp_replace(_path_below(root), storage_only, ""))
     return (
         records.selectExpr("_metadata.file_path AS file", "_metadata.file_size AS size_bytes")
         .groupBy("file", "size_bytes")
         .agg(F.expr("count(*) - 1 AS row_count"))
-        .withColumn("path", _percent_decoded(F.regexp_replace(relative, storage_only, "")))
+        .withColumn("path", path)
         .select("path", "size_bytes", "row_count")
     )

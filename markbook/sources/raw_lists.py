@@ -3,16 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.labels import fill, list_file_name
+from markbook.functions.labels import list_file_name
 from markbook.scaling.joins import SaltedRows
 from markbook.schema import CATALOG_KEY, LIST_KEY, ORIGIN, RAW_COLUMNS, RAW_PERFORMANCES
 from markbook.scope import ALL_TIME, SEASONS
 from markbook.sources.csv_format import scan_csv_folder
 from markbook.sources.datasets import save_partitioned
 from markbook.sources.folder import Folder
+from markbook.sources.stored_names import DIGEST_PREFIX, digested
 
 _LEVELS = [*ORIGIN, "folder", "dataset"]
 
+# The path of a part of an exported list. It captures mode, year (if any), sex and file name.
+_EXPORTED_PART = (
+    r"^(?:source_id=[^/]*/)?mode=([^/]*/)list_year=(?:([0-9]+/)|[^/]*/)"
+    rf"folder=(?:{DIGEST_PREFIX})?([^/]*/)dataset=(?:{DIGEST_PREFIX})?([^/]*)/part-[^/]*\z"
+)
+
 
 def belongs_to_a_list() -> Column:
     """Tell whether a raw row has all that is needed to name its list."""
@@ -23,9 +30,7 @@ def belongs_to_a_list() -> Column:
 def _storage_name(name: Column, *made_of: str) -> Column:
     """A standard name, with a digest in front if other lists could share it or a path reject it."""
     is_plain = F.expr(" AND ".join(rf"{part} RLIKE r'^[a-z0-9.-]{{1,60}}\z'" for part in made_of))
-    digest = F.substring(F.sha2(F.to_json(F.array(*made_of)), 256), 1, 16)
-    readable = F.right(F.regexp_replace(name, r"[^\w.-]", "-"), F.lit(150))
-    return F.when(is_plain, name).otherwise(fill("{digest}~{name}", digest=digest, name=readable))
+    return F.when(is_plain, name).otherwise(digested(name, F.to_json(F.array(*made_of))))
 
 
 def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
@@ -46,7 +51,10 @@ def read_raw_lists(folder: Folder) -> DataFrame:
 
 
 def read_upload(folder: Folder, upload_id: int = 0) -> DataFrame:
-    """Present a folder of raw CSV lists as rows of the ``raw_files`` table."""
+    """Present a folder of raw CSV lists as rows of the ``raw_files`` table.
+
+    The folder may also be one that `write_raw_lists` wrote; each part gets its list's plain path.
+    """
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     absolute = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
     path = F.substr(absolute, F.lit(len(folder.absolute_path()) + 2))
@@ -54,7 +62,7 @@ def read_upload(folder: Folder, upload_id: int = 0) -> DataFrame:
     return files.load(folder.path).select(
         F.xxhash64(upload, path).alias("file_id"),
         upload.alias("upload_id"),
-        path.alias("path"),
+        F.regexp_replace(path, _EXPORTED_PART, "$1$2$3$4").alias("path"),
         F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
         F.expr("make_valid_utf8(CAST(content AS string)) AS content"),
     )

@@ -17,7 +17,13 @@ from markbook.schema import CLEANED_COLUMNS
 from markbook.scope import ALL_TIME, SEASONS, Scope
 from markbook.session import temporary_setting
 from markbook.sources.csv_format import WRITE_OPTIONS, as_text, as_typed, scan_csv_folder
-from markbook.sources.datasets import DATASET_IN_PATH, dataset_folder, with_list_year
+from markbook.sources.datasets import (
+    dataset_folder,
+    find_datasets,
+    read_datasets,
+    save_partitioned,
+    with_list_year,
+)
 from markbook.sources.tables import read_parquet_folder
 from markbook.streaming.job import StreamJob
 
@@ -28,7 +34,7 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 class SeasonPublisher(StreamJob):
     """Cleans season rows and appends them to yearly CSV datasets in ``live/seasons``.
 
-    The file sink's log makes each batch count exactly once, so read the folder through Spark.
+    Each batch has a subfolder of its own in a dataset, which it replaces if it is handled again.
     """
 
     name = "season_publisher"
@@ -45,15 +51,16 @@ class SeasonPublisher(StreamJob):
         self._folder = warehouse.live / SEASONS
 
     def result(self) -> DataFrame:
-        name = F.regexp_extract(F.input_file_name(), DATASET_IN_PATH, 1)
-        rows = scan_csv_folder(self._folder, CLEANED_COLUMNS).withColumn("file_name", name)
-        return with_list_year(as_typed(rows)).drop("file_name")
+        rows = read_datasets(self.warehouse.spark, find_datasets(self._folder).values())
+        return with_list_year(rows).drop("file_name")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        cleaned = self._clean(season_rows(arrivals))
-        named = as_text(cleaned.select(*CLEANED_COLUMNS, yearly_dataset_name().alias("dataset")))
-        writer = named.writeStream.format("csv").partitionBy("dataset")
-        return writer.options(path=self._folder.path, **WRITE_OPTIONS)
+        return self._clean(season_rows(arrivals)).writeStream.foreachBatch(self._add_batch)
+
+    def _add_batch(self, cleaned: DataFrame, batch_id: int) -> None:
+        levels = {"dataset": yearly_dataset_name(), "batch": F.lit(batch_id)}
+        named = cleaned.withColumns(levels).select(*CLEANED_COLUMNS, *levels)
+        save_partitioned(as_text(named), self._folder, list(levels), keep_others=True)
 
 
 class AllTimePublisher(StreamJob):

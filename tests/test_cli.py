@@ -5,6 +5,7 @@ import pytest
 from markbook import cli
 from markbook.plans.runs import read_published
 from markbook.queries.sql import statement
+from markbook.sources.folder import Folder
 from tests.support import assert_same_rows, connect, csv_records
 
 
@@ -37,6 +38,16 @@ def test_from_a_folder_of_csv_lists_and_a_json_file_to_a_dataset(command, wareho
     assert_same_rows(published, [(2024, 105.3, "Aland")])
 
 
+def test_from_a_plain_tree_of_cleaned_files_to_datasets(command, warehouse, tmp_path):
+    tree = Folder(warehouse.spark, str(tmp_path / "cleaned"))
+    tree.add_file("seasons/2019/male_jumps_high-jump.csv", "mark,age_at_event\n2.10,22.0\n")
+    tree.add_file("all-time/male_jumps_high-jump.csv", "mark\n2.45\n2.45\n")
+    command("load-cleaned", "--cleaned-dir", tree.path)
+    command("publish")
+    published = read_published(warehouse).select("mode", "list_year", "mark", "age_at_event")
+    assert_same_rows(published, [("seasons", 2019, "2.10", 22), ("all-time", None, "2.45", None)])
+
+
 @pytest.mark.parametrize("words", [["run", "--mode", "Seasons"], ["reset"], ["follow"], ["fly"]])
 def test_bad_arguments_are_rejected_before_any_work(command, warehouse, words):
     with pytest.raises(SystemExit):

@@ -3,12 +3,15 @@
 import random
 from datetime import date
 
+import pytest
+
 from markbook.functions.labels import ALL_TIME_DATASET
-from markbook.plans import ingest, publishing, runs
+from markbook.plans import cleaning, ingest, publishing, runs
 from markbook.schema import CLEANED_COLUMNS, RAW_COLUMNS
 from markbook.scope import SEASONS, Scope
 from markbook.sources import datasets
-from markbook.sources.raw_lists import read_raw_lists
+from markbook.sources.raw_lists import read_raw_lists, read_upload
+from markbook.sources.stored_names import true_names
 from tests.support import (
     ALL_TIME_LIST,
     assert_same_rows,
@@ -21,7 +24,9 @@ from tests.support import (
     page_rows,
     raw_rows,
     rows_of,
+    uploaded,
     values_of,
+    work_done,
 )
 
 RELAY = {"type": "relays", "discipline": "4x100"}
@@ -41,6 +46,7 @@ def awkward_rows() -> list[dict]:
 
     garbled = [{"rank": text(), "venue": text(), "age_cat": text()} for _ in range(1500)]
     extremes = [{"mark": "DNF"}, {"mark": "1e-30", "dob": "01 JAN 0001"}, {"discipline": "-u18"}]
+    extremes.append({"venue": "\uffff"})
     return [*garbled, *extremes, dict.fromkeys(RAW_COLUMNS), {"venue": "long " * 50_000}]
 
 
@@ -66,7 +72,7 @@ def test_republishing_a_year_leaves_the_others_alone(warehouse):
 
 def test_all_time_rows_are_compared_after_cleaning(warehouse):
     publishing.publish_all_time(warehouse, cleaned_rows({}))
-    assert datasets.dataset_names(warehouse.datasets / "all-time") == []
+    assert datasets.find_datasets(warehouse.datasets / "all-time") == {}
     same = [{}, {"source_id": 2}, {"date": "16  aug 2024"}]
     different = [{"mark": "10.0"}, {"age_cat": "u20"}]
     cleaned = cleaned_rows(*(ALL_TIME_LIST | change for change in same + different))
@@ -176,7 +182,7 @@ def test_lists_that_share_a_file_name_are_exported_apart(spark, warehouse):
     assert list(csv_records(warehouse.exports)[0]) == RAW_COLUMNS
 
 
-def test_refreshing_or_purging_a_season_republishes_only_that_season(warehouse):
+def test_after_a_refresh_every_dataset_equals_the_raw_store(warehouse):
     current = {"list_year": 2026}
     warehouse.raw.replace(raw_rows({}, current, current | {"sex": "female", "competitor": "Kept"}))
     pages = page_rows(
@@ -185,15 +191,94 @@ def test_refreshing_or_purging_a_season_republishes_only_that_season(warehouse):
         full_fetch("2026-05-01", "Other year"),
     )
     runs.refresh_season(warehouse, pages, countries(), date(2026, 6, 30))
-    other_year = data_files(yearly(warehouse, 2024))
+    warehouse.raw.replace(raw_rows({"competitor": "Corrected"}))
     runs.refresh_season(warehouse, pages, countries(), date(2026, 6, 30))
     assert rows_of(publishing.read_seasons(warehouse), "list_year", "competitor") == [
-        (2024, "Test RUNNER"),
+        (2024, "Corrected"),
         (2026, "Kept"),
         (2026, "New"),
     ]
-    assert data_files(yearly(warehouse, 2024)) == other_year
 
-    warehouse.cleaned.clear(Scope(SEASONS, 2024))
-    runs.publish_stored(warehouse, Scope(SEASONS, 2024))
-    assert values_of(publishing.read_seasons(warehouse), "list_year") == [2026, 2026]
+
+def test_a_purged_year_has_no_dataset_until_it_has_rows_again(warehouse):
+    warehouse.cleaned.overwrite(cleaned_rows({}, {"list_year": 2020}))
+    publishing.combine_seasons(warehouse, warehouse.cleaned.read())
+    warehouse.cleaned.clear(Scope(SEASONS, 2020))
+    runs.publish_stored(warehouse, Scope(SEASONS, 2020))
+    assert publishing.combined_name(warehouse) == "combined_track_field_performances_2024_2024.csv"
+    inventory = publishing.take_inventory(warehouse.datasets)
+    assert values_of(inventory, "file_name") == ["2024_track_field_performances.csv"]
+
+    publishing.publish_seasons(warehouse, cleaned_rows({"list_year": 2020}))
+    assert values_of(publishing.read_seasons(warehouse), "list_year") == [2020, 2024]
+
+
+LONG_TEXTS = ["x" * 300, "x" * 301, "é" * 150, "%" * 100]
+LONG_NAMED = [{key: text} for key in ("sex", "type", "discipline") for text in LONG_TEXTS]
+
+
+def test_splits_keep_names_that_no_folder_could_bear(warehouse):
+    cleaned = cleaned_rows(*LONG_NAMED, RELAY | LONG_NAMED[0], ALL_TIME_LIST | LONG_NAMED[-1])
+    manifest = dict(rows_of(publishing.split_seasons(warehouse, cleaned), "path", "row_count"))
+    for text in LONG_TEXTS:
+        assert manifest[f"split_by_type/{text}/sprints_2024.csv"] == 1
+        assert manifest[f"split_by_type/male/{text}_2024.csv"] == 1
+        assert manifest[f"split_by_discipline/male/{text}_2024.csv"] == 1
+    inventory = rows_of(publishing.take_inventory(warehouse.datasets), "path", "row_count")
+    assert {(f"seasons/{path}", rows) for path, rows in manifest.items()} < set(inventory)
+    all_time = values_of(publishing.split_all_time(warehouse, cleaned), "path")
+    assert f"split_by_discipline/male/{LONG_TEXTS[-1]}.csv" in all_time
+
+
+def test_groups_keep_names_that_no_folder_could_bear(warehouse):
+    manifest = cleaning.export_groups(warehouse, cleaned_rows(*LONG_NAMED))
+    usual = {"sex": "male", "type": "sprints", "discipline": "100-metres"}
+    names = ("2024_{sex}_{type}_{discipline}.csv".format(**usual | row) for row in LONG_NAMED)
+    assert_same_rows(manifest, [(name, 1) for name in names])
+
+    files = uploaded(*((f"all-time/{t}/{t}_{t}_senior.csv", "mark\n1\n") for t in LONG_TEXTS))
+    cleaned = cleaning.clean_uploads(warehouse, files, countries())
+    assert values_of(cleaned, "normalized_discipline") == sorted(LONG_TEXTS)
+    assert values_of(true_names(warehouse.exports / "uploaded_groups"), "name") == sorted(
+        f"{text}_{text}_{text}.csv" for text in LONG_TEXTS
+    )
+
+
+def test_a_plain_yearly_file_is_combined_and_split_unless_its_year_is_published(warehouse):
+    plain = "sex,type,normalized_discipline,mark,season\r\nmale,jumps,high-jump,2.10,2019.0\r\n"
+    for year in (2019, 2024):
+        warehouse.datasets.add_file(f"seasons/{year}_track_field_performances.csv", plain)
+    manifest = publishing.split_seasons(warehouse, cleaned_rows({}))
+    assert values_of(publishing.read_combined(warehouse), "mark") == ["10.00", "2.10"]
+    assert values_of(publishing.read_seasons(warehouse), "list_year") == [2019, 2024]
+    assert "split_by_type/male/jumps_2019.csv" in values_of(manifest, "path")
+    inventory = rows_of(publishing.take_inventory(warehouse.datasets), "file_name", "row_count")
+    assert ("2024_track_field_performances.csv", 1) in inventory
+
+    warehouse.datasets.add_file("seasons/2018_track_field_performances.csv", "mark\n1,2\n")
+    with pytest.raises(ValueError, match="2018_track_field_performances.csv: bad_record"):
+        publishing.read_seasons(warehouse)
+
+
+def test_an_exported_list_can_be_cleaned_as_an_upload(warehouse):
+    raw = raw_rows({"discipline": "shot put-6kg"}, ALL_TIME_LIST | {"mark": "9.58"})
+    ingest.export_lists(warehouse, raw)
+    files = read_upload(warehouse.exports / "raw_lists")
+    cleaned = cleaning.clean_uploads(warehouse, files, countries())
+    assert rows_of(cleaned, "mode", "list_year", "path_sex", "normalized_discipline", "mark") == [
+        ("all-time", None, "male", "100-metres", "9.58"),
+        ("seasons", 2024, "male", "shot_put", "10.00"),
+    ]
+
+
+def test_the_rows_read_do_not_grow_with_the_number_of_layouts(spark, warehouse):
+    def rows_read(layouts: int) -> int:
+        tree = warehouse.exports / f"tree{layouts}"
+        for number in range(6):
+            header = f"mark,note{number % layouts}\n"
+            tree.add_file(f"all-time/{number}.csv", header + "9.9,x\n" * 500)
+        with work_done(spark) as work:
+            assert datasets.read_cleaned_tree(tree).rows.count() == 3000
+        return work["read"]
+
+    assert rows_read(layouts=6) == rows_read(layouts=1)

@@ -1,10 +1,16 @@
 """Streaming jobs under restarts, late arrivals and batches that are handled twice."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from markbook.functions.labels import ALL_TIME_DATASET
+from markbook.plans import publishing
+from markbook.plans.warehouse import Warehouse
+from markbook.session import temporary_setting
+from markbook.settings import BUCKET_BYTES
 from markbook.sources.tables import stream_table
 from markbook.streaming.job import StreamJob
 from markbook.streaming.pages import AttemptStatus, FetchHealth, ListIngest
@@ -14,6 +20,7 @@ from markbook.streaming.uploads import UploadIngest
 from tests.support import (
     ALL_TIME_LIST,
     attempt,
+    cleaned_rows,
     countries,
     data_files,
     full_fetch,
@@ -23,6 +30,7 @@ from tests.support import (
     rows_of,
     uploaded,
     values_of,
+    work_done,
 )
 
 
@@ -67,6 +75,25 @@ def test_a_page_stored_again_can_withdraw_an_attempt(warehouse):
     assert job.result().isEmpty()
 
 
+def test_a_late_page_costs_no_more_in_a_tenfold_store(spark, tmp_path):
+    def cost(lists: int):
+        job = ListIngest(Warehouse(spark, str(tmp_path / str(lists))))
+        # Random names keep the stores from compressing to nothing.
+        names = [random.Random(number).randbytes(200).hex() for number in range(lists)]
+        fetches = [full_fetch("2025-01-01", "A", discipline=name) for name in names]
+        late_page = fetches[0].pop()
+        deliver(job, page_rows(*fetches))
+        with work_done(spark) as work:
+            deliver(job, page_rows([late_page]))
+        assert job.result().count() == lists
+        return work
+
+    with temporary_setting(spark, BUCKET_BYTES.name, "60000"):
+        small, large = cost(lists=150), cost(lists=1500)
+    assert 0 < large["read"] < 2 * small["read"]
+    assert 0 < large["written"] < 2 * small["written"]
+
+
 def test_attempt_status_follows_its_pages(warehouse):
     job = AttemptStatus(warehouse)
     first, end, failed_after_the_end = attempt("2025-01-01", list_page("A"), list_page(), None)
@@ -98,6 +125,14 @@ def test_season_rows_are_added_exactly_once(warehouse):
     repeat_last_batch(job)
     assert values_of(job.result(), "list_year") == [1999, 2024, 2024, 2024]
 
+    publishing.combine_seasons(warehouse, cleaned_rows())
+    inventory = publishing.take_inventory(warehouse.datasets, warehouse.live)
+    assert rows_of(inventory, "path", "row_count") == [
+        ("seasons/1999_track_field_performances.csv", 1),
+        ("seasons/2024_track_field_performances.csv", 3),
+        ("seasons/combined_track_field_performances_1999_2024.csv", 4),
+    ]
+
 
 def test_all_time_repeats_are_removed_across_restarts(warehouse):
     job = AllTimePublisher(warehouse, countries())
@@ -107,6 +142,11 @@ def test_all_time_repeats_are_removed_across_restarts(warehouse):
     repeat_last_batch(job)
     assert values_of(job.result(), "mark") == ["10.00", "DNF"]
 
+    manifest = publishing.split_all_time(warehouse, cleaned_rows())
+    assert set(values_of(manifest, "row_count")) == {2}
+    inventory = publishing.take_inventory(warehouse.datasets, warehouse.live)
+    assert rows_of(inventory, "path", "row_count") == [(f"all-time/{ALL_TIME_DATASET}", 2)]
+
 
 def test_a_late_row_can_take_the_lead(warehouse):
     job = SeasonLeaders(warehouse)
