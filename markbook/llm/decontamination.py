@@ -149,9 +149,10 @@ def _with_matches(
         words_of(text_or_empty("row.text")),
         lambda words: _confirmed(F.col("places"), words, search.slop),
     )
+    # The places repeat the same few words, so their size on disk says little about a broadcast.
     return (
         wrapped(docs, _posting_key())
-        .join(places, "doc", "left")
+        .join(places.hint("merge"), "doc", "left")
         .select("row", F.when(F.isnull("places"), F.array()).otherwise(matches).alias("matches"))
     )
 

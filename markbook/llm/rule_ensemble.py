@@ -9,7 +9,6 @@ model file and no shuffle.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import inf
 from typing import NamedTuple
 
@@ -71,10 +70,14 @@ class Bound(NamedTuple):
 Rule = tuple[Bound, ...]
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
-    lower = [statistics[name] > above for name, above, _ in rule if above > -inf]
-    upper = [statistics[name] <= up_to for name, _, up_to in rule if up_to < inf]
-    return reduce(lambda first, second: first & second, lower + upper)
+def _sql(rule: Rule, prefix: str = "") -> str:
+    lower = [f"{prefix}{name} > {above}D" for name, above, _ in rule if above > -inf]
+    upper = [f"{prefix}{name} <= {up_to}D" for name, _, up_to in rule if up_to < inf]
+    return " AND ".join(lower + upper)
+
+
+def _holds(rule: Rule) -> Column:
+    return F.expr(_sql(rule, "statistics."))
 
 
 @dataclass(frozen=True)
@@ -84,16 +87,13 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self, statistics: Column) -> Column:
-        """Compile the rules into the probability of good quality."""
-        terms = (F.when(_holds(r, statistics), w).otherwise(0.0) for r, w in self.weights.items())
+    def score(self) -> Column:
+        """Compile the rules into the probability of good quality, given a column ``statistics``."""
+        terms = (_holds(rule).cast("double") * weight for rule, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def __str__(self) -> str:
-        def wording(rule: Rule) -> str:
-            return " and ".join(f"{low:.4g} < {name} <= {high:.4g}" for name, low, high in rule)
-
-        lines = (f"{weight:+.3f} if {wording(rule)}" for rule, weight in self.weights.items())
+        lines = (f"{weight:+.3f} if {_sql(rule)}" for rule, weight in self.weights.items())
         return "\n".join([f"{self.intercept:+.3f}", *lines])
 
 
@@ -102,13 +102,15 @@ class Training:
     """How an ensemble is fitted.
 
     At most ``max_examples`` labelled documents are used, picked by a hash of their id. A greater
-    ``lasso`` penalty leaves fewer rules.
+    ``lasso`` penalty leaves fewer rules. Each example is shown with its statistics lowered and
+    raised by the share ``margin``, so that a rule gains nothing from separating by a hair.
     """
 
     max_examples: int = 20_000
     trees: int = 12
     depth: int = 4
     lasso: float = 0.002
+    margin: float = 0.05
     seed: int = 1
 
 
@@ -152,18 +154,24 @@ def fit_rule_ensemble(
     if worst == best:
         return RuleEnsemble(-inf if best == 0 else inf, {})
 
+    statistics, names = F.col("statistics"), examples.schema["statistics"].dataType.names
+    shifted = (
+        F.struct(*((factor * statistics[name]).alias(name) for name in names))
+        for factor in (1 - training.margin, 1 + training.margin)
+    )
+    shown = examples.withColumn("statistics", F.explode(F.array(*shifted)))
+
     def design(inputs: Iterable[Column]) -> DataFrame:
         features = array_to_vector(F.array(*(value.cast("double") for value in inputs)))
-        return examples.select("label", features.alias("features"))
+        return shown.select("label", features.alias("features"))
 
-    statistics, names = F.col("statistics"), examples.schema["statistics"].dataType.names
     forest = RandomForestClassifier(
         numTrees=training.trees, maxDepth=training.depth, maxBins=256, seed=training.seed
     ).fit(design(statistics[name] for name in names))
     paths = (rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, names))
     rules = sorted(set(paths))
     lasso = LogisticRegression(regParam=training.lasso, elasticNetParam=1.0, maxIter=60)
-    fitted = lasso.fit(design([_holds(rule, statistics) for rule in rules] or [F.lit(0)]))
+    fitted = lasso.fit(design([_holds(rule) for rule in rules] or [F.lit(0)]))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -171,7 +179,7 @@ def fit_rule_ensemble(
 def _scored(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     # As a generator, the statistics are computed once however many rules and filters use them.
     statistics = F.explode(F.array(text_statistics(text_or_empty()))).alias("statistics")
-    return wrapped(docs, statistics).withColumn("score", ensemble.score(F.col("statistics")))
+    return wrapped(docs, statistics).withColumn("score", ensemble.score())
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = 0.7) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from markbook.llm.arrays import bind, positions
 from markbook.llm.documents import document_key, text_or_empty, unwrapped, wrapped
-from markbook.scaling.joins import SaltedRows
-from markbook.scaling.scratch import staged, staging_area
+from markbook.scaling.joins import SaltedRows, join_side
+from markbook.scaling.scratch import staging_area
 
 # A sentence runs to a closing mark or a line break and includes the white space after it, so the
 # sentences of a text add up to that text.
@@ -73,7 +73,7 @@ def _repeated_sentences(docs: DataFrame, spans: Spans) -> DataFrame:
             .where("row_count > 1")
         )
         covered = F.collect_set(F.expr("sequence(first, first + count - 1)"))
-        return staged(
+        return join_side(
             SaltedRows(hashed, wording, counts=repeated)
             .join(repeated)
             .where(place != F.col("earliest"))
