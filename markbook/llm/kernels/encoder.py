@@ -1,5 +1,7 @@
 """Tokenizing that hands each distinct word to the tokenizer only once."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,24 +10,31 @@ from tokenizers import Tokenizer
 from markbook.llm.kernels.batches import binary_array, flat_bytes, offsets_of
 
 _CACHE_BYTES = 48 << 20
-_PIECES_PER_CALL = 2000
+
+# The Latin, Greek and Cyrillic letters end here. No normal form joins two of them.
+_LETTERS_END = 0x530
 
 # The next-to-last UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
+_MARKS = '.,;:!?)"#$%&*'
+
 # Has a cut in every surrounding in which a tokenizer might not end a token.
-_PROBE = "One two,three.\nFour's  five.\n\n 6,7 é\n(8)\u00a0 a.b \n\tΟΔΟΣ. 語 , x..."
+_PROBE = "One two\nFour's  five.\nSix.\n\n 6,7 é\n(8)\u00a0 a \n\tΟΔΟΣ. 語 , x.." + "x".join(_MARKS)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and within them the ends of words before a space, stop or comma."""
-    before, byte = data[:-1], data[1:]
+    """The bounds of the texts, the ends of their words, and the starts of words after a newline."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_newline = data == ord("\n")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((byte == ord(" ")) | (byte == ord("\n"))) & (before > ord(" "))
-    after_wide = np.flatnonzero(is_cut[1:-1] & (before > 0x7F)) + 1
+    inner = is_cut[1:-1]
+    inner[:] = ((data[1:] == ord(" ")) | is_newline[1:]) & (data[:-1] > ord(" "))
+    after_wide = np.flatnonzero(inner & (data[:-1] > 0x7F)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    is_cut[1:-1] |= ((byte == ord(".")) | (byte == ord(","))) & after_letter
+    inner |= is_cut[:-2] & is_newline[:-1] & is_letter[1:]
+    after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~inner) + 1
+    is_cut[after_letters] = np.isin(data[after_letters], list(_MARKS.encode()))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -34,7 +43,8 @@ class CachingEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
     Texts are cut only where the tokenizer's own first split always falls, and the ids of the pieces
-    are remembered. A tokenizer that splits otherwise is given the texts uncut.
+    are remembered. A new piece that is a plain word goes straight to the tokenizer's model, spelt
+    as its earlier steps would spell it. A tokenizer that splits otherwise is given the texts uncut.
     """
 
     def __init__(self, definition: str, literal_specials: bool) -> None:
@@ -42,7 +52,11 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = literal_specials
+        self._added = self._tokenizer.get_added_tokens_decoder().values()
         self.cuts_texts = self._splits_at_every_cut()
+        self._spelling = self._plain_spelling() if self.cuts_texts else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -55,21 +69,34 @@ class CachingEncoder:
         offsets = offsets_of(ids.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), offsets[np.searchsorted(cuts, bounds)]
 
-    def _splits_at_every_cut(self) -> bool:
+    def _words(self, *texts: str) -> list[str]:
+        """What the tokenizer's model gets to see of the texts."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = map(normalizer.normalize_str, texts) if normalizer else texts
+        return [word for text in normal for word, _ in splitter.pre_tokenize_str(text)]
 
+    def _splits_at_every_cut(self) -> bool:
         def pieces(text: str) -> list[str]:
             data, bounds = flat_bytes(pa.array([text]))
             return binary_array(data, _cuts(data, bounds)).cast(pa.string()).to_pylist()
 
-        def words(*texts: str) -> list[str]:
-            normal = map(normalizer.normalize_str, texts) if normalizer else texts
-            return [word for text in normal for word, _ in splitter.pre_tokenize_str(text)]
-
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(one.rstrip or len(pieces(one.content)) > 1 for one in added):
-            return False
-        return words(_PROBE) == words(*pieces(_PROBE))
+        return (
+            self._tokenizer.pre_tokenizer is not None
+            and not any(token.rstrip or len(pieces(token.content)) > 1 for token in self._added)
+            and self._words(_PROBE) == self._words(*pieces(_PROBE))
+        )
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """How the model sees a space before a word, and each letter that never divides a word."""
+        spaced = self._words(" a")
+        if len(spaced) != 1 or any(f"{token.content}a".strip().isalpha() for token in self._added):
+            return {}
+        spelling = {ord(" "): spaced[0].removesuffix("a")}
+        for letter in filter(str.isalpha, map(chr, range(_LETTERS_END))):
+            seen = "".join(self._words(letter))
+            if self._words(f" {letter}a{letter}a") == [f"{spelling[ord(' ')]}{seen}a{seen}a"]:
+                spelling[ord(letter)] = seen
+        return spelling
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         # The hash table is built on the few pieces at hand, and the large cache only probes it.
@@ -87,11 +114,12 @@ class CachingEncoder:
         return ids
 
     def _learn(self, pieces: pa.Array) -> None:
-        id_lists = [self._ids]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = pieces.slice(first, _PIECES_PER_CALL).cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-            id_lists.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32())))
+        tokenize = self._tokenizer.model.tokenize
+        id_lists = [
+            [token.id for token in tokenize(piece.translate(self._spelling))]
+            if self._plain_word.fullmatch(piece)
+            else self._tokenizer.encode(piece, add_special_tokens=False).ids
+            for piece in pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
+        ]
         self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self._ids = pa.concat_arrays(id_lists)
+        self._ids = pa.concat_arrays([self._ids, pa.array(id_lists, self._ids.type)])

@@ -1,4 +1,5 @@
 import io
+import random
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, ordered, prose, rows_table, values, with_clashes
 
 WORD_PIECES = "word_bpe_49k.json"
-FRAGMENTS = [*"ab Z.,'\n\t1é語Σİ😀\u00a0\u2003\u3000\u0301\x85\x1c\x7f", "'s", "  ", "<|endoftext|>"]
+CHARACTERS = "ab Z.,#!'\n\t1é語Σİ😀\u00a0\u2003\u3000\u0301\x85\x1c\x7f"
+FRAGMENTS = [*CHARACTERS, "'s", "  ", "<|endoftext|>"]
 
 
 def encoded(encoder: CachingEncoder, texts: list[str]) -> list[list[int]]:
@@ -41,6 +43,10 @@ def test_cached_pieces_give_the_ids_of_whole_texts(file_name, monkeypatch):
         assert encoded(encoder, texts) == expected
 
     check()
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    draw = random.Random(0)
+    text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 4))) for _ in range(20_000))
+    assert encoded(encoder, [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 
 def test_a_tokenizer_that_splits_otherwise_gets_uncut_texts():
