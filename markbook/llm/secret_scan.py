@@ -134,12 +134,27 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = ()) -> DataFrame:
     return unwrapped(_scanned(docs, words), secrets=F.col("secrets"))
 
 
-def mask_secrets(docs: DataFrame, words: Sequence[str] = (), mask: str = "[SECRET]") -> DataFrame:
-    """Replace in ``text`` each run of characters that `find_secrets` reports; a null stays null."""
+def mask_secrets(
+    docs: DataFrame,
+    words: Sequence[str] = (),
+    mask: str = "[SECRET]",
+    length_column: str | None = None,
+) -> DataFrame:
+    """Replace in ``text`` each run of characters that `find_secrets` reports.
+
+    A ``length_column`` is set to the new number of characters. Rows without a finding, those with a
+    null text too, stay exactly as they are.
+    """
     text = F.make_valid_utf8(F.col("row.text"))
 
     def masked(hidden: Column) -> Column:
         return F.array_join(text_excerpts(text, gaps(hidden, F.length(text))), mask)
 
     rewritten = F.when(F.size("secrets") > 0, bind(merged(F.col("secrets")), masked))
-    return unwrapped(_scanned(docs, words), text=rewritten.otherwise(F.col("row.text")))
+    changes = {"text": F.col("rewritten")}
+    if length_column:
+        changes[length_column] = F.length("rewritten")
+    return unwrapped(
+        _scanned(docs, words).withColumn("rewritten", rewritten),
+        **{name: F.coalesce(value, F.col("row")[name]) for name, value in changes.items()},
+    )

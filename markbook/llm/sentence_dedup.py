@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.arrays import bind, positions
+from markbook.llm.arrays import bind, gaps, merged, positions, span, total_length
 from markbook.llm.documents import document_key, text_or_empty, unwrapped, wrapped
 from markbook.scaling.joins import SaltedRows, join_side
 from markbook.scaling.scratch import staging_area
@@ -17,16 +17,17 @@ _SENTENCE = r"""(?s).+?(?:[.!?…]["'”’»)\]]{0,3}\s|[。！？\n]|\z)\s*+""
 
 @dataclass(frozen=True)
 class Spans:
-    """Which runs of sentences are compared.
+    """Which runs of sentences are compared, and which repeats are removed.
 
-    A span is a run of ``sentences`` sentences. One of under ``min_bytes`` recurs by chance, like
-    "Yes. No. Why?", and is passed over. A shorter run counts too if it has ``long_bytes``, so that
-    a passage of one or two long sentences is found as well.
+    A span is any run of ``sentences`` sentences. A shorter run counts too if it has ``long_bytes``,
+    so that a passage of one or two long sentences is found as well. Repeated spans that overlap or
+    touch form a passage; one of under ``min_bytes``, like "Yes. No. Why?", recurs by chance and
+    stays.
     """
 
     sentences: int = 3
-    min_bytes: int = 50
     long_bytes: int = 200
+    min_bytes: int = 50
 
 
 def sentences_of(text: Column) -> Column:
@@ -34,37 +35,37 @@ def sentences_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
-def _runs(sentences: Column, count: int, least_bytes: int) -> Column:
+def _runs(sentences: Column, count: int, least_bytes: int = 0) -> Column:
     def run(first: Column) -> Column:
         wording = F.concat_ws(" ", F.slice(sentences, first + 1, count))
-        return F.struct(first.alias("first"), F.lit(count).alias("count"), wording.alias("wording"))
+        return span(first, first + count).withField("wording", wording)
 
     runs = F.transform(positions(F.size(sentences) - count + 1), run)
     return F.filter(runs, lambda one: F.octet_length(one["wording"]) >= least_bytes)
 
 
 def _hashed_spans(docs: DataFrame, spans: Spans) -> DataFrame:
-    """Each span's ``doc``, ``first`` sentence and ``count``; ``hash`` and ``check`` name it."""
+    """Each span's ``doc``, ``start`` and ``end``, and 96 bits of ``hash`` and ``check``."""
 
     def all_runs(sentences: Column) -> Column:
         shorter = (_runs(sentences, count, spans.long_bytes) for count in range(1, spans.sentences))
-        return F.concat(_runs(sentences, spans.sentences, spans.min_bytes), *shorter)
+        return F.concat(_runs(sentences, spans.sentences), *shorter)
 
     trimmed = F.transform(sentences_of(text_or_empty()), lambda s: F.btrim(s, F.lit(" \t\n\v\f\r")))
     return (
         docs.select(document_key(), "text")
         .select("doc", F.inline(bind(trimmed, all_runs)))
-        .selectExpr("xxhash64(wording) AS hash", "hash(wording) AS check", "doc", "first", "count")
+        .selectExpr("xxhash64(wording) AS hash", "hash(wording) AS check", "doc", "start", "end")
     )
 
 
-def _repeated_sentences(docs: DataFrame, spans: Spans) -> DataFrame:
-    """The numbers of the ``removed`` sentences of each ``doc`` that has any.
+def _repeated_passages(docs: DataFrame, spans: Spans) -> DataFrame:
+    """The ``passages`` of sentences that occurred before, for each ``doc`` that has any.
 
     Occurrences are reduced to the earliest on the map side, and common spans are salted.
     """
     wording = ["hash", "check"]
-    place = F.struct("doc", "first")
+    place = F.struct("doc", "start")
     with staging_area(docs.sparkSession) as stage:
         hashed = stage(_hashed_spans(docs, spans))
         repeated = stage(
@@ -72,13 +73,12 @@ def _repeated_sentences(docs: DataFrame, spans: Spans) -> DataFrame:
             .agg(F.count("*").alias("row_count"), F.min(place).alias("earliest"))
             .where("row_count > 1")
         )
-        covered = F.collect_set(F.expr("sequence(first, first + count - 1)"))
         return join_side(
             SaltedRows(hashed, wording, counts=repeated)
             .join(repeated)
             .where(place != F.col("earliest"))
             .groupBy("doc")
-            .agg(F.array_distinct(F.flatten(covered)).alias("removed"))
+            .agg(merged(F.collect_set(F.struct("start", "end"))).alias("passages"))
         )
 
 
@@ -93,18 +93,22 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     different texts under one id are ordered by their hash. Repeated rows are one document and get
     the same result. Other columns pass through unless a result replaces them.
     """
-    sentences, removed = F.col("sentences"), F.coalesce("removed", F.array())
+    sentences, removed = F.col("sentences"), F.col("removed")
+
+    def wording(run: Column) -> Column:
+        return F.array_join(F.slice(sentences, run["start"] + 1, run["end"] - run["start"]), "")
 
-    def joined(numbers: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda number: sentences[number]), "")
+    def is_telling(passage: Column) -> Column:
+        return F.octet_length(wording(passage)) >= spans.min_bytes
 
-    remainder = joined(F.array_except(positions(F.size(sentences)), removed))
+    remainder = F.array_join(F.transform(gaps(removed, F.size(sentences)), wording), "")
     return unwrapped(
         wrapped(docs, document_key())
-        .join(_repeated_sentences(docs, spans), "doc", "left")
-        .withColumn("sentences", F.explode(F.array(sentences_of(text_or_empty("row.text"))))),
+        .join(_repeated_passages(docs, spans), "doc", "left")
+        .withColumn("sentences", F.explode(F.array(sentences_of(text_or_empty("row.text")))))
+        .withColumn("removed", F.filter(F.coalesce("passages", F.array()), is_telling)),
         text=F.when(F.size(removed) > 0, remainder).otherwise(F.col("row.text")),
         n_sentences=F.size(sentences).cast("bigint"),
-        n_removed_sentences=F.size(removed).cast("bigint"),
-        n_removed_chars=F.length(joined(removed)).cast("bigint"),
+        n_removed_sentences=total_length(removed),
+        n_removed_chars=F.length(F.array_join(F.transform(removed, wording), "")).cast("bigint"),
     )

@@ -87,7 +87,9 @@ def test_masking_hides_every_finding_and_nothing_else():
     form = prose(1, 2000) + ' 😀 token = "{}"\ufeff, pwd={}'
     leaky = (1, form.format("0123456789abcdef9f", "Summer2019!"))
     docs = with_clashes(documents([leaky, *odd_rows()]))
-    masked = mask_secrets(docs)
+    masked = mask_secrets(docs, length_column="n_chars")
+    recounted = masked.dropna(subset="n_chars").selectExpr("doc_id", "n_chars = length(text)")
+    assert values(recounted, "*") == [(1, True)]
     assert masked.columns == docs.columns
     expected = [(1, form.format("[SECRET]", "[SECRET]")), *odd_rows()]
     assert values(masked, "doc_id", "text") == ordered(expected)
