@@ -1,12 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns they were given. A stage treats odd rows as the operator that it calls
-does, and an empty table stays empty.
+the last return exactly the columns they were given, whatever their names. Every stage reads texts
+whole, takes a null text for an empty one, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from markbook.llm.decontamination import drop_contaminated
 from markbook.llm.documents import read_corpus_table
@@ -19,29 +18,39 @@ from markbook.scaling.scratch import scratch_folder, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the labelled documents, and drop the documents that they reject."""
+    """Learn quality rules from the labelled documents, and drop the documents that they reject.
+
+    A row is judged by its text alone. Without a badly labelled document, nothing is dropped.
+    """
     return drop_low_quality(docs, fit_rule_ensemble(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids count as largest, a repeated row stays once, and texts without words are no copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    A row is judged by its text alone, and one without words stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and count its characters anew."""
-    return mask_secrets(docs, common_words(docs)).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    """Mask the credentials in every text and update its ``n_chars``; no row is dropped."""
+    return mask_secrets(docs, common_words(docs), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into the pieces of source-balanced sequences."""
+    """Encode the documents and cut them into the pieces of source-balanced sequences.
+
+    Every row is packed, also a repeated one or one without id, text or source.
+    """
     return piece_digests(pack_documents(docs, packing_encoder(spark)), "token_ids")
 
 
