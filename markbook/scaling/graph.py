@@ -1,12 +1,15 @@
 """Iterative graph steps as joins and aggregations."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.scaling.joins import SaltedRows
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import materialize, measured
+
+_EDGES_PER_TASK = 20_000
 
 
 class WeightedLinks:
@@ -36,23 +39,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges each node into the neighbour, itself included, that comes first in a fresh
     pseudo-random order. The graph shrinks by a constant share per pass whatever its diameter, so
     the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). The number of tasks shrinks with it.
     """
     merges = []
+    edges = edges.where("a != b").distinct()
     for seed in count():
-        edges = materialize(edges.where("a != b").distinct())
-        if edges.isEmpty():
+        edges, (edge_count,) = measured(edges, "count(*)")
+        if not edge_count:
             break
+        tasks = math.ceil(edge_count / _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
         merged_into = materialize(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
+            .coalesce(tasks)
         )
         merges.append(merged_into)
         edges = (
             edges.join(merged_into.toDF("a", "new_a"), "a")
             .join(merged_into.toDF("b", "new_b"), "b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            .where("a != b")
+            .distinct()
+            .coalesce(tasks)
         )
 
     labels = merges.pop() if merges else edges.toDF("node", "component")

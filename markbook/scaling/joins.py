@@ -111,17 +111,23 @@ class SaltedRows:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    has_counts: bool = False,
 ) -> DataFrame:
     """Join many rows to a table with one row per key, however unevenly the keys are spread.
 
     The summary is computed once and measured. A small one is broadcast, so the rows are not
-    shuffled at all; otherwise the rows are read once more to find the hot keys, which are salted.
+    shuffled at all; otherwise the hot keys are salted. The rows are read once more to find those,
+    unless the summary ``has_counts`` of them in ``row_count``.
     """
     summary, is_small = _weighed(summary)
     if is_small:
         return join_on(rows, F.broadcast(summary), keys, how)
-    return SaltedRows(rows, keys).join(summary, how, strategy="merge")
+    salted = SaltedRows(rows, keys, counts=summary if has_counts else None)
+    return salted.join(summary, how, strategy="merge")
 
 
 def matching_pairs(members: DataFrame, group: Sequence[str], condition: Column) -> DataFrame:

@@ -34,10 +34,11 @@ def clustered_by(rows: DataFrame, keys: Sequence[str], shard: Column) -> DataFra
 
 def _range_bounds(keyed: DataFrame, tasks: int) -> Column:
     """A sorted literal of at most ``tasks - 1`` values of ``_key`` that divide the rows evenly."""
-    sample = keyed.select("_key", F.rand(0).alias("_draw")).orderBy("_draw")
+    share = min(1.0, _SAMPLED_KEYS_PER_TASK * tasks / max(keyed.count(), 1))
     picked = f"transform(sequence(1, {tasks}), n -> get(keys, int(size(keys) / {tasks} * n)))"
     (bounds,) = (
-        sample.limit(_SAMPLED_KEYS_PER_TASK * tasks)
+        keyed.select("_key")
+        .sample(share, seed=0)
         .agg(F.sort_array(F.collect_list("_key")).alias("keys"))
         .selectExpr(f"to_json(array_compact({picked}))")
         .first()
@@ -50,7 +51,7 @@ def sorted_ranges(
 ) -> DataFrame:
     """Sort by ``group`` and then ``order``, nulls last; a large group fills consecutive tasks.
 
-    Spark's own range sort computes all columns twice to sample them. Here a first pass computes
+    Spark's own range sort computes all columns twice to sample them. Here the sample computes
     only those of the key. Rows that tie are told apart by the task they came from, which spreads
     even a mass of identical rows and, unlike a random number, is the same when a task is retried.
     """

@@ -50,7 +50,7 @@ class PartitionedStore(ABC):
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows of a scope; other sections are not even listed. A missing table is empty."""
-        return self._scan_sections(self._sections(scope)).drop(*_PARTITION)
+        return self._scan(self._sections(scope)).drop(*_PARTITION)
 
     def season_years(self, scope: Scope = EVERYTHING) -> list[int]:
         """The list years that have, or once had, rows in this table."""
@@ -106,18 +106,14 @@ class PartitionedStore(ABC):
             nothing = no_rows(self.folder.spark, self.schema)
             nothing.write.parquet((self.folder / name).path, mode="overwrite")
 
-    def _scan_sections(self, sections: Collection[str]) -> DataFrame:
-        if not sections:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows of those of the named sections or partitions that exist."""
+        paths = [(self.folder / name).path for name in folders if (self.folder / name).exists()]
+        if not paths:
             return no_rows(self.folder.spark, self._stored_schema)
         reader = self.folder.spark.read.schema(self._stored_schema)
-        paths = ((self.folder / name).path for name in sections)
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def _scan_partitions(self, partitions: Collection[str]) -> DataFrame:
-        sections = {name.split("/")[0] for name in partitions}.intersection(self._sections())
-        wanted = ", ".join(f"'{name}'" for name in sorted(partitions)) or "NULL"
-        return self._scan_sections(sections).where(f"{_PARTITION_PATH} IN ({wanted})")
-
     def _sections(self, scope: Scope = EVERYTHING) -> list[str]:
         names = self.folder.names("section=")
         return [name for name in names if scope.covers(name.removeprefix("section="))]
@@ -165,7 +161,7 @@ class KeyedStore(PartitionedStore):
         """The stored rows of these keys, read from their buckets only."""
         if not self._sections():
             return self.read()
-        buckets = self._scan_partitions(self._partitions_of(self._placed(keys)))
+        buckets = self._scan(self._partitions_of(self._placed(keys)))
         wanted = keys.select(*self.key).distinct()
         return join_summary(buckets, wanted, self.key, "left_semi").drop(*_PARTITION)
 
@@ -189,7 +185,7 @@ class KeyedStore(PartitionedStore):
             drained = self._partitions_of(self._placed(withdrawn)) - refilled
         occupied = {name for name in refilled | drained if (self.folder / name).exists()}
         if occupied:
-            stored = self._scan_partitions(occupied)
+            stored = self._scan(occupied)
             kept = join_summary(stored, keys.distinct(), self.key, "left_anti")
             emptied = drained - self._partitions_of(kept) if drained else drained
             self._rewrite(kept.unionByName(incoming))
@@ -223,7 +219,7 @@ class KeyedStore(PartitionedStore):
         for section in sections:
             count = self._buckets_for((self.folder / f"section={section}").size_bytes())
             if count > counts.get(section, 1):
-                stored = self._scan_sections([f"section={section}"])
+                stored = self._scan([f"section={section}"])
                 dealt = stored.withColumn("shard", self._bucket(F.lit(count)))
                 self._rewrite(dealt, f"{_BUCKETS_MARKER}{count}_{section}")
 
@@ -269,7 +265,7 @@ class CleanedStore(PartitionedStore):
         self.recover()
         touched = self._partitions_of(self._placed(affected))
         if touched:
-            self._rewrite(change(self._scan_partitions(touched)))
+            self._rewrite(change(self._scan(touched)))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         event_type = F.col("type")

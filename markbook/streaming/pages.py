@@ -46,7 +46,7 @@ FETCH_HEALTH = declare(
 
 
 def _year_section(moment: str) -> Column:
-    return F.year(moment).cast("string")
+    return F.coalesce(F.year(moment).cast("string"), F.lit("undated"))
 
 
 def _index_pages(index: KeyedStore, summaries: DataFrame, batch_id: int) -> DataFrame:
