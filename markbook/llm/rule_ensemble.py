@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from markbook.llm.arrays import bind, count_where
 from markbook.llm.documents import text_or_empty, unwrapped, wrapped
 from markbook.llm.line_rules import SENTENCE_END, SYMBOL, WORD
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import materialize, measured
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -116,10 +116,14 @@ class Training:
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``label`` and ``statistics`` of a bounded sample, in an order that the data fixes."""
-    pick = [F.xxhash64("doc_id", F.lit(training.seed)), "label"]
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(training.seed)), 1) / 2.0**63
+    pick = [lot, "label"]
     usable = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("double"))
-    present = usable.distinct().join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(present.orderBy(*pick).limit(training.max_examples))
+    with_text = usable.distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    present, (count,) = measured(with_text, "count(*)")
+    # Only about twice as many labels as are wanted reach the task that picks the lowest lots.
+    likely = present.where(lot * count <= 2 * training.max_examples)
+    chosen = F.broadcast(likely.orderBy(*pick).limit(training.max_examples))
     described = (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")

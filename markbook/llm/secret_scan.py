@@ -55,6 +55,9 @@ COMMON_PASSWORDS = """
 _FILLERS, _LEAST_COST = ("word", "repeat"), 3
 _STRONG_COST = 10
 
+# Each task that ranks words reports a whole dictionary, so their number must not grow.
+_RANKING_TASKS = 16
+
 _FINDING = pa.struct(
     {
         "kind": pa.string(),
@@ -75,6 +78,7 @@ def common_words(docs: DataFrame, count: int = 30_000, min_documents: int = 5) -
         .groupBy("word")
         .count()
         .where(F.col("count") >= min_documents)
+        .repartition(_RANKING_TASKS)
     )
     return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(count)]
 
