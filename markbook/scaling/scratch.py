@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.session import temporary_setting
@@ -40,19 +40,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid4().hex}"
 
 
+def _checkpoint(used_once: DataFrame) -> DataFrame:
+    checkpoint_root(used_once.sparkSession)
+    with temporary_setting(used_once.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return used_once.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, and release the shuffles behind it."""
-    checkpoint_root(rows.sparkSession)
-    with temporary_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return rows.select("*").checkpoint()
+    return _checkpoint(rows.select("*"))
 
 
 def measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """`materialize`, and the values of SQL aggregates that are gathered in the same pass."""
-    observation = Observation()
+    """`materialize`, and the values of numeric SQL aggregates that are gathered in the same pass.
+
+    They are read from the executed plan. An ``Observation`` would leave the session unserializable
+    in Spark 4.1, after which no fitted logistic regression could be applied.
+    """
+    name = uuid4().hex
     named = (F.expr(text).alias(f"_{place}") for place, text in enumerate(aggregates))
-    stored = materialize(rows.observe(observation, *named))
-    return stored, list(observation.get.values())
+    observed = rows.observe(name, *named)
+    stored = _checkpoint(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, [values.get(place) for place in range(len(aggregates))]
 
 
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:

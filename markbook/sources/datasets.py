@@ -9,7 +9,7 @@ import logging
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.disciplines import best_first
@@ -144,19 +144,13 @@ def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None
 
 def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> None:
     """Publish each group that ``name`` tells apart as a dataset, best mark first over all parts."""
-    named = cleaned.select(*CLEANED_COLUMNS, name.alias("name"))
-    stored = storable(F.col("name"))
-    renamed = Observation()
+    named = cleaned.select(*CLEANED_COLUMNS, storable(name).alias("dataset"))
     # The cost lies in the number of files, so more and smaller tasks than usual even it out.
-    ordered = (
-        sorted_ranges(named, ["name"], best_first(), tasks_per_core=4)
-        .withColumn("dataset", stored)
-        .observe(renamed, F.expr("count_if(dataset != name) AS rows"))
-        .sortWithinPartitions("dataset", best_first().asc_nulls_last())
-    )
-    save_partitioned(as_text(ordered.drop("name")), folder, ["dataset"], keep_others=True)
-    if renamed.get["rows"]:
-        record_true_names(named.withColumn("stored", stored), folder)
+    ordered = sorted_ranges(named, ["dataset"], best_first(), tasks_per_core=4)
+    save_partitioned(as_text(ordered), folder, ["dataset"], keep_others=True)
+    names = cleaned.select(name.alias("name")).withColumn("stored", storable(F.col("name")))
+    if names.where("stored != name").count():
+        record_true_names(names, folder)
 
 
 def write_cleaned_tree(cleaned: DataFrame, folder: Folder) -> None:

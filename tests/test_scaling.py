@@ -132,6 +132,12 @@ def test_without_a_checkpoint_folder_scratch_space_lies_in_the_sql_warehouse(spa
     assert scratch.checkpoint_root(session).startswith(f"{tmp_path}/scratch/")
 
 
+def test_a_table_is_measured_while_it_is_stored(spark):
+    stored, totals = scratch.measured(spark.range(5).distinct(), "count(*)", "sum(id)")
+    assert totals == [5, 10] and stored.count() == 5
+    assert scratch.measured(stored.where("false"), "count(*)", "sum(id)")[1] == [0, None]
+
+
 def test_a_staging_area_holds_tables_only_until_its_block_ends(spark):
     with scratch.staging_area(spark) as stage:
         stored = stage(spark.range(10))
