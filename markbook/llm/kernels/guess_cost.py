@@ -9,6 +9,8 @@ from collections.abc import Iterator, Mapping
 from math import inf, log10
 
 BRUTE_FORCE = "brute_force"
+# Higher costs are not told apart.
+MAX_COST = 60.0
 
 # No pattern is longer, which keeps the search linear; a longer one takes several segments.
 _LONGEST_PATTERN = 64
@@ -71,8 +73,9 @@ def _repeats(text: str, ranks: Mapping[str, int]) -> Matches:
         unit, copies = text[:size], 1
         while text.startswith(unit, copies * size):
             copies += 1
+        if copies > 1:
             unit_cost = min(sum(map(character_cost, unit)), _word_cost(unit, ranks))
-            yield copies * size, unit_cost + log10(copies)
+            yield from ((count * size, unit_cost + log10(count)) for count in range(2, copies + 1))
 
 
 def _keyboard_walks(text: str) -> Matches:
@@ -99,7 +102,10 @@ def patterns_at(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[str, int,
 
 
 def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> tuple[float, list[str]]:
-    """The least cost of a value and the kinds of its segments; ``ranks`` orders the known words."""
+    """The least cost of a value and the kinds of its segments; ``ranks`` orders the known words.
+
+    Once every spelling is certain to exceed `MAX_COST`, that is returned without segments.
+    """
     # For each prefix: its least cost, where its last segment starts, and the kind of that segment.
     best = [(0.0, 0, "")] + [(inf, 0, "")] * len(value)
     forced = (inf, 0)
@@ -110,6 +116,8 @@ def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> tuple[float,
         best[start + 1] = min(best[start + 1], (*forced, BRUTE_FORCE))
         for kind, length, cost in patterns_at(value[start : start + _LONGEST_PATTERN], ranks):
             best[start + length] = min(best[start + length], (opening + cost, start, kind))
+        if min(best[start + 1 : start + 1 + _LONGEST_PATTERN])[0] > MAX_COST:
+            return MAX_COST, []
 
     kinds, end = [], len(value)
     while end:

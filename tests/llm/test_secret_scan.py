@@ -53,6 +53,13 @@ def test_segments(value, segments):
     assert cheapest_segmentation(value, RANKS)[1] == segments
 
 
+@pytest.mark.parametrize("unit", ["z", "x9Qz7/Lk3v-Tb2+mW8h_R"])
+def test_a_very_long_value_is_reported_whole(unit):
+    text = "token=" + unit * 100_000
+    spans = [finding[:3] for finding in secrets_in(text, RANKS)]
+    assert spans == [("assign", 6, len(text)), ("strong", 6, len(text))]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.sampled_from(["horse", "1999", "asd", "a", "1", "ab", "!"]), max_size=5))
 def test_the_cost_is_the_least_of_all_segmentations(parts):
