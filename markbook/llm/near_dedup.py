@@ -5,11 +5,12 @@ band of registers share a *bucket*. A bucket is never expanded into all its pair
 capped:
 
 1. Every member is compared with the bucket's most central one, which settles a family of copies.
-2. Where a bucket still spans several components, each member counts the shingles that it shares
-   with any other component. That bounds its overlap exactly, and only the pairs within the bound
-   remain.
+2. Where a bucket still spans several components, its members are matched by their rarest shingles
+   instead. The place of the first shingle that two sets share bounds their overlap exactly (Xiao,
+   Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008), which leaves
+   few pairs between components to be compared.
 
-So the components are those that comparing all pairs of every bucket would give.
+So no link is lost that comparing all pairs of every bucket would find.
 """
 
 import math
@@ -117,10 +118,11 @@ class _Linker:
         stars = self._sets.join(hubs, "node", "left").select("node", star)
         labels = self._merged(self._stage(stars), links)
 
-        unsettled = self._unsettled(members, labels)
+        spanning = self._spanning(members.drop("pivot").join(labels, "node"), "bucket")
+        unsettled = self._stage(spanning.select("node", "label", "centrality").distinct())
         if unsettled.isEmpty():
             return labels
-        pairs = self._stage(self._remaining_pairs(self._within_reach(unsettled)))
+        pairs = self._stage(self._remaining_pairs(self._prefixes(unsettled)))
         return labels if pairs.isEmpty() else self._merged(labels, self._confirmed(pairs))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
@@ -154,43 +156,45 @@ class _Linker:
         return self._stage(merged.selectExpr("node", "coalesce(merged, label) AS label"))
 
     def _spanning(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key occurs under more than one label."""
+        """The rows whose key occurs under more than one label, with its ``row_count``."""
         keys = self._stage(
             rows.groupBy(key)
             .agg(F.expr("min(label) != max(label) AS spans"), F.expr("count(*) AS row_count"))
             .where("spans")
         )
-        return SaltedRows(rows, [key], counts=keys).join(keys.select(key), "left_semi")
-
-    def _unsettled(self, members: DataFrame, labels: DataFrame) -> DataFrame:
-        labelled = self._stage(members.drop("pivot").join(labels, "node"))
-        return self._stage(self._spanning(labelled, "bucket"))
-
-    def _within_reach(self, unsettled: DataFrame) -> DataFrame:
-        """Add ``overlap``, the most that a member can share with one of another component."""
-        nodes = self._sets.join(unsettled.select("node", "label").distinct(), "node")
-        shingles = nodes.select("node", "label", F.explode_outer("shingles").alias("shingle"))
-        shared = self._spanning(shingles, "shingle")
-        overlaps = shared.groupBy("node").agg(F.count("*").alias("overlap"))
-        enough = f"100 * overlap >= {self._similarity.percent} * size"
-        return self._stage(unsettled.join(overlaps, "node").where(enough))
-
-    def _remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """Pair each member outside its bucket's main component with those it could be linked to."""
+        return SaltedRows(rows, [key], counts=keys).join(keys.drop("spans"))
+
+    def _prefixes(self, unsettled: DataFrame) -> DataFrame:
+        """The rarest shingles that each node shares with other components; a link needs one.
+
+        ``overlap`` is the most that it can share with a node that has none of its rarer shingles.
+        """
+        shingles = self._sets.join(unsettled, "node").select(
+            *unsettled.columns, "size", F.explode_outer("shingles").alias("shingle")
+        )
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("row_count"), "shingle")
+        return self._stage(
+            self._spanning(shingles, "shingle")
+            .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
+            .where(f"100 * overlap >= {self._similarity.percent} * size")
+        )
+
+    def _remaining_pairs(self, prefixes: DataFrame) -> DataFrame:
+        """Pair each node outside a shingle's main component with those it could be linked to."""
         needed = self._similarity.least_overlap
-        buckets = self._stage(
-            members.groupBy("bucket").agg(
+        shingles = self._stage(
+            prefixes.groupBy("shingle").agg(
                 F.min("size").alias("smallest"), F.max_by("label", "centrality").alias("main")
             )
         )
-        hopeful = (
-            members.join(buckets, "bucket")
+        hopeful = self._stage(
+            prefixes.join(shingles, "shingle")
             .where(F.col("overlap") >= needed(F.expr("size + smallest")))
-            .selectExpr("bucket", "struct(node, label, size, overlap, label = main AS is_main)")
+            .selectExpr("shingle", "struct(node, label, size, overlap, label = main AS is_main)")
         )
-        strays = hopeful.toDF("bucket", "a").where("NOT a.is_main")
+        strays = hopeful.toDF("shingle", "a").where("NOT a.is_main")
         return (
-            strays.join(hopeful.toDF("bucket", "b"), "bucket")
+            strays.join(hopeful.toDF("shingle", "b"), "shingle")
             .where("b.is_main OR a.label < b.label")
             .where(F.least("a.overlap", "b.overlap") >= needed(F.expr("a.size + b.size")))
             .selectExpr("a.node AS a", "b.node AS b")
