@@ -74,16 +74,14 @@ def estimated_jaccard(first: Column, second: Column) -> Column:
 
 
 def _bucket_members(nodes: DataFrame, width: int, stage: Stage) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, with its ``size`` and the bucket's ``pivot``.
+    """Each ``node`` of each shared ``bucket``, beside the ``pivot`` that it is compared with.
 
     A node's ``centrality`` sums the sizes of its buckets, so it is highest for the text that the
     others were copied from.
     """
-    bands = (
-        f"xxhash64({first}, slice(registers, {first}, {width}))"
-        for first in range(1, REGISTERS - width + 2, width)
-    )
-    banded = nodes.selectExpr("node", "size", f"explode(array({', '.join(bands)})) AS bucket")
+    firsts = f"explode(sequence(1, {REGISTERS - width + 1}, {width})) AS first"
+    bucket = f"xxhash64(first, slice(registers, first, {width})) AS bucket"
+    banded = nodes.selectExpr("*", firsts).selectExpr("node", bucket)
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("row_count"))
     shared = stage(sizes.where("row_count > 1"))
     members = stage(
