@@ -69,30 +69,29 @@ def registers_of(sets: list[np.ndarray]) -> np.ndarray:
     return registers
 
 
-def _with_sets(
-    batches: Iterable[pa.RecordBatch], width: int
-) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _described(texts: pa.Array, width: int) -> dict[str, pa.Array]:
+    sets = [shingle_set(text or b"", width) for text in texts.to_pylist()]
+    sizes = list(map(len, sets))
+    registers = pa.FixedSizeListArray.from_arrays(registers_of(sets).ravel(), REGISTERS)
+    shingles = np.concatenate(sets).view(np.int64)
+    return {
+        "size": pa.array(sizes, pa.int64()),
+        "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+        "registers": registers.cast(pa.list_(pa.int16())),
+        "shingles": pa.ListArray.from_arrays(offsets_of(sizes), shingles),
+    }
+
+
+def describe_texts(
+    batches: Iterable[pa.RecordBatch], width: int, columns: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Return the ``columns`` of each row, which may also name properties of its binary ``text``.
+
+    These are the ``size``, ``digest`` and ``registers`` of its set, and the ``shingles``
+    themselves.
+    """
     for portion in portions(batches, "text"):
         for first in range(0, len(portion), _TEXTS_AT_ONCE):
             part = portion.slice(first, _TEXTS_AT_ONCE)
-            sets = [shingle_set(text or b"", width) for text in part["text"].to_pylist()]
-            yield part.drop_columns("text"), sets
-
-
-def sketch_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Replace the binary ``text`` with the ``size``, ``digest`` and ``registers`` of its set."""
-    for rows, sets in _with_sets(batches, width):
-        offsets = np.arange(len(sets) + 1) * REGISTERS
-        registers = pa.ListArray.from_arrays(offsets, registers_of(sets).ravel())
-        yield (
-            rows.append_column("size", pa.array(map(len, sets), pa.int64()))
-            .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
-            .append_column("registers", registers)
-        )
-
-
-def shingle_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Replace the binary ``text`` with its full set of ``shingles``."""
-    for rows, sets in _with_sets(batches, width):
-        offsets, values = offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64)
-        yield rows.append_column("shingles", pa.ListArray.from_arrays(offsets, values))
+            known = dict(zip(part.schema.names, part.columns)) | _described(part["text"], width)
+            yield pa.record_batch({name: known[name] for name in columns})

@@ -19,16 +19,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markbook.llm.arrays import count_where
-from markbook.llm.documents import KEY_TYPE, document_key, unwrapped, wrapped
-from markbook.llm.kernels.hyperminhash import MANTISSA_BITS, REGISTERS, shingle_texts, sketch_texts
+from markbook.llm.documents import document_key, unwrapped, wrapped
+from markbook.llm.kernels.hyperminhash import MANTISSA_BITS, REGISTERS, describe_texts
 from markbook.scaling.graph import connected_components
-from markbook.scaling.joins import SaltedRows
+from markbook.scaling.joins import join_side, join_summary
 from markbook.scaling.scratch import Stage, staged, staging_area
 
-_SKETCHES = f"doc {KEY_TYPE}, size bigint, digest binary, registers array<smallint>"
-_SETS = "node bigint, size bigint, registers array<smallint>, shingles array<bigint>"
+_SKETCH = "size bigint, registers array<smallint>"
 
 # A pair is confirmed unless its estimate lies this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
@@ -73,166 +73,156 @@ def estimated_jaccard(first: Column, second: Column) -> Column:
     return F.greatest(matches, F.lit(0)) / _occupied(first, second)
 
 
-def _bucket_members(nodes: DataFrame, width: int, stage: Stage) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, beside the ``pivot`` that it is compared with.
+def _labelled(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
+    """Add the ``label`` of the node in a column; a node that has none is its own."""
+    joined = rows.join(labels.toDF(node, "label"), node, "left")
+    return joined.withColumn("label", F.coalesce("label", node))
 
-    A node's ``centrality`` sums the sizes of its buckets, so it is highest for the text that the
-    others were copied from.
-    """
-    firsts = f"explode(sequence(1, {REGISTERS - width + 1}, {width})) AS first"
-    bucket = f"xxhash64(first, slice(registers, first, {width})) AS bucket"
-    banded = nodes.selectExpr("*", firsts).selectExpr("node", bucket)
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("row_count"))
-    shared = stage(sizes.where("row_count > 1"))
-    members = stage(
-        SaltedRows(banded, ["bucket"], counts=shared)
-        .join(shared)
-        .withColumn("centrality", F.sum("row_count").over(Window.partitionBy("node")))
-        .drop("row_count")
-    )
-    pivots = stage(members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS pivot")))
-    return stage(
-        SaltedRows(members, ["bucket"], counts=shared).join(pivots).where("node != pivot.node")
+
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs under more than one label, with its ``row_count``."""
+    keys = rows.groupBy(key).agg(
+        F.expr("min(label) != max(label) AS spans"), F.count("*").alias("row_count")
     )
+    return join_summary(rows, keys.where("spans").drop("spans"), [key], has_counts=True)
 
 
-class _Linker:
-    """Confirms links between the nodes in ``sets`` and keeps a ``label`` per connected component.
+@dataclass(frozen=True)
+class _Grouping:
+    """The steps of one run. Nodes with the same ``label`` are known to be connected."""
 
-    Stored tables stand on one side of each join, so Spark can split a node or label that is hot.
-    """
+    texts: DataFrame
+    similarity: Similarity
+    stage: Stage
 
-    def __init__(self, sets: DataFrame, similarity: Similarity, stage: Stage) -> None:
-        self._sets = sets
-        self._similarity = similarity
-        self._stage = stage
-
-    def labels(self, members: DataFrame) -> DataFrame:
-        """The ``label`` of every ``node``."""
-        spokes = members.selectExpr("pivot.node AS a", "node AS b", "pivot").distinct()
-        links = self._confirmed(spokes)
-        hubs = links.groupBy(F.col("b").alias("node")).agg(F.max("pivot").alias("hub"))
-        star = F.coalesce("hub.node", "node").alias("label")
-        stars = self._sets.join(hubs, "node", "left").select("node", star)
-        labels = self._merged(self._stage(stars), links)
-
-        spanning = self._spanning(members.drop("pivot").join(labels, "node"), "bucket")
-        unsettled = self._stage(spanning.select("node", "label", "centrality").distinct())
-        if unsettled.isEmpty():
-            return labels
-        pairs = self._stage(self._remaining_pairs(self._prefixes(unsettled)))
-        return labels if pairs.isEmpty() else self._merged(labels, self._confirmed(pairs))
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that are links. Only plausible ones meet their full sets."""
-
-        def side(name: str, value: str) -> DataFrame:
-            return self._sets.selectExpr(f"node AS {name}", value)
-
-        first, second = F.col("sketch_a"), F.col("sketch_b")
-        threshold = self._similarity.percent / 100
-        error = F.sqrt(threshold * (1 - threshold) / _occupied(first, second))
-        needed = self._similarity.least_overlap(F.expr("bigint(size(set_a)) + size(set_b)"))
-        return self._stage(
-            pairs.join(side("a", "struct(size, registers) AS sketch_a"), "a")
-            .join(side("b", "struct(size, registers) AS sketch_b"), "b")
-            .where(estimated_jaccard(first, second) >= threshold - _ESTIMATE_MARGIN * error)
-            .join(side("b", "shingles AS set_b"), "b")
-            .join(side("a", "shingles AS set_a"), "a")
-            .where(F.size(F.array_intersect("set_a", "set_b")) >= needed)
-            .select(*pairs.columns)
+    def groups(self) -> DataFrame:
+        """For each row its ``doc``, the ``size`` of its set and the ``first`` of its group."""
+        sketches = self._described(self.texts, f"digest binary, {_SKETCH}")
+        nodes = self.stage(
+            sketches.where("size > 0")
+            .groupBy("digest")
+            .agg(*map(F.expr, ["min(doc) doc", "first(registers) registers", "count(*) row_count"]))
+            .withColumn("node", F.monotonically_increasing_id())
         )
-
-    def _merged(self, labels: DataFrame, links: DataFrame) -> DataFrame:
-        between_labels = (
-            links.join(labels.toDF("a", "label_a"), "a")
-            .join(labels.toDF("b", "label_b"), "b")
-            .selectExpr("label_a AS a", "label_b AS b")
+        classes = self._with_components(nodes)
+        totals = F.min("doc").alias("first"), F.sum("row_count").alias("docs")
+        firsts = classes.groupBy("label").agg(*totals).where("docs > 1")
+        by_set = join_summary(classes, firsts, ["label"]).select("digest", "first", "row_count")
+        rows = sketches.drop("registers")
+        named = join_summary(rows, by_set, ["digest"], "left", has_counts=True)
+        return named.selectExpr("doc", "size", "coalesce(first, doc) AS first")
+
+    def _described(self, texts: DataFrame, properties: str) -> DataFrame:
+        columns = StructType([*texts.drop("text").schema, *StructType.fromDDL(properties)])
+        width = self.similarity.shingle_words
+        describe = partial(describe_texts, width=width, columns=columns.names)
+        return self.stage(texts.mapInArrow(describe, columns))
+
+    def _with_components(self, nodes: DataFrame) -> DataFrame:
+        """Give all connected nodes one ``label``."""
+        members = self._bucket_members(nodes)
+        sets = self._full_sets(nodes, members)
+        spokes = sets.selectExpr("*", "explode(pivots) pivot").selectExpr("*", "pivot.node other")
+        stars = self.stage(
+            self._confirmed(spokes, sets)
+            .groupBy("node")
+            .agg(F.max("pivot")["node"].alias("hub"), F.collect_list("other").alias("others"))
         )
-        merges = connected_components(between_labels).toDF("label", "merged")
-        merged = labels.join(merges, "label", "left")
-        return self._stage(merged.selectExpr("node", "coalesce(merged, label) AS label"))
-
-    def _spanning(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key occurs under more than one label, with its ``row_count``."""
-        keys = self._stage(
-            rows.groupBy(key)
-            .agg(F.expr("min(label) != max(label) AS spans"), F.expr("count(*) AS row_count"))
-            .where("spans")
+        hubs = stars.select("node", "hub")
+        labels = join_side(_labelled(hubs, hubs, "hub").select("node", "label"))
+
+        undecided = _spanning(_labelled(members.where("node != pivot.node"), labels), "bucket")
+        pairs = self._remaining_pairs(self._prefixes(sets, undecided))
+        further = self._confirmed(sets.join(join_side(pairs), "node"), sets)
+        links = further.select("node", "other").union(stars.select("node", F.explode("others")))
+        from_labels = _labelled(links, labels).selectExpr("label AS a", "other")
+        between_labels = _labelled(from_labels, labels, "other").selectExpr("a", "label AS b")
+        starred = _labelled(nodes.drop("registers"), labels).withColumnRenamed("label", "star")
+        return _labelled(starred, join_side(connected_components(between_labels)), "star")
+
+    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` of each shared ``bucket``, beside the ``pivot`` that it is compared with.
+
+        A node's ``centrality`` sums the sizes of its buckets, so it is highest for the text that
+        the others were copied from.
+        """
+        width = self.similarity.band_registers
+        firsts = f"explode(sequence(1, {REGISTERS - width + 1}, {width})) AS first"
+        bucket = f"xxhash64(first, slice(registers, first, {width})) AS bucket"
+        banded = nodes.selectExpr("*", firsts).selectExpr("node", bucket)
+        sizes = banded.groupBy("bucket").agg(F.count("*").alias("row_count"))
+        members = self.stage(
+            join_summary(banded, sizes.where("row_count > 1"), ["bucket"], has_counts=True)
+            .withColumn("centrality", F.sum("row_count").over(Window.partitionBy("node")))
+            .drop("row_count")
+        )
+        most_central = F.max(F.struct("centrality", "node")).alias("pivot")
+        pivots = members.groupBy("bucket").agg(most_central, F.count("*").alias("row_count"))
+        return join_summary(members, pivots, ["bucket"], has_counts=True).drop("row_count")
+
+    def _full_sets(self, nodes: DataFrame, members: DataFrame) -> DataFrame:
+        """The sketch, ``shingles`` and ``pivots`` of each ``node`` that is in a shared bucket."""
+        pivots = F.expr("collect_set(if(node = pivot.node, NULL, pivot)) AS pivots")
+        wanted = nodes.select("node", "doc").join(members.groupBy("node").agg(pivots), "node")
+        texts = self.texts.join(join_side(wanted), "doc").drop("doc").dropDuplicates(["node"])
+        return self._described(texts, f"{_SKETCH}, shingles array<bigint>")
+
+    def _confirmed(self, proposed: DataFrame, sets: DataFrame) -> DataFrame:
+        """The sets that are linked to the node ``other``. Only plausible pairs are intersected."""
+        whole_set = F.struct("size", "registers", "shingles")
+        first, second = F.col("first"), F.col("second")
+        threshold = self.similarity.percent / 100
+        error = F.sqrt(threshold * (1 - threshold) / _occupied(first, second))
+        is_plausible = estimated_jaccard(first, second) >= threshold - _ESTIMATE_MARGIN * error
+        overlap = F.size(F.array_intersect(first["shingles"], second["shingles"]))
+        is_link = overlap >= self.similarity.least_overlap(first["size"] + second["size"])
+        return (
+            proposed.withColumn("first", whole_set)
+            .join(sets.select(F.col("node").alias("other"), whole_set.alias("second")), "other")
+            .where(F.when(is_plausible, is_link))
         )
-        return SaltedRows(rows, [key], counts=keys).join(keys.drop("spans"))
 
-    def _prefixes(self, unsettled: DataFrame) -> DataFrame:
-        """The rarest shingles that each node shares with other components; a link needs one.
+    def _prefixes(self, sets: DataFrame, undecided: DataFrame) -> DataFrame:
+        """The rarest shingles that each node shares with other labels; a link needs one of them.
 
         ``overlap`` is the most that it can share with a node that has none of its rarer shingles.
         """
-        shingles = self._sets.join(unsettled, "node").select(
-            *unsettled.columns, "size", F.explode_outer("shingles").alias("shingle")
+        nodes = join_side(undecided.select("node", "label", "centrality").distinct())
+        shingles = sets.join(nodes, "node").select(
+            *nodes.columns, "size", F.explode_outer("shingles").alias("shingle")
         )
         commonest_first = Window.partitionBy("node").orderBy(F.desc("row_count"), "shingle")
-        return self._stage(
-            self._spanning(shingles, "shingle")
+        return self.stage(
+            _spanning(shingles, "shingle")
             .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
-            .where(f"100 * overlap >= {self._similarity.percent} * size")
+            .where(f"100 * overlap >= {self.similarity.percent} * size")
         )
 
     def _remaining_pairs(self, prefixes: DataFrame) -> DataFrame:
-        """Pair each node outside a shingle's main component with those it could be linked to."""
-        needed = self._similarity.least_overlap
-        shingles = self._stage(
-            prefixes.groupBy("shingle").agg(
-                F.min("size").alias("smallest"), F.max_by("label", "centrality").alias("main")
-            )
+        """Pair each node outside a shingle's main label with those that it could be linked to."""
+        needed = self.similarity.least_overlap
+        shingles = prefixes.groupBy("shingle").agg(
+            F.min("size").alias("smallest"), F.max_by("label", "centrality").alias("main")
         )
-        hopeful = self._stage(
-            prefixes.join(shingles, "shingle")
+        hopeful = self.stage(
+            join_summary(prefixes, shingles, ["shingle"])
             .where(F.col("overlap") >= needed(F.expr("size + smallest")))
-            .selectExpr("shingle", "struct(node, label, size, overlap, label = main AS is_main)")
+            .selectExpr("shingle", "struct(node, label, size, overlap, label = main AS is_main) a")
         )
-        strays = hopeful.toDF("shingle", "a").where("NOT a.is_main")
         return (
-            strays.join(hopeful.toDF("shingle", "b"), "shingle")
+            hopeful.where("NOT a.is_main")
+            .join(hopeful.toDF("shingle", "b"), "shingle")
             .where("b.is_main OR a.label < b.label")
             .where(F.least("a.overlap", "b.overlap") >= needed(F.expr("a.size + b.size")))
-            .selectExpr("a.node AS a", "b.node AS b")
+            .selectExpr("a.node AS node", "b.node AS other")
             .distinct()
         )
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its ``doc``, the ``size`` of its set and the ``first`` document of its group."""
     texts = docs.select(document_key(), F.col("text").cast("binary"))
-    sketch = partial(sketch_texts, width=similarity.shingle_words)
-    shingle = partial(shingle_texts, width=similarity.shingle_words)
     with staging_area(docs.sparkSession) as stage:
-        sketches = stage(texts.mapInArrow(sketch, _SKETCHES))
-        nodes = stage(
-            sketches.where("size > 0")
-            .groupBy("digest", "size")
-            .agg(*map(F.expr, ["min(doc) doc", "first(registers) registers", "count(*) row_count"]))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        members = _bucket_members(nodes, similarity.band_registers, stage)
-        involved = members.selectExpr("explode(array(node, pivot.node)) AS node").distinct()
-        sets = stage(
-            texts.join(nodes.join(involved, "node"), "doc")
-            .select("node", "size", "registers", "text")
-            .dropDuplicates(["node"])
-            .mapInArrow(shingle, _SETS)
-        )
-        labels = _Linker(sets, similarity, stage).labels(members)
-        classes = stage(
-            nodes.join(labels, "node", "left").selectExpr(
-                "digest", "doc", "row_count", "coalesce(label, node) AS label"
-            )
-        )
-        firsts = stage(classes.groupBy("label").agg(F.min("doc").alias("first")))
-        return staged(
-            SaltedRows(sketches.drop("registers"), ["digest"], counts=classes)
-            .join(classes.join(firsts, "label").select("digest", "first"), "left")
-            .selectExpr("doc", "size", "coalesce(first, doc) AS first")
-        )
+        return staged(_Grouping(texts, similarity, stage).groups())
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
