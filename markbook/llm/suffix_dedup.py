@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from markbook.llm.arrays import byte_excerpts, gaps, merged, span, total_length
 from markbook.llm.documents import KEY_TYPE, document_key, text_or_empty, unwrapped, wrapped
 from markbook.llm.kernels.repeats import BLOCK_WINDOWS, anchored_segments, search_shards
-from markbook.scaling.joins import SaltedRows
+from markbook.scaling.joins import SaltedRows, join_side
 from markbook.scaling.partitioning import shuffle_tasks
-from markbook.scaling.scratch import Stage, staged, staging_area
+from markbook.scaling.scratch import Stage, staging_area
 
 _SEGMENTS = f"doc {KEY_TYPE}, anchor bigint, recurs boolean, start bigint, end bigint"
 _FINDINGS = (
@@ -117,7 +117,7 @@ def remove_repeated_strings(
         stretches = stage(_stretches(texts, _suspect_windows(texts, length, stage), length))
         offset = F.col("start")
         in_text = F.transform("spans", lambda one: span(offset + one["start"], offset + one["end"]))
-        removals = staged(
+        removals = join_side(
             stretches.join(_repeats_in(stretches, length, shard_bytes, stage), "stretch")
             .groupBy("doc")
             .agg(merged(F.flatten(F.collect_set(in_text))).alias("removed"))
