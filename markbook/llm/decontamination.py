@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from markbook.llm.arrays import bind, merged, positions, total_length
 from markbook.llm.documents import text_or_empty, unwrapped, wrapped
-from markbook.scaling.joins import join_summary
+from markbook.scaling.joins import join_side, join_summary
 from markbook.scaling.scratch import materialize, numbered, staged, staging_area
 
-# A run of anything but ASCII controls, punctuation and capitals.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of anything but ASCII controls, spaces and punctuation. Java tries the ranges in order.
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 
 @dataclass(frozen=True)
@@ -34,16 +34,34 @@ class Search:
     rarest_terms: int = 2
 
 
+def _lowered(text: Column) -> Column:
+    """Put A to Z in lower case. For pure ASCII, ``lower`` does just that and is much faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    by_table = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_table)
+
+
+def _split(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z in lower case and all other letters as they are."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return _split(_lowered(text))
 
 
 def _posting_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
+def _postings(docs: DataFrame) -> DataFrame:
+    return (
+        docs.select(_posting_key(), "text")
+        .select("doc", F.posexplode(_split(F.col("text"))).alias("position", "word"))
+        .select(F.xxhash64(_lowered(F.col("word"))).alias("term"), "doc", "position")
+    )
+
+
 def postings_of(docs: DataFrame) -> DataFrame:
     """The index of a corpus: a ``term``, ``doc`` and ``position`` for every word.
 
@@ -51,12 +69,7 @@ def postings_of(docs: DataFrame) -> DataFrame:
     to search them for many benchmarks. Terms and documents are hashed; a collision can only add a
     place to check.
     """
-    return (
-        docs.select(_posting_key(), "text")
-        .select("doc", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-        .select(F.xxhash64("word").alias("term"), "doc", "position")
-        .sortWithinPartitions("term")
-    )
+    return _postings(docs).sortWithinPartitions("term")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -76,11 +89,11 @@ def _probes(windows: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     terms = windows.select("window", F.posexplode("words").alias("offset", "word")).select(
         "window", "offset", F.xxhash64("word").alias("term")
     )
-    wanted = join_summary(postings.select("term"), terms.select("term").distinct(), ["term"])
+    lengths = postings.groupBy("term").count().join(terms.select("term").distinct(), "term")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     probes = (F.element_at("ranked", F.least(F.lit(n + 1), F.size("ranked"))) for n in range(count))
     return materialize(
-        terms.join(wanted.groupBy("term").count(), "term", "left")
+        terms.join(lengths, "term", "left")
         .groupBy("window")
         .agg(by_rarity.alias("ranked"))
         .where("ranked[0].count IS NOT NULL")
@@ -88,6 +101,12 @@ def _probes(windows: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _probed_lists(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """The posting lists of all probes, fetched in one pass over the index."""
+    terms = probes.select(F.explode("probes.term").alias("term")).distinct()
+    return postings.join(join_side(terms), "term", "left_semi")
+
+
 def _intersection(postings: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
     """The ``doc``, ``start`` and ``window`` of each place that all probes of a window allow."""
 
@@ -137,9 +156,11 @@ def _with_matches(
     docs: DataFrame, benchmark: DataFrame, search: Search, postings: DataFrame | None
 ) -> DataFrame:
     with staging_area(docs.sparkSession) as stage:
-        postings = stage(postings_of(docs)) if postings is None else postings
+        # Sorting makes an index smaller, which does not pay for one that is searched only once.
+        postings = stage(_postings(docs)) if postings is None else postings
         windows = _windows(benchmark, search.window_words)
-        found = _intersection(postings, _probes(windows, postings, search.rarest_terms), search)
+        probes = _probes(windows, postings, search.rarest_terms)
+        found = _intersection(stage(_probed_lists(postings, probes)), probes, search)
         places = staged(
             join_summary(stage(found), windows, ["window"])
             .groupBy("doc")
@@ -177,7 +198,7 @@ def find_contamination(
     return unwrapped(
         _with_matches(docs, benchmark, search, postings),
         matches=matches,
-        n_words=F.size(words_of(text_or_empty("row.text"))).cast("bigint"),
+        n_words=F.regexp_count(text_or_empty("row.text"), F.lit(_WORD)).cast("bigint"),
         n_hit=total_length(merged(matches)),
         item_ids=F.sort_array(F.array_distinct(F.flatten(matches["item_ids"]))),
         contaminated=F.size(matches) > 0,
