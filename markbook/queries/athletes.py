@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.analytics import careers, identity, rivalry, strength
+from markbook.analytics import careers, identity, rivalry, scouting, strength
 from markbook.queries.inputs import Inputs
 
 
@@ -59,3 +59,18 @@ def merged_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_athlete_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose pairs of similar names within a country that may be one athlete."""
     return identity.similar_names(Inputs(spark, data_dir).valid())
+
+
+def unusual_improvements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the seasons in which an athlete gained far more than others of the same age."""
+    return scouting.unusual_improvements(Inputs(spark, data_dir).valid(countries=False))
+
+
+def comparable_athletes(spark: SparkSession, data_dir: str, matches: int = 5) -> DataFrame:
+    """Find the predecessors who scored most like each athlete, and how good they became."""
+    return scouting.comparable_athletes(Inputs(spark, data_dir).valid(countries=False), matches)
+
+
+def event_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which events athletes combine, and the factor between their marks."""
+    return scouting.event_conversions(Inputs(spark, data_dir).valid(countries=False))
