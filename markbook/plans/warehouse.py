@@ -2,6 +2,7 @@
 
 ::
 
+    pages/               fetched pages; those of superseded fetches move to page_archive/
     raw/                 raw rows, replaced list by list
     cleaned/             cleaned rows by discipline group, best mark first
     datasets/seasons/    yearly and combined CSV datasets, and their splits
@@ -24,14 +25,19 @@ from markbook.sources.stores import CleanedStore, KeyedStore
 
 
 class Warehouse:
-    """The stores below one root. Without a root, a new folder on shared scratch space is used."""
+    """The stores below one root. Without a root, a new folder on shared scratch space is used.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    ``dataset_dir`` names a folder of datasets that is kept elsewhere.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, dataset_dir: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self.raw = KeyedStore(self.root / "raw", RAW_PERFORMANCES, LIST_KEY)
         self.cleaned = CleanedStore(self.root / "cleaned")
-        self.datasets = self.root / "datasets"
+        self.datasets = Folder(spark, dataset_dir) if dataset_dir else self.root / "datasets"
         self.live = self.root / "live"
         self.exports = self.root / "exports"
         self.tables = self.root / "tables"

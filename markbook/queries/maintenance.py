@@ -1,8 +1,9 @@
-"""Queries that build a store from the raw table, correct it, and report what changed."""
+"""Queries that build a store from an input table, correct it, and report what changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.plans import maintenance
+from markbook.plans.archive import archive_superseded, page_store
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import DEFAULT_AS_OF, EDITED_OPTIONS_FILE, Inputs
 from markbook.sources.configuration import extended_aliases
@@ -38,3 +39,13 @@ def country_backfill(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.cleaned.overwrite(inputs.cleaned())
     return maintenance.relabel_countries(warehouse, inputs.countries(edited_file))
+
+
+def archive_superseded_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the pages, move those of superseded fetches to an archive, and tell where each is."""
+    root = Warehouse(spark, output_dir).root
+    store = page_store(root / "pages")
+    store.overwrite(Inputs(spark, data_dir).table("result_pages"))
+    return archive_superseded(store, page_store(root / "page_archive"))
