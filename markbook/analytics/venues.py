@@ -46,7 +46,8 @@ def canonical_venues(spellings: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per venue of `match_spellings`, named by its most informative common spelling.
 
     A spelling that sets off the city with a comma is preferred, then one in mixed case, then the
-    most used. A venue that is only a town has the town as its name too.
+    most used. A venue that is only a town has the town as its name too. Stadiums in several cities
+    may share a name, so ``venue`` gives the whole spelling with its country code.
     """
     preference = "struct(NOT contains(place, ','), place = upper(place), -listings, place)"
     venues = (
@@ -58,9 +59,10 @@ def canonical_venues(spellings: DataFrame, countries: DataFrame) -> DataFrame:
         )
         .groupBy("venue_id", "code")
         .agg(
-            F.expr(f"split(min({preference}).place, ' ?, ?') AS parts"),
+            F.expr(f"min({preference}).place AS place"),
             *(F.sum(name).alias(name) for name in ("spellings", "listings", "indoor_listings")),
         )
+        .withColumn("parts", F.split("place", " ?, ?"))
     )
     return with_country(venues, countries, "country", F.col("code")).selectExpr(
         "venue_id",
@@ -71,4 +73,5 @@ def canonical_venues(spellings: DataFrame, countries: DataFrame) -> DataFrame:
         "spellings",
         "listings",
         "indoor_listings",
+        "concat_ws(' ', place, concat('(', upper(code), ')')) AS venue",
     )

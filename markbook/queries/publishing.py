@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import datasets, releases
-from markbook.plans import publishing, runs
+from markbook.plans import linking, publishing, runs
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import DEFAULT_AS_OF, Inputs
 from markbook.scope import BOTH, SEASONS, Scope
@@ -89,6 +89,14 @@ def refresh_season(
     return publishing.read_seasons(warehouse)
 
 
+def build_linked_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the results with ids for persons, venues and events, spelling variants merged."""
+    inputs, folder = Inputs(spark, data_dir), Warehouse(spark, output_dir).tables / "linked"
+    return linking.publish_linked_results(inputs.cleaned(), inputs.countries(), folder)
+
+
 def relay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All relay results, without the columns that mean nothing for teams."""
     return datasets.relay_events(Inputs(spark, data_dir).cleaned()).drop("source_id")

@@ -159,10 +159,10 @@ def test_spellings_of_a_stadium_become_one_venue():
     spellings = venues.match_spellings(rows)
     merged = venues.canonical_venues(spellings, countries())
     assert rows_of(merged.drop("venue_id", "country_code")) == [
-        ("Park", "Town", "Aland", 1, 1, 0),
-        ("Park (Old)", "Town", "Aland", 1, 1, 0),
-        ("Town", "Town", "Aland", 1, 1, 0),
-        ("Town", "Town", "Beland", 1, 1, 0),
-        ("Town", "Town", "Unknown", 1, 1, 0),
-        ("Élan Stadium", "Town", "Aland", 5, 7, 2),
+        ("Park", "Town", "Aland", 1, 1, 0, "Park, Town (AAA)"),
+        ("Park (Old)", "Town", "Aland", 1, 1, 0, "Park (Old), Town (AAA)"),
+        ("Town", "Town", "Aland", 1, 1, 0, "Town (AAA)"),
+        ("Town", "Town", "Beland", 1, 1, 0, "Town (BBB)"),
+        ("Town", "Town", "Unknown", 1, 1, 0, "Town"),
+        ("Élan Stadium", "Town", "Aland", 5, 7, 2, "Élan Stadium, Town, ST (AAA)"),
     ]
