@@ -19,7 +19,7 @@ NO_HEADER, BAD_RECORD = "no_header", "bad_record"
 _BATCH_ROWS = 10_000
 
 
-def _parsed(content: pa.Buffer, columns: Sequence[str], required: str) -> pa.Table | str:
+def _parsed(content: pa.Buffer, columns: Sequence[str], any_of: Sequence[str]) -> pa.Table | str:
     """The records of a file, or the reason why it has none."""
     text = io.TextIOWrapper(pa.BufferReader(content), "utf-8-sig", errors="replace", newline="")
     conversion = arrow_csv.ConvertOptions(
@@ -34,7 +34,7 @@ def _parsed(content: pa.Buffer, columns: Sequence[str], required: str) -> pa.Tab
     reading = arrow_csv.ReadOptions(use_threads=False, block_size=content.size + 1)
     parsing = arrow_csv.ParseOptions(newlines_in_values=True)
     try:
-        if required not in next(filter(None, csv.reader(text)), []):
+        if set(any_of).isdisjoint(next(filter(None, csv.reader(text)), [])):
             return NO_HEADER
         return arrow_csv.read_csv(pa.BufferReader(content), reading, parsing, conversion)
     except (csv.Error, pa.ArrowInvalid):
@@ -42,17 +42,17 @@ def _parsed(content: pa.Buffer, columns: Sequence[str], required: str) -> pa.Tab
 
 
 def replace_content_with_records(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str], required: str
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], any_of: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: the ``columns`` of each record, the file's own columns and a ``reason``.
 
-    A file whose header lacks the ``required`` column, or that has a record which does not fit its
+    A file whose header has no column of ``any_of``, or that has a record which does not fit its
     header, gives a single row, and only such a row has a reason.
     """
     no_record = pa.table({name: pa.nulls(1, pa.string()) for name in columns})
     for batch in batches:
         for row, content in enumerate(batch["content"]):
-            outcome = _parsed(content.as_buffer(), columns, required)
+            outcome = _parsed(content.as_buffer(), columns, any_of)
             records, reason = (no_record, outcome) if isinstance(outcome, str) else (outcome, None)
             shared = {name: batch[name][row] for name in batch.schema.names if name != "content"}
             shared["reason"] = pa.scalar(reason, pa.string())

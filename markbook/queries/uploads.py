@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import uploads
 from markbook.plans import ingest
-from markbook.plans.cleaning import clean_uploads
+from markbook.plans.cleaning import clean_export, clean_uploads
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import Inputs
 from markbook.scope import ALL_TIME, BOTH, SEASONS, Scope
+from markbook.sources.raw_lists import write_raw_lists
 
 _PATH_PARTS = ["path_sex", "path_type", "path_discipline"]
 
@@ -43,6 +44,16 @@ def clean_csv_tree(
     return clean_uploads(warehouse, inputs.files(), inputs.countries(), Scope(mode))
 
 
+def clean_raw_export(
+    spark: SparkSession, data_dir: str, mode: str = BOTH, output_dir: str | None = None
+) -> DataFrame:
+    """Export the raw lists as CSV, and clean them from those files as if they were uploads."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    export = warehouse.exports / "raw_lists"
+    write_raw_lists(inputs.raw(), export)
+    return clean_export(warehouse, export, inputs.countries(), Scope(mode))
+
+
 def path_row_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose path disagrees with their rows: cleaning follows one, splits the other."""
     return uploads.path_mismatches(uploads.parse_lists(Inputs(spark, data_dir).files()))

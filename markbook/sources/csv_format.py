@@ -92,17 +92,19 @@ class CheckedScan:
     skipped: DataFrame
 
 
-def scan_cleaned_csv(spark: SparkSession, paths: Sequence[str], **of_file: Column) -> CheckedScan:
+def scan_cleaned_csv(
+    spark: SparkSession, paths: Sequence[str], any_of: Sequence[str] = ("mark",), **of_file: Column
+) -> CheckedScan:
     """Read the ``*.csv`` files at or below ``paths`` as text, aligning their columns by name.
 
     Each file, of up to 2 GB, is parsed once. It is skipped whole if it has no header with a
-    ``mark`` column, a record that does not fit its header, or a value that does not fit its
+    column of ``any_of``, a record that does not fit its header, or a value that does not fit its
     column's type. ``of_file`` are further columns, as expressions over the address ``file``.
     """
     everywhere = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     reader = spark.read.format("binaryFile").options(**everywhere)
     files = _load(spark, reader, paths)
-    parse = partial(replace_content_with_records, columns=CLEANED_COLUMNS, required="mark")
+    parse = partial(replace_content_with_records, columns=CLEANED_COLUMNS, any_of=any_of)
     misfit = " OR ".join(f"{name} != '' AND {_parsed(name)} IS NULL" for name in _TYPED)
     reason = F.expr(f"if({misfit}, '{BAD_RECORD}', reason)")
     scanned = files.selectExpr(_FILE.format(uri="_metadata.file_path"), "content")

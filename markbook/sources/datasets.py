@@ -6,6 +6,7 @@ standard name is read as a dataset too.
 """
 
 import logging
+import re
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from markbook.functions.disciplines import best_first
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
-from markbook.scope import ALL_TIME, SEASONS
+from markbook.scope import ALL_TIME, SEASONS, Scope
 from markbook.sources.csv_format import (
     WRITE_OPTIONS,
     CheckedScan,
@@ -168,8 +169,7 @@ def read_cleaned_tree(folder: Folder) -> CheckedScan:
     """
     spark = folder.spark
     if not folder.exists():
-        nothing = no_rows(spark, declare([*_TREE_FOLDERS, *CLEANED_COLUMNS]))
-        return CheckedScan(as_typed(nothing), no_rows(spark, declare(["file", "reason"])))
+        return _empty_tree(spark)
 
     def level(pattern: str) -> Column:
         value = F.regexp_extract(_path_below(folder), pattern, 1)
@@ -181,6 +181,30 @@ def read_cleaned_tree(folder: Folder) -> CheckedScan:
     return CheckedScan(as_typed(scan.rows), scan.skipped)
 
 
+def read_plain_tree(folder: Folder, scope: Scope) -> CheckedScan:
+    """Load the cleaned CSV files that lie directly in ``seasons/<year>`` and ``all-time``.
+
+    A file may lack any column, which is then null. Folders outside the scope are not opened.
+    """
+    years = (name for name in (folder / SEASONS).names() if re.fullmatch("[0-9]{1,9}", name))
+    sections = [ALL_TIME, *(f"{SEASONS}/{year}" for year in years)]
+    wanted = (folder / name for name in sections if scope.covers(name.replace("/", "-")))
+    paths = [section.path for section in wanted if section.exists()]
+    if not paths:
+        return _empty_tree(folder.spark)
+    path = _path_below(folder)
+    is_direct = path.rlike(rf"^({SEASONS}/[0-9]+|{ALL_TIME})/[^/]*\z")
+    mode = F.when(is_direct, F.substring_index(path, "/", 1))
+    list_year = F.regexp_extract(path, f"^{SEASONS}/([0-9]+)/", 1).try_cast("int")
+    scan = scan_cleaned_csv(folder.spark, paths, CLEANED_COLUMNS, mode=mode, list_year=list_year)
+    return CheckedScan(as_typed(scan.rows.dropna(subset="mode")), scan.skipped.where(is_direct))
+
+
+def _empty_tree(spark: SparkSession) -> CheckedScan:
+    nothing = no_rows(spark, declare([*_TREE_FOLDERS, *CLEANED_COLUMNS]))
+    return CheckedScan(as_typed(nothing), no_rows(spark, declare(["file", "reason"])))
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 

@@ -175,3 +175,34 @@ def test_every_venue_text_leads_to_one_canonical_venue(spark, rough_dir, ask):
     per_venue = spellings.groupBy("venue_id").sum("listings")
     assert_same_rows(venues.select("venue_id", "listings"), per_venue)
     assert venues.count() < len(texts) / 2
+
+
+@pytest.mark.parametrize("query", [uploads.clean_raw_export])
+def test_exported_lists_are_cleaned_like_their_rows(outcomes, ask, query):
+    # The year comes from the path, and that of an all-time list has none.
+    selected = """(SELECT * REPLACE (if(mode = 'seasons', list_year, NULL) AS list_year)
+        FROM raw_performances
+        WHERE sex || age_cat || type || discipline IS NOT NULL
+          AND (mode = 'all-time' AND regexp_full_match(sex, '[^/]+')
+               OR mode = 'seasons' AND list_year >= 0 AND sex IN ('male', 'female')))"""
+    cleaned = statement("clean_performances").replace("FROM raw_performances", f"FROM {selected}")
+    from_path = ("path_sex", "path_type", "normalized_discipline", "track_field")
+    columns, rows = outcomes[query].result()
+    compared = [name for name in columns if name not in from_path]
+    expected = ask(f"SELECT {', '.join(compared)} FROM ({cleaned})")
+    assert_same_rows(([row[name] for name in compared] for row in rows), expected)
+    trail = [row for row in rows if row.discipline == "trail/mountain run"]
+    events = {(row.path_type, row.normalized_discipline) for row in trail if row.type == "off_road"}
+    assert events == {("off", "road_trail-mountain_run")}
+
+
+@pytest.mark.parametrize("query", [publishing.build_linked_results])
+def test_linked_results_keep_every_listing_and_one_id_per_thing(outcomes, ask, query):
+    columns, rows = outcomes[query].result()
+    persons = brute_force.persons(ask("SELECT DISTINCT competitor, dob, sex, nat_full FROM valid"))
+    assert {row[3:7] for row in rows} == {(*row[4:7], row[2]) for row in persons}
+    assert [(sum(row.listings for row in rows),)] == ask("SELECT sum(listings) FROM valid")
+    assert len({row[3 : columns.index("city")] for row in rows}) == len(rows)
+    for place, thing in enumerate([slice(3, 7), slice(10, 11), slice(6, 9)]):
+        links = {(row[place], row[thing]) for row in rows}
+        assert len(links) == len(dict(links)) == len({row[thing] for row in rows})
