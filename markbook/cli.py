@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics.performances import valid_performances
 from markbook.functions.disciplines import BUILT_IN_ALIASES
-from markbook.plans import cleaning, fetching, ingest, maintenance, publishing, runs
+from markbook.plans import cleaning, fetching, ingest, linking, maintenance, publishing, runs
+from markbook.plans.archive import archive_superseded, page_store
 from markbook.plans.backfill import Backfill
 from markbook.plans.history import ListingHistory
 from markbook.plans.warehouse import Warehouse, save
@@ -135,6 +136,37 @@ def _load_cleaned(call: _Call) -> None:
     cleaning.import_cleaned(warehouse, cleaning.load_cleaned_tree(warehouse, tree), call.scope)
 
 
+def _clean_export(call: _Call) -> None:
+    """clean the exported raw lists, or those in --upload-dir, into CSV groups"""
+    folder, warehouse = call.arguments.upload_dir, call.warehouse
+    export = Folder(warehouse.spark, folder) if folder else warehouse.exports / "raw_lists"
+    cleaning.clean_export(warehouse, export, call.countries(), call.scope, call.aliases())
+
+
+def _publish_tree(call: _Call) -> None:
+    """publish the datasets straight from the cleaned CSV files in --cleaned-dir"""
+    tree = Folder(call.warehouse.spark, call.arguments.cleaned_dir)
+    publishing.publish_tree(call.warehouse, tree, call.scope)
+
+
+def _adopt(call: _Call) -> DataFrame:
+    """combine and split the yearly datasets as they are, plain files too"""
+    return publishing.adopt_datasets(call.warehouse)
+
+
+def _archive(call: _Call) -> DataFrame:
+    """move superseded fetches from the warehouse's page store to its archive"""
+    root = call.warehouse.root
+    pages = archive_superseded(page_store(root / "pages"), page_store(root / "page_archive"))
+    return pages.groupBy("status").count()
+
+
+def _link(call: _Call) -> None:
+    """store the results with ids that lead to tables of persons, venues and events"""
+    cleaned, folder = call.warehouse.cleaned.read(), call.warehouse.tables / "linked"
+    linking.publish_linked_results(cleaned, call.countries(), folder)
+
+
 def _follow(call: _Call) -> None:
     """run the streaming job --stream on the Parquet files that arrive in --landing-dir"""
     kind = STREAMS[call.arguments.stream]
@@ -203,6 +235,9 @@ JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "export": _export,
     "clean-uploads": _clean_uploads,
     "load-cleaned": _load_cleaned,
+    "clean-export": _clean_export,
+    "publish-tree": _publish_tree,
+    "adopt": _adopt,
     "queue": _queue,
     "finish": _finish,
     "backfill": _backfill,
@@ -211,6 +246,8 @@ JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "relabel": _relabel,
     "history": _history,
     "results": _results,
+    "link": _link,
+    "archive": _archive,
     "follow": _follow,
 }
 
@@ -234,14 +271,15 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--extra-aliases", action="store_true", help="also apply the extra_aliases table")
     add("--upload-dir", help="a folder of raw CSV lists")
     add("--cleaned-dir", help="a folder with cleaned CSV files in seasons/<year> and all-time")
+    add("--dataset-dir", help="a folder of datasets to use instead of the warehouse's own")
     add("--stream", choices=STREAMS, help="the streaming job to run")
     add("--landing-dir", help="the folder in which new Parquet files arrive")
     add("--every", help="keep following at this interval, such as '5 minutes'")
     arguments = parser.parse_args(argv)
     if arguments.job == "follow" and not (arguments.stream and arguments.landing_dir):
         parser.error("follow needs --stream and --landing-dir")
-    if arguments.job == "load-cleaned" and not arguments.cleaned_dir:
-        parser.error("load-cleaned needs --cleaned-dir")
+    if arguments.job in ("load-cleaned", "publish-tree") and not arguments.cleaned_dir:
+        parser.error(f"{arguments.job} needs --cleaned-dir")
     if arguments.job == "reset" and arguments.year is None:
         parser.error("reset needs --year")
     return arguments
@@ -252,7 +290,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parse(argv)
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.getActiveSession() or build_session()
-    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.dataset_dir)
     inputs = Inputs(spark, arguments.data_dir, arguments.config_dir)
     call = _Call(warehouse, inputs, Scope(arguments.mode, arguments.year), arguments)
     report = JOBS[arguments.job](call)
