@@ -42,6 +42,7 @@ _CONTEXT = "(?i)" + "|".join(
 )
 # References to a value that is kept elsewhere, such as ${TOKEN}, <password> or {{ key }}.
 _REFERENCE = re.compile(r"\$[A-Z_]+$|\$[{(]|%\(|\{\{|\{\w*\}$|<[\w -]*>?$|\[[A-Z_ ]+\]")
+_BLANKED_OUT = re.compile(r"([xX*#._-])\1*")
 
 # Frequent passwords and placeholders, the most frequent first.
 COMMON_PASSWORDS = """
@@ -51,8 +52,8 @@ COMMON_PASSWORDS = """
     trustno1 summer winter spring autumn hunter root guest user pass
 """.split()
 
-# A value of one segment is no secret if it is of these kinds or takes under 10 ** 3 guesses.
-_FILLERS, _LEAST_COST = ("word", "repeat"), 3
+# A value of one segment is no secret if it takes under 10 ** 3 guesses.
+_LEAST_COST = 3
 _STRONG_COST = 10
 
 # Each task that ranks words reports a whole dictionary, so their number must not grow.
@@ -70,10 +71,20 @@ _FINDING = pa.struct(
 
 
 def common_words(docs: DataFrame, count: int = 30_000, min_documents: int = 5) -> list[str]:
-    """The ``count`` words in the most documents: a dictionary of the corpus's own languages."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0)
+    """The ``count`` words in the most documents: a dictionary of the corpus's own languages.
+
+    A document does not count for the words of its own credentials, wherever else it repeats them.
+    So no number of copies turns a password into an ordinary word.
+    """
+
+    def words_of(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0)
+
+    forms = _CONTEXT, FIXED_FORMS["assign"][0]
+    credentials = F.concat(*(F.regexp_extract_all("text", F.lit(form), 0) for form in forms))
+    words = F.array_except(words_of(F.col("text")), words_of(F.array_join(credentials, " ")))
     frequent = (
-        docs.select(F.explode(F.array_distinct(words)).alias("word"))
+        docs.select(F.explode(words).alias("word"))
         .where("length(word) <= 32")
         .groupBy("word")
         .count()
@@ -83,6 +94,11 @@ def common_words(docs: DataFrame, count: int = 30_000, min_documents: int = 5) -
     return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(count)]
 
 
+def _is_placeholder(value: str) -> bool:
+    is_listed = value.lower() in COMMON_PASSWORDS
+    return is_listed or bool(_REFERENCE.match(value) or _BLANKED_OUT.fullmatch(value))
+
+
 def secrets_in(text: str, ranks: Mapping[str, int]) -> list[tuple]:
     """The findings in one text, by start and then in the order of `KINDS`."""
 
@@ -96,8 +112,8 @@ def secrets_in(text: str, ranks: Mapping[str, int]) -> list[tuple]:
         for match in re.finditer(_CONTEXT, text, re.ASCII):
             value = match[match.lastindex]
             cost, segments = cheapest_segmentation(value, ranks)
-            is_trivial = len(segments) == 1 and (cost < _LEAST_COST or segments[0] in _FILLERS)
-            if not is_trivial and not _REFERENCE.match(value):
+            is_trivial = len(segments) == 1 and cost < _LEAST_COST
+            if not is_trivial and not _is_placeholder(value):
                 kind = "strong" if cost >= _STRONG_COST else "guessable"
                 yield kind, *match.span(match.lastindex), cost, segments
 
@@ -129,8 +145,9 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = ()) -> DataFrame:
 
     The kinds ``assign``, ``access`` and ``hex`` are the fixed forms. Priced values are
     ``guessable`` or ``strong`` and come with ``log_guesses`` and the ``segments`` of their cheapest
-    spelling; a single known word or repetition is taken for a placeholder. Findings of different
-    kinds may overlap. ``words`` extends the dictionary, most frequent first; see `common_words`.
+    spelling; only known placeholders and single segments of under 1,000 guesses are left out.
+    Findings of different kinds may overlap. ``words`` extends the dictionary, most frequent first;
+    see `common_words`.
 
     A null or empty text has no findings. Each row is scanned alone and whole, without a shuffle,
     and other columns pass through unless the result replaces them.

@@ -89,6 +89,39 @@ def test_credentials_are_told_from_words_and_placeholders():
         assert [(s.kind, row.text[s.start : s.end]) for s in row.secrets] == TEXTS[row.text]
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_secret_is_found_however_often_it_is_copied(copies):
+    # These credentials are made up for the test.
+    leaks = {
+        "db://app:XkqZvbTrwmPd@host": "XkqZvbTrwmPd",
+        "pwd=JwhNcfYlgsBt": "JwhNcfYlgsBt",
+        "The password is qzhvmtxkbwrn. Type qzhvmtxkbwrn twice.": "qzhvmtxkbwrn",
+    }
+    docs = documents(enumerate([*leaks] * copies))
+    words = common_words(docs)
+    rows = find_secrets(docs, words).collect()
+    found = [(row.text, s.kind, row.text[s.start : s.end]) for row in rows for s in row.secrets]
+    assert ordered(found) == ordered([(text, "strong", leaks[text]) for text in leaks] * copies)
+    masked = {row.text for row in mask_secrets(docs, words).collect()}
+    assert masked == {text.replace(value, "[SECRET]", 1) for text, value in leaks.items()}
+
+
+@pytest.mark.parametrize(
+    ("value", "kinds"),
+    [
+        ("marzipan", ["guessable"]),
+        ("x7#Qm9vLx7#Qm9vL", ["strong"]),
+        ("horse", []),
+        ("ChangeMe", []),
+        ("*" * 40, []),
+    ],
+)
+def test_only_cheap_values_and_placeholders_are_left_out(value, kinds):
+    ranks = RANKS | {"changeme": 6, "marzipan": 20_000}
+    assert [finding[0] for finding in secrets_in(f"pwd={value}", ranks)] == kinds
+
+
 @pytest.mark.usefixtures("spark")
 def test_masking_hides_every_finding_and_nothing_else():
     form = prose(1, 2000) + ' 😀 token = "{}"\ufeff, pwd={}'
