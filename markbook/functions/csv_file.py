@@ -1,15 +1,19 @@
-"""Parsing whole CSV files, each under its own header.
+"""Parsing CSV files, each under its own header.
 
 Spark's CSV reader binds one schema to all files of a scan by position, so files with different
-columns would need a scan each. This step hands every file to Arrow's parser once instead.
+columns would need a scan each. This step hands every file to Arrow's parser once instead, a large
+file in blocks of whole records.
 """
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 
@@ -18,6 +22,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_HEADER, BAD_RECORD = "no_header", "bad_record"
 _BATCH_ROWS = 10_000
 
+# Records as Arrow reads them: a quote opens a quoted value only at the start of a field.
+_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\r\n]*+'
+_RECORD = rb"%b(?:,%b)*+[\r\n]++" % (_FIELD, _FIELD)
+_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+[\r\n]*+%b" % _RECORD)
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD)
+
+
+def record_blocks(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Cut a file's bytes into CSV files of about ``size`` bytes that each repeat its header.
+
+    A block grows until a record ends, so a record may be longer than ``size``.
+    """
+    header, pending, due = b"", bytearray(), size
+    for chunk in chunks:
+        pending += chunk
+        if len(pending) < due:
+            continue
+        if not header and (found := _HEADER.match(pending)):
+            header = bytes(found[0])
+            del pending[: len(header)]
+        if header and (end := _RECORDS.match(pending).end()):
+            yield header + pending[:end]
+            del pending[:end]
+        due = max(size, 2 * len(pending))
+    yield header + pending
+
+
+def replace_lines_with_blocks(
+    batches: Iterable[pa.RecordBatch], size: int
+) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: gather each ``line`` of a ``file``, given in order, into ``content``."""
+    chunks = (
+        (file.as_py(), batch["line"].filter(pc.equal(batch["file"], file)))
+        for batch in batches
+        for file in batch["file"].unique()
+    )
+    for file, own in groupby(chunks, key=lambda chunk: chunk[0]):
+        texts = (b"\n".join([*lines.to_pylist(), b""]) for _, lines in own)
+        for block in record_blocks(texts, size):
+            yield pa.record_batch({"file": [file], "content": [block]})
+
 
 def _parsed(content: pa.Buffer, columns: Sequence[str], any_of: Sequence[str]) -> pa.Table | str:
     """The records of a file, or the reason why it has none."""
@@ -47,7 +92,7 @@ def replace_content_with_records(
     """For ``mapInArrow``: the ``columns`` of each record, the file's own columns and a ``reason``.
 
     A file whose header has no column of ``any_of``, or that has a record which does not fit its
-    header, gives a single row, and only such a row has a reason.
+    header, gives a single row, and only such a row has a reason. Each block counts as a file here.
     """
     no_record = pa.table({name: pa.nulls(1, pa.string()) for name in columns})
     for batch in batches:

@@ -1,6 +1,7 @@
 """The CSV dialect of everything published, and reading it back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -9,7 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markbook.functions.csv_file import BAD_RECORD, NO_HEADER, replace_content_with_records
+from markbook.functions.csv_file import (
+    BAD_RECORD,
+    NO_HEADER,
+    replace_content_with_records,
+    replace_lines_with_blocks,
+)
 from markbook.scaling.joins import join_summary
 from markbook.scaling.scratch import measured, staged
 from markbook.schema import CLEANED_COLUMNS, CLEANED_PERFORMANCES, INT, TEXT, declare
@@ -31,6 +37,11 @@ WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BINARY_FILE_BYTES = "spark.sql.sources.binaryFile.maxLength"
+# A larger file is streamed and parsed in blocks of about this size.
+_BLOCK_BYTES = 32 << 20
+# As the size of a split and the cost of opening a file, this gives each whole file its own task.
+_UNSPLIT_BYTES = str(1 << 50)
 _TYPED = {
     field.name: field.dataType
     for field in CLEANED_PERFORMANCES
@@ -84,6 +95,16 @@ def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) ->
         return reader.load(list(paths))
 
 
+@contextmanager
+def _unsplit_files(spark: SparkSession) -> Iterator[None]:
+    """Scan each file from its start, as only that tells which line breaks are quoted."""
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", _UNSPLIT_BYTES),
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", _UNSPLIT_BYTES),
+    ):
+        yield
+
+
 @dataclass(frozen=True)
 class CheckedScan:
     """The rows of the sound files, and the ``file`` and ``reason`` of each that was skipped."""
@@ -97,7 +118,7 @@ def scan_cleaned_csv(
 ) -> CheckedScan:
     """Read the ``*.csv`` files at or below ``paths`` as text, aligning their columns by name.
 
-    Each file, of up to 2 GB, is parsed once. It is skipped whole if it has no header with a
+    Each file, of any size, is parsed once. It is skipped whole if it has no header with a
     column of ``any_of``, a record that does not fit its header, or a value that does not fit its
     column's type. ``of_file`` are further columns, as expressions over the address ``file``.
     """
@@ -107,10 +128,25 @@ def scan_cleaned_csv(
     parse = partial(replace_content_with_records, columns=CLEANED_COLUMNS, any_of=any_of)
     misfit = " OR ".join(f"{name} != '' AND {_parsed(name)} IS NULL" for name in _TYPED)
     reason = F.expr(f"if({misfit}, '{BAD_RECORD}', reason)")
-    scanned = files.selectExpr(_FILE.format(uri="_metadata.file_path"), "content")
-    described = scanned.withColumns(of_file)
-    columns = [*declare(CLEANED_COLUMNS), *described.drop("content").schema, *declare(["reason"])]
-    records = staged(described.mapInArrow(parse, StructType(columns)).withColumn("reason", reason))
+    address = _FILE.format(uri="_metadata.file_path")
+    scanned = files.selectExpr(address, "length", "content")
+
+    def records_of(contents: DataFrame) -> DataFrame:
+        described = contents.withColumns(of_file)
+        own = described.drop("content").schema
+        columns = StructType([*declare(CLEANED_COLUMNS), *own, *declare(["reason"])])
+        return staged(described.mapInArrow(parse, columns).withColumn("reason", reason))
+
+    block_bytes = min(_BLOCK_BYTES, int(spark.conf.get(_BINARY_FILE_BYTES)))
+    records = records_of(scanned.where(f"length <= {block_bytes}").drop("length"))
+    if files.where(f"length > {block_bytes}").count():
+        text = spark.read.format("text").options(**everywhere, lineSep="\n")
+        large = _load(spark, text, paths).where(f"_metadata.file_size > {block_bytes}")
+        lines = large.selectExpr(address, "binary(value) AS line")
+        gather = partial(replace_lines_with_blocks, size=block_bytes)
+        with _unsplit_files(spark):
+            streamed = records_of(lines.mapInArrow(gather, "file string, content binary"))
+        records = records.union(streamed)
     # Scans pass over files of zero bytes, so those are found in Spark's listing alone.
     blank = _listing(files).join(scanned, "file", "left_anti").select("file", F.lit(NO_HEADER))
     damaged = records.dropna(subset="reason").select("file", "reason").distinct()

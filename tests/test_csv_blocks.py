@@ -1,0 +1,56 @@
+"""Large CSV files. The damaged files here are made up for the tests."""
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from markbook.functions import csv_file
+from markbook.session import temporary_setting
+from markbook.sources.csv_format import scan_cleaned_csv
+
+FIELDS = [b"", b"x", b'5"', b'""', b'"a""\n,"', b'"\r\n\n"y"', b'"', "﻿é".encode()]
+RECORDS = st.tuples(*map(st.sampled_from, [FIELDS, [b","], FIELDS, [b"\n", b"\r\n", b"\r\r"]]))
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.sampled_from([b"a,b\n", b'\xef\xbb\xbf"x\ny",a\r\n', b"\n\nb,a\n"]),
+    st.lists(RECORDS, max_size=6),
+    st.integers(1, 20),
+)
+def test_blocks_hold_the_records_of_the_whole_file(header, records, size):
+    def parsed(contents):
+        batch = pa.record_batch({"content": contents})
+        parts = csv_file.replace_content_with_records([batch], ["a", "b"], ["a"])
+        rows = [row for part in parts for row in part.to_pylist()]
+        return {row["reason"] for row in rows} - {None} or rows
+
+    whole = header + b"".join(map(b"".join, records))
+    chunks = (whole[first : first + 3] for first in range(0, len(whole), 3))
+    assert parsed(list(csv_file.record_blocks(chunks, size))) == parsed([whole])
+
+
+def test_files_too_large_for_one_value_are_read_or_skipped_whole(spark, tmp_path):
+    rows = [(str(no), f'Hall "{no}",\r\n\nnorth') for no in range(200)]
+    rows += [("long", "line\n" * 900), ("empty", "")]
+    body = "".join('"{}",{}\r\n'.format(venue.replace('"', '""'), mark) for mark, venue in rows)
+    files = {
+        "large.csv": f"﻿venue,mark\r\n{body},last",
+        "small.csv": "mark\nsmall\n",
+        "damaged.csv": f"venue,mark\n{body}short\n",
+        "headless.csv": body,
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with (
+        temporary_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"),
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "3000"),
+        temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        scan = scan_cleaned_csv(spark, [str(tmp_path)])
+    found = sorted(map(tuple, scan.rows.select("mark", "venue").collect()))
+    assert found == sorted([*rows, ("last", None), ("small", None)])
+    assert sorted((file.rsplit("/", 1)[1], reason) for file, reason in scan.skipped.collect()) == [
+        ("damaged.csv", "bad_record"),
+        ("headless.csv", "no_header"),
+    ]
