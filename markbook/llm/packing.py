@@ -33,7 +33,8 @@ class Mixture:
     The sources in ``shares`` get theirs, and the others divide the rest in proportion to their
     tokens. So by default every sequence mirrors the corpus. When a source runs out, the others fill
     its room. The named and the ``max_queues`` largest sources have a queue of their own; any
-    further ones, and documents without a source, share one.
+    further ones, and documents without a source, share one. Each of those is spread evenly over
+    that queue by its tokens, so it keeps its proportion as closely as whole documents allow.
     """
 
     shares: Mapping[str, float] = field(default_factory=dict)
@@ -74,13 +75,10 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str | None], lis
     return [None, *own], [total - sum(own.values()), *own.values()]
 
 
-def _queued(encoded: DataFrame, sources: list[str | None]) -> DataFrame:
-    """Add each document's ``queue`` and the place of its ``first`` token there."""
-    own_queue = F.array_position(F.lit(sources[1:]).cast("array<string>"), F.col("source"))
-    block_bits = (_BLOCKS_PER_TASK * shuffle_tasks(encoded.sparkSession)).bit_length()
-    placed = encoded.withColumns(
-        {"queue": F.coalesce(own_queue, F.lit(0)), "block": F.shiftright("lot", 64 - block_bits)}
-    )
+def _lined_up(docs: DataFrame, line: str) -> DataFrame:
+    """Add each document's ``first`` token among the ``line_tokens`` of its ``line``, by lot."""
+    block_bits = (_BLOCKS_PER_TASK * shuffle_tasks(docs.sparkSession)).bit_length()
+    placed = docs.withColumn("block", F.shiftright("lot", 64 - block_bits))
 
     def tokens_ahead(*order: str, within: list[str]):
         earlier = Window.partitionBy(*within).orderBy(*order)
@@ -88,15 +86,41 @@ def _queued(encoded: DataFrame, sources: list[str | None]) -> DataFrame:
         return running - F.col("doc_tokens")
 
     blocks = (
-        placed.groupBy("queue", "block")
+        placed.groupBy(line, "block")
         .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .select("queue", "block", tokens_ahead("block", within=["queue"]).alias("block_first"))
+        .select(
+            line,
+            "block",
+            tokens_ahead("block", within=[line]).alias("block_first"),
+            F.sum("doc_tokens").over(Window.partitionBy(line)).alias("line_tokens"),
+        )
     )
-    in_block = tokens_ahead("lot", "doc_id", "source", within=["queue", "block"])
-    joined = placed.join(blocks, ["queue", "block"])
+    in_block = tokens_ahead("lot", "doc_id", "source", within=[line, "block"])
+    joined = placed.join(blocks, [line, "block"])
     return joined.withColumn("first", F.col("block_first") + in_block)
 
 
+def _interleaved(docs: DataFrame) -> DataFrame:
+    """Redraw each ``lot`` as the document's relative place among the tokens of its own source."""
+    # A random point of the document stands for it, or all one-document sources would tie.
+    point = F.shiftrightunsigned(F.xxhash64("lot"), 32) / 2**32
+    place = (F.col("first") + point * F.col("doc_tokens")) / F.col("line_tokens")
+    lot = F.shiftleft(((place - 0.5) * (2**52 - 1)).cast("bigint"), 12)
+    # In a struct, the null source joins like any other.
+    lined_up = _lined_up(docs.withColumn("origin", F.struct("source")), "origin")
+    return lined_up.withColumn("lot", lot).select(*docs.columns)
+
+
+def _queued(encoded: DataFrame, sources: list[str | None]) -> DataFrame:
+    """Add each document's ``queue`` and the place of its ``first`` token there."""
+    own_queue = F.array_position(F.lit(sources[1:]).cast("array<string>"), F.col("source"))
+    placed = encoded.withColumn("queue", F.coalesce(own_queue, F.lit(0)))
+    shared = placed.where("queue = 0")
+    if not shared.dropna(subset="source").isEmpty():
+        placed = placed.where("queue > 0").unionByName(_interleaved(shared))
+    return _lined_up(placed, "queue").drop("line_tokens")
+
+
 def pack_documents(
     docs: DataFrame,
     encoder: DocumentEncoder,

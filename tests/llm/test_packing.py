@@ -82,6 +82,25 @@ def test_each_sequence_mirrors_the_corpus_however_it_is_partitioned(spark, encod
         assert values(pack_documents(documents(ROWS).repartition(5), encoder, 200), "*") == expected
 
 
+def test_sources_that_share_a_queue_keep_their_proportions(spark, encoder):
+    sources = ["web"] * 5 + ["books"] * 3 + ["code"] * 2 + ["news", None]
+    docs = documents((no, prose(no, 1 + no % 5), "xx", sources[no % 12]) for no in range(1800))
+    packed = pack_documents(docs, encoder, 200, Mixture(max_queues=1))
+    pieces = packed.collect()
+    sequences = tokens_by_sequence(pieces)
+    longest = max(piece.doc_tokens for piece in pieces)
+    corpus, sent = sum(sequences, Counter()), Counter()
+    for sequence in sequences:
+        sent += sequence
+        for source, size in corpus.items():
+            due = sent.total() * size / corpus.total()
+            assert sent[source] == pytest.approx(due, abs=2 * longest)
+    expected = values(packed, "*")
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "37"):
+        again = pack_documents(docs.repartition(5), encoder, 200, Mixture(max_queues=1))
+        assert values(again, "*") == expected
+
+
 def test_a_set_share_holds_until_its_source_runs_out(encoder):
     packed = pack_documents(documents(ROWS), encoder, 200, Mixture({"code": 0.5, "absent": 0.1}))
     code = [sequence["code"] for sequence in tokens_by_sequence(packed.collect())]
