@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.partitioning import shuffle_tasks
+from markbook.scaling.scratch import staged
 
 # Slices per e-fold of the value: each slice spans less than one per cent.
 _SLICE_DENSITY = 128
@@ -61,6 +63,28 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Column, name: str) -
     return join_summary(keyed, ranks, [*group, "_order"], "left").drop("_order")
 
 
+def with_row_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order; rows that tie get consecutive numbers.
+
+    Each task numbers one range of the order, and a running sum over one row per task shifts the
+    ranges into place. ``rows`` is read twice and should be stored.
+    """
+    ranges = staged(
+        rows.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_range")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    so_far = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy("_range"))
+    shifts = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
+        .select("_range", (so_far - F.col("last_id")).alias("_shift"))
+    )
+    numbered = ranges.join(F.broadcast(shifts), "_range").withColumn(name, F.expr("_id + _shift"))
+    return numbered.drop("_range", "_id", "_shift")
+
+
 def value_at(value: str, position: int | str) -> Column:
     """Aggregate over `value_positions`: the value at a position from 1, or null past the end.
 
