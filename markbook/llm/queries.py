@@ -1,5 +1,7 @@
 """Ready-made runs of the operators over a data folder, with digests in place of bulky output."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,14 @@ from markbook.llm.chat_layouts import canonical_turns
 from markbook.llm.chat_template import format_chats, parsed_turns, trained_texts
 from markbook.llm.decontamination import find_contamination
 from markbook.llm.documents import read_corpus_table
+from markbook.llm.importance import draw_documents, fit_importance, weigh_documents
+from markbook.llm.infilling import fill_in_middle, restored_text
+from markbook.llm.kernels.candidates import FIXED_KINDS
 from markbook.llm.line_rules import clean_lines
 from markbook.llm.near_dedup import find_near_duplicates
 from markbook.llm.packing import pack_documents
+from markbook.llm.personal_data import find_personal_data, fit_span_model
+from markbook.llm.personal_examples import planted_examples
 from markbook.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from markbook.llm.secret_scan import FIXED_FORMS, common_words, find_secrets
 from markbook.llm.sentence_dedup import remove_repeated_spans
@@ -122,27 +129,59 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data_dir))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of those in fixed forms."""
+def _span_digests(findings: Column, fixed: Column, kinds: Iterable[str]) -> list[Column]:
+    """The number of ``fixed`` findings of each kind and their digest, and a list of all."""
 
-    def listed(findings: Column) -> Column:
-        entries = F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:
-        count = count_where(F.col("secrets.kind"), lambda found: found == kind)
+        count = count_where(fixed["kind"], lambda found: found == kind)
         return count.cast("bigint").alias(f"n_{kind}")
 
-    docs = _texts(spark, data_dir)
-    fixed = F.filter("secrets", lambda finding: finding["kind"].isin(*FIXED_FORMS))
-    return find_secrets(docs, common_words(docs)).select(
+    digest = F.sha2(listed(fixed), 256).alias("base_sha256")
+    return [*map(counted, kinds), digest, listed(findings).alias("spans")]
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those in fixed forms."""
+    docs, findings = _texts(spark, data_dir), F.col("secrets")
+    fixed = F.filter(findings, lambda finding: finding["kind"].isin(*FIXED_FORMS))
+    scanned = find_secrets(docs, common_words(docs))
+    return scanned.select("doc_id", *_span_digests(findings, fixed, FIXED_FORMS))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the fixed forms."""
+    docs, findings = _texts(spark, data_dir), F.col("personal_data")
+    fixed = F.filter(findings, lambda finding: finding["probability"].isNull())
+    scanned = find_personal_data(docs, fit_span_model(planted_examples(docs)))
+    return scanned.select("doc_id", *_span_digests(findings, fixed, FIXED_KINDS))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document cut for fill-in-the-middle training, and the text restored from its output."""
+    output = F.col("output")
+    return fill_in_middle(_texts(spark, data_dir)).select(
         "doc_id",
-        *map(counted, FIXED_FORMS),
-        F.sha2(listed(fixed), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored_text(output, F.col("form")), 256).alias("restored_sha256"),
     )
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in the tenth that is drawn."""
+    docs = _texts(spark, data_dir)
+    model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    ranked = draw_documents(weigh_documents(docs, model).drop("text"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records, and describe each conversation by what its text gives back."""
     formatted = F.col("formatted")

@@ -2,7 +2,10 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
+from math import floor, log
+from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -111,3 +114,78 @@ def fixed_secrets(text) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda finding: finding[1])
+
+
+def _draws(seed: int, doc_id: int | None) -> list[int]:
+    digest = sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    return [int(digest[first : first + 8], 16) for first in range(0, 32, 8)]
+
+
+def infilled(doc_id, text) -> tuple:
+    """The units, form, prefix and middle lengths, and output of a document."""
+    text = text or ""
+    units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
+    first, second, whether, which = _draws(1, doc_id)
+    if not text or re.search("<[PSM]>", text) or whether % 100 >= 90:
+        return len(units), "plain", None, None, text
+    low, high = sorted([first % (len(units) + 1), second % (len(units) + 1)])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if which % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def ngrams(text, max_words) -> list[bytes]:
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text))
+    return [
+        " ".join(words[first : first + size]).encode()
+        for size in range(1, max_words + 1)
+        for first in range(len(words) - size + 1)
+    ]
+
+
+def importance_ranks(rows, targets, max_words=1, buckets=10_000, percent=10) -> list[tuple]:
+    """The id, number of features, weight, score and rank of each document."""
+
+    def hashed(text):
+        return [crc32(ngram) % buckets for ngram in ngrams(text, max_words)]
+
+    raw = Counter(bucket for _, text in rows for bucket in hashed(text))
+    wanted = Counter(bucket for text in targets for bucket in hashed(text))
+    raw_total, wanted_total = raw.total() + buckets, wanted.total() + buckets
+    gains = {
+        bucket: floor(1000 * log((wanted[bucket] + 1) * raw_total / ((count + 1) * wanted_total)))
+        for bucket, count in raw.items()
+    }
+    scored = []
+    for doc_id, text in rows:
+        weight = sum(map(gains.get, hashed(text)))
+        noise = floor(-1000 * log(-log((_draws(2024, doc_id)[0] + 0.5) / 2**32)))
+        is_short = len(ngrams(text, 1)) < 20
+        scored.append((is_short, doc_id, len(hashed(text)), weight, weight + noise))
+    scored.sort(key=lambda row: (row[0], -row[4], row[1] is None, row[1]))
+    drawn = percent * sum(not row[0] for row in scored) // 100
+    return [(*row[1:], rank if rank <= drawn else None) for rank, row in enumerate(scored, start=1)]
+
+
+def fixed_personal_data(text) -> list[tuple[str, int, int]]:
+    def digits(value):
+        return [int(sign) for sign in value if sign in "0123456789"]
+
+    def passes_luhn(value):
+        weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+        return sum(one - 9 if one > 9 else one for one in weighted) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and passes_luhn(v)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (form, holds) in forms.items()
+        for match in re.finditer(form, text or "")
+        if holds(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])

@@ -16,7 +16,8 @@ _SYLLABLES = "ka lo mi ne su ta ri ö ben dor fé gul".split()
 # Names that the operators use for their own working and result columns.
 _CLASHING_NAMES = """
     row doc words matches places score kept n_words n_hit sentences removed secrets size node label
-    start end ids queue statistics _shard count N_REMOVED n_sentences
+    start end ids queue statistics _shard count N_REMOVED n_sentences draws cuts form output
+    measures weight rank findings _range _id
 """.split()
 
 
