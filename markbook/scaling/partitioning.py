@@ -4,11 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from markbook.scaling.evaluation import compile_apart
-
-_SAMPLED_KEYS_PER_TASK = 60
 
 
 def shuffle_tasks(spark: SparkSession, per_core: int = 1) -> int:
@@ -32,41 +27,19 @@ def clustered_by(rows: DataFrame, keys: Sequence[str], shard: Column) -> DataFra
     return rows.repartitionById(tasks, F.pmod(F.hash(*keys), F.lit(tasks)) + shard)
 
 
-def _range_bounds(keyed: DataFrame, tasks: int) -> Column:
-    """A sorted literal of at most ``tasks - 1`` values of ``_key`` that divide the rows evenly."""
-    share = min(1.0, _SAMPLED_KEYS_PER_TASK * tasks / max(keyed.count(), 1))
-    picked = f"transform(sequence(1, {tasks}), n -> get(keys, int(size(keys) / {tasks} * n)))"
-    (bounds,) = (
-        keyed.select("_key")
-        .sample(share, seed=0)
-        .agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-        .selectExpr(f"to_json(array_compact({picked}))")
-        .first()
-    )
-    return F.from_json(F.lit(bounds), ArrayType(keyed.schema["_key"].dataType))
-
-
 def sorted_ranges(
     rows: DataFrame, group: Sequence[str], order: Column, tasks_per_core: int = 1
 ) -> DataFrame:
     """Sort by ``group`` and then ``order``, nulls last; a large group fills consecutive tasks.
 
-    Spark's own range sort computes all columns twice to sample them. Here the sample computes
-    only those of the key. Rows that tie are told apart by the task they came from, which spreads
-    even a mass of identical rows and, unlike a random number, is the same when a task is retried.
+    Spark reads the rows once more to sample them, so they should be stored. Rows that tie are told
+    apart by the task they came from, which spreads even a mass of identical rows and, unlike a
+    random number, is the same when a task is retried.
     """
-    tasks = shuffle_tasks(rows.sparkSession, tasks_per_core)
-    key = F.struct(*group, F.isnull("_order").alias("_last"), "_order", "_came_from")
-    marked = rows.withColumns({"_order": order, "_came_from": F.spark_partition_id()})
-    keyed = compile_apart(marked).withColumns({"_key": key, "_task": F.lit(0)})
-    bounds = _range_bounds(keyed, tasks)
-    for bit in reversed(range((tasks - 1).bit_length())):
-        further = F.col("_task") + (1 << bit)
-        is_beyond = F.col("_key") >= F.get(bounds, further - 1)
-        keyed = keyed.withColumn("_task", F.when(is_beyond, further).otherwise(F.col("_task")))
+    key = [*group, F.asc_nulls_last("_order")]
     return (
-        keyed.drop("_key", "_came_from")
-        .repartitionById(tasks, F.col("_task"))
-        .sortWithinPartitions(*group, F.asc_nulls_last("_order"))
-        .drop("_order", "_task")
+        rows.withColumns({"_order": order, "_came_from": F.spark_partition_id()})
+        .repartitionByRange(shuffle_tasks(rows.sparkSession, tasks_per_core), *key, "_came_from")
+        .sortWithinPartitions(*key)
+        .drop("_order", "_came_from")
     )

@@ -72,6 +72,13 @@ def test_summary_join_equals_a_plain_join(how):
     assert_same_rows(joined, joins.join_on(rows, summary, ["key"], how))
 
 
+def test_row_numbers_run_through_all_tasks_and_through_ties():
+    pairs = skewed_pairs([1.0, 2.0, 3.0])
+    numbered = ranking.with_row_number(keyed(pairs), [F.desc("value")], "number")
+    expected = enumerate(sorted((value for _, value in pairs), reverse=True), start=1)
+    assert_same_rows(numbered.select("number", "value"), expected)
+
+
 def test_copies_of_one_row_do_not_gather_in_one_task(spark):
     rows = spark.range(0, 9000, 1, 16).selectExpr("if(id % 2 = 0, -1, id) AS key")
     with (
