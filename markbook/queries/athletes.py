@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.analytics import careers, identity, rivalry, scouting, strength
+from markbook.analytics import birthdays, careers, finals, identity, rivalry, scouting, strength
 from markbook.queries.inputs import Inputs
 
 
@@ -74,3 +74,13 @@ def comparable_athletes(spark: SparkSession, data_dir: str, matches: int = 5) ->
 def event_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which events athletes combine, and the factor between their marks."""
     return scouting.event_conversions(Inputs(spark, data_dir).valid(countries=False))
+
+
+def medal_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each season's eight best athletes their chances of a win and of a medal in a final."""
+    return finals.medal_chances(Inputs(spark, data_dir).valid(countries=False))
+
+
+def relative_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether athletes born early in the year are listed more often and score higher."""
+    return birthdays.relative_age_effect(Inputs(spark, data_dir).valid(countries=False))

@@ -48,3 +48,30 @@ def test_comparable_athletes_are_as_near_as_brute_force_finds():
     assert_same_rows(((row.competitor, row.distance) for row in found), expected)
     assert len({(row.competitor, row.match_name) for row in found}) == len(found)
     assert {row.match_name: row.later_best for row in found if row.later_best} == {"First": 1111}
+
+
+def test_conversions_between_three_events_worked_out_by_hand():
+    marks = {
+        ("A", 2023): {"100": ["10", "12"], "200": ["20"], "400": ["50"]},
+        ("A", 2024): {"100": ["10"], "200": ["25"]},
+        ("B", 2024): {"100": ["11"]},
+    }
+    rows = [
+        {"competitor": name, "dob": None, "date": f"1 JUN {year}", "discipline": slug, "mark": mark}
+        for (name, year), events in marks.items()
+        for slug, own in events.items()
+        for mark in own
+    ]
+    aided = rows[-1] | {"discipline": "200", "wind": "+2.5"}
+    conversions = scouting.event_conversions(valid_rows(*rows, aided))
+    assert_same_rows(
+        conversions.drop("sex", "type", "other_type"),
+        [
+            ("100", "200", 2, 1, 2 / 3, 2.25),
+            ("200", "100", 2, 1, 1.0, 0.45),
+            ("100", "400", 1, 1, 1 / 3, 5.0),
+            ("400", "100", 1, 1, 1.0, 0.2),
+            ("200", "400", 1, 1, 0.5, 2.5),
+            ("400", "200", 1, 1, 1.0, 0.4),
+        ],
+    )
