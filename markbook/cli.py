@@ -10,12 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics.performances import valid_performances
 from markbook.functions.disciplines import BUILT_IN_ALIASES
-from markbook.plans import cleaning, fetching, ingest, linking, maintenance, publishing, runs
-from markbook.plans.archive import archive_superseded, page_store
+from markbook.plans import (
+    cleaning,
+    deliveries,
+    fetching,
+    importing,
+    ingest,
+    linking,
+    maintenance,
+    packaging,
+    publishing,
+    runs,
+    updating,
+)
+from markbook.plans.archive import archive_superseded
 from markbook.plans.backfill import Backfill
 from markbook.plans.history import ListingHistory
 from markbook.plans.warehouse import Warehouse, save
 from markbook.queries.inputs import Inputs
+from markbook.scaling.partitioning import spread
 from markbook.scope import ALL_TIME, BOTH, MODES, SEASONS, Scope
 from markbook.session import build_session
 from markbook.sources.configuration import OPTIONS_FILE, extended_aliases
@@ -49,6 +62,16 @@ class _Call:
     scope: Scope
     arguments: argparse.Namespace
 
+    def pages(self, archived_too: bool = False) -> DataFrame:
+        """The ``result_pages`` table, or with ``--from-store`` the warehouse's own pages."""
+        if not self.arguments.from_store:
+            return self.inputs.pages()
+        warehouse = self.warehouse
+        return spread(deliveries.all_pages(warehouse) if archived_too else warehouse.pages.read())
+
+    def folder(self, path: str) -> Folder:
+        return Folder(self.warehouse.spark, path)
+
     def countries(self) -> DataFrame:
         return self.inputs.countries(self.arguments.options_file)
 
@@ -66,9 +89,21 @@ def _load(call: _Call) -> DataFrame:
     return ingest.upsert_lists(call.warehouse, call.scope.restrict(call.inputs.raw()))
 
 
+def _add_pages(call: _Call) -> None:
+    """add the new pages of the result_pages table to the page store"""
+    deliveries.add_pages(call.warehouse, call.scope.restrict(call.inputs.table("result_pages")))
+
+
+def _deliver(call: _Call) -> DataFrame:
+    """add-pages, then extract, clean, publish and archive what they touch"""
+    pages = call.scope.restrict(call.inputs.table("result_pages"))
+    log = deliveries.take_delivery(call.warehouse, pages, call.countries(), call.aliases())
+    return log.orderBy(log.delivery.desc(), "mode", "list_year")
+
+
 def _extract(call: _Call) -> None:
     """turn stored pages into lists in the raw store"""
-    ingest.extract_lists(call.warehouse, call.inputs.pages(), call.scope)
+    ingest.extract_lists(call.warehouse, call.pages(), call.scope)
 
 
 def _clean(call: _Call) -> None:
@@ -84,13 +119,12 @@ def _publish(call: _Call) -> None:
 
 def _run(call: _Call) -> None:
     """extract, clean and publish"""
-    pages = call.inputs.pages()
-    runs.run_end_to_end(call.warehouse, pages, call.countries(), call.scope, call.aliases())
+    runs.run_end_to_end(call.warehouse, call.pages(), call.countries(), call.scope, call.aliases())
 
 
 def _refresh(call: _Call) -> None:
     """update one season, by default the current one, and republish all years"""
-    pages, as_of, year = call.inputs.pages(), call.arguments.as_of, call.scope.year
+    pages, as_of, year = call.pages(), call.arguments.as_of, call.scope.year
     runs.refresh_season(call.warehouse, pages, call.countries(), as_of, year, call.aliases())
 
 
@@ -108,6 +142,16 @@ def _split(call: _Call) -> None:
             save(manifest, call.warehouse.reports / f"splits/{mode}")
 
 
+def _update(call: _Call) -> DataFrame:
+    """rewrite those combined and split outputs that the yearly datasets have changed"""
+    return updating.update_release(call.warehouse).where("action != 'unchanged'")
+
+
+def _package(call: _Call) -> DataFrame:
+    """write each dataset as one verified CSV file to --delivery-dir"""
+    return packaging.package_release(call.warehouse, call.folder(call.arguments.delivery_dir))
+
+
 def _inventory(call: _Call) -> DataFrame:
     """report the size and row count of every dataset"""
     return publishing.take_inventory(call.warehouse.datasets, call.warehouse.live)
@@ -136,6 +180,13 @@ def _load_cleaned(call: _Call) -> None:
     cleaning.import_cleaned(warehouse, cleaning.load_cleaned_tree(warehouse, tree), call.scope)
 
 
+def _import(call: _Call) -> DataFrame:
+    """replace the years found in --cleaned-dir in the cleaned store; report misfit cells"""
+    tree = call.folder(call.arguments.cleaned_dir)
+    summary = importing.import_cleaned_files(call.warehouse, tree, call.scope)
+    return summary.where("rejected_cells > 0")
+
+
 def _clean_export(call: _Call) -> None:
     """clean the exported raw lists, or those in --upload-dir, into CSV groups"""
     folder, warehouse = call.arguments.upload_dir, call.warehouse
@@ -156,9 +207,13 @@ def _adopt(call: _Call) -> DataFrame:
 
 def _archive(call: _Call) -> DataFrame:
     """move superseded fetches from the warehouse's page store to its archive"""
-    root = call.warehouse.root
-    pages = archive_superseded(page_store(root / "pages"), page_store(root / "page_archive"))
-    return pages.groupBy("status").count()
+    return archive_superseded(call.warehouse).groupBy("status").count()
+
+
+def _compact(call: _Call) -> None:
+    """fold what was appended to the raw store and to the stream's page log"""
+    call.warehouse.raw.compact()
+    ListIngest(call.warehouse).log.compact()
 
 
 def _link(call: _Call) -> None:
@@ -178,7 +233,7 @@ def _follow(call: _Call) -> None:
 
 def _queue(call: _Call) -> DataFrame:
     """register finished seasons and list what must be fetched next"""
-    pages, catalog, as_of = call.inputs.pages(), call.catalog(), call.arguments.as_of
+    pages, catalog, as_of = call.pages(archived_too=True), call.catalog(), call.arguments.as_of
     fetching.register_completed_seasons(call.warehouse, pages, catalog, as_of)
     return fetching.queue_due_lists(call.warehouse, call.inputs.requests(), pages, catalog, as_of)
 
@@ -187,7 +242,7 @@ def _backfill(call: _Call) -> DataFrame:
     """load the requested past seasons, committing year by year"""
     backfill = Backfill(call.warehouse, call.arguments.as_of)
     backfill.enqueue(call.inputs.requests(), call.catalog())
-    backfill.work_year_by_year(call.inputs.pages())
+    backfill.work_year_by_year(call.pages(archived_too=True))
     return backfill.status().groupBy("list_year", "status").count().orderBy("list_year", "status")
 
 
@@ -198,7 +253,7 @@ def _finish(call: _Call) -> None:
 
 def _reset(call: _Call) -> DataFrame:
     """reopen the season of --year and rebuild its raw lists from the pages"""
-    return maintenance.reset_season(call.warehouse, call.inputs.pages(), call.scope.year)
+    return maintenance.reset_season(call.warehouse, call.pages(), call.scope.year)
 
 
 def _regroup(call: _Call) -> DataFrame:
@@ -213,7 +268,7 @@ def _relabel(call: _Call) -> DataFrame:
 
 def _history(call: _Call) -> None:
     """merge new fetches into the history of each list"""
-    ListingHistory(call.warehouse).merge(call.scope.restrict(call.inputs.pages()))
+    ListingHistory(call.warehouse).merge(call.scope.restrict(call.pages(archived_too=True)))
 
 
 def _results(call: _Call) -> None:
@@ -224,17 +279,22 @@ def _results(call: _Call) -> None:
 
 JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "run": _run,
+    "deliver": _deliver,
+    "add-pages": _add_pages,
     "extract": _extract,
     "clean": _clean,
     "publish": _publish,
     "combine": _combine,
     "split": _split,
+    "update": _update,
+    "package": _package,
     "inventory": _inventory,
     "refresh": _refresh,
     "load": _load,
     "export": _export,
     "clean-uploads": _clean_uploads,
     "load-cleaned": _load_cleaned,
+    "import": _import,
     "clean-export": _clean_export,
     "publish-tree": _publish_tree,
     "adopt": _adopt,
@@ -248,6 +308,7 @@ JOBS: dict[str, Callable[[_Call], DataFrame | None]] = {
     "results": _results,
     "link": _link,
     "archive": _archive,
+    "compact": _compact,
     "follow": _follow,
 }
 
@@ -269,17 +330,21 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--config-dir", help="a folder of JSON files to use instead of the config_files table")
     add("--options-file", default=OPTIONS_FILE, help="the document with disciplines and countries")
     add("--extra-aliases", action="store_true", help="also apply the extra_aliases table")
+    add("--from-store", action="store_true", help="read pages from the warehouse's page store")
     add("--upload-dir", help="a folder of raw CSV lists")
     add("--cleaned-dir", help="a folder with cleaned CSV files in seasons/<year> and all-time")
     add("--dataset-dir", help="a folder of datasets to use instead of the warehouse's own")
+    add("--delivery-dir", help="the folder that receives one CSV file per dataset")
     add("--stream", choices=STREAMS, help="the streaming job to run")
     add("--landing-dir", help="the folder in which new Parquet files arrive")
     add("--every", help="keep following at this interval, such as '5 minutes'")
     arguments = parser.parse_args(argv)
     if arguments.job == "follow" and not (arguments.stream and arguments.landing_dir):
         parser.error("follow needs --stream and --landing-dir")
-    if arguments.job in ("load-cleaned", "publish-tree") and not arguments.cleaned_dir:
+    if arguments.job in ("load-cleaned", "import", "publish-tree") and not arguments.cleaned_dir:
         parser.error(f"{arguments.job} needs --cleaned-dir")
+    if arguments.job == "package" and not arguments.delivery_dir:
+        parser.error("package needs --delivery-dir")
     if arguments.job == "reset" and arguments.year is None:
         parser.error("reset needs --year")
     return arguments

@@ -1,10 +1,12 @@
-"""Expressions that take apart CSV files held whole in a text column.
+"""Expressions that take CSV text apart and put it together.
 
 A field that starts with a double quote is quoted and doubles its inner quotes; other quotes and
 backslashes are ordinary. Records end at LF or CRLF outside quotes. All quantifiers are possessive,
 so matching takes linear time and constant stack whatever the text holds.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _UNFINISHED_RECORD = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_ENDS_OUTSIDE = rf'(?:[^"]++|(?<=[^,])"|"{_INSIDE_QUOTES}")*+\z'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 
 
@@ -25,13 +28,40 @@ def ends_inside_quotes(record: Column) -> Column:
     return record.rlike(_UNFINISHED_RECORD)
 
 
+def quotes_open_after(line: Column, open_before: bool) -> Column:
+    """Tell whether a line ends inside quotes, given whether it begins inside them."""
+    closing = f'{_INSIDE_QUOTES}"' if open_before else ""
+    return ~line.rlike(rf"\A{closing}{_ENDS_OUTSIDE}")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted; see `field_value`."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for, or null if it is empty."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """The text that a field stands for, or null if it is empty."""
+    return F.when(~field.isin("", '""'), _unquoted(field))
+
+
+def field_text(field: Column) -> Column:
+    """Like `field_value`, but a pair of quotes stands for the empty text."""
+    return F.when(field != "", _unquoted(field))
+
+
+def csv_field(name: str) -> Column:
+    """Undo `field_text` for a text column, quoting only what needs it."""
+    quoted = f"""concat('"', replace(`{name}`, '"', '""'), '"')"""
+    needs_quotes = rf"""`{name}` = '' OR `{name}` RLIKE '[",\r\n]'"""
+    return F.expr(f"if({needs_quotes}, {quoted}, nvl(`{name}`, ''))")
+
+
+def csv_record(columns: Iterable[str]) -> Column:
+    """The record that holds these text columns, without a line break at its end."""
+    return F.concat_ws(",", *map(csv_field, columns))

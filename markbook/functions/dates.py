@@ -21,6 +21,12 @@ def parse_date(text: Column) -> Column:
     return usual.when(text.rlike(_PRINTED_DATE), any_spelling)
 
 
+def parse_iso_date(text: Column) -> Column:
+    """Read a whole date such as ``1999-05-04``, also with midnight after it; else null."""
+    is_whole = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]00:00:00)?\z")
+    return F.when(is_whole, text.try_cast("date"))
+
+
 def age_on(date: Column, dob: Column) -> Column:
     """Whole years of 365 days from birth to ``date``, negative if the birth comes later."""
     return F.floor(F.datediff(date, dob) / DAYS_PER_YEAR).cast("int")

@@ -10,6 +10,7 @@ from markbook.scope import SEASONS
 # Names of the published datasets.
 YEARLY_ENDING = "_track_field_performances.csv"
 COMBINED_DATASET = "combined_track_field_performances_{min_year}_{max_year}.csv"
+COMBINED_PATTERN = COMBINED_DATASET.format(min_year="(-?[0-9]+)", max_year="(-?[0-9]+)")
 ALL_TIME_DATASET = "top_track_field_performances_all_time.csv"
 
 # Addresses of list pages on a results site.
@@ -48,9 +49,9 @@ def _with_year_if_season(template: str, **values: Column) -> Column:
     return _by_mode(fill("{list_year}_" + template, **values), fill(template, **values))
 
 
-def list_folder() -> Column:
-    """The folder of a raw list below the root of its source."""
-    return _by_mode(fill("{mode}/{list_year}/{sex}"), fill("{mode}/{sex}"))
+def list_folder(**values: Column) -> Column:
+    """The folder of a raw list below the root of its source; see `fill` for ``values``."""
+    return _by_mode(fill("{mode}/{list_year}/{sex}", **values), fill("{mode}/{sex}", **values))
 
 
 def list_file_name() -> Column:

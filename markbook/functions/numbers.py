@@ -63,6 +63,12 @@ def to_whole(text: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
+def to_mark_number(text: Column) -> Column:
+    """Read a mark that was parsed before: a number, or ``inf`` for a junk mark; else null."""
+    is_junk = F.lower(text).isin("inf", "+inf", "infinity")
+    return F.when(is_junk, JUNK_MARK).otherwise(to_number(text))
+
+
 def parse_mark(mark: Column) -> Column:
     """Convert a mark to seconds, metres or points.
 

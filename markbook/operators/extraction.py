@@ -7,12 +7,12 @@ so neither a long list nor a list that was fetched very often gathers in one tas
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from markbook.functions.html_table import replace_html_with_rows
-from markbook.scaling.joins import join_summary
+from markbook.scaling.joins import join_on, join_summary
 from markbook.scaling.scratch import materialize, staged
 from markbook.schema import ATTEMPT_KEY, LIST_KEY, RAW_PERFORMANCES, TEXT
 
@@ -50,12 +50,13 @@ def table_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, *more: str) -> DataFrame:
     """Replace each page's HTML with ``results`` (its rows of full length) and ``usable_rows``.
 
     ``ends_list`` marks a fetched page without any table row; one with only short rows goes on.
+    ``more`` names further columns to keep.
     """
-    keep = [*ATTEMPT_KEY, "page", "ok", "stored_at"]
+    keep = [*ATTEMPT_KEY, "page", "ok", "stored_at", *more]
     return (
         with_table_rows(pages, keep)
         .selectExpr(
@@ -132,6 +133,28 @@ def attempts_in_force(attempts: DataFrame) -> DataFrame:
     )
 
 
+def changed_lists(parsed: DataFrame, attempts: DataFrame, is_new: Column) -> DataFrame:
+    """The lists whose rows the new ones of their pages may have changed.
+
+    Each has the ``fetched_at`` and ``end_page`` of its attempt in force, or nulls if it has lost
+    it. More pages never make an attempt incomplete; at most they end it before its rows. So only a
+    complete attempt that has rows on some page and is not superseded can have made a difference.
+    """
+    is_touched = (F.bool_or(is_new) & F.expr("bool_or(usable_rows > 0)")).alias("is_touched")
+    touched = parsed.groupBy(*ATTEMPT_KEY).agg(is_touched)
+    return (
+        join_on(attempts.where("complete"), touched, ATTEMPT_KEY)
+        .groupBy(*LIST_KEY)
+        .agg(
+            F.expr("max(if(usable_rows > 0, fetched_at, NULL)) AS in_force_since"),
+            F.expr("max_by(end_page, if(usable_rows > 0, fetched_at, NULL)) AS end_page"),
+            F.expr("max(if(is_touched, fetched_at, NULL)) AS touched_at"),
+        )
+        .where("touched_at >= coalesce(in_force_since, touched_at)")
+        .selectExpr(*LIST_KEY, "in_force_since AS fetched_at", "end_page")
+    )
+
+
 def snapshot_overview(attempts: DataFrame) -> DataFrame:
     """Each list's attempt in force, with the number of all attempts and of the newer ones."""
     in_force = attempts_in_force(attempts)

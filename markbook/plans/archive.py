@@ -4,47 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.extraction import attempts_in_force, attempts_of
+from markbook.plans.warehouse import Warehouse
 from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import materialize, staging_area
-from markbook.schema import ATTEMPT_KEY, LIST_KEY, RESULT_PAGES
-from markbook.sources.folder import Folder
-from markbook.sources.stores import KeyedStore
+from markbook.scaling.scratch import materialize, measured, staging_area
+from markbook.schema import ATTEMPT_KEY, LIST_KEY
 from markbook.sources.tables import no_rows
 
 
-def page_store(folder: Folder) -> KeyedStore:
-    """A table of fetched pages in which an attempt is replaced or removed whole."""
-    return KeyedStore(folder, RESULT_PAGES, ATTEMPT_KEY)
+def _with_time_in_force(pages: DataFrame, in_force: DataFrame) -> DataFrame:
+    since = in_force.selectExpr(*LIST_KEY, "fetched_at AS in_force_since")
+    return join_summary(pages, since, LIST_KEY, "left")
 
 
-def _move(pages: DataFrame, store: KeyedStore, archive: KeyedStore) -> None:
-    """Add whole attempts to the archive, beside their pages that came earlier, then remove them."""
-    attempts = materialize(pages.select(*ATTEMPT_KEY).distinct())
-    archived_before = archive.lookup(attempts).join(pages.select("page_id"), "page_id", "left_anti")
-    archive.replace(pages.unionByName(archived_before))
-    store.replace(no_rows(pages.sparkSession, RESULT_PAGES), withdrawn=attempts)
+def move_superseded(warehouse: Warehouse, pages: DataFrame, in_force: DataFrame) -> None:
+    """Archive those of the store's ``pages`` that are older than their list's attempt in force.
+
+    Pages leave the store only after they are archived, and are archived once per ``page_id``: a
+    stopped run can be repeated, and a run with nothing to move writes nothing.
+    """
+    store, archive = warehouse.pages, warehouse.page_archive
+    with staging_area(warehouse.spark) as stage:
+        older = _with_time_in_force(pages, in_force).where("fetched_at < in_force_since")
+        superseded = stage(older.drop("in_force_since"))
+        attempts, (count,) = measured(superseded.select(*ATTEMPT_KEY).distinct(), "count(*)")
+        if count:
+            archived = materialize(archive.lookup(attempts).select("page_id"))
+            archive.add(superseded.join(archived, "page_id", "left_anti"))
+            store.replace(no_rows(warehouse.spark, store.schema), withdrawn=attempts)
 
 
-def archive_superseded(store: KeyedStore, archive: KeyedStore) -> DataFrame:
-    """Move the attempts that are older than their list's attempt in force, and list all pages.
+def archive_superseded(warehouse: Warehouse) -> DataFrame:
+    """`move_superseded` for the whole page store; returns a list of all pages.
 
     Newer attempts stay, as late pages may still complete them, so every list is extracted as
-    before. Pages leave the store only after they are archived, and are archived once per
-    ``page_id``: a stopped run can be repeated, and a run with nothing to move writes nothing.
-    A page's ``status`` is ``in_force``, ``kept`` or ``archived``.
+    before. A page's ``status`` is ``in_force``, ``kept`` or ``archived``.
     """
+    store, archive = warehouse.pages, warehouse.page_archive
     store.recover()
     archive.recover()
-    chosen = attempts_in_force(attempts_of(store.read()))
-    in_force = materialize(chosen.selectExpr(*LIST_KEY, "fetched_at AS in_force_since"))
-    with staging_area(store.folder.spark) as stage:
-        dated = join_summary(store.read(), in_force, LIST_KEY)
-        superseded = stage(dated.where("fetched_at < in_force_since").drop("in_force_since"))
-        if not superseded.isEmpty():
-            _move(superseded, store, archive)
+    in_force = materialize(attempts_in_force(attempts_of(store.read())))
+    move_superseded(warehouse, store.read(), in_force)
 
     status = F.expr("if(fetched_at = in_force_since, 'in_force', 'kept')")
-    stored = join_summary(store.read(), in_force, LIST_KEY, "left").withColumn("status", status)
+    stored = _with_time_in_force(store.read(), in_force).withColumn("status", status)
     archived = archive.read().withColumn("status", F.lit("archived"))
     return archived.unionByName(stored.drop("in_force_since")).selectExpr(
         "page_id", *ATTEMPT_KEY, "page", "status", "bigint(octet_length(html)) AS html_bytes"

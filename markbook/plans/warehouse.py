@@ -7,6 +7,7 @@
     cleaned/             cleaned rows by discipline group, best mark first
     datasets/seasons/    yearly and combined CSV datasets, and their splits
     datasets/all-time/   the all-time CSV dataset and its splits
+    datasets/retired/    outputs that an update has taken out of the release
     live/                the yearly and all-time datasets that streams append to; each counts
                          unless a dataset of its name has been published
     exports/             CSV per raw list, per discipline group and per year
@@ -18,8 +19,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.scaling.scratch import scratch_folder
-from markbook.schema import BACKFILL_QUEUE, LIST_KEY, RAW_PERFORMANCES
+from markbook.schema import ATTEMPT_KEY, BACKFILL_QUEUE, LIST_KEY, RAW_PERFORMANCES, STORED_PAGES
+from markbook.sources.cleaned_files import CheckedScan
 from markbook.sources.folder import Folder
+from markbook.sources.layers import VersionedStore
 from markbook.sources.registry import SeasonRegistry
 from markbook.sources.stores import CleanedStore, KeyedStore
 
@@ -35,7 +38,9 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
-        self.raw = KeyedStore(self.root / "raw", RAW_PERFORMANCES, LIST_KEY)
+        self.pages = KeyedStore(self.root / "pages", STORED_PAGES, ATTEMPT_KEY)
+        self.page_archive = KeyedStore(self.root / "page_archive", STORED_PAGES, ATTEMPT_KEY)
+        self.raw = VersionedStore(self.root / "raw", RAW_PERFORMANCES, LIST_KEY)
         self.cleaned = CleanedStore(self.root / "cleaned")
         self.datasets = Folder(spark, dataset_dir) if dataset_dir else self.root / "datasets"
         self.live = self.root / "live"
@@ -46,6 +51,11 @@ class Warehouse:
         self.backfill_queue = KeyedStore(self.state / "backfill_queue", BACKFILL_QUEUE, LIST_KEY)
         self.finished_seasons = SeasonRegistry(self.state / "finished_seasons")
 
+    def report_losses(self, scan: CheckedScan) -> DataFrame:
+        """Store a scan's ``damaged_files`` and ``rejected_cells``, and return the latter."""
+        save(scan.skipped, self.reports / "damaged_files")
+        return save(scan.rejected, self.reports / "rejected_cells")
+
 
 def save(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace a Parquet table with ``rows`` and return it as stored."""

@@ -1,13 +1,19 @@
 """Queries that build a store from an input table, correct it, and report what changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from markbook.plans import maintenance
-from markbook.plans.archive import archive_superseded, page_store
+from markbook.plans import deliveries, maintenance
+from markbook.plans.archive import archive_superseded
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import DEFAULT_AS_OF, EDITED_OPTIONS_FILE, Inputs
 from markbook.sources.configuration import extended_aliases
 
+# The first day and the exclusive end of the arrivals in each delivery. They overlap by a month.
+DELIVERY_PERIODS = ((None, "2025-10-01"), ("2025-09-01", "2026-04-01"), ("2026-03-01", None))
+
 
 def reset_season(
     spark: SparkSession,
@@ -45,7 +51,23 @@ def archive_superseded_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the pages, move those of superseded fetches to an archive, and tell where each is."""
-    root = Warehouse(spark, output_dir).root
-    store = page_store(root / "pages")
-    store.overwrite(Inputs(spark, data_dir).table("result_pages"))
-    return archive_superseded(store, page_store(root / "page_archive"))
+    warehouse = Warehouse(spark, output_dir)
+    deliveries.add_pages(warehouse, Inputs(spark, data_dir).table("result_pages"))
+    return archive_superseded(warehouse)
+
+
+def run_page_store(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[tuple[str | None, str | None]] = DELIVERY_PERIODS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Deliver the pages of each period to one page store, run all stages, and give the log."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    countries = inputs.countries()
+    for first, end in periods:
+        pages = inputs.table("result_pages")
+        pages = pages.where(F.col("stored_at") >= first) if first else pages
+        pages = pages.where(F.col("stored_at") < end) if end else pages
+        deliveries.take_delivery(warehouse, pages, countries)
+    return deliveries.run_log(warehouse)

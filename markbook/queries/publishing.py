@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import datasets, releases
-from markbook.plans import linking, publishing, runs
+from markbook.plans import linking, packaging, publishing, runs, updating
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import DEFAULT_AS_OF, Inputs
 from markbook.scope import BOTH, SEASONS, Scope
+from markbook.sources.folder import Folder
 
 
 def build_season_datasets(
@@ -89,6 +90,35 @@ def refresh_season(
     return publishing.read_seasons(warehouse)
 
 
+def update_release(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_AS_OF.year,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish a release, refresh one season from the pages, and rewrite only what that changes."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    publishing.split_seasons(warehouse, inputs.cleaned())
+    season = Scope(SEASONS, year)
+    warehouse.raw.overwrite(inputs.raw(), season)
+    runs.run_end_to_end(warehouse, inputs.pages(), inputs.countries(), season)
+    return updating.update_release(warehouse)
+
+
+def package_release(
+    spark: SparkSession,
+    data_dir: str,
+    delivery_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the datasets, deliver each as one ordinary CSV file, and measure those files."""
+    warehouse, cleaned = Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned()
+    publishing.combine_seasons(warehouse, cleaned)
+    publishing.publish_all_time(warehouse, cleaned)
+    delivery = Folder(spark, delivery_dir) if delivery_dir else warehouse.exports / "release"
+    return packaging.package_release(warehouse, delivery)
+
+
 def build_linked_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

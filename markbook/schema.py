@@ -85,6 +85,9 @@ RESULT_PAGES = declare(
     stored_at=TIMESTAMP,
 )
 
+# In the page store, a page also has the number of the delivery that brought it.
+STORED_PAGES = StructType([*RESULT_PAGES, StructField("delivery", INT)])
+
 RAW_FILES = declare(
     ["file_id", "upload_id", "path", "modified_at", "content"],
     file_id=BIGINT,

@@ -31,10 +31,14 @@ def section_year(section: str) -> int | None:
 
 @dataclass(frozen=True)
 class Scope:
-    """A choice of lists. ``year`` narrows season lists only, as all-time lists have no year."""
+    """A choice of lists. ``year`` narrows season lists only, as all-time lists have no year.
+
+    ``sections`` narrows it further, to the lists with one of these values of `list_section`.
+    """
 
     mode: str = BOTH
     year: int | None = None
+    sections: frozenset[str] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -46,10 +50,14 @@ class Scope:
             rows = rows.where(F.col("mode") == self.mode)
         if self.year is not None:
             rows = rows.where((F.col("mode") != SEASONS) | (F.col("list_year") == self.year))
+        if self.sections is not None:
+            rows = rows.where(list_section().isin(sorted(self.sections)))
         return rows
 
     def covers(self, section: str) -> bool:
         """Tell whether the rows with this `list_section` lie in the scope."""
+        if self.sections is not None and section not in self.sections:
+            return False
         if section.startswith(SEASONS):
             return self.mode != ALL_TIME and self.year in (None, section_year(section))
         return self.mode in (BOTH, section)

@@ -27,3 +27,6 @@ TILE_ROWS = Setting("spark.markbook.tileRows", 500)
 
 # A keyed store gives a section more buckets when they hold more than this on average.
 BUCKET_BYTES = Setting("spark.markbook.bucketBytes", 32 << 20)
+
+# A bucket is compacted when more layers than this have been appended to it.
+BUCKET_LAYERS = Setting("spark.markbook.bucketLayers", 8)

@@ -1,27 +1,14 @@
 """The CSV dialect of everything published, and reading it back without loss."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from markbook.functions.csv_file import (
-    BAD_RECORD,
-    NO_HEADER,
-    replace_content_with_records,
-    replace_lines_with_blocks,
-)
-from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import measured, staged
 from markbook.schema import CLEANED_COLUMNS, CLEANED_PERFORMANCES, INT, TEXT, declare
-from markbook.session import temporary_setting
 from markbook.sources.folder import Folder
 from markbook.sources.tables import no_rows
+from markbook.sources.text_files import load_paths
 
 # RFC 4180 quoting. Outer spaces are data, null is an empty field and empty text is "".
 _DIALECT = {
@@ -36,19 +23,11 @@ WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
 # With a null text that no file holds, only an unquoted empty field reads as null.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_BINARY_FILE_BYTES = "spark.sql.sources.binaryFile.maxLength"
-# A larger file is streamed and parsed in blocks of about this size.
-_BLOCK_BYTES = 32 << 20
-# As the size of a split and the cost of opening a file, this gives each whole file its own task.
-_UNSPLIT_BYTES = str(1 << 50)
 _TYPED = {
     field.name: field.dataType
     for field in CLEANED_PERFORMANCES
     if field.name in CLEANED_COLUMNS and field.dataType != TEXT
 }
-# Spark spells an address without a host both as file:/x and as file:///x.
-_FILE = "replace({uri}, ':///', ':/') AS file"
 
 
 def as_text(cleaned: DataFrame) -> DataFrame:
@@ -78,7 +57,7 @@ def scan_csv(
     """Read CSV files with these declared columns; by default any misfit fails the job."""
     strict = {"mode": "FAILFAST", "enforceSchema": "false"}
     reader = spark.read.format("csv").schema(declare(columns))
-    return _load(spark, reader.options(**READ_OPTIONS | strict | options), paths)
+    return load_paths(spark, reader.options(**READ_OPTIONS | strict | options), paths)
 
 
 def scan_csv_folder(folder: Folder, columns: Sequence[str]) -> DataFrame:
@@ -86,79 +65,3 @@ def scan_csv_folder(folder: Folder, columns: Sequence[str]) -> DataFrame:
     if not folder.exists():
         return no_rows(folder.spark, declare(columns))
     return scan_csv(folder.spark, [folder.path], columns)
-
-
-def _load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """List a tree of many folders with one task per core, not Spark's one task per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with temporary_setting(spark, _LISTING_TASKS, cores):
-        return reader.load(list(paths))
-
-
-@contextmanager
-def _unsplit_files(spark: SparkSession) -> Iterator[None]:
-    """Scan each file from its start, as only that tells which line breaks are quoted."""
-    with (
-        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", _UNSPLIT_BYTES),
-        temporary_setting(spark, "spark.sql.files.openCostInBytes", _UNSPLIT_BYTES),
-    ):
-        yield
-
-
-@dataclass(frozen=True)
-class CheckedScan:
-    """The rows of the sound files, and the ``file`` and ``reason`` of each that was skipped."""
-
-    rows: DataFrame
-    skipped: DataFrame
-
-
-def scan_cleaned_csv(
-    spark: SparkSession, paths: Sequence[str], any_of: Sequence[str] = ("mark",), **of_file: Column
-) -> CheckedScan:
-    """Read the ``*.csv`` files at or below ``paths`` as text, aligning their columns by name.
-
-    Each file, of any size, is parsed once. It is skipped whole if it has no header with a
-    column of ``any_of``, a record that does not fit its header, or a value that does not fit its
-    column's type. ``of_file`` are further columns, as expressions over the address ``file``.
-    """
-    everywhere = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    reader = spark.read.format("binaryFile").options(**everywhere)
-    files = _load(spark, reader, paths)
-    parse = partial(replace_content_with_records, columns=CLEANED_COLUMNS, any_of=any_of)
-    misfit = " OR ".join(f"{name} != '' AND {_parsed(name)} IS NULL" for name in _TYPED)
-    reason = F.expr(f"if({misfit}, '{BAD_RECORD}', reason)")
-    address = _FILE.format(uri="_metadata.file_path")
-    scanned = files.selectExpr(address, "length", "content")
-
-    def records_of(contents: DataFrame) -> DataFrame:
-        described = contents.withColumns(of_file)
-        own = described.drop("content").schema
-        columns = StructType([*declare(CLEANED_COLUMNS), *own, *declare(["reason"])])
-        return staged(described.mapInArrow(parse, columns).withColumn("reason", reason))
-
-    block_bytes = min(_BLOCK_BYTES, int(spark.conf.get(_BINARY_FILE_BYTES)))
-    records = records_of(scanned.where(f"length <= {block_bytes}").drop("length"))
-    if files.where(f"length > {block_bytes}").count():
-        text = spark.read.format("text").options(**everywhere, lineSep="\n")
-        large = _load(spark, text, paths).where(f"_metadata.file_size > {block_bytes}")
-        lines = large.selectExpr(address, "binary(value) AS line")
-        gather = partial(replace_lines_with_blocks, size=block_bytes)
-        with _unsplit_files(spark):
-            streamed = records_of(lines.mapInArrow(gather, "file string, content binary"))
-        records = records.union(streamed)
-    # Scans pass over files of zero bytes, so those are found in Spark's listing alone.
-    blank = _listing(files).join(scanned, "file", "left_anti").select("file", F.lit(NO_HEADER))
-    damaged = records.dropna(subset="reason").select("file", "reason").distinct()
-    skipped, (count,) = measured(damaged.union(blank), "count(*)")
-    sound = join_summary(records, skipped, ["file"], "left_anti") if count else records
-    return CheckedScan(sound.select(*of_file, *CLEANED_COLUMNS), skipped)
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The files that Spark found for a scan, as a table that is made without leaving the JVM."""
-    spark = scan.sparkSession
-    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
-    as_text_rows = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    table = spark._jsparkSession.createDataset(as_sequence(scan._jdf.inputFiles()), as_text_rows)
-    return DataFrame(table.toDF(), spark).selectExpr(_FILE.format(uri="value"))

@@ -17,17 +17,13 @@ from markbook.functions.disciplines import best_first
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
 from markbook.scope import ALL_TIME, SEASONS, Scope
-from markbook.sources.csv_format import (
-    WRITE_OPTIONS,
-    CheckedScan,
-    as_text,
-    as_typed,
-    scan_cleaned_csv,
-    scan_csv,
-)
+from markbook.sources.cleaned_files import CheckedScan, no_cleaned_files, scan_cleaned_csv
+from markbook.sources.csv_files import parse_csv_files
+from markbook.sources.csv_format import WRITE_OPTIONS, as_text, as_typed, scan_csv
 from markbook.sources.folder import Folder
 from markbook.sources.stored_names import record_true_names, storable
 from markbook.sources.tables import no_rows
+from markbook.sources.text_files import find_text_files, path_below, percent_decoded
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +54,13 @@ def find_datasets(*folders: Folder) -> dict[str, Folder]:
     return {name: place for name, place in found.items() if not _is_withdrawn(place)}
 
 
-def _has_parts(place: Folder) -> bool:
-    return place.path.rpartition("/")[2].startswith(_PREFIX)
+def has_parts(place: Folder) -> bool:
+    """Tell a published dataset from a plain file."""
+    return place.name.startswith(_PREFIX)
 
 
 def _is_withdrawn(place: Folder) -> bool:
-    return _has_parts(place) and (place / _WITHDRAWN).exists()
+    return has_parts(place) and (place / _WITHDRAWN).exists()
 
 
 def withdraw(folder: Folder, name: str) -> None:
@@ -97,26 +94,28 @@ def write_datasets(cleaned: DataFrame, folder: Folder, name: Column) -> None:
 def dataset_of_file() -> Column:
     """The name of the dataset that the address ``file`` is, or is a part of."""
     pattern = rf"/(?:{_PREFIX}([^/]*)(?:/batch=[0-9]+)?/[^/]*|([^/]*))\z"
-    return _percent_decoded(F.concat(*(F.regexp_extract("file", pattern, n) for n in (1, 2))))
+    return percent_decoded(F.concat(*(F.regexp_extract("file", pattern, n) for n in (1, 2))))
 
 
 def check_datasets(spark: SparkSession, places: Collection[Folder]) -> CheckedScan:
     """`scan_cleaned_csv` for datasets of any origin, with their name in ``dataset``."""
-    return scan_cleaned_csv(spark, [place.path for place in places], dataset=dataset_of_file())
+    if not places:
+        return no_cleaned_files(spark, "dataset")
+    return scan_cleaned_csv(find_text_files(spark, [*places], ".csv"), dataset=dataset_of_file())
 
 
 def scan_datasets(spark: SparkSession, places: Collection[Folder]) -> DataFrame:
     """The 21 columns of the datasets at these places as text, and their name in ``dataset``."""
     rows = no_rows(spark, declare([*CLEANED_COLUMNS, "dataset"]))
-    if folders := [place.path for place in places if _has_parts(place)]:
+    if folders := [place.path for place in places if has_parts(place)]:
         name = f"substring_index(substring_index(_metadata.file_path, '/{_PREFIX}', -1), '/', 1)"
         parts = scan_csv(spark, folders, CLEANED_COLUMNS, recursiveFileLookup="true")
         rows = parts.withColumn("dataset", F.expr(name))
-    if plain_files := [place for place in places if not _has_parts(place)]:
+    if plain_files := [place for place in places if not has_parts(place)]:
         checked = check_datasets(spark, plain_files)
         if damage := checked.skipped.first():
             raise ValueError(f"cannot read the dataset {damage.file}: {damage.reason}")
-        rows = rows.unionByName(checked.rows)
+        rows = rows.unionByName(as_text(checked.rows))
     return rows
 
 
@@ -132,15 +131,10 @@ def with_list_year(yearly: DataFrame) -> DataFrame:
     return yearly.selectExpr("file_name", year, *CLEANED_COLUMNS)
 
 
-def write_splits(routed: DataFrame, folder: Folder) -> None:
-    """Replace a folder with the datasets that the ``folder`` and ``dataset`` columns name."""
-    save_partitioned(routed, folder, ["folder", "dataset"], keep_others=False)
-
-
-def write_header_only(folder: Folder, name: str, columns: Sequence[str]) -> None:
+def write_header_only(place: Folder, columns: Sequence[str]) -> None:
     """Publish a dataset that has no rows."""
-    writer = no_rows(folder.spark, declare(columns)).write.options(**WRITE_OPTIONS)
-    writer.csv(dataset_folder(folder, name).path, mode="overwrite")
+    writer = no_rows(place.spark, declare(columns)).write.options(**WRITE_OPTIONS)
+    writer.csv(place.path, mode="overwrite")
 
 
 def write_cleaned_groups(cleaned: DataFrame, folder: Folder, name: Column) -> None:
@@ -167,68 +161,44 @@ def read_cleaned_tree(folder: Folder) -> CheckedScan:
     The tree is one that `write_cleaned_tree` wrote, or has the plain folders ``seasons/<year>`` and
     ``all-time``.
     """
-    spark = folder.spark
-    if not folder.exists():
-        return _empty_tree(spark)
 
     def level(pattern: str) -> Column:
-        value = F.regexp_extract(_path_below(folder), pattern, 1)
-        return F.when(~value.isin("", _NULL_FOLDER), _percent_decoded(value))
+        value = F.regexp_extract(path_below(folder), pattern, 1)
+        return F.when(~value.isin("", _NULL_FOLDER), percent_decoded(value))
 
     mode = level(f"^(?:mode=|(?={SEASONS}/|{ALL_TIME}/))([^/]*)/")
     list_year = level(f"^(?:mode=[^/]*/list_year=|{SEASONS}/)([^/]*)/").try_cast("int")
-    scan = scan_cleaned_csv(spark, [folder.path], mode=mode, list_year=list_year)
-    return CheckedScan(as_typed(scan.rows), scan.skipped)
-
-
-def read_plain_tree(folder: Folder, scope: Scope) -> CheckedScan:
-    """Load the cleaned CSV files that lie directly in ``seasons/<year>`` and ``all-time``.
-
-    A file may lack any column, which is then null. Folders outside the scope are not opened.
-    """
-    years = (name for name in (folder / SEASONS).names() if re.fullmatch("[0-9]{1,9}", name))
-    sections = [ALL_TIME, *(f"{SEASONS}/{year}" for year in years)]
-    wanted = (folder / name for name in sections if scope.covers(name.replace("/", "-")))
-    paths = [section.path for section in wanted if section.exists()]
-    if not paths:
-        return _empty_tree(folder.spark)
-    path = _path_below(folder)
-    is_direct = path.rlike(rf"^({SEASONS}/[0-9]+|{ALL_TIME})/[^/]*\z")
-    mode = F.when(is_direct, F.substring_index(path, "/", 1))
-    list_year = F.regexp_extract(path, f"^{SEASONS}/([0-9]+)/", 1).try_cast("int")
-    scan = scan_cleaned_csv(folder.spark, paths, CLEANED_COLUMNS, mode=mode, list_year=list_year)
-    return CheckedScan(as_typed(scan.rows.dropna(subset="mode")), scan.skipped.where(is_direct))
+    files = find_text_files(folder.spark, [folder], ".csv")
+    return scan_cleaned_csv(files, mode=mode, list_year=list_year)
 
 
-def _empty_tree(spark: SparkSession) -> CheckedScan:
-    nothing = no_rows(spark, declare([*_TREE_FOLDERS, *CLEANED_COLUMNS]))
-    return CheckedScan(as_typed(nothing), no_rows(spark, declare(["file", "reason"])))
+def plain_sections(folder: Folder, scope: Scope) -> list[tuple[str, Folder]]:
+    """The folders ``all-time`` and ``seasons/<year>`` of a tree in a scope, with their sections."""
+    years = (name for name in (folder / SEASONS).names() if re.fullmatch("-?[0-9]{1,9}", name))
+    seasons = ((f"{SEASONS}-{int(year)}", folder / SEASONS / year) for year in years)
+    sections = [(ALL_TIME, folder / ALL_TIME), *seasons]
+    return [(name, place) for name, place in sections if scope.covers(name) and place.exists()]
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
+def read_plain_tree(folder: Folder, scope: Scope) -> CheckedScan:
+    """Load every file ending in ``.csv`` that lies directly in ``seasons/<year>`` or ``all-time``.
 
-def _path_below(root: Folder) -> Column:
-    absolute = _percent_decoded(F.regexp_replace("file", r"^[^:/]+:(//[^/]*)?", ""))
-    return F.substr(absolute, F.lit(len(root.absolute_path()) + 2))
+    A file may lack any column, which is then null. Other files and folders are not opened.
+    """
+    path = path_below(folder)
+    files = find_text_files(folder.spark, [at for _, at in plain_sections(folder, scope)], ".csv")
+    return scan_cleaned_csv(
+        files.where(path.rlike(rf"^({SEASONS}/[^/]*|{ALL_TIME})/[^/]*\z")),
+        mode=F.substring_index(path, "/", 1),
+        list_year=F.regexp_extract(path, f"^{SEASONS}/([^/]*)/", 1).try_cast("int"),
+    )
 
 
-def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
-    """Measure the CSV files at or below the paths ``inside`` a root folder.
-
-    Gives ``path``, ``size_bytes`` and ``row_count`` per file. ``path`` names the dataset that the
-    file is, or is a part of, without the folders and prefixes that only serve storage.
-    """
-    spark = root.spark
-    paths = [(root / name).path for name in inside if (root / name).exists()]
-    if not paths:
-        measures = {"size_bytes": BIGINT, "row_count": BIGINT}
-        return no_rows(spark, declare(["path", *measures], **measures))
+def _measured_parts(spark: SparkSession, folders: Sequence[Folder]) -> DataFrame:
     # Reading the header as a record lets a dataset without rows show up.
     records = scan_csv(
         spark,
-        paths,
+        [folder.path for folder in folders],
         ["first_field"],
         header="false",
         mode="PERMISSIVE",
@@ -236,12 +206,28 @@ def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
         recursiveFileLookup="true",
         pathGlobFilter="*.csv",
     )
-    storage_only = r"(/batch=[0-9]+)?/part-[^/]*\z|splits/\w+/(?=folder=)|(?<=/)(folder|dataset)="
-    path = _percent_decoded(F.regexp_replace(_path_below(root), storage_only, ""))
     return (
         records.selectExpr("_metadata.file_path AS file", "_metadata.file_size AS size_bytes")
         .groupBy("file", "size_bytes")
         .agg(F.expr("count(*) - 1 AS row_count"))
-        .withColumn("path", path)
-        .select("path", "size_bytes", "row_count")
     )
+
+
+def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
+    """Measure the CSV files at or below the paths ``inside`` a root folder.
+
+    Gives ``path``, ``size_bytes`` and ``row_count`` per file. ``path`` names the dataset that the
+    file is, or is a part of, without the folders and prefixes that only serve storage. A path that
+    is a file itself may be of any size, and has no rows if it ends inside quotes.
+    """
+    spark, measures = root.spark, {"size_bytes": BIGINT, "row_count": BIGINT}
+    places = [root / name for name in inside if (root / name).exists()]
+    files = no_rows(spark, declare(["file", *measures], **measures))
+    if plain_files := [place for place in places if place.is_file()]:
+        parsed = parse_csv_files(find_text_files(spark, plain_files, ".csv"))
+        files = parsed.files.where("size_bytes > 0").select(*files.columns)
+    if folders := [place for place in places if place not in plain_files]:
+        files = files.union(_measured_parts(spark, folders))
+    storage_only = r"(/batch=[0-9]+)?/part-[^/]*\z|splits/\w+/(?=folder=)|(?<=/)(folder|dataset)="
+    path = percent_decoded(F.regexp_replace(path_below(root), storage_only, ""))
+    return files.select(path.alias("path"), *measures)

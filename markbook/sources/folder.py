@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import atexit
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -20,16 +21,41 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def partition(self, column: str, value: str) -> "Folder":
+        """The folder inside to which a partitioned write sends the rows with this value."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return self / naming.getPartitionPathString(column, value)
+
     def _locate(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         location = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
+    def _glob(self, pattern: str) -> JavaObject | list:
+        literal = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
+        file_system, location = (Folder(self.spark, literal) / pattern)._locate()
+        return file_system.globStatus(location) or []
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         """Tell whether anything is stored at this path."""
         file_system, location = self._locate()
         return file_system.exists(location)
 
+    def is_file(self) -> bool:
+        """Tell whether a single file is stored at this path."""
+        file_system, location = self._locate()
+        return file_system.isFile(location)
+
+    def qualified(self) -> "Folder":
+        """The same place, named with its scheme and host."""
+        file_system, location = self._locate()
+        return Folder(self.spark, file_system.makeQualified(location).toString())
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         file_system, location = self._locate()
@@ -47,11 +73,19 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if name.startswith(prefix))
 
+    def matches(self, pattern: str) -> list["Folder"]:
+        """What lies below at the paths that match a glob pattern."""
+        return [Folder(self.spark, entry.getPath().toString()) for entry in self._glob(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        """Tell whether there are any `matches`, without fetching their names."""
+        return len(self._glob(pattern)) > 0
+
     def any_part(self) -> "Folder | None":
-        """One of the part files directly inside, if there are any."""
+        """One of the files or folders directly inside that hold data, if there are any."""
         file_system, location = self._locate()
         found = (entry.getPath().getName() for entry in file_system.listStatus(location))
-        return next((self / name for name in found if name.startswith("part-")), None)
+        return next((self / name for name in found if not name.startswith(("_", "."))), None)
 
     def size_bytes(self) -> int:
         """The size of all files at or below this path."""
@@ -64,16 +98,26 @@ class Folder:
         with closing(file_system.create(location)) as stream:
             stream.write(text.encode())
 
+    def text_of(self, name: str) -> str | None:
+        """What `add_file` wrote under a name, or None if there is no such file."""
+        file_system, location = (self / name)._locate()
+        if not file_system.exists(location):
+            return None
+        with closing(file_system.open(location)) as stream:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
     def move_to(self, target: "Folder") -> None:
         """Move this folder to a path that is not taken yet."""
         file_system, location = self._locate()
-        if target.exists() or not file_system.rename(location, target._locate()[1]):
+        destination = target._locate()[1]
+        file_system.mkdirs(destination.getParent())
+        if target.exists() or not file_system.rename(location, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     @contextmanager
-    def work_area(self) -> Iterator["Folder"]:
+    def work_area(self, prefix: str = "") -> Iterator["Folder"]:
         """Yield a new subfolder. It is removed after success and left for recovery otherwise."""
-        area = self / uuid4().hex
+        area = self / f"{prefix}{uuid4().hex}"
         yield area
         file_system, location = area._locate()
         file_system.delete(location, True)

@@ -1,23 +1,23 @@
-"""Raw lists as CSV: exporting one dataset per list, and taking in folders of uploaded files."""
+"""Raw lists as CSV: exporting one file per list, and taking in folders of uploaded files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.labels import list_file_name
+from markbook.functions.csv_text import csv_record
+from markbook.functions.labels import fill, list_file_name, list_folder
 from markbook.scaling.joins import SaltedRows
-from markbook.schema import CATALOG_KEY, LIST_KEY, ORIGIN, RAW_COLUMNS, RAW_PERFORMANCES
+from markbook.schema import CATALOG_KEY, LIST_KEY, RAW_COLUMNS
 from markbook.scope import ALL_TIME, SEASONS
-from markbook.sources.csv_format import scan_csv_folder
-from markbook.sources.datasets import save_partitioned
+from markbook.sources.csv_files import parse_csv_files
 from markbook.sources.folder import Folder
+from markbook.sources.single_files import write_files
 from markbook.sources.stored_names import DIGEST_PREFIX, digested
+from markbook.sources.text_files import path_below, visible_text_files
 
-_LEVELS = [*ORIGIN, "folder", "dataset"]
-
-# The path of a part of an exported list. It captures mode, year (if any), sex and file name.
-_EXPORTED_PART = (
-    r"^(?:source_id=[^/]*/)?mode=([^/]*/)list_year=(?:([0-9]+/)|[^/]*/)"
-    rf"folder=(?:{DIGEST_PREFIX})?([^/]*/)dataset=(?:{DIGEST_PREFIX})?([^/]*)/part-[^/]*\z"
+# The path of an exported list. It captures mode and year, sex, and file name.
+_EXPORTED_LIST = (
+    rf"^(?:source_id=[^/]*/)?({SEASONS}/[^/]*/|{ALL_TIME}/)"
+    rf"(?:{DIGEST_PREFIX})?([^/]*/)(?:{DIGEST_PREFIX})?([^/]*)\z"
 )
 
 
@@ -29,31 +29,46 @@ def belongs_to_a_list() -> Column:
 
 def _storage_name(name: Column, *made_of: str) -> Column:
     """A standard name, with a digest in front if other lists could share it or a path reject it."""
-    is_plain = F.expr(" AND ".join(rf"{part} RLIKE r'^[a-z0-9.-]{{1,60}}\z'" for part in made_of))
+    plain = r"r'^[a-z0-9][a-z0-9.-]{0,59}\z'"
+    is_plain = F.expr(" AND ".join(f"{part} RLIKE {plain}" for part in made_of))
     return F.when(is_plain, name).otherwise(digested(name, F.to_json(F.array(*made_of))))
 
 
 def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
-    """Export each list as a CSV dataset of the 14 raw columns, replacing that list and no other."""
-    lists = SaltedRows(raw.where(belongs_to_a_list()), LIST_KEY).clustered()
-    located = lists.select(
-        *RAW_COLUMNS,
-        *ORIGIN,
-        _storage_name(F.col("sex"), "sex").alias("folder"),
-        _storage_name(list_file_name(), "type", "discipline", "age_cat").alias("dataset"),
+    """Export each list as one CSV file of the 14 raw columns, replacing that list and no other.
+
+    Each source gets a folder ``source_id=<id>`` that is laid out like an upload.
+    """
+    path = fill(
+        "source_id={source}/{folder}/{name}",
+        source=F.concat_ws("", "source_id"),
+        folder=list_folder(sex=_storage_name(F.col("sex"), "sex")),
+        name=_storage_name(list_file_name(), "type", "discipline", "age_cat"),
     )
-    save_partitioned(located, folder, _LEVELS, keep_others=True)
+    lists = SaltedRows(raw.where(belongs_to_a_list()), LIST_KEY).clustered()
+    lines = lists.select(path, F.lit(",".join(RAW_COLUMNS)), csv_record(RAW_COLUMNS))
+    write_files(lines.toDF("path", "header", "line"), folder)
 
 
 def read_raw_lists(folder: Folder) -> DataFrame:
-    """Read exported lists back into the raw table."""
-    return scan_csv_folder(folder, [*RAW_COLUMNS, *_LEVELS]).select(*RAW_PERFORMANCES.names)
+    """Read exported lists back into the raw table. A damaged file fails the job."""
+    parsed = parse_csv_files(visible_text_files(folder.spark, [folder], ".csv"), any_of=RAW_COLUMNS)
+    if damage := parsed.skipped().first():
+        raise ValueError(f"cannot read the list {damage.file}: {damage.reason}")
+    path = path_below(folder)
+    origin = F.regexp_extract(path, _EXPORTED_LIST, 1)
+    return parsed.rows(
+        RAW_COLUMNS,
+        source_id=F.regexp_extract(path, "^source_id=([^/]*)", 1).try_cast("bigint"),
+        mode=F.substring_index(origin, "/", 1),
+        list_year=F.get(F.split(origin, "/"), 1).try_cast("int"),
+    )
 
 
 def read_upload(folder: Folder, upload_id: int = 0) -> DataFrame:
     """Present a folder of raw CSV lists as rows of the ``raw_files`` table.
 
-    The folder may also be one that `write_raw_lists` wrote; each part gets its list's plain path.
+    The folder may also be one that `write_raw_lists` wrote; each list then gets its plain path.
     """
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     absolute = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
@@ -62,7 +77,7 @@ def read_upload(folder: Folder, upload_id: int = 0) -> DataFrame:
     return files.load(folder.path).select(
         F.xxhash64(upload, path).alias("file_id"),
         upload.alias("upload_id"),
-        F.regexp_replace(path, _EXPORTED_PART, "$1$2$3$4").alias("path"),
+        F.regexp_replace(path, _EXPORTED_LIST, "$1$2$3").alias("path"),
         F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
         F.expr("make_valid_utf8(CAST(content AS string)) AS content"),
     )

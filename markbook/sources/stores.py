@@ -17,18 +17,16 @@ from pyspark.sql.types import StructType
 from markbook.functions.disciplines import KNOWN_TYPES, best_first
 from markbook.scaling.joins import SaltedRows, join_summary
 from markbook.scaling.partitioning import sorted_ranges
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import materialize, staging_area
 from markbook.schema import CLEANED_PERFORMANCES, GROUP_KEY, declare
 from markbook.scope import EVERYTHING, Scope, list_section, section_year
 from markbook.settings import BUCKET_BYTES
 from markbook.sources.folder import Folder
 from markbook.sources.tables import no_rows, read_parquet_folder
 
-_PARTITION = ["section", "shard"]
+PARTITION = ["section", "shard"]
 _PARTITION_PATH = "concat('section=', section, '/shard=', shard)"
 _BUCKETS_MARKER = "_BUCKETS_"
-# About what a row takes in Parquet. It sizes the buckets of a section that has no files yet.
-_STORED_ROW_BYTES = 32
 
 
 class PartitionedStore(ABC):
@@ -37,7 +35,7 @@ class PartitionedStore(ABC):
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.folder = folder
         self.schema = schema
-        self._stored_schema = StructType([*schema, *declare(_PARTITION)])
+        self._stored_schema = StructType([*schema, *declare(PARTITION)])
         self._staging = folder / "_staging"
 
     @abstractmethod
@@ -50,13 +48,17 @@ class PartitionedStore(ABC):
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows of a scope; other sections are not even listed. A missing table is empty."""
-        return self._scan(self._sections(scope)).drop(*_PARTITION)
+        return self._scan(self._sections(scope)).drop(*PARTITION)
 
     def season_years(self, scope: Scope = EVERYTHING) -> list[int]:
         """The list years that have, or once had, rows in this table."""
         years = (section_year(name.removeprefix("section=")) for name in self._sections(scope))
         return [year for year in years if year is not None]
 
+    def was_emptied(self, scope: Scope) -> bool:
+        """Tell whether a scope once had rows and has none now."""
+        return bool(self._sections(scope)) and self.read(scope).isEmpty()
+
     def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make those of ``rows`` that lie in the scope its whole content, and leave the rest."""
         self.recover()
@@ -94,10 +96,10 @@ class PartitionedStore(ABC):
         self._write(read_parquet_folder(area / "rows", self._stored_schema))
         area.add_file("_APPLIED")
 
-    def _write(self, placed: DataFrame) -> None:
+    def _write(self, placed: DataFrame, mode: str = "overwrite") -> None:
         writer = self._arranged(placed.select(*self._stored_schema.names)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder.path, mode="overwrite", partitionBy=_PARTITION
+            self.folder.path, mode=mode, partitionBy=PARTITION
         )
 
     def _empty(self, partitions: Collection[str]) -> None:
@@ -118,7 +120,7 @@ class PartitionedStore(ABC):
         names = self.folder.names("section=")
         return [name for name in names if scope.covers(name.removeprefix("section="))]
 
-    def _partitions(self, scope: Scope) -> list[str]:
+    def _partitions(self, scope: Scope = EVERYTHING) -> list[str]:
         return [
             f"{section}/{shard}"
             for section in self._sections(scope)
@@ -140,6 +142,9 @@ class KeyedStore(PartitionedStore):
     level.
     """
 
+    # About what a row takes in Parquet. It sizes the buckets of a section that has no files yet.
+    _row_bytes = 32
+
     def __init__(
         self,
         folder: Folder,
@@ -157,13 +162,20 @@ class KeyedStore(PartitionedStore):
         super().overwrite(rows, scope)
         self._grow(sections)
 
+    def add(self, rows: DataFrame) -> None:
+        """Store rows beside those that their keys have. A stop may leave only some of them."""
+        self.recover()
+        if sections := self._open_sections(rows):
+            self._write(self._placed(rows), mode="append")
+            self._grow(sections)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets only."""
         if not self._sections():
             return self.read()
         buckets = self._scan(self._partitions_of(self._placed(keys)))
         wanted = keys.select(*self.key).distinct()
-        return join_summary(buckets, wanted, self.key, "left_semi").drop(*_PARTITION)
+        return join_summary(buckets, wanted, self.key, "left_semi").drop(*PARTITION)
 
     def replace(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with their keys.
@@ -209,7 +221,7 @@ class KeyedStore(PartitionedStore):
         sizes = dict(rows.groupBy(self._section()).count().collect())
         stored = self._sections()
         for section, row_count in sizes.items():
-            count = self._buckets_for(row_count * _STORED_ROW_BYTES)
+            count = self._buckets_for(row_count * self._row_bytes)
             if count > 1 and f"section={section}" not in stored:
                 self.folder.add_file(f"{_BUCKETS_MARKER}{count}_{section}")
         return list(sizes)
@@ -243,7 +255,7 @@ class KeyedStore(PartitionedStore):
         return rows.withColumn("section", self._section()).withColumn("shard", self._bucket(count))
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
-        return SaltedRows(placed, _PARTITION).clustered()
+        return SaltedRows(placed, PARTITION).clustered()
 
 
 class CleanedStore(PartitionedStore):
@@ -257,6 +269,10 @@ class CleanedStore(PartitionedStore):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, CLEANED_PERFORMANCES)
 
+    def overwrite(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        with staging_area(self.folder.spark) as stage:
+            super().overwrite(stage(scope.restrict(rows)), scope)
+
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the folder of each affected ``mode``, ``list_year`` and ``type``.
 
@@ -273,4 +289,4 @@ class CleanedStore(PartitionedStore):
         return rows.withColumns({"section": list_section(), "shard": shard})
 
     def _arranged(self, placed: DataFrame) -> DataFrame:
-        return sorted_ranges(placed, [*_PARTITION, *GROUP_KEY], best_first())
+        return sorted_ranges(placed, [*PARTITION, *GROUP_KEY], best_first())

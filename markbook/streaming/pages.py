@@ -5,23 +5,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from markbook.functions.dates import hour_start
 from markbook.operators import extraction
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_on
-from markbook.scaling.scratch import materialize
+from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.scratch import materialize, measured, staged
 from markbook.schema import ATTEMPT_KEY, BIGINT, BOOLEAN, DOUBLE, INT, LIST_KEY, TIMESTAMP, declare
-from markbook.settings import BUCKET_BYTES
 from markbook.sources.stores import KeyedStore
 from markbook.streaming.job import StreamJob
+from markbook.streaming.page_log import PageLog
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
-# About what a parsed page takes in Parquet.
-_LOGGED_PAGE_BYTES = 4096
-
 _PAGE_SUMMARY = declare(
     [*ATTEMPT_KEY, "page", "ok", "stored_at", "ends_list", "usable_rows", "batch"],
     page=INT,
@@ -63,22 +59,12 @@ def _index_pages(index: KeyedStore, summaries: DataFrame, batch_id: int) -> Data
     return known
 
 
-def _changed_lists(known: DataFrame, batch_id: int) -> DataFrame:
-    """The lists whose attempt in force, ``now``, is not the one before this batch."""
-
-    def in_force(pages: DataFrame, name: str) -> DataFrame:
-        attempts = extraction.attempts_in_force(extraction.judge_attempts(pages))
-        return attempts.selectExpr(*LIST_KEY, f"struct(fetched_at, end_page, usable_rows) {name}")
-
-    before = in_force(known.where(F.col("batch") != batch_id), "before")
-    return join_on(in_force(known, "now"), before, LIST_KEY, "full").where("NOT now <=> before")
-
-
 class ListIngest(StreamJob):
     """Keeps the raw store equal to an extraction of all pages seen so far; each is parsed once.
 
-    Parsed pages are appended to a log of small files, and an index by list knows the file of each.
-    So a page that completes an old attempt costs a few files, however long the log has grown.
+    A batch appends its parsed pages to the `PageLog`, judges the lists that they belong to, and
+    appends a new version of each changed list to the raw store. Nothing that is stored already is
+    written again until its bucket is compacted.
     """
 
     name = "list_ingest"
@@ -86,9 +72,7 @@ class ListIngest(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._log = self.state / "pages"
-        located = StructType([*_PAGE_SUMMARY, *declare(["file"])])
-        self._index = KeyedStore(self.state / "page_index", located, LIST_KEY)
+        self.log = PageLog(self.state / "page_log", cold=self.state / "superseded_pages")
 
     def result(self) -> DataFrame:
         return self.warehouse.raw.read()
@@ -97,23 +81,32 @@ class ListIngest(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        parsed, batch = extraction.parse_pages(pages), f"batch={batch_id}"
-        file_pages = max(1, BUCKET_BYTES.of(self.warehouse.spark) // _LOGGED_PAGE_BYTES)
-        writer = parsed.write.option("maxRecordsPerFile", file_pages)
-        writer.parquet((self._log / batch).path, mode="overwrite")
-
-        def logged(*files: str) -> DataFrame:
-            paths = ((self._log / name).path for name in (batch, *files))
-            return self.warehouse.spark.read.schema(parsed.schema).parquet(*paths)
-
-        located = logged().selectExpr("*", f"concat('{batch}/', _metadata.file_name) AS file")
-        known = _index_pages(self._index, located, batch_id)
-        changed = materialize(_changed_lists(known, batch_id))
-        chosen = changed.select(*LIST_KEY, "now.*")
-        needed = join_on(known.where(F.col("batch") != batch_id), chosen, ATTEMPT_KEY, "left_semi")
-        earlier_files = (row.file for row in needed.select("file").distinct().collect())
-        rows = extraction.attempt_rows(logged(*earlier_files), chosen)
-        self.warehouse.raw.replace(rows, withdrawn=changed.where("now IS NULL"))
+        parsed = materialize(extraction.parse_pages(pages))
+        buckets = self.log.record(parsed, batch_id)
+        lists = parsed.select(*LIST_KEY).distinct()
+        known = join_summary(self.log.live_pages(buckets), lists, LIST_KEY, "left_semi")
+        known, attempts = self._judged(known)
+        is_new = F.col("batch") == batch_id
+        changed = materialize(extraction.changed_lists(known, attempts, is_new))
+        rows = extraction.attempt_rows(known, changed)
+        self.warehouse.raw.append(rows, withdrawn=changed.where("fetched_at IS NULL"))
+        self.log.settle(buckets)
+
+    def _judged(self, logged: DataFrame) -> extraction.Fetches:
+        """Judge lists by their live pages, and by all if none of those is in force any more."""
+        live = logged.where("NOT is_floor")
+        attempts = materialize(extraction.judge_attempts(live))
+        if not self.log.has_cold_pages():
+            return extraction.Fetches(live, attempts)
+        floors = logged.where("is_floor").selectExpr(*LIST_KEY, "fetched_at AS floor")
+        compared = join_on(floors, extraction.attempts_in_force(attempts), LIST_KEY, "left")
+        fallen = compared.where("(fetched_at > floor) IS NOT TRUE").select(*LIST_KEY)
+        fallen, (count,) = measured(fallen, "count(*)")
+        if not count:
+            return extraction.Fetches(live, attempts)
+        standing = join_summary(live, fallen, LIST_KEY, "left_anti")
+        known = staged(standing.unionByName(self.log.all_pages(fallen)))
+        return extraction.Fetches(known, materialize(extraction.judge_attempts(known)))
 
 
 class AttemptStatus(StreamJob):

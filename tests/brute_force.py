@@ -96,3 +96,19 @@ def similar_pairs(names: list[tuple]) -> dict[tuple, float]:
             if similarity >= 0.7:
                 pairs[*pool, a, b] = similarity
     return pairs
+
+
+def split_contents(records) -> dict[tuple, Counter]:
+    """The bag of rows in the combined dataset and in each split, by split, sex and name."""
+    contents = defaultdict(Counter)
+    for record in records:
+        contents["combined", None, "combined"][*record.values()] += 1
+        sex, kind, event = record["sex"], record["type"], record["normalized_discipline"]
+        if kind == "relays":
+            del record["dob"], record["age_at_event"]
+            whole, parts = "relay_events", [("relay", sex, event)]
+        else:
+            whole, parts = "individual_events", [("type", sex, kind), ("discipline", sex, event)]
+        for key in [("global", None, whole), *(key for key in parts if None not in key)]:
+            contents[key][*record.values()] += 1
+    return contents

@@ -24,7 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # The tables are tiny, so the time goes into tasks, files and plans, not into rows.
             "spark.default.parallelism": "3",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xms3g -Djdk.lang.Process.launchMechanism=vfork"
+            ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
         }

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -159,6 +160,24 @@ def data_files(folder: Folder) -> list[Path]:
     return sorted(Path(folder.path).rglob("part-*"))
 
 
+def file_states(folder: str | Path) -> dict[str, tuple[int, int]]:
+    """The size and the time of the last change of every file below a folder, by relative path."""
+    files = ((path, path.stat()) for path in Path(folder).rglob("*") if path.is_file())
+    return {str(at.relative_to(folder)): (state.st_size, state.st_mtime_ns) for at, state in files}
+
+
+@contextmanager
+def stopped_at(owner: object, step: str) -> Iterator[None]:
+    """Expect the block to reach a step, and stop it there as if its process had died."""
+
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def csv_records(folder: Folder) -> list[dict[str, str]]:
     """The records below a folder, as a CSV reader other than Spark's sees them."""
     records = []

@@ -1,25 +1,16 @@
-import pytest
+from markbook.plans.archive import archive_superseded
+from markbook.plans.deliveries import add_pages
+from tests.support import attempt, data_files, full_fetch, page_rows, rows_of, stopped_at
 
-from markbook.plans.archive import archive_superseded, page_store
-from tests.support import attempt, data_files, full_fetch, page_rows, rows_of
 
-
-def test_a_stopped_run_is_finished_by_the_next_and_a_further_one_writes_nothing(
-    warehouse, monkeypatch
-):
-    def stop(*arguments, **options):
-        raise InterruptedError
-
-    store, archive = page_store(warehouse.root / "pages"), page_store(warehouse.root / "archive")
+def test_a_stopped_run_is_finished_by_the_next_and_a_further_one_writes_nothing(warehouse):
     superseded, chosen = full_fetch("2024-01-01", "A"), full_fetch("2024-02-01", "B")
-    store.overwrite(page_rows(superseded, chosen, attempt("2024-03-01", None)))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "replace", stop)
-        archive_superseded(store, archive)
+    add_pages(warehouse, page_rows(superseded, chosen, attempt("2024-03-01", None)))
+    with stopped_at(warehouse.pages, "replace"):
+        archive_superseded(warehouse)
 
     statuses = ["archived", "archived", "in_force", "in_force", "kept"]
-    pages = archive_superseded(store, archive)
-    assert rows_of(pages, "page_id", "status") == [*enumerate(statuses)]
+    assert rows_of(archive_superseded(warehouse), "page_id", "status") == [*enumerate(statuses)]
     files = data_files(warehouse.root)
-    archive_superseded(store, archive)
+    archive_superseded(warehouse)
     assert data_files(warehouse.root) == files

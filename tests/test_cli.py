@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -6,7 +7,8 @@ from markbook import cli
 from markbook.plans.runs import read_published
 from markbook.queries.sql import statement
 from markbook.sources.folder import Folder
-from tests.support import assert_same_rows, connect, csv_records
+from markbook.sources.raw_lists import write_raw_lists
+from tests.support import assert_same_rows, connect, csv_records, raw_rows
 
 
 @pytest.fixture
@@ -48,7 +50,49 @@ def test_from_a_plain_tree_of_cleaned_files_to_datasets(command, warehouse, tmp_
     assert_same_rows(published, [("seasons", 2019, "2.10", 22), ("all-time", None, "2.45", None)])
 
 
-@pytest.mark.parametrize("words", [["run", "--mode", "Seasons"], ["reset"], ["follow"], ["fly"]])
+def test_all_stages_work_on_the_page_store(command, warehouse, data_root, tmp_path):
+    def without_input(*words):
+        cli.main([*words, "--warehouse", warehouse.root.path, "--data-dir", str(tmp_path)])
+
+    database = connect(data_root / "sf0.001")
+    command("add-pages")
+    without_input("archive")
+    without_input("extract", "--from-store")
+    extracted = database.sql(statement("extract_performances")).fetchall()
+    assert_same_rows(warehouse.raw.read(), extracted)
+    command("deliver")
+    without_input("compact")
+    assert_same_rows(warehouse.raw.read(), extracted)
+    assert not list(Path(warehouse.raw.folder.path).rglob("layer=*"))
+    command("link")
+    assert (warehouse.tables / "linked").names()
+
+
+def test_from_a_users_files_to_a_delivered_release(command, warehouse, tmp_path, capsys):
+    tree = Folder(warehouse.spark, str(tmp_path / "cleaned"))
+    tree.add_file("seasons/2019/_jumps.csv", "sex,type,mark,wind\nmale,jumps,7.10,NWI\n")
+    command("import", "--cleaned-dir", tree.path)
+    assert "[NWI]" in capsys.readouterr().out
+    command("publish")
+    command("adopt")
+    tree.add_file("seasons/2020/jumps.csv", "mark\n7.20\n")
+    command("publish-tree", "--cleaned-dir", tree.path, "--year", "2020")
+    command("update")
+    command("package", "--delivery-dir", str(tmp_path / "out"))
+    combined = tmp_path / "out/seasons/combined_track_field_performances_2019_2020.csv"
+    assert sorted(line[1:5] for line in combined.read_text().splitlines()[1:]) == ["7.10", "7.20"]
+
+
+def test_exported_lists_are_cleaned_from_their_files(command, warehouse):
+    write_raw_lists(raw_rows({}), warehouse.exports / "raw_lists")
+    command("clean-export")
+    (record,) = csv_records(warehouse.exports / "uploaded_groups")
+    assert record["mark_numeric"] == "10.0"
+
+
+@pytest.mark.parametrize(
+    "words", [["run", "--mode", "Seasons"], ["reset"], ["follow"], ["fly"], ["import"], ["package"]]
+)
 def test_bad_arguments_are_rejected_before_any_work(command, warehouse, words):
     with pytest.raises(SystemExit):
         command(*words)

@@ -1,8 +1,8 @@
 """Publishing from, and adopting, CSV files that a user already has. The files are made up."""
 
-from markbook.plans import publishing
+from markbook.plans import importing, publishing
 from markbook.plans.runs import read_published
-from tests.support import rows_of
+from tests.support import ALL_TIME_LIST, cleaned_rows, file_states, rows_of, values_of
 
 
 def test_a_tree_is_published_from_its_direct_files_whatever_columns_they_have(warehouse):
@@ -12,9 +12,15 @@ def test_a_tree_is_published_from_its_direct_files_whatever_columns_they_have(wa
     tree.add_file("seasons/2019/no marks.csv", "season,competitor\n2019.0,A\n2019.0,A\n")
     tree.add_file("seasons/2019/drafts/deeper.csv", "competitor\nB\n")
     tree.add_file("all-time/jumps.csv", "competitor,mark\nC,2.45\nC,2.45\n")
+    tree.add_file("seasons/2020/_a.csv", "competitor\nD\n")
+    tree.add_file("seasons/2020/drafts/_a.csv", "competitor\nE\n")
+    tree.add_file("all-time/.a.csv", "competitor\nF\n")
+    files = file_states(tree.path)
     publishing.publish_tree(warehouse, tree)
     published = rows_of(read_published(warehouse), "list_year", "competitor", "mark")
-    assert published == [(2019, "A", None), (2019, "A", None), (None, "C", "2.45")]
+    seasons = [(2019, "A", None), (2019, "A", None), (2020, "D", None)]
+    assert published == [*seasons, (None, "C", "2.45"), (None, "F", None)]
+    assert file_states(tree.path) == files
 
 
 def test_nothing_is_adopted_without_a_readable_dataset(warehouse):
@@ -22,3 +28,31 @@ def test_nothing_is_adopted_without_a_readable_dataset(warehouse):
     folder.add_file(name, "mark\n2.10\n2.05,surplus\n")
     assert publishing.adopt_datasets(warehouse).isEmpty()
     assert folder.names() == [name]
+
+
+def test_a_year_without_marks_or_with_a_misfit_cell_keeps_all_its_rows(spark, warehouse):
+    yearly = "seasons/{}_track_field_performances.csv"
+    warehouse.datasets.add_file(yearly.format(2018), "competitor\nA\n")
+    warehouse.datasets.add_file(yearly.format(2019), "competitor,wind\nB,NWI\nC,1.5\n")
+    publishing.combine_seasons(warehouse, cleaned_rows({"competitor": "D"}))
+    combined = rows_of(publishing.read_combined(warehouse), "competitor", "wind")
+    assert combined == [("A", None), ("B", None), ("C", 1.5), ("D", 0.9)]
+    report = spark.read.parquet((warehouse.reports / "rejected_cells").path)
+    cell = ("2019_track_field_performances.csv", "wind", "NWI")
+    assert rows_of(report, "dataset", "column_name", "text") == [cell]
+
+
+def test_an_import_replaces_the_years_it_finds_and_counts_their_cells(warehouse):
+    tree = warehouse.root / "tree"
+    warehouse.cleaned.overwrite(cleaned_rows({}, ALL_TIME_LIST | {"competitor": "Kept"}))
+    assert importing.import_cleaned_files(warehouse, tree).isEmpty()
+    records = "None,A,NWI\n,B,NWI\nNA,C,1.5\n,D,nan\n,E,-\n"
+    tree.add_file("seasons/2024/_a.csv", f"sex,competitor,wind\n{records}")
+    tree.add_file("seasons/2024/open.csv", 'wind,competitor\nNWI,"F\n')
+    for _ in range(2):
+        summary = importing.import_cleaned_files(warehouse, tree)
+    assert rows_of(summary.where("column_name IN ('dob', 'wind')")) == [
+        ("seasons", 2024, None, "dob", 5, 0, 5, 0, []),
+        ("seasons", 2024, None, "wind", 5, 1, 1, 3, ["-", "NWI"]),
+    ]
+    assert values_of(warehouse.cleaned.read(), "competitor") == [*"ABCDE", "Kept"]

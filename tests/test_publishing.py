@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from markbook.plans import cleaning, ingest, publishing, runs
 from markbook.schema import CLEANED_COLUMNS, RAW_COLUMNS
 from markbook.scope import SEASONS, Scope
 from markbook.sources import datasets
-from markbook.sources.raw_lists import read_raw_lists, read_upload
+from markbook.sources.raw_lists import read_raw_lists, read_upload, write_raw_lists
 from markbook.sources.stored_names import true_names
 from tests.support import (
     ALL_TIME_LIST,
@@ -20,6 +21,7 @@ from tests.support import (
     countries,
     csv_records,
     data_files,
+    file_states,
     full_fetch,
     page_rows,
     raw_rows,
@@ -104,7 +106,7 @@ def test_cleaned_tree_skips_damaged_files_whole(warehouse):
     cleaned = cleaned_rows({"mark": "DNF"}, {"mode": "a b/c"}, ALL_TIME_LIST)
     datasets.write_cleaned_tree(cleaned, tree)
     assert {record["age_at_event"] for record in csv_records(tree)} == {"24.0"}
-    damaged = {"zero.csv": "", "long.csv": "mark\n1\n1,2\n", "value.csv": "mark,dob\n1,\n2,never\n"}
+    damaged = {"zero.csv": "", "long.csv": "mark\n1\n1,2\n", "open.csv": 'mark,dob\n1,\n2,"\n'}
     for name, text in damaged.items():
         (tree / "mode=seasons/list_year=2024").add_file(name, text)
     scan = datasets.read_cleaned_tree(tree)
@@ -112,7 +114,7 @@ def test_cleaned_tree_skips_damaged_files_whole(warehouse):
     assert {file.rsplit("/", 1)[1]: reason for file, reason in scan.skipped.collect()} == {
         "zero.csv": "no_header",
         "long.csv": "bad_record",
-        "value.csv": "bad_record",
+        "open.csv": "open_quote",
     }
 
 
@@ -179,7 +181,20 @@ def test_lists_that_share_a_file_name_are_exported_apart(spark, warehouse):
     name = "2024_sprints_a_b_senior.csv"
     assert rows_of(manifest, "file_name", "row_count") == [(name, 1), (name, 2)]
     assert_same_rows(read_raw_lists(warehouse.exports / "raw_lists"), raw_rows(*again, *lists[1:]))
-    assert list(csv_records(warehouse.exports)[0]) == RAW_COLUMNS
+    headers = {path.read_text().split("\n")[0] for path in Path(warehouse.root.path).rglob("*.csv")}
+    assert headers == {",".join(RAW_COLUMNS)}
+
+
+def test_an_exported_list_is_one_file_and_writing_it_again_touches_no_other(warehouse):
+    folder = warehouse.exports / "raw_lists"
+    odd = [{"sex": ".."}, ALL_TIME_LIST | {"type": ".x", "source_id": None}, {"list_year": -5}]
+    listed = [row | {"age_cat": "u20"} for row in awkward_rows() if "sex" not in row]
+    write_raw_lists(raw_rows({}, {}, *odd, *listed), folder)
+    before = file_states(folder.path)
+    write_raw_lists(raw_rows({"mark": "9.99"}), folder)
+    changed = dict(file_states(folder.path).items() ^ before.items())
+    assert [*changed] == ["source_id=1/seasons/2024/male/2024_sprints_100-metres_senior.csv"]
+    assert_same_rows(read_raw_lists(folder), raw_rows({"mark": "9.99"}, *odd, *listed))
 
 
 def test_after_a_refresh_every_dataset_equals_the_raw_store(warehouse):

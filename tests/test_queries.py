@@ -1,7 +1,9 @@
 """Whole queries on the roughened sample tables, against their SQL statements or brute force."""
 
 import inspect
+import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,9 +21,9 @@ from markbook.queries import (
     uploads,
 )
 from markbook.queries.sql import has_statement, statement
-from markbook.schema import CLEANED_COLUMNS
+from markbook.schema import CLEANED_COLUMNS, LIST_KEY
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, connect, rows_of
 
 MODULES = (
     athletes,
@@ -206,3 +208,79 @@ def test_linked_results_keep_every_listing_and_one_id_per_thing(outcomes, ask, q
     for place, thing in enumerate([slice(3, 7), slice(10, 11), slice(6, 9)]):
         links = {(row[place], row[thing]) for row in rows}
         assert len(links) == len(dict(links)) == len({row[thing] for row in rows})
+
+
+@pytest.mark.parametrize("query", [maintenance.run_page_store])
+def test_each_delivery_leaves_what_one_run_over_its_pages_would(outcomes, rough_dir, query):
+    database, expected, earlier = connect(rough_dir), [], Counter()
+    pages = f"FROM '{rough_dir}/result_pages.parquet'"
+
+    def counted(sql: str, condition: str = "true") -> Counter:
+        return Counter(database.sql(sql).filter(condition).select("mode, list_year").fetchall())
+
+    for delivery, (first, end) in enumerate(maintenance.DELIVERY_PERIODS, start=1):
+        arrived = f"{pages} WHERE stored_at < '{end or '9999-01-01'}'"
+        database.execute(f"CREATE OR REPLACE VIEW result_pages AS {arrived}")
+        database.execute(f"CREATE OR REPLACE TABLE raw AS {statement('extract_performances')}")
+        so_far = counted(arrived)
+        brought = counted(arrived, f"stored_at >= '{first or '0001-01-01'}'")
+        archived = counted(statement("archive_superseded_pages"), "status = 'archived'")
+        lists = counted(f"SELECT DISTINCT {', '.join(LIST_KEY)} FROM raw")
+        published = counted(statement("published_rows").replace("raw_performances", "raw"))
+        new = so_far - earlier
+        counts = [new, brought - new, so_far - archived, archived, lists, counted("FROM raw")]
+        for mode, year in so_far:
+            dataset_rows = published[mode, None if mode == "all-time" else year]
+            expected.append((delivery, mode, year, *(n[mode, year] for n in counts), dataset_rows))
+        earlier = so_far
+    assert_same_rows(outcomes[query].result()[1], expected)
+
+
+@pytest.mark.parametrize("query", [publishing.update_release])
+def test_an_update_reports_the_difference_between_two_releases(outcomes, ask, query):
+    def outputs(raw_rows: str | None) -> tuple[dict, dict]:
+        rows = ask(statement("combine_seasons", raw_rows))
+        paths = {row[:3]: row[3] for row in ask(statement("split_season_dataset", raw_rows))}
+        paths["combined", None, "combined"] = rows[0][0]
+        records = (dict(zip(CLEANED_COLUMNS, row[1:])) for row in rows)
+        return paths, brute_force.split_contents(records)
+
+    (old_paths, old), (new_paths, new) = outputs(None), outputs("refreshed_rows")
+    found = {row[:3]: row[3:] for row in outcomes[query].result()[1]}
+    assert found.keys() == old_paths.keys() | new_paths.keys()
+    for key, (action, *facts) in found.items():
+        paths = [old_paths.get(key), new_paths.get(key)]
+        bags = old[key], new[key], new[key] - old[key], old[key] - new[key]
+        assert facts == [*paths, *(bag.total() for bag in bags)]
+        same = "unchanged" if (paths[0], old[key]) == (paths[1], new[key]) else "rewritten"
+        assert action == ("created" if not paths[0] else "deleted" if not paths[1] else same)
+
+
+@pytest.mark.parametrize("query", [publishing.package_release])
+def test_delivered_files_have_the_totals_of_their_datasets(outcomes, ask, query):
+    published = ask(f"SELECT * EXCLUDE (mode, list_year) FROM ({statement('published_rows')})")
+    published += ask(statement("combine_seasons"))
+    datasets = brute_force.grouped(published, lambda row: row[0])
+    expected = []
+    for name, rows in datasets.items():
+        records = [dict(zip(CLEANED_COLUMNS, row[1:])) for row in rows]
+        text = "".join(value for row in rows for value in row[1:] if isinstance(value, str))
+        junk = sum(record["mark_numeric"] == math.inf for record in records)
+        score = sum(record["result_score"] or 0 for record in records)
+        path = f"{'all-time' if name.startswith('top') else 'seasons'}/{name}"
+        lines = len(rows) + text.count("\n")
+        expected.append((path, len(rows), lines, junk, score, len(text.encode())))
+    assert_same_rows((row[:-1] for row in outcomes[query].result()[1]), expected)
+
+
+@pytest.mark.parametrize("query", [athletes.medal_chances])
+def test_every_final_has_one_winner_and_three_medals(outcomes, ask, query):
+    rows = outcomes[query].result()[1]
+    leaders = f"FROM ({statement('season_top_lists')}) WHERE place <= 8"
+    expected = ask(f"SELECT * EXCLUDE (best_mark, best_date, nat_full) {leaders}")
+    assert_same_rows((row[:8] for row in rows), expected)
+    for final in brute_force.grouped(rows, lambda row: row[:4]).values():
+        assert {row.finalists for row in final} == {len(final)}
+        assert all(0 <= row.win_chance <= row.medal_chance <= 1 for row in final)
+        assert sum(row.win_chance for row in final) == pytest.approx(1, abs=1e-9)
+        assert sum(row.medal_chance for row in final) == pytest.approx(min(3, len(final)), abs=1e-9)

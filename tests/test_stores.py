@@ -9,7 +9,7 @@ from markbook.plans import cleaning, ingest, maintenance
 from markbook.schema import GROUP_KEY, LIST_KEY
 from markbook.scope import ALL_TIME, SEASONS, Scope
 from markbook.session import temporary_setting
-from markbook.settings import BUCKET_BYTES
+from markbook.settings import BUCKET_BYTES, BUCKET_LAYERS
 from markbook.sources.stores import KeyedStore
 from tests.support import (
     ALL_TIME_LIST,
@@ -69,6 +69,30 @@ def test_a_stop_while_adding_buckets_loses_and_doubles_nothing(spark, warehouse,
     assert values_of(warehouse.raw.read(), "mark") == ["bystander", "new"]
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_appended_versions_are_merged_on_read_and_folded_in_time(spark, warehouse):
+    raw, bystander, gone = warehouse.raw, {"sex": None, "mark": "bystander"}, {"sex": "female"}
+    raw.append(raw_rows({"mark": "first"}, bystander, gone))
+    base = data_files(raw.folder)
+    with temporary_setting(spark, BUCKET_LAYERS.name, "2"):
+        raw.append(raw_rows({"mark": "second"}), withdrawn=raw_rows(gone, {}))
+        raw.append(raw_rows({"mark": "third"}, {"mark": "third"}))
+        assert values_of(raw.read(), "mark") == ["bystander", "third", "third"]
+        changed = set(base) ^ set(data_files(raw.folder))
+        assert {path.parent.name for path in changed} == {"layer=1", "layer=2"}
+        raw.append(raw_rows({"mark": "fourth"}))
+    assert values_of(spark.read.parquet(raw.folder.path), "mark") == ["bystander", "fourth"]
+
+
+def test_other_writes_see_and_supersede_appended_versions(warehouse):
+    raw, other = warehouse.raw, {"sex": "female", "mark": "appended"}
+    raw.append(raw_rows({}))
+    raw.append(raw_rows({"mark": "appended"}, other, {"list_year": 2020}))
+    raw.replace(raw_rows({"mark": "replaced"}))
+    raw.overwrite(raw_rows(), Scope(SEASONS, 2020))
+    assert values_of(raw.read(), "mark") == ["appended", "replaced"]
+
+
 def test_upsert_replaces_lists_whole(warehouse):
     warehouse.raw.replace(raw_rows({}, {}, {}, {"sex": None}))
     report = ingest.upsert_lists(warehouse, raw_rows({}, {"sex": "female"}))

@@ -10,7 +10,7 @@ from markbook.functions.labels import ALL_TIME_DATASET
 from markbook.plans import publishing
 from markbook.plans.warehouse import Warehouse
 from markbook.session import temporary_setting
-from markbook.settings import BUCKET_BYTES
+from markbook.settings import BUCKET_BYTES, BUCKET_LAYERS
 from markbook.sources.tables import stream_table
 from markbook.streaming.job import StreamJob
 from markbook.streaming.pages import AttemptStatus, FetchHealth, ListIngest
@@ -75,6 +75,29 @@ def test_a_page_stored_again_can_withdraw_an_attempt(warehouse):
     assert job.result().isEmpty()
 
 
+def test_the_log_follows_the_live_attempts_and_still_forgets_nothing(spark, warehouse):
+    job = ListIngest(warehouse)
+    fetches = [full_fetch(f"2025-01-{day:02}", f"Day {day}") for day in range(1, 21)]
+    with temporary_setting(spark, BUCKET_LAYERS.name, "1"):
+        deliver(job, page_rows(*fetches[:10]))
+        deliver(job, page_rows(*fetches[10:]))
+        repeat_last_batch(job)
+        assert rows_of(job.log.read(), "page", "is_floor") == [(1, False), (2, False), (None, True)]
+        assert values_of(job.result(), "competitor") == ["Day 20"]
+        deliver(job, page_rows(attempt("2025-01-20", list_page())))
+    assert values_of(job.result(), "competitor") == ["Day 19"]
+
+
+def test_a_batch_rewrites_nothing_that_is_stored(warehouse):
+    job = ListIngest(warehouse)
+    deliver(job, page_rows(full_fetch("2025-01-01", "A"), full_fetch("2025-01-01", "B", sex="x")))
+    before = set(data_files(warehouse.raw.folder) + data_files(job.log.folder))
+    deliver(job, page_rows(full_fetch("2025-02-01", "C")))
+    after = set(data_files(warehouse.raw.folder) + data_files(job.log.folder))
+    assert before < after and len(after - before) == 2
+    assert values_of(job.result(), "competitor") == ["B", "C"]
+
+
 def test_a_late_page_costs_no_more_in_a_tenfold_store(spark, tmp_path):
     def cost(lists: int):
         job = ListIngest(Warehouse(spark, str(tmp_path / str(lists))))
