@@ -9,7 +9,6 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

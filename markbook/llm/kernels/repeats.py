@@ -9,7 +9,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from markbook.llm.kernels.batches import flat_bytes, offsets_of, portions
 from markbook.llm.kernels.induced_sort import permuted_prefixes, suffix_array
@@ -19,7 +18,7 @@ BLOCK_WINDOWS = 1 << 16
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_SAMPLES = pa.list_(pa.struct([("start", pa.int32()), ("fingerprint", pa.binary())]))
+_EXCERPTS = pa.list_(pa.struct([("start", pa.int32()), ("text", pa.binary())]))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -38,13 +37,14 @@ def _anchors(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, ...]:
     return least[starts].view(np.int64), recurs, starts, np.append(starts[1:], len(least))
 
 
-def anchored_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def anchored_segments(
+    batches: Iterable[pa.RecordBatch], length: int, choices: int
+) -> Iterator[pa.RecordBatch]:
     """Divide the windows of each ``text`` into segments that share an ``anchor``.
 
-    A window's anchor is the least rolling hash of the shorter strings inside it. It depends on
-    nothing outside the window, so equal windows have equal anchors.
+    A window's anchor is the least rolling hash of the ``choices`` equally long strings inside it.
+    It depends on nothing outside the window, so equal windows have equal anchors.
     """
-    choices = max(1, length * 3 // 8)
     width = length - choices + 1
     block_bytes = BLOCK_WINDOWS + length - 1
     powers = _powers(_HASH_BASE, block_bytes)
@@ -105,27 +105,23 @@ def search_shards(
 ) -> Iterator[pa.RecordBatch]:
     """Give each ``stretch`` the byte ``spans`` under its windows that repeat within its shard.
 
-    Stretches of a ``divided`` group also get ``samples``, a fingerprint of each distinct window, by
-    which the shards of that group are compared with each other.
+    Stretches of a ``divided`` group also get ``excerpts``, which together hold each distinct window
+    of the shard once and can so be compared with the other shards of that group.
     """
 
-    def spans(repeated: np.ndarray) -> list[tuple[int, int]]:
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+    def spans(windows: np.ndarray) -> list[tuple[int, int]]:
+        edges = np.flatnonzero(np.diff(windows, prepend=False, append=False)).tolist()
         return [(start, end + length - 1) for start, end in zip(edges[::2], edges[1::2])]
 
-    def samples(data: bytes, is_new: np.ndarray) -> list[tuple[int, bytes]]:
-        starts = np.flatnonzero(is_new).tolist()
-        return [(start, xxhash.xxh3_128_digest(data[start : start + length])) for start in starts]
+    def excerpts(row: dict, is_new: np.ndarray) -> list[tuple[int, bytes]]:
+        extents = spans(is_new) if row["divided"] else []
+        return [(start, row["bytes"][start:end]) for start, end in extents]
 
     for shard in _shards(batches, shard_bytes):
-        marks = list(repeated_windows([row["bytes"] for row in shard], length))
-        sampled = (
-            pa.array([samples(row["bytes"], is_new) if row["divided"] else []], _SAMPLES)
-            for row, (_, is_new) in zip(shard, marks)
-        )
+        repeated, is_new = zip(*repeated_windows([row["bytes"] for row in shard], length))
         columns = {
             "stretch": [row["stretch"] for row in shard],
-            "spans": pa.array([spans(repeated) for repeated, _ in marks], _SPANS),
-            "samples": pa.concat_arrays(sampled),
+            "spans": pa.array(map(spans, repeated), _SPANS),
+            "excerpts": pa.array(map(excerpts, shard, is_new), _EXCERPTS),
         }
         yield pa.record_batch(columns)

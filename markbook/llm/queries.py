@@ -19,7 +19,7 @@ from markbook.llm.packing import pack_documents
 from markbook.llm.personal_data import find_personal_data, fit_span_model
 from markbook.llm.personal_examples import planted_examples
 from markbook.llm.rule_ensemble import fit_rule_ensemble, score_quality
-from markbook.llm.secret_scan import FIXED_FORMS, common_words, find_secrets
+from markbook.llm.secret_scan import FIXED_FORMS, find_secrets, vocabulary_words
 from markbook.llm.sentence_dedup import remove_repeated_spans
 from markbook.llm.suffix_dedup import remove_repeated_strings
 from markbook.llm.token_store import TokenStore
@@ -46,6 +46,11 @@ def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Do
     return DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
 
 
+def password_words(tokenizer_dir: str | None = None) -> list[str]:
+    """The dictionary by which credentials are priced."""
+    return vocabulary_words(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -91,13 +96,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 400-byte strings that occur twice, and a digest of the rest."""
+    """What each document loses to 400-byte strings that occur twice, and the text that remains."""
     return remove_repeated_strings(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "removed_spans",
+        "make_valid_utf8(string(kept_bytes)) AS text",
     )
 
 
@@ -144,11 +151,11 @@ def _span_digests(findings: Column, fixed: Column, kinds: Iterable[str]) -> list
     return [*map(counted, kinds), digest, listed(findings).alias("spans")]
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of those in fixed forms."""
     docs, findings = _texts(spark, data_dir), F.col("secrets")
     fixed = F.filter(findings, lambda finding: finding["kind"].isin(*FIXED_FORMS))
-    scanned = find_secrets(docs, common_words(docs))
+    scanned = find_secrets(docs, password_words(tokenizer_dir))
     return scanned.select("doc_id", *_span_digests(findings, fixed, FIXED_FORMS))
 
 
@@ -182,6 +189,16 @@ def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def turn_records(conversations: DataFrame) -> DataFrame:
+    """Present each row of the conversations table as a chat record."""
+    return conversations.select("conv_id", F.struct("turn", "role", "text").alias("record"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and describe it by what can be read back from its text."""
+    return chat_digests(turn_records(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records, and describe each conversation by what its text gives back."""
     formatted = F.col("formatted")

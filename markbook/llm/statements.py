@@ -55,3 +55,19 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 JOIN sets USING (doc_id)
 """
+
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), whole AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS transcript,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained,
+        sum(12 + length(replace(replace(replace(
+            role || chr(10) || text, '\', '..'), '###', '..'), '</turn>', '..'))) AS chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256, CAST(chars AS bigint) AS formatted_chars
+FROM whole
+"""

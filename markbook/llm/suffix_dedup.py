@@ -8,92 +8,125 @@ that equal strings always meet:
 2. Each remaining anchor is owned by one block of text that holds it. Neighbouring windows mostly
    have the same owner and form a *stretch*; identical stretches are counted and kept once.
 3. The stretches of an owner go to one shard, whose suffix array shows which windows repeat.
-4. An owner with more than fits into a shard is divided over several. Each of these reports its
-   distinct windows by 128-bit fingerprints, so that repeats between them are found too.
+4. An owner with more than a task's share, such as a passage in a third of all texts, is dealt to
+   several shards. Each passes on its distinct windows once, and these take steps 1 to 3 again with
+   the whole window as its anchor. So equal windows still meet in one suffix array.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markbook.llm.arrays import byte_excerpts, gaps, merged, span, total_length
-from markbook.llm.documents import KEY_TYPE, document_key, text_or_empty, unwrapped, wrapped
+from markbook.llm.documents import document_key, text_or_empty, unwrapped, wrapped
 from markbook.llm.kernels.repeats import BLOCK_WINDOWS, anchored_segments, search_shards
 from markbook.scaling.joins import SaltedRows, join_side
 from markbook.scaling.partitioning import shuffle_tasks
-from markbook.scaling.scratch import Stage, staging_area
+from markbook.scaling.scratch import Stage, measured, staging_area
 
-_SEGMENTS = f"doc {KEY_TYPE}, anchor bigint, recurs boolean, start bigint, end bigint"
+_SEGMENTS = "anchor bigint, recurs boolean, start bigint, end bigint"
 _FINDINGS = (
     "stretch binary, spans array<struct<start: int, end: int>>,"
-    " samples array<struct<start: int, fingerprint: binary>>"
+    " excerpts array<struct<start: int, text: binary>>"
 )
 
 
-def _suspect_windows(texts: DataFrame, length: int, stage: Stage) -> DataFrame:
-    """The ``ranges`` of windows of each ``doc`` that may repeat, each with its ``owner``."""
-    segments = stage(texts.mapInArrow(partial(anchored_segments, length=length), _SEGMENTS))
-    segments = segments.selectExpr("*", f"xxhash64(doc.text_hash, start DIV {BLOCK_WINDOWS}) block")
-    shared = stage(
-        segments.groupBy("anchor")
-        .agg(F.expr("sum(1 + int(recurs)) AS row_count"), F.min("block").alias("owner"))
-        .where("row_count > 1")
-    )
-    return stage(
-        SaltedRows(segments, ["anchor"], counts=shared)
-        .join(shared)
-        .groupBy("doc", "block", "owner")
-        .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("segments"))
-        .select("doc", "owner", F.inline(merged(F.col("segments"))))
-        .groupBy("doc")
-        .agg(F.expr("collect_list(struct(owner, int(start) start, int(end) end)) AS ranges"))
-    )
+def _shifted(spans: str) -> Column:
+    """The spans within a part of a text, as spans of the text in which it lies at ``start``."""
+    offset = F.col("start")
+    return F.transform(spans, lambda one: span(offset + one["start"], offset + one["end"]))
 
 
-def _stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """The ``bytes`` under each range of windows, and their digest, which names the ``stretch``."""
-    extents = F.transform("ranges", lambda one: span(one["start"], one["end"] + length - 1))
-    cut = F.arrays_zip("ranges", byte_excerpts(F.col("text"), extents).alias("bytes"))
-    return (
-        texts.join(suspects, "doc")
-        .select("doc", F.inline(cut))
-        .select("doc", "ranges.owner", "ranges.start", "bytes")
-        .withColumn("stretch", F.unhex(F.sha2("bytes", 256)))
-    )
+def _joined(spans: Column) -> Column:
+    return merged(F.flatten(F.collect_set(spans)))
 
 
-def _repeats_in(stretches: DataFrame, length: int, shard_bytes: int, stage: Stage) -> DataFrame:
-    """The repeated byte ``spans`` of each distinct ``stretch``."""
-    distinct = stage(
-        stretches.groupBy("stretch")
-        .agg(F.expr("first(owner) owner"), F.expr("first(bytes) bytes"), F.expr("count(*) copies"))
-        .withColumn("size", F.length("bytes"))
-    )
-    parts = F.ceil(F.sum("size") / shard_bytes).alias("parts")
-    large_owners = stage(distinct.groupBy("owner").agg(parts).where("parts > 1"))
-    group = "xxhash64(owner, pmod(xxhash64(stretch), parts)) AS group"
-    findings = stage(
-        distinct.join(large_owners, "owner", "left")
-        .selectExpr(group, "parts IS NOT NULL AS divided", "stretch", "bytes")
-        .repartition(shuffle_tasks(stretches.sparkSession), "group")
-        .sortWithinPartitions("group")
-        .mapInArrow(partial(search_shards, length=length, shard_bytes=shard_bytes), _FINDINGS)
-    )
-    within_shards = findings.select("stretch", F.inline("spans"))
-    between_shards = (
-        findings.select("stretch", F.inline("samples"))
-        .withColumn("shards", F.count("*").over(Window.partitionBy("fingerprint")))
-        .where("shards > 1")
-        .selectExpr("stretch", "start", f"start + {length} AS end")
-    )
-    copied = distinct.where("copies > 1").selectExpr("stretch", "0 AS start", "size AS end")
-    return stage(
-        within_shards.unionByName(between_shards)
-        .unionByName(copied)
-        .groupBy("stretch")
-        .agg(merged(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one run, on tables of a key ``doc`` and a binary ``text``."""
+
+    length: int
+    shard_bytes: int
+    stage: Stage
+
+    def repeats(self, texts: DataFrame, choices: int) -> DataFrame:
+        """The ``repeated`` byte spans of each ``doc``; an anchor is the least of ``choices``."""
+        stretches = self.stage(self._stretches(texts, self._suspect_windows(texts, choices)))
+        return (
+            stretches.join(self._repeats_in(stretches, may_divide=choices > 1), "stretch")
+            .groupBy("doc")
+            .agg(_joined(_shifted("spans")).alias("repeated"))
+        )
+
+    def _suspect_windows(self, texts: DataFrame, choices: int) -> DataFrame:
+        """The ``ranges`` of windows of each ``doc`` that may repeat, each with its ``owner``."""
+        anchor = partial(anchored_segments, length=self.length, choices=choices)
+        columns = StructType([texts.schema["doc"], *StructType.fromDDL(_SEGMENTS)])
+        segments = self.stage(texts.mapInArrow(anchor, columns))
+        segments = segments.selectExpr("*", f"xxhash64(doc, start DIV {BLOCK_WINDOWS}) block")
+        shared = self.stage(
+            segments.groupBy("anchor")
+            .agg(F.expr("sum(1 + int(recurs)) AS row_count"), F.min("block").alias("owner"))
+            .where("row_count > 1")
+        )
+        return self.stage(
+            SaltedRows(segments, ["anchor"], counts=shared)
+            .join(shared)
+            .groupBy("doc", "block", "owner")
+            .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("segments"))
+            .select("doc", "owner", F.inline(merged(F.col("segments"))))
+            .groupBy("doc")
+            .agg(F.expr("collect_list(struct(owner, int(start) start, int(end) end)) AS ranges"))
+        )
+
+    def _stretches(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The ``bytes`` under each range of windows, and their digest as the ``stretch``."""
+        extents = F.transform("ranges", lambda r: span(r["start"], r["end"] + self.length - 1))
+        cut = F.arrays_zip("ranges", byte_excerpts(F.col("text"), extents).alias("bytes"))
+        return (
+            texts.join(suspects, "doc")
+            .select("doc", F.inline(cut))
+            .select("doc", "ranges.owner", "ranges.start", "bytes")
+            .withColumn("stretch", F.unhex(F.sha2("bytes", 256)))
+        )
+
+    def _repeats_in(self, stretches: DataFrame, may_divide: bool) -> DataFrame:
+        """The repeated byte ``spans`` of each distinct ``stretch``."""
+        tasks = shuffle_tasks(stretches.sparkSession)
+        distinct = self.stage(
+            stretches.groupBy("stretch")
+            .agg(*map(F.expr, ["first(owner) owner", "first(bytes) bytes", "count(*) copies"]))
+            .withColumn("size", F.length("bytes"))
+        )
+        loads = distinct.groupBy("owner").agg(F.sum("size").alias("load"), F.expr("count(*) AS n"))
+        loads, (total,) = measured(loads, "nvl(sum(load), 0)")
+        share = min(self.shard_bytes, 1 + total // tasks)
+        parts = F.expr(f"least(ceil(load / {share}), n)") if may_divide else F.lit(1)
+        large_owners = self.stage(loads.select("owner", parts.alias("parts")).where("parts > 1"))
+        group = "xxhash64(owner, pmod(xxhash64(stretch), parts)) AS group"
+        search = partial(search_shards, length=self.length, shard_bytes=self.shard_bytes)
+        findings = self.stage(
+            distinct.join(large_owners, "owner", "left")
+            .selectExpr(group, "parts IS NOT NULL AS divided", "stretch", "bytes")
+            .repartition(tasks, "group")
+            .sortWithinPartitions("group")
+            .mapInArrow(search, _FINDINGS)
+        )
+        whole = F.array(span(F.lit(0), F.col("size"))).alias("spans")
+        copied = distinct.where("copies > 1").select("stretch", whole)
+        found = findings.drop("excerpts").union(copied)
+        if not large_owners.isEmpty():
+            found = found.union(self._between_shards(findings))
+        return self.stage(found.groupBy("stretch").agg(_joined(F.col("spans")).alias("spans")))
+
+    def _between_shards(self, findings: DataFrame) -> DataFrame:
+        excerpts = findings.select("stretch", F.inline("excerpts"))
+        excerpts = self.stage(excerpts.withColumn("doc", F.monotonically_increasing_id()))
+        repeats = self.repeats(excerpts.select("doc", "text"), choices=1)
+        return excerpts.join(repeats, "doc").select("stretch", _shifted("repeated"))
 
 
 def remove_repeated_strings(
@@ -114,16 +147,10 @@ def remove_repeated_strings(
         document_key(), F.col("text").cast("binary")
     )
     with staging_area(docs.sparkSession) as stage:
-        stretches = stage(_stretches(texts, _suspect_windows(texts, length, stage), length))
-        offset = F.col("start")
-        in_text = F.transform("spans", lambda one: span(offset + one["start"], offset + one["end"]))
-        removals = join_side(
-            stretches.join(_repeats_in(stretches, length, shard_bytes, stage), "stretch")
-            .groupBy("doc")
-            .agg(merged(F.flatten(F.collect_set(in_text))).alias("removed"))
-        )
+        repeats = _Search(length, shard_bytes, stage).repeats(texts, max(1, length * 3 // 8))
+        removals = join_side(repeats.where("size(repeated) > 0"))
     data = text_or_empty("row.text").cast("binary")
-    removed = F.coalesce("removed", F.array())
+    removed = F.coalesce("repeated", F.array())
     remainder = byte_excerpts(data, gaps(removed, F.length(data)))
     return unwrapped(
         wrapped(docs, document_key()).join(removals, "doc", "left"),

@@ -92,18 +92,16 @@ def near_duplicate_groups(rows) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in group.items()]
 
 
-def round_robin_order(backlogs, shares, window: int) -> list[int]:
+def round_robin_order(backlogs, quanta, packet: int = 1) -> list[int]:
     """The queue of each token in turn, by one sequential run of deficit round-robin."""
-    token = 1 << 16
-    quanta = [max(1, round(share * window * token)) for share in shares]
-    left, deficits, order = list(backlogs), [0] * len(backlogs), []
+    left, deficits, order = list(backlogs), [0.0] * len(backlogs), []
     while any(left):
         for queue, quantum in enumerate(quanta):
-            deficits[queue] += quantum
-            while left[queue] and deficits[queue] >= token:
-                deficits[queue] -= token
-                left[queue] -= 1
-                order.append(queue)
+            deficits[queue] += float(np.float32(quantum))
+            while left[queue] and deficits[queue] >= packet:
+                deficits[queue] -= packet
+                order += [queue] * min(packet, left[queue])
+                left[queue] -= min(packet, left[queue])
     return order
 
 
@@ -189,3 +187,38 @@ def fixed_personal_data(text) -> list[tuple[str, int, int]]:
         if holds(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def text_statistics(text) -> dict[str, float]:
+    text, ends = text or "", set(".!?…。！？؟।")
+    words, lines = _words(text), [line for line in text.split("\n") if _words(line)]
+    ratios = {
+        "words": (len(words), 1),
+        "word_length": (sum(map(len, words)), len(words)),
+        "words_per_line": (len(words), len(lines)),
+        "repeated_word_share": (len(words) - len(set(words)), len(words)),
+        "stutter_share": (sum(a == b for a, b in zip(words, words[1:])), len(words)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "finished_line_share": (sum(not ends.isdisjoint(line[-3:]) for line in lines), len(lines)),
+        "symbol_share": (sum(sign in "#*$%&|<>" for sign in text), len(text)),
+        "sentence_end_share": (sum(sign in ends for sign in text), len(text)),
+        "capital_share": (sum(map(str.isupper, text)), len(text)),
+        "digit_share": (sum(sign in "0123456789" for sign in text), len(text)),
+    }
+    return {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+
+
+def lost_words(text) -> int:
+    """The words in menus, licence notices and lines without a sentence or full of decoration."""
+
+    def fails(line):
+        separators = len(re.findall("[|»›•·]| > ", line))
+        notice = "(?i)all rights reserved|copyright ?[0-9]{4}|(licensed|released) under|spdx-"
+        return (
+            (separators >= 2 and len(line) <= 30 * (separators + 1))
+            or (len(line) <= 200 and re.search(notice, line))
+            or set(".!?").isdisjoint(line[len(line) // 2 :])
+            or sum(sign in "#*$%&<>!?^~=_" for sign in line) > max(3, 0.15 * len(line))
+        )
+
+    return sum(len(_words(line)) for line in text.split("\n") if fails(line.strip(" \t\v\f\r")))
