@@ -11,9 +11,9 @@ from markbook.llm.decontamination import drop_contaminated
 from markbook.llm.documents import read_corpus_table
 from markbook.llm.near_dedup import drop_near_duplicates
 from markbook.llm.packing import pack_documents
-from markbook.llm.queries import packing_encoder, piece_digests, training_labels
+from markbook.llm.queries import packing_encoder, password_words, piece_digests, training_labels
 from markbook.llm.rule_ensemble import drop_low_quality, fit_rule_ensemble
-from markbook.llm.secret_scan import common_words, mask_secrets
+from markbook.llm.secret_scan import mask_secrets
 from markbook.scaling.scratch import scratch_folder, staged
 
 
@@ -43,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text and update its ``n_chars``; no row is dropped."""
-    return mask_secrets(docs, common_words(docs), length_column="n_chars")
+    return mask_secrets(docs, password_words(), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

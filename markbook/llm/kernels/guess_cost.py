@@ -1,20 +1,18 @@
 """How many guesses a value would take, as the cheapest way to spell it out of common patterns.
 
 The idea is that of Wheeler, "Low-budget password strength estimation", 2016. Costs are decimal
-logarithms of guesses, so the costs of segments add up.
+logarithms of guesses, so the costs of segments add up. Whoever guesses tries every length of a
+repeat or a walk that fits into the value. So its cost does not depend on where it ends, only the
+cheapest one under way need be remembered, and a value of any length is priced whole.
 """
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from math import inf, log10
 
-BRUTE_FORCE = "brute_force"
-# Higher costs are not told apart.
-MAX_COST = 60.0
+from markbook.llm.kernels.periods import periodic_runs
 
-# No pattern is longer, which keeps the search linear; a longer one takes several segments.
-_LONGEST_PATTERN = 64
-_LONGEST_UNIT = 16
 # Each segment after the first could have been of any of the five kinds.
 _SEGMENT_COST = log10(5)
 
@@ -42,8 +40,12 @@ _DATES = (
     (re.compile(f"{_YEAR}[-/._]?{_DAY_AND_MONTH}"), 366 * 200),
 )
 
-# Where a pattern ends in the text that it was looked for in, and what it costs.
-Matches = Iterator[tuple[int, float]]
+_SHORTEST_WORD = 3
+_TURN_COST = log10(len(_KEY_STEPS))
+
+# The cost of a value up to some place, and where its last segment starts.
+Opening = tuple[float, int]
+_NONE: Opening = (inf, 0)
 
 
 def character_cost(character: str) -> float:
@@ -51,75 +53,91 @@ def character_cost(character: str) -> float:
     return log10(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
-def _word_cost(written: str, ranks: Mapping[str, int]) -> float:
-    lower = written.lower()
-    disguised = min(ranks.get(lower.translate(_LOOK_ALIKES), inf), ranks.get(lower[::-1], inf))
-    guesses = min(ranks.get(lower, inf), 4 * disguised)
-    if written != lower:
-        guesses *= 2 if written in (lower.capitalize(), lower.upper()) else 2 ** len(written)
-    return log10(guesses)
-
-
-def _words(text: str, ranks: Mapping[str, int]) -> Matches:
-    return ((end, _word_cost(text[:end], ranks)) for end in range(3, len(text) + 1))
+class Dictionary:
+    """Lower-case words with their rank: how many guesses each takes."""
 
+    def __init__(self, ranks: Mapping[str, int]) -> None:
+        self._ranks = {word: rank for word, rank in ranks.items() if len(word) >= _SHORTEST_WORD}
+        self._heads = {form[:_SHORTEST_WORD] for word in self._ranks for form in (word, word[::-1])}
+        self.longest = max(map(len, self._ranks), default=0)
 
-def _dates(text: str) -> Matches:
-    return ((found.end(), log10(count)) for form, count in _DATES if (found := form.match(text)))
+    def cost(self, written: str) -> float:
+        """The cost of a word, also if reversed, in capitals or with look-alikes; else infinite."""
+        ranks, lower = self._ranks, written.lower()
+        disguised = min(ranks.get(lower.translate(_LOOK_ALIKES), inf), ranks.get(lower[::-1], inf))
+        guesses = min(ranks.get(lower, inf), 4 * disguised)
+        if written != lower:
+            guesses *= 2 if written in (lower.capitalize(), lower.upper()) else 2 ** len(written)
+        return log10(guesses)
 
+    def words_at(self, value: str, start: int) -> Iterator[tuple[int, float]]:
+        """The end and the cost of each word that may start at a place."""
+        head = value[start : start + _SHORTEST_WORD].lower()
+        if head in self._heads or head.translate(_LOOK_ALIKES) in self._heads:
+            ends = range(start + _SHORTEST_WORD, min(start + self.longest, len(value)) + 1)
+            yield from ((end, self.cost(value[start:end])) for end in ends)
 
-def _repeats(text: str, ranks: Mapping[str, int]) -> Matches:
-    for size in range(1, min(_LONGEST_UNIT, len(text) // 2) + 1):
-        unit, copies = text[:size], 1
-        while text.startswith(unit, copies * size):
-            copies += 1
-        if copies > 1:
-            unit_cost = min(sum(map(character_cost, unit)), _word_cost(unit, ranks))
-            yield from ((count * size, unit_cost + log10(count)) for count in range(2, copies + 1))
 
+def dates_at(value: str, start: int) -> Iterator[tuple[int, float]]:
+    """The end and the cost of each date that starts at a place."""
+    if value[start].isdigit():
+        matches = ((form.match(value, start), count) for form, count in _DATES)
+        yield from ((match.end(), log10(count)) for match, count in matches if match)
 
-def _keyboard_walks(text: str) -> Matches:
-    guesses, heading = len(_KEY_PLACES), None
-    for end in range(2, len(text) + 1):
-        step = _KEY_PLACES.get(text[end - 1], inf) - _KEY_PLACES.get(text[end - 2], inf)
-        if step not in _KEY_STEPS:
-            return
-        if step != heading:
-            guesses, heading = guesses * len(_KEY_STEPS), step
-        if end >= 3:
-            yield end, log10(guesses * end)
 
+def key_step(first: str, second: str) -> complex | None:
+    """The direction from one key to another, if they are neighbours."""
+    step = _KEY_PLACES.get(second, inf) - _KEY_PLACES.get(first, inf)
+    return step if step in _KEY_STEPS else None
 
-def patterns_at(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[str, int, float]]:
-    """The kind, length and cost of every pattern that a text begins with."""
-    found = {
-        "word": _words(text, ranks),
-        "date": _dates(text),
-        "repeat": _repeats(text, ranks),
-        "keyboard_walk": _keyboard_walks(text),
-    }
-    return ((kind, *match) for kind, matches in found.items() for match in matches)
 
+def _periods_by_place(value: str) -> Iterator[list[int]]:
+    """For each place in turn, the lengths of the units that stand there twice in a row."""
+    waiting, under_way = periodic_runs(value)[::-1], []
+    for place in range(len(value)):
+        while waiting and waiting[-1].start == place:
+            under_way.append(waiting.pop())
+        under_way = [run for run in under_way if place + 2 * run.period <= run.end]
+        yield [run.period for run in under_way]
 
-def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> tuple[float, list[str]]:
-    """The least cost of a value and the kinds of its segments; ``ranks`` orders the known words.
 
-    Once every spelling is certain to exceed `MAX_COST`, that is returned without segments.
-    """
+def cheapest_segmentation(value: str, dictionary: Dictionary) -> tuple[float, list[str]]:
+    """The least cost of a value, and the kinds of the segments that spell it at that cost."""
+    size = len(value)
+    forced_costs = [0.0, *accumulate(map(character_cost, value))]
+    steps = [*map(key_step, value, value[1:]), None, None]
     # For each prefix: its least cost, where its last segment starts, and the kind of that segment.
-    best = [(0.0, 0, "")] + [(inf, 0, "")] * len(value)
-    forced = (inf, 0)
-    for start, character in enumerate(value):
-        opening = best[start][0] + (_SEGMENT_COST if start else 0)
-        forced_cost, forced_start = min(forced, (opening, start))
-        forced = (forced_cost + character_cost(character), forced_start)
-        best[start + 1] = min(best[start + 1], (*forced, BRUTE_FORCE))
-        for kind, length, cost in patterns_at(value[start : start + _LONGEST_PATTERN], ranks):
-            best[start + length] = min(best[start + length], (opening + cost, start, kind))
-        if min(best[start + 1 : start + 1 + _LONGEST_PATTERN])[0] > MAX_COST:
-            return MAX_COST, []
-
-    kinds, end = [], len(value)
+    best = [(0.0, 0, "")] + [(inf, 0, "")] * size
+    forced, walk, repeats = _NONE, _NONE, {}
+
+    def offer(end: int, opening: Opening, cost: float, kind: str) -> Opening:
+        best[end] = min(best[end], (opening[0] + cost, opening[1], kind))
+        return opening[0] + cost, opening[1]
+
+    for start, periods in enumerate(_periods_by_place(value)):
+        so_far = best[start][0] + (_SEGMENT_COST if start else 0)
+        fresh = (so_far, start)
+        forced = offer(start + 1, min(forced, fresh), character_cost(value[start]), "brute_force")
+        for end, cost in dictionary.words_at(value, start):
+            offer(end, fresh, cost, "word")
+        for end, cost in dates_at(value, start):
+            offer(end, fresh, cost, "date")
+        if steps[start] and steps[start + 1]:
+            walk = min(walk, (so_far + log10(len(_KEY_PLACES) * size) + _TURN_COST, start))
+            turn_cost = _TURN_COST * (steps[start] != steps[start + 1])
+            walk = offer(start + 3, walk, turn_cost, "keyboard_walk")
+        else:
+            walk = _NONE
+        for period in periods:
+            middle = start + period
+            unit_cost = forced_costs[middle] - forced_costs[start]
+            if period <= dictionary.longest:
+                unit_cost = min(unit_cost, dictionary.cost(value[start:middle]))
+            begun = (so_far + unit_cost + log10(size // period), start)
+            cheapest = min(repeats.pop((start, period), _NONE), begun)
+            repeats[middle, period] = offer(middle + period, cheapest, 0, "repeat")
+
+    kinds, end = [], size
     while end:
         _, end, kind = best[end]
         kinds.append(kind)

@@ -1,22 +1,23 @@
 """Finding and masking credentials in texts.
 
 Three fixed forms are always reported. Beyond them, every value in a place where a credential
-belongs is priced by the guesses that it would take. That tells a real password from the ordinary
-word or the placeholder that stands there in prose and in examples, whatever its length or alphabet.
+belongs is reported unless it is a placeholder, and is priced by the guesses that it would take. The
+price tells which leaked credentials are also weak. A finding depends on its own text alone.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from tokenizers import Tokenizer
 
 from markbook.llm.arrays import bind, gaps, merged, text_excerpts
 from markbook.llm.documents import text_or_empty, unwrapped, wrapped
-from markbook.llm.kernels.guess_cost import cheapest_segmentation
+from markbook.llm.kernels.guess_cost import Dictionary, cheapest_segmentation
 
 # Each fixed form, whose last group is the secret, with the fewest characters that the secret has.
 FIXED_FORMS = {
@@ -44,21 +45,22 @@ _CONTEXT = "(?i)" + "|".join(
 _REFERENCE = re.compile(r"\$[A-Z_]+$|\$[{(]|%\(|\{\{|\{\w*\}$|<[\w -]*>?$|\[[A-Z_ ]+\]")
 _BLANKED_OUT = re.compile(r"([xX*#._-])\1*")
 
-# Frequent passwords and placeholders, the most frequent first.
+# Words that stand in examples and schemas where a credential belongs.
+_PLACEHOLDER = re.compile(
+    "(?i)none|null|nil|true|false|required|optional|string|str|value|redacted|hidden|example"
+    "|placeholder|todo|change_?me|your[_ -](?:[a-z]++[_ -])++here"
+)
+
+# Frequent passwords, the most frequent first.
 COMMON_PASSWORDS = """
-    password 123456 qwerty admin secret changeme example test default none null true false required
-    optional string value redacted hidden token key your here welcome letmein login master dragon
+    password 123456 qwerty admin secret changeme test default welcome letmein login master dragon
     monkey iloveyou sunshine princess football baseball shadow superman hello freedom whatever
     trustno1 summer winter spring autumn hunter root guest user pass
 """.split()
 
-# A value of one segment is no secret if it takes under 10 ** 3 guesses.
-_LEAST_COST = 3
+# A value is strong if it takes 10 ** 10 guesses or more.
 _STRONG_COST = 10
 
-# Each task that ranks words reports a whole dictionary, so their number must not grow.
-_RANKING_TASKS = 16
-
 _FINDING = pa.struct(
     {
         "kind": pa.string(),
@@ -70,36 +72,23 @@ _FINDING = pa.struct(
 )
 
 
-def common_words(docs: DataFrame, count: int = 30_000, min_documents: int = 5) -> list[str]:
-    """The ``count`` words in the most documents: a dictionary of the corpus's own languages.
+def vocabulary_words(path: str) -> list[str]:
+    """The whole words of a tokenizer file that marks their ends, the most frequent first.
 
-    A document does not count for the words of its own credentials, wherever else it repeats them.
-    So no number of copies turns a password into an ordinary word.
+    Byte-pair encoding numbers its tokens by frequency, so this is a ranked dictionary that no
+    scanned text can alter.
     """
-
-    def words_of(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0)
-
-    forms = _CONTEXT, FIXED_FORMS["assign"][0]
-    credentials = F.concat(*(F.regexp_extract_all("text", F.lit(form), 0) for form in forms))
-    words = F.array_except(words_of(F.col("text")), words_of(F.array_join(credentials, " ")))
-    frequent = (
-        docs.select(F.explode(words).alias("word"))
-        .where("length(word) <= 32")
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_documents)
-        .repartition(_RANKING_TASKS)
-    )
-    return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(count)]
+    ids = Tokenizer.from_file(path).get_vocab()
+    matches = (re.fullmatch("([a-z]{3,})</w>", token) for token in sorted(ids, key=ids.get))
+    return [match[1] for match in matches if match]
 
 
 def _is_placeholder(value: str) -> bool:
-    is_listed = value.lower() in COMMON_PASSWORDS
-    return is_listed or bool(_REFERENCE.match(value) or _BLANKED_OUT.fullmatch(value))
+    is_filler = _PLACEHOLDER.fullmatch(value) or _BLANKED_OUT.fullmatch(value)
+    return bool(is_filler or _REFERENCE.match(value))
 
 
-def secrets_in(text: str, ranks: Mapping[str, int]) -> list[tuple]:
+def secrets_in(text: str, dictionary: Dictionary) -> list[tuple]:
     """The findings in one text, by start and then in the order of `KINDS`."""
 
     def fixed() -> Iterator[tuple]:
@@ -111,9 +100,8 @@ def secrets_in(text: str, ranks: Mapping[str, int]) -> list[tuple]:
     def priced() -> Iterator[tuple]:
         for match in re.finditer(_CONTEXT, text, re.ASCII):
             value = match[match.lastindex]
-            cost, segments = cheapest_segmentation(value, ranks)
-            is_trivial = len(segments) == 1 and cost < _LEAST_COST
-            if not is_trivial and not _is_placeholder(value):
+            if not _is_placeholder(value):
+                cost, segments = cheapest_segmentation(value, dictionary)
                 kind = "strong" if cost >= _STRONG_COST else "guessable"
                 yield kind, *match.span(match.lastindex), cost, segments
 
@@ -124,7 +112,7 @@ def _scanned(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     ranks = {word: rank for rank, word in enumerate(words, start=1)}
     for rank, word in enumerate(COMMON_PASSWORDS, start=1):
         ranks[word] = min(rank, ranks.get(word, rank))
-    dictionary = docs.sparkSession.sparkContext.broadcast(ranks)
+    dictionary = docs.sparkSession.sparkContext.broadcast(Dictionary(ranks))
     any_form = "|".join(f"(?:{form})" for form in [_CONTEXT, *dict(FIXED_FORMS.values())])
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
@@ -145,9 +133,9 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = ()) -> DataFrame:
 
     The kinds ``assign``, ``access`` and ``hex`` are the fixed forms. Priced values are
     ``guessable`` or ``strong`` and come with ``log_guesses`` and the ``segments`` of their cheapest
-    spelling; only known placeholders and single segments of under 1,000 guesses are left out.
-    Findings of different kinds may overlap. ``words`` extends the dictionary, most frequent first;
-    see `common_words`.
+    spelling; only known placeholders are left out. Findings of different kinds may overlap.
+    ``words`` extends the dictionary, most frequent first, which changes prices but never spans; see
+    `vocabulary_words`.
 
     A null or empty text has no findings. Each row is scanned alone and whole, without a shuffle,
     and other columns pass through unless the result replaces them.

@@ -1,23 +1,27 @@
 """Every credential in this file is made up for the test."""
 
-from math import log10
+from functools import cache
+from itertools import pairwise
+from math import inf, log10
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from markbook.llm.kernels.guess_cost import character_cost, cheapest_segmentation, patterns_at
-from markbook.llm.secret_scan import (
-    FIXED_FORMS,
-    common_words,
-    find_secrets,
-    mask_secrets,
-    secrets_in,
+from markbook.llm.kernels.guess_cost import (
+    Dictionary,
+    character_cost,
+    cheapest_segmentation,
+    dates_at,
+    key_step,
 )
+from markbook.llm.kernels.periods import periodic_runs
+from markbook.llm.queries import password_words
+from markbook.llm.secret_scan import FIXED_FORMS, find_secrets, mask_secrets, secrets_in
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, ordered, prose, values, with_clashes
 
-RANKS = {"password": 1, "summer": 20, "horse": 900}
+RANKS = Dictionary({"password": 1, "summer": 20, "horse": 900})
 
 TEXTS = {
     "password: Summer2019!": [("guessable", "Summer2019!")],
@@ -32,7 +36,11 @@ TEXTS = {
     "0123456789abcdef 0123456789abcde": [("hex", "0123456789abcdef")],
     "password: required": [],
     "token = ${TOKEN} or secret: <your key>": [],
-    "The secret: Patience.": [],
+    "The secret: Patience.": [("guessable", "Patience")],
+    "password=trustno1": [("guessable", "trustno1")],
+    "pwd: letmein": [("guessable", "letmein")],
+    "password=123456": [("guessable", "123456")],
+    "db://app:iloveyou@host": [("guessable", "iloveyou")],
     "paſſword=abcdefghijklmnop": [],
 }
 
@@ -53,23 +61,60 @@ def test_segments(value, segments):
     assert cheapest_segmentation(value, RANKS)[1] == segments
 
 
-@pytest.mark.parametrize("unit", ["z", "x9Qz7/Lk3v-Tb2+mW8h_R"])
-def test_a_very_long_value_is_reported_whole(unit):
+@pytest.mark.parametrize(
+    ("unit", "kind"), [("z", "guessable"), ("x9Qz7/Lk3v-Tb2+mW8h_R", "strong")]
+)
+def test_a_very_long_value_is_reported_and_priced_whole(unit, kind):
     text = "token=" + unit * 100_000
-    spans = [finding[:3] for finding in secrets_in(text, RANKS)]
-    assert spans == [("assign", 6, len(text)), ("strong", 6, len(text))]
+    cost = pytest.approx(sum(map(character_cost, unit)) + 5)
+    assert secrets_in(text, RANKS) == [
+        ("assign", 6, len(text), None, None),
+        (kind, 6, len(text), cost, ["repeat"]),
+    ]
+
+
+def test_a_value_of_200_characters_gets_all_its_segments():
+    value = "".join(f"summer{year}" for year in range(1970, 1990))
+    assert len(value) == 200 and cheapest_segmentation(value, RANKS)[1] == ["word", "date"] * 20
+
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.text("ab", max_size=7), st.integers(1, 5)), max_size=5), st.booleans())
+def test_every_run_is_found_with_its_shortest_period(parts, twice):
+    text, expected = "".join(unit * count for unit, count in parts) * (1 + twice), {}
+    for period in range(len(text) // 2, 0, -1):
+        differing = [at for at in range(len(text) - period) if text[at] != text[at + period]]
+        for before, after in pairwise([-1, *differing, len(text) - period]):
+            if after - before > period:
+                expected[before + 1, after + period] = period
+    assert periodic_runs(text) == sorted((*extent, period) for extent, period in expected.items())
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from(["horse", "1999", "asd", "a", "1", "ab", "!"]), max_size=5))
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["horse", "1999", "asd", "sa", "a", "1", "ab", "!"]), min_size=1))
 def test_the_cost_is_the_least_of_all_segmentations(parts):
-    def least(rest: str) -> float:
-        forced = [(n, sum(map(character_cost, rest[:n]))) for n in range(1, len(rest) + 1)]
-        options = forced + [match[1:] for match in patterns_at(rest, RANKS) if match[2] < 99]
-        return min((log10(5) + cost + least(rest[n:]) for n, cost in options), default=0)
+    value = "".join(parts)[:40]
+
+    def spelt(text: str) -> float:
+        return min(sum(map(character_cost, text)), RANKS.cost(text))
+
+    def cost(start: int, end: int) -> float:
+        text = value[start:end]
+        unit, steps = text[: (text * 2).find(text, 1)], [*map(key_step, text, text[1:])]
+        turns = sum(before != after for before, after in pairwise([None, *steps]))
+        return min(
+            spelt(text),
+            spelt(unit) + log10(len(value) // len(unit)) if unit != text else inf,
+            log10(90 * len(value) * 6**turns) if len(text) > 2 and all(steps) else inf,
+            *(date_cost for date_end, date_cost in dates_at(value, start) if date_end == end),
+        )
+
+    @cache
+    def least(start: int) -> float:
+        ends = range(start + 1, len(value) + 1)
+        return min((log10(5) + cost(start, end) + least(end) for end in ends), default=0)
 
-    value = "".join(parts)[:11] or "a"
-    assert cheapest_segmentation(value, RANKS)[0] == pytest.approx(least(value) - log10(5))
+    assert cheapest_segmentation(value, RANKS)[0] == pytest.approx(least(0) - log10(5))
 
 
 @settings(max_examples=200, deadline=None)
@@ -81,10 +126,9 @@ def test_fixed_forms_equal_plain_patterns(parts):
 
 
 @pytest.mark.usefixtures("spark")
-def test_credentials_are_told_from_words_and_placeholders():
-    corpus = documents((no, f"Patience pays, word{no}.") for no in range(5))
-    words = common_words(corpus, count=2)
-    assert words == ["patience", "pays"]
+def test_weak_and_strong_credentials_are_told_apart_and_from_placeholders():
+    words = password_words()
+    assert words.index("the") < words.index("patience")
     for row in find_secrets(with_clashes(documents(enumerate(TEXTS))), words).collect():
         assert [(s.kind, row.text[s.start : s.end]) for s in row.secrets] == TEXTS[row.text]
 
@@ -99,7 +143,7 @@ def test_a_secret_is_found_however_often_it_is_copied(copies):
         "The password is qzhvmtxkbwrn. Type qzhvmtxkbwrn twice.": "qzhvmtxkbwrn",
     }
     docs = documents(enumerate([*leaks] * copies))
-    words = common_words(docs)
+    words = password_words()
     rows = find_secrets(docs, words).collect()
     found = [(row.text, s.kind, row.text[s.start : s.end]) for row in rows for s in row.secrets]
     assert ordered(found) == ordered([(text, "strong", leaks[text]) for text in leaks] * copies)
@@ -112,13 +156,14 @@ def test_a_secret_is_found_however_often_it_is_copied(copies):
     [
         ("marzipan", ["guessable"]),
         ("x7#Qm9vLx7#Qm9vL", ["strong"]),
-        ("horse", []),
+        ("horse", ["guessable"]),
+        ("your-api-key-here", []),
         ("ChangeMe", []),
         ("*" * 40, []),
     ],
 )
-def test_only_cheap_values_and_placeholders_are_left_out(value, kinds):
-    ranks = RANKS | {"changeme": 6, "marzipan": 20_000}
+def test_only_placeholders_are_left_out(value, kinds):
+    ranks = Dictionary({"changeme": 6, "horse": 900, "marzipan": 20_000})
     assert [finding[0] for finding in secrets_in(f"pwd={value}", ranks)] == kinds
 
 
@@ -134,4 +179,4 @@ def test_masking_hides_every_finding_and_nothing_else():
     expected = [(1, form.format("[SECRET]", "[SECRET]")), *odd_rows()]
     assert values(masked, "doc_id", "text") == ordered(expected)
     assert find_secrets(masked).where("size(secrets) > 0").isEmpty()
-    assert find_secrets(documents([]), common_words(documents([]))).isEmpty()
+    assert find_secrets(documents([]), password_words()).isEmpty()
