@@ -10,10 +10,14 @@ import pyarrow.compute as pc
 def portions(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that ``column`` holds at most ``max_bytes`` and one more value."""
+    """Slice batches so that ``column`` holds at most ``max_bytes`` and one more value.
+
+    A column of whole numbers is taken to hold the sizes themselves.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
-        numbers = offsets_of(sizes)[:-1] // max_bytes
+        values = batch.column(column)
+        sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+        numbers = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // max_bytes
         firsts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)

@@ -1,103 +1,53 @@
 """Deficit round-robin over queues of tokens, entered at any point of its run.
 
-In each round every queue in turn adds its quantum to its deficit and sends as many whole tokens as
-the deficit covers. What is left carries over, and so does a turn that the end of a window cuts
-short (Shreedhar and Varghese, "Efficient fair queuing using deficit round-robin", 1996).
+In each round every queue in turn adds its quantum to its deficit and sends as many whole packets of
+tokens as the deficit covers. What is left carries over (Shreedhar and Varghese, "Efficient fair
+queuing using deficit round-robin", 1996).
 
 As documents may be cut anywhere, a queue that has been credited ``r`` quanta has sent their whole
-part and holds the fraction as its deficit. A task can therefore take over the deficits of all
-earlier partitions without waiting for them, and the result is that of one sequential run.
+packets and holds the rest as its deficit. So the round in which a token is sent follows from its
+place in its own queue alone, and a task takes over the deficits of all earlier partitions without
+waiting for them or knowing of any other queue.
 """
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from markbook.llm.kernels.batches import counting
 
-# Quanta and deficits are whole multiples of one token in 2 ** _FRACTION_BITS.
-_FRACTION_BITS = 16
-_MATRIX_CELLS = 1 << 18
 
+class Parts(NamedTuple):
+    """Stretches of ``length`` tokens from ``start`` of a ``whole``, and the ``number`` of each."""
 
-class Pieces(NamedTuple):
-    """Parts of documents: ``length`` tokens from ``start`` go to ``offset`` in ``window``."""
-
-    document: np.ndarray
+    whole: np.ndarray
     start: np.ndarray
     length: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
-
-
-def _ahead(amounts: np.ndarray) -> np.ndarray:
-    return amounts.cumsum(axis=1) - amounts
-
-
-class DeficitRoundRobin:
-    """The run over queues that hold ``backlogs`` tokens and are due ``shares`` of each window."""
-
-    def __init__(self, backlogs: Sequence[int], shares: Sequence[float], window: int) -> None:
-        self._window = window
-        self._backlogs = np.array(backlogs, np.int64)
-        quanta = np.rint(np.array(shares) * (window << _FRACTION_BITS))
-        self._quanta = np.maximum(quanta, 1).astype(np.int64)
-        self._last_rounds = -(-(self._backlogs << _FRACTION_BITS) // self._quanta)
-        self._landmarks = np.unique(np.maximum([0, *self._last_rounds - 1, *self._last_rounds], 0))
-        self._sent_at_landmarks = self._sent_in(self._landmarks).sum(axis=1)
-
-    def pieces(self, queue: np.ndarray, first: np.ndarray, tokens: np.ndarray) -> Iterator[Pieces]:
-        """Cut, in order, the documents that hold ``tokens`` from place ``first`` of a ``queue``."""
-        first_window = self._window_of(queue, first)
-        counts = self._window_of(queue, first + tokens - 1) - first_window + 1
-        documents = np.repeat(np.arange(len(queue)), counts)
-        windows = first_window[documents] + counting(counts)
-        for rows in self._blocks(len(documents)):
-            document, window = documents[rows], windows[rows]
-            own = np.arange(len(document)), queue[document]
-            before, after = self._sent_before(window), self._sent_before(window + 1)
-            start = np.maximum(before[own], first[document])
-            length = np.minimum(after[own], (first + tokens)[document]) - start
-            offset = _ahead(after - before)[own] + start - before[own]
-            columns = document, start - first[document], length, window, offset
-            yield Pieces(*(column[length > 0] for column in columns))
-
-    def _blocks(self, count: int) -> Iterator[slice]:
-        step = max(1, _MATRIX_CELLS // len(self._quanta))
-        return (slice(first, first + step) for first in range(0, count, step))
-
-    def _sent_in(self, rounds: np.ndarray) -> np.ndarray:
-        """One row per number of whole rounds: the tokens that each queue sends in them."""
-        credit = np.minimum(rounds[:, None], self._last_rounds) * self._quanta
-        return np.minimum(credit >> _FRACTION_BITS, self._backlogs)
-
-    def _window_of(self, queue: np.ndarray, place: np.ndarray) -> np.ndarray:
-        windows = np.empty_like(place)
-        whole_rounds = (((place + 1) << _FRACTION_BITS) - 1) // self._quanta[queue]
-        for rows in self._blocks(len(place)):
-            sent = self._sent_in(whole_rounds[rows])
-            turns = self._sent_in(whole_rounds[rows] + 1) - sent
-            own = np.arange(len(sent)), queue[rows]
-            in_round = _ahead(turns)[own] + place[rows] - sent[own]
-            windows[rows] = (sent.sum(axis=1) + in_round) // self._window
-        return windows
-
-    def _sent_before(self, windows: np.ndarray) -> np.ndarray:
-        """One row per window: the tokens that each queue has sent when it opens."""
-        placed = windows * self._window
-        # Between the rounds in which queues run dry, the total is linear but for the deficits.
-        slack = len(self._quanta) + 1
-        low, high = (
-            np.interp(placed + margin, self._sent_at_landmarks, self._landmarks).astype(np.int64)
-            for margin in (-slack, slack)
-        )
-        high += 1
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            fits = self._sent_in(middle).sum(axis=1) <= placed
-            low, high = np.where(fits, middle, low), np.where(fits, high, middle - 1)
-        sent = self._sent_in(low)
-        turns = self._sent_in(low + 1) - sent
-        room = placed - sent.sum(axis=1)
-        return sent + np.clip(room[:, None] - _ahead(turns), 0, turns)
+    number: np.ndarray
+
+
+def turns(first: np.ndarray, tokens: np.ndarray, quantum: np.ndarray, packet: int) -> Parts:
+    """Cut documents of ``tokens`` from place ``first`` of their queues, round by round."""
+    first_packet, last_packet = first // packet + 1, (first + tokens - 1) // packet + 1
+    first_round = np.ceil(first_packet * packet / quantum).astype(np.int64)
+    last_round = np.ceil(last_packet * packet / quantum).astype(np.int64)
+    # A queue sends in every round or, if its quantum is less than a packet, one packet at a time.
+    counts = np.minimum(last_round - first_round, last_packet - first_packet) + 1
+    whole, turn = np.repeat(np.arange(len(first)), counts), counting(counts)
+    earned_in = np.ceil((first_packet[whole] + turn) * packet / quantum[whole]).astype(np.int64)
+    rounds = np.maximum(first_round[whole] + turn, earned_in)
+    sent = (rounds * quantum[whole]).astype(np.int64) // packet * packet
+    ends = np.clip(sent - first[whole], 0, tokens[whole])
+    ends[counts.cumsum() - 1] = tokens
+    starts = np.where(turn == 0, 0, np.roll(ends, 1))
+    return Parts(*(column[ends > starts] for column in (whole, starts, ends - starts, rounds)))
+
+
+def windows(place: np.ndarray, length: np.ndarray, window: int) -> Parts:
+    """Cut turns that send ``length`` tokens to a ``place`` in the stream where a window ends."""
+    counts = (place + length - 1) // window - place // window + 1
+    whole = np.repeat(np.arange(len(place)), counts)
+    numbers = place[whole] // window + counting(counts)
+    starts = np.maximum(numbers * window - place[whole], 0)
+    ends = np.minimum((numbers + 1) * window - place[whole], length[whole])
+    return Parts(whole, starts, ends - starts, numbers)

@@ -1,8 +1,13 @@
 """Packing documents into training sequences that each hold a set mixture of sources.
 
 Every source is a queue of its documents' tokens, in a shuffled order that the data alone fixes.
-Deficit round-robin over the queues fills the sequences. The place of a document in its queue is a
-running sum taken in two levels, so even the largest source is spread over all tasks.
+Deficit round-robin over the queues fills the sequences, however many sources there are:
+
+1. A running sum gives each document its place in its queue, and with that its turns.
+2. A running sum over all turns, by round and source, gives each its place among the sequences.
+3. The token ids, which took no part so far, meet their turns and are cut.
+
+Both sums are taken in two levels, so even the largest source or round is spread over all tasks.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -10,20 +15,25 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from markbook.llm.kernels import round_robin
 from markbook.llm.kernels.batches import binary_array, flat_bytes, offsets_of, portions
-from markbook.llm.kernels.round_robin import DeficitRoundRobin
 from markbook.llm.tokenizing import TOKEN_TYPE, DocumentEncoder, encodable_text
 from markbook.scaling.partitioning import shuffle_tasks
-from markbook.scaling.scratch import staged
+from markbook.scaling.scratch import Stage, staged, staging_area
 
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint,"
     " sequence_id bigint, offset bigint, token_ids binary"
 )
 _BLOCKS_PER_TASK = 16
+# What the other sources share if the named ones leave nothing, so that they come after those.
+_LEAST_REST = 1e-6
+
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -32,27 +42,31 @@ class Mixture:
 
     The sources in ``shares`` get theirs, and the others divide the rest in proportion to their
     tokens. So by default every sequence mirrors the corpus. When a source runs out, the others fill
-    its room. The named and the ``max_queues`` largest sources have a queue of their own; any
-    further ones, and documents without a source, share one. Each of those is spread evenly over
-    that queue by its tokens, so it keeps its proportion as closely as whole documents allow.
+    its room. Documents without a source count as one more.
+
+    A source waits until it is due a ``packet`` of tokens. A larger packet cuts documents less
+    often, and the mixture then holds over a few sequences instead of within each.
     """
 
     shares: Mapping[str, float] = field(default_factory=dict)
-    max_queues: int = 128
+    packet: int = 1
 
     def __post_init__(self) -> None:
         if min(self.shares.values(), default=1) <= 0 or sum(self.shares.values()) > 1 + 1e-9:
             raise ValueError("shares must be positive and add up to at most 1")
 
-    def targets(self, sources: list[str | None], backlogs: list[int]) -> list[float]:
-        """The share of each queue."""
-        others = sum(size for name, size in zip(sources, backlogs) if name not in self.shares)
-        rest = max(0.0, 1 - sum(self.shares.get(name, 0) for name in sources)) / max(others, 1)
-        return [self.shares.get(name, rest * size) for name, size in zip(sources, backlogs)]
+    def share(self, docs: DataFrame) -> Column:
+        """The share of a ``source`` of these documents that has ``queue_tokens``."""
+        source = F.col("source")
+        by_name = docs.groupBy(F.when(source.isin(*self.shares), source))
+        tokens = dict(by_name.sum("doc_tokens").collect())
+        rest = max(1 - sum(self.shares.get(name, 0) for name in tokens), _LEAST_REST)
+        named = (F.when(source == name, share) for name, share in self.shares.items())
+        return F.coalesce(*named, F.col("queue_tokens") / tokens.get(None, 1) * rest)
 
 
 def _encoded(docs: DataFrame, encoder: DocumentEncoder, seed: int) -> DataFrame:
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text"):
             yield part.drop_columns("text").append_column("ids", encoder.encode(part["text"]))
 
@@ -62,63 +76,77 @@ def _encoded(docs: DataFrame, encoder: DocumentEncoder, seed: int) -> DataFrame:
         .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .mapInArrow(encode, "doc_id bigint, source string, lot bigint, ids binary")
         .withColumn("doc_tokens", F.expr(f"length(ids) DIV {encoder.id_type.itemsize}"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
-def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str | None], list[int]]:
-    """The source and the tokens of each queue; the first is the shared one."""
-    sizes = encoded.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    is_named = F.col("source").isin(*mixture.shares)
-    leading = sizes.orderBy(is_named.desc(), F.desc("size"), "source")
-    own = dict(leading.take(len(mixture.shares) + mixture.max_queues))
-    total = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
-    return [None, *own], [total - sum(own.values()), *own.values()]
+def _tokens_ahead(*order: str, within: list) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("tokens").over(so_far) - F.col("tokens")
 
 
-def _lined_up(docs: DataFrame, line: str) -> DataFrame:
-    """Add each document's ``first`` token among the ``line_tokens`` of its ``line``, by lot."""
+def _queued(docs: DataFrame) -> DataFrame:
+    """Add each document's ``first`` token among the ``queue_tokens`` of its source, by lot."""
     block_bits = (_BLOCKS_PER_TASK * shuffle_tasks(docs.sparkSession)).bit_length()
-    placed = docs.withColumn("block", F.shiftright("lot", 64 - block_bits))
-
-    def tokens_ahead(*order: str, within: list[str]):
-        earlier = Window.partitionBy(*within).orderBy(*order)
-        running = F.sum("doc_tokens").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
-        return running - F.col("doc_tokens")
-
+    # In a struct, the null source joins like any other.
+    placed = docs.withColumnRenamed("doc_tokens", "tokens").withColumns(
+        {"queue": F.struct("source"), "block": F.shiftright("lot", 64 - block_bits)}
+    )
     blocks = (
-        placed.groupBy(line, "block")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
+        placed.groupBy("queue", "block")
+        .agg(F.sum("tokens").alias("tokens"))
         .select(
-            line,
+            "queue",
             "block",
-            tokens_ahead("block", within=[line]).alias("block_first"),
-            F.sum("doc_tokens").over(Window.partitionBy(line)).alias("line_tokens"),
+            _tokens_ahead("block", within=["queue"]).alias("block_first"),
+            F.sum("tokens").over(Window.partitionBy("queue")).alias("queue_tokens"),
         )
     )
-    in_block = tokens_ahead("lot", "doc_id", "source", within=[line, "block"])
-    joined = placed.join(blocks, [line, "block"])
+    in_block = _tokens_ahead("lot", "doc_id", "number", within=["queue", "block"])
+    joined = placed.join(blocks, ["queue", "block"])
     return joined.withColumn("first", F.col("block_first") + in_block)
 
 
-def _interleaved(docs: DataFrame) -> DataFrame:
-    """Redraw each ``lot`` as the document's relative place among the tokens of its own source."""
-    # A random point of the document stands for it, or all one-document sources would tie.
-    point = F.shiftrightunsigned(F.xxhash64("lot"), 32) / 2**32
-    place = (F.col("first") + point * F.col("doc_tokens")) / F.col("line_tokens")
-    lot = F.shiftleft(((place - 0.5) * (2**52 - 1)).cast("bigint"), 12)
-    # In a struct, the null source joins like any other.
-    lined_up = _lined_up(docs.withColumn("origin", F.struct("source")), "origin")
-    return lined_up.withColumn("lot", lot).select(*docs.columns)
+def _turns(queued: DataFrame, quantum: Column, packet: int) -> DataFrame:
+    """The ``start`` and ``length`` of what each document sends in each ``round``."""
+
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, "tokens", 1 << 20):
+            places = (part[name].to_numpy() for name in ("first", "tokens", "quantum"))
+            document, *columns = round_robin.turns(*places, packet)
+            carried = part.select(["number", "source", "first"]).take(document)
+            names = [*carried.schema.names, "start", "length", "round"]
+            yield pa.record_batch([*carried.columns, *columns], names)
+
+    # The multiples of a quantum in single precision are exact in double precision.
+    exact = quantum.cast("float").cast("double").alias("quantum")
+    columns = "number long, source string, first long, start long, length long, round long"
+    return queued.select("number", "source", "first", "tokens", exact).mapInArrow(cut, columns)
+
 
+def _placed(turns: DataFrame, stage: Stage) -> DataFrame:
+    """For each document, the ``start``, ``length`` and ``place`` in the stream of its ``turns``."""
 
-def _queued(encoded: DataFrame, sources: list[str | None]) -> DataFrame:
-    """Add each document's ``queue`` and the place of its ``first`` token there."""
-    own_queue = F.array_position(F.lit(sources[1:]).cast("array<string>"), F.col("source"))
-    placed = encoded.withColumn("queue", F.coalesce(own_queue, F.lit(0)))
-    shared = placed.where("queue = 0")
-    if not shared.dropna(subset="source").isEmpty():
-        placed = placed.where("queue > 0").unionByName(_interleaved(shared))
-    return _lined_up(placed, "queue").drop("line_tokens")
+    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        sent = 0
+        for batch in batches:
+            places = sent + offsets_of(batch["length"].to_numpy())
+            yield batch.append_column("place", pa.array(places[:-1]))
+            sent = places[-1]
+
+    order = ["round", "source", "first"]
+    ranges = stage(
+        turns.repartitionByRange(shuffle_tasks(turns.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .select("number", "start", "length", F.spark_partition_id().alias("range"))
+        .mapInArrow(add_up, "number long, start long, length long, range int, place long")
+    )
+    # There is one row per task.
+    totals = ranges.groupBy("range").agg(F.sum("length").alias("tokens"))
+    shifts = totals.select("range", _tokens_ahead("range", within=[F.lit(0)]).alias("shift"))
+    turn = F.expr("struct(start, length, place + shift AS place)")
+    by_document = ranges.join(F.broadcast(shifts), "range").groupBy("number")
+    return by_document.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def pack_documents(
@@ -139,33 +167,37 @@ def pack_documents(
     spans many sequences, and rows with null or repeated ids are packed like any other. Other
     columns are ignored.
     """
-    encoded = staged(_encoded(docs, encoder, seed))
-    sources, backlogs = _queues(encoded, mixture)
-    schedule = DeficitRoundRobin(backlogs, mixture.targets(sources, backlogs), sequence_length)
-    id_type = encoder.id_type
+    encoded, id_type = staged(_encoded(docs, encoder, seed)), encoder.id_type
+    sizes = encoded.drop("ids")
+    with staging_area(docs.sparkSession) as stage:
+        turns = _turns(_queued(sizes), mixture.share(sizes) * sequence_length, mixture.packet)
+        schedule = staged(_placed(stage(turns), stage))
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "ids"):
-            uncut = np.frombuffer(flat_bytes(part["ids"])[0], id_type).astype(TOKEN_TYPE)
-            places = (part[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
-            for pieces in schedule.pieces(*places):
-                offsets = offsets_of(pieces.length)
-                yield (
-                    part.select(["doc_id", "source", "doc_tokens"])
-                    .take(pieces.document)
-                    .append_column("start", pa.array(pieces.start))
-                    .append_column("length", pa.array(pieces.length))
-                    .append_column("sequence_id", pa.array(pieces.window))
-                    .append_column("offset", pa.array(pieces.offset))
-                    .append_column("token_ids", binary_array(uncut, offsets))
-                )
-                uncut = uncut[offsets[-1] :]
-
-    return _queued(encoded, sources).mapInArrow(cut, _PIECES)
+            ids = np.frombuffer(flat_bytes(part["ids"])[0], id_type).astype(TOKEN_TYPE)
+            start, length, place = map(np.asarray, part["turns"].flatten().flatten())
+            turn, skipped, lengths, sequences = round_robin.windows(place, length, sequence_length)
+            documents = np.repeat(np.arange(len(part)), pc.list_value_length(part["turns"]))
+            yield (
+                part.select(["doc_id", "source", "doc_tokens"])
+                .take(documents[turn])
+                .append_column("start", pa.array(start[turn] + skipped))
+                .append_column("length", pa.array(lengths))
+                .append_column("sequence_id", pa.array(sequences))
+                .append_column("offset", pa.array((place[turn] + skipped) % sequence_length))
+                .append_column("token_ids", binary_array(ids, offsets_of(lengths)))
+            )
+
+    return encoded.join(schedule.hint("merge"), "number").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces into one row per ``sequence_id``, with its ``token_ids`` and its ``pieces``."""
+    """Join pieces into one row per ``sequence_id``, with its ``token_ids`` and its ``pieces``.
+
+    Pieces are ordered by offset, and then by length, id and ids, with nulls first. Repeated pieces
+    all stay, those without a sequence form one, and null ids add nothing.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "token_ids")))
     ids = F.array_join(F.col("pieces.token_ids").cast("array<string>"), "").cast("binary")
     outline = F.transform("pieces", lambda piece: piece.dropFields("token_ids"))

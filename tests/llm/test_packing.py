@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from markbook.llm.kernels.round_robin import DeficitRoundRobin
+from markbook.llm.kernels.round_robin import turns
 from markbook.llm.packing import Mixture, assemble_sequences, pack_documents
 from markbook.llm.queries import packing_encoder
 from markbook.session import temporary_setting
@@ -20,21 +20,20 @@ ROWS = [(no, prose(no, 1 + no % 7), "xx", SOURCES[no % 10]) for no in range(120)
 @given(
     st.lists(st.tuples(st.integers(1, 90), st.integers(1, 40)), min_size=1, max_size=7),
     st.integers(1, 24),
+    st.sampled_from([1, 5, 20]),
 )
-def test_any_part_of_the_schedule_equals_one_sequential_run(queues, window):
+def test_any_part_of_the_schedule_equals_one_sequential_run(queues, window, packet):
     backlogs, weights = zip(*queues)
-    shares = [weight / sum(weights) for weight in weights]
-    order = brute_force.round_robin_order(backlogs, shares, window)
-    schedule = DeficitRoundRobin(backlogs, shares, window)
-    placed = [None] * len(order)
+    quanta = [float(np.float32(window * weight / sum(weights))) for weight in weights]
+    sent = []
     for queue, backlog in enumerate(backlogs):
         firsts = np.arange(0, backlog, 13)
         sizes = np.minimum(13, backlog - firsts)
-        for pieces in schedule.pieces(np.full(len(firsts), queue), firsts, sizes):
-            for start, length in zip(pieces.window * window + pieces.offset, pieces.length):
-                placed[start : start + length] = [queue] * length
-    windows = range(0, len(order), window)
-    assert placed == [queue for first in windows for queue in sorted(order[first : first + window])]
+        own = turns(firsts, sizes, np.full(len(firsts), quanta[queue]), packet)
+        assert (firsts[own.whole] + own.start + own.length).tolist() == [*own.length.cumsum()]
+        sent += [(number, queue) for number in np.repeat(own.number, own.length)]
+    order = brute_force.round_robin_order(backlogs, quanta, packet)
+    assert [queue for _, queue in sorted(sent)] == order
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +52,7 @@ def tokens_by_sequence(pieces) -> list[Counter]:
 
 def test_every_token_lies_in_one_piece_of_a_full_sequence(encoder):
     rows = ROWS + odd_rows()
-    packed = pack_documents(with_clashes(documents(rows)), encoder, 256, Mixture(max_queues=2))
+    packed = pack_documents(with_clashes(documents(rows)), encoder, 256)
     pieces = packed.collect()
     ids = brute_force.token_ids((row[1] for row in rows), "byte_bpe_50k.json", end_id=1)
 
@@ -82,23 +81,19 @@ def test_each_sequence_mirrors_the_corpus_however_it_is_partitioned(spark, encod
         assert values(pack_documents(documents(ROWS).repartition(5), encoder, 200), "*") == expected
 
 
-def test_sources_that_share_a_queue_keep_their_proportions(spark, encoder):
-    sources = ["web"] * 5 + ["books"] * 3 + ["code"] * 2 + ["news", None]
-    docs = documents((no, prose(no, 1 + no % 5), "xx", sources[no % 12]) for no in range(1800))
-    packed = pack_documents(docs, encoder, 200, Mixture(max_queues=1))
-    pieces = packed.collect()
-    sequences = tokens_by_sequence(pieces)
-    longest = max(piece.doc_tokens for piece in pieces)
-    corpus, sent = sum(sequences, Counter()), Counter()
-    for sequence in sequences:
-        sent += sequence
-        for source, size in corpus.items():
-            due = sent.total() * size / corpus.total()
-            assert sent[source] == pytest.approx(due, abs=2 * longest)
-    expected = values(packed, "*")
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", "37"):
-        again = pack_documents(docs.repartition(5), encoder, 200, Mixture(max_queues=1))
-        assert values(again, "*") == expected
+@pytest.mark.parametrize("packet", [1, 16])
+def test_a_thousand_sources_each_carry_their_own_deficit(encoder, packet):
+    names = [None, *(f"site{number:03}" for number in range(999))]
+    sources = names + ["site007"] * 500
+    docs = documents((no, prose(no, 1 + no % 3), "xx", name) for no, name in enumerate(sources))
+    pieces = pack_documents(docs, encoder, 200, Mixture(packet=packet)).collect()
+    corpus = sum(tokens_by_sequence(pieces), Counter())
+    backlogs = [corpus[name] for name in names]
+    quanta = [backlog / sum(backlogs) * 200 for backlog in backlogs]
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    assert [piece.source for piece in in_order for _ in range(piece.length)] == [
+        names[queue] for queue in brute_force.round_robin_order(backlogs, quanta, packet)
+    ]
 
 
 def test_a_set_share_holds_until_its_source_runs_out(encoder):
