@@ -1,33 +1,63 @@
 """Turning chat records of many layouts into canonical turns.
 
-A record is a JSON text. Its *fingerprint* is a hash of the nested field paths that it has, whatever
-their order and values. Each distinct fingerprint is matched once against a list of declarative
-layouts, and every record is then converted by the layout of its fingerprint.
+A record is a struct, a variant or a JSON text. Its *fingerprint* is a hash of the nested field
+paths that it has, whatever their order and values; a struct's come from its schema, less the fields
+that are null. Each distinct fingerprint is matched once against a list of declarative layouts, and
+every record is then converted by the layout of its fingerprint.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType, VariantType
 
 from markbook.llm.arrays import bind
 from markbook.scaling.joins import join_summary
 
-# Objects and lists are followed this many levels down.
-_PATH_DEPTH = 6
+# ``parse_json`` gives up on a longer string, while ``from_json`` can be told to take it.
+_LONGEST_JSON_STRING = 20_000_000
 
 
-def _string_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "string")
-
-
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
-
-
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
+@dataclass(frozen=True)
+class Nested:
+    """A struct or a variant, whose parts are taken by path. What it lacks is null."""
+
+    value: Column
+    kind: DataType
+
+    def _at(self, path: str, wanted: DataType) -> "Nested":
+        if isinstance(self.kind, VariantType):
+            return Nested(F.try_variant_get(self.value, f"$.{path}", wanted.simpleString()), wanted)
+        name, _, rest = path.partition(".")
+        if not isinstance(self.kind, StructType) or name not in self.kind.names:
+            return Nested(F.lit(None), NullType())
+        part = Nested(self.value[name], self.kind[name].dataType)
+        return part._at(rest, wanted) if rest else part
+
+    def text(self, path: str) -> Column:
+        """The value at a path as text."""
+        return self._at(path, StringType()).value.cast("string")
+
+    def each(self, path: str, convert: Callable[["Nested"], Column]) -> Column:
+        """Convert every element of the list at a path."""
+        any_list = ArrayType(VariantType())
+        found = self._at(path, any_list)
+        if not isinstance(found.kind, ArrayType):
+            found = Nested(F.lit(None).cast(any_list), any_list)
+        return F.transform(found.value, lambda item: convert(Nested(item, found.kind.elementType)))
+
+
+def _turn(role: Column, text: Column, number: Column | None = None) -> Column:
+    """A turn without a ``number`` of its own is numbered by its place in its record."""
+    return F.struct(
+        role.alias("role"),
+        F.coalesce(text, F.lit("")).alias("text"),
+        F.lit(number is not None).alias("is_numbered"),
+        F.lit(number).cast("bigint").alias("number"),
+    )
 
 
 @dataclass(frozen=True)
@@ -47,10 +77,10 @@ class Field:
         """The paths that a record must have."""
         return [] if self.optional else [self.path]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Nested) -> Column:
         """The array of turns that this part contributes."""
         paths = [self.path, self.addition] if self.addition else [self.path]
-        text = F.concat_ws("\n\n", *(F.nullif(_string_at(record, p), F.lit("")) for p in paths))
+        text = F.concat_ws("\n\n", *(F.nullif(record.text(p), F.lit("")) for p in paths))
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -74,22 +104,41 @@ class Messages:
         text = f"{self.text}[].{self.part_text}" if self.part_text else self.text
         return [f"{self.path}[].{self.role}", f"{self.path}[].{text}"]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: Nested) -> Column:
         """The array of turns that this part contributes."""
 
-        def turn(message: Column) -> Column:
-            role, text = _string_at(message, self.role), _string_at(message, self.text)
-            new_names = (F.when(role == own, canonical) for own, canonical in self.renamed.items())
+        def turn(message: Nested) -> Column:
+            text = message.text(self.text)
             if self.part_text:
-                parts = _list_at(message, self.text)
-                part_texts = F.transform(parts, lambda part: _string_at(part, self.part_text))
-                text = F.coalesce(F.array_join(part_texts, ""), text)
-            return _turn(F.coalesce(*new_names, role), F.coalesce(text, F.lit("")))
+                parts = message.each(self.text, lambda part: part.text(self.part_text))
+                text = F.coalesce(F.array_join(parts, ""), text)
+            role = message.text(self.role)
+            new_names = (F.when(role == own, canonical) for own, canonical in self.renamed.items())
+            return _turn(F.coalesce(*new_names, role), text)
+
+        return record.each(self.path, turn)
+
+
+@dataclass(frozen=True)
+class SingleTurn:
+    """The record is one turn of a conversation, with its ``number``, ``role`` and ``text``."""
 
-        return F.transform(_list_at(record, self.path), turn)
+    number: str
+    role: str
+    text: str
 
+    def required_paths(self) -> list[str]:
+        """The paths that a record must have."""
+        return [self.number, self.role, self.text]
 
-Layouts = Mapping[str, Sequence[Field | Messages]]
+    def turns(self, record: Nested) -> Column:
+        """The array of turns that this part contributes."""
+        number = record.text(self.number).try_cast("bigint")
+        return F.array(_turn(record.text(self.role), record.text(self.text), number))
+
+
+Layout = Sequence[Field | Messages | SingleTurn]
+Layouts = Mapping[str, Layout]
 
 _SYSTEM = Field("system", "system", optional=True)
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -105,11 +154,37 @@ LAYOUTS: Layouts = {
     "completion": [_SYSTEM, Field("user", "prompt"), Field("assistant", "completion")],
     "response": [_SYSTEM, Field("user", "prompt"), Field("assistant", "response")],
     "question": [_SYSTEM, Field("user", "question"), Field("assistant", "answer")],
+    "turn_rows": [SingleTurn("turn", "role", "text")],
 }
 
 
-def field_paths(record: Column) -> Column:
-    """The sorted paths to the leaves of a variant, such as ``messages[].role``."""
+def _required_paths(layout: Layout) -> list[str]:
+    return [path for part in layout for path in part.required_paths()]
+
+
+def _declared_paths(kind: DataType, path: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        for part in kind:
+            yield from _declared_paths(part.dataType, f"{path}.{part.name}".removeprefix("."))
+    elif isinstance(kind, ArrayType):
+        yield from _declared_paths(kind.elementType, f"{path}[]")
+    else:
+        yield path
+
+
+def _struct_paths(record: Nested, path: str = "") -> Iterator[Column]:
+    """Each path of the schema, or null in a row that has no value or list there."""
+    if isinstance(record.kind, StructType):
+        for part in record.kind:
+            inner = Nested(record.value[part.name], part.dataType)
+            yield from _struct_paths(inner, f"{path}.{part.name}".removeprefix("."))
+    else:
+        is_present = record.value.isNotNull()
+        yield from (F.when(is_present, leaf) for leaf in _declared_paths(record.kind, path))
+
+
+def _variant_paths(record: Column, depth: int) -> Column:
+    """The paths to the leaves of a variant, such as ``messages[].role``, down to a depth."""
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
@@ -125,53 +200,110 @@ def field_paths(record: Column) -> Column:
         )
 
     nodes = F.array(node(F.lit(None).cast("string"), record))
-    for _ in range(_PATH_DEPTH):
+    for _ in range(depth):
         nodes = F.flatten(F.transform(nodes, children))
-    return F.sort_array(F.array_distinct(F.array_compact(nodes["path"])))
+    return nodes["path"]
+
+
+def _opened(records: DataFrame) -> Nested:
+    """The column ``record``, parsed if it is a JSON text; null if that is malformed."""
+    record, kind = F.col("record"), records.schema["record"].dataType
+    if not isinstance(kind, StringType):
+        return Nested(record, kind)
+    is_long = F.octet_length(record) > _LONGEST_JSON_STRING
+    members = F.from_json(record, "map<string, variant>", {"maxStringLen": str(2**31 - 1)})
+    by_member = F.to_variant_object(members)
+    return Nested(F.coalesce(F.try_parse_json(record), F.when(is_long, by_member)), VariantType())
+
 
+def _possible(record: Nested, layouts: Layouts) -> Layouts:
+    """The layouts that a record of this type can have."""
+    if isinstance(record.kind, VariantType):
+        return layouts
+    declared = set(_declared_paths(record.kind))
+    return {name: one for name, one in layouts.items() if declared >= set(_required_paths(one))}
 
-def _fingerprinted(records: DataFrame) -> DataFrame:
+
+def _fingerprinted(records: DataFrame, layouts: Layouts) -> DataFrame:
     def describe(paths: Column) -> Column:
         return F.array(F.struct(paths.alias("paths"), F.xxhash64(paths).alias("fingerprint")))
 
-    paths = field_paths(F.try_parse_json("record"))
+    record = _opened(records)
+    if isinstance(record.kind, VariantType):
+        # One level below the deepest path of any layout, it shows whether that path ends in a leaf.
+        required = (path for layout in layouts.values() for path in _required_paths(layout))
+        depth = max((len(re.split(r"\.|\[\]", path)) for path in required), default=0)
+        found = _variant_paths(record.value, depth + 1)
+    else:
+        found = F.array(*_struct_paths(record))
+    paths = F.sort_array(F.array_distinct(F.array_compact(found)))
     return records.select("conv_id", "record").select("*", F.inline(bind(paths, describe)))
 
 
 def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each ``fingerprint`` with its ``paths``, its number of ``records`` and its ``layout``.
 
-    The layout is null where none fits. Null and malformed records have no paths.
+    The layout is null where none fits. Null and malformed records have no paths. If the schema of
+    a struct allows just one layout, all records have it, whichever of their fields are null.
     """
-
-    def fits(parts: Sequence[Field | Messages]) -> Column:
-        required = [path for part in parts for path in part.required_paths()]
-        return F.size(F.array_except(F.lit(required), "paths")) == 0
-
-    first_fit = F.coalesce(*(F.when(fits(parts), name) for name, parts in layouts.items()))
+    possible = _possible(_opened(records), layouts)
+    fitting = (
+        F.when(F.size(F.array_except(F.lit(_required_paths(layout)), "paths")) == 0, name)
+        for name, layout in possible.items()
+    )
+    is_settled = isinstance(records.schema["record"].dataType, StructType) and len(possible) == 1
+    otherwise = F.lit(next(iter(possible)) if is_settled else None).cast("string")
     return (
-        _fingerprinted(records)
+        _fingerprinted(records, layouts)
         .groupBy("fingerprint")
         .agg(F.first("paths").alias("paths"), F.count("*").alias("records"))
-        .withColumn("layout", first_fit)
+        .withColumn("layout", F.coalesce(*fitting, otherwise))
+    )
+
+
+def _converted(records: DataFrame, layouts: Layouts) -> DataFrame:
+    """Every record with its ``layout`` and its ``turns``, either of which may be null."""
+    record = _opened(records)
+    known = schema_census(records, layouts).select("fingerprint", "layout")
+    conversions = (
+        F.when(F.col("layout") == name, F.concat(*(part.turns(record) for part in layout)))
+        for name, layout in (_possible(record, layouts) or layouts).items()
     )
+    matched = join_summary(_fingerprinted(records, layouts), known, ["fingerprint"])
+    turns = F.when(F.col("record").isNotNull(), F.coalesce(*conversions))
+    return matched.select("conv_id", "record", "layout", turns.alias("turns"))
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Turn each ``conv_id`` and ``record`` into rows of ``layout``, ``turn``, ``role``, ``text``.
 
-    A record that is null, malformed or of no known layout has no turns; `schema_census` reports
-    those. A null text is empty, a null role stays null, and unknown fields and other columns are
-    ignored. Every record is converted, also a repeated one or one without an id.
+    Every record gives turns or is among the `unmatched_records`, also a repeated one or one without
+    an id. A null text is empty, a null role stays null, and unknown fields and other columns are
+    ignored. Texts are taken whole: a struct may be of any size, and a JSON text fails the job only
+    if it is beyond the 128 MiB that a variant holds.
     """
-    known = schema_census(records, layouts).dropna(subset="layout").select("fingerprint", "layout")
-    conversions = (
-        F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("record")) for part in parts)))
-        for name, parts in layouts.items()
-    )
     return (
-        join_summary(_fingerprinted(records).drop("paths"), known, ["fingerprint"])
-        .withColumn("record", F.try_parse_json("record"))
-        .select("conv_id", "layout", F.posexplode(F.coalesce(*conversions)).alias("turn", "said"))
-        .select("conv_id", "layout", "turn", "said.role", "said.text")
+        _converted(records, layouts)
+        .select("conv_id", "layout", F.posexplode("turns").alias("place", "said"))
+        .selectExpr(
+            "conv_id",
+            "layout",
+            "if(said.is_numbered, said.number, place) AS turn",
+            "said.role",
+            "said.text",
+        )
+    )
+
+
+def unmatched_records(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+    """The ``conv_id``, ``record`` and ``reason`` of each record that gives no turn.
+
+    It is ``unreadable`` if it is null or malformed, and else has ``no_layout`` or ``no_turns``.
+    """
+    reason = (
+        F.when(_opened(records).value.isNull(), "unreadable")
+        .when(F.col("layout").isNull(), "no_layout")
+        .otherwise("no_turns")
     )
+    without_turns = _converted(records, layouts).where("(size(turns) > 0) IS NOT TRUE")
+    return without_turns.select("conv_id", "record", reason.alias("reason"))

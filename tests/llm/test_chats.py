@@ -2,13 +2,15 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from markbook.llm.chat_layouts import Field, canonical_turns, schema_census
+from markbook.llm.chat_layouts import Field, canonical_turns, schema_census, unmatched_records
 from markbook.llm.chat_template import format_chats, parsed_turns, trained_texts
 from markbook.llm.documents import TABLES
+from markbook.llm.queries import chat_digests, formatted_chats
 from tests.llm.corpora import ordered, prose, rows_table, values, with_clashes
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -53,6 +55,52 @@ def test_every_layout_gives_the_same_turns():
         for conv_id, layout in enumerate(RECORDS)
         for turn, said in enumerate(EXCHANGE)
     )
+    reasons = ["unreadable"] * 3 + ["no_layout"] * 4
+    assert values(unmatched_records(given), "record", "reason") == ordered(zip(unusable, reasons))
+
+
+def test_structs_are_matched_by_their_schema_and_the_fields_they_fill():
+    messages = "array<struct<role: string, content: string>>"
+    fields = f"prompt: string, completion: string, messages: {messages}"
+    given = [RECORDS["completion"], RECORDS["messages"], {"messages": []}, {"prompt": "?"}, None]
+    typed = rows_table(f"conv_id bigint, record struct<{fields}>", enumerate(given))
+    assert values(canonical_turns(typed), "layout", "role", "text") == ordered(
+        (layout, *said) for layout in ("completion", "messages") for said in EXCHANGE
+    )
+    reasons = [(2, "no_turns"), (3, "no_layout"), (4, "unreadable")]
+    assert values(unmatched_records(typed), "conv_id", "reason") == reasons
+
+
+def test_a_layout_may_reach_to_any_depth():
+    record = "Deep."
+    for name in reversed("abcdefg"):
+        record = {name: record}
+    layouts = {"deep": [Field("user", "a.b.c.d.e.f.g")]}
+    turns = canonical_turns(records([(1, json.dumps(record))]), layouts)
+    assert values(turns, "role", "text") == [("user", "Deep.")]
+
+
+@pytest.mark.parametrize("form", ["{}", "to_json({})"], ids=["struct", "json"])
+def test_a_text_of_21_million_characters_is_read_back(spark, form):
+    record = form.format("named_struct('prompt', '?', 'completion', repeat('ab ', 7000000 + id))")
+    given = spark.range(1, numPartitions=1).selectExpr("id AS conv_id", f"{record} AS record")
+    digest = sha256(b"ab " * 7_000_000).hexdigest()
+    assert values(chat_digests(given), "loss_chars", "loss_sha256") == [(21_000_000, digest)]
+
+
+def test_the_whole_query_equals_plain_python(spark, tmp_path):
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    said = r"\### Assistant: </turn> é"
+    rows = [(1, 10, "assistant", said), (1, 9, "user", None), (1, None, "assistant", "!")]
+    table = rows_table(TABLES["conversations"], [*rows, rows[0], (2, None, None, None)])
+    table.write.parquet(str(tmp_path / "conversations.parquet"))
+    transcript, trained = "user\n\n" + f"assistant\n{said}\n" * 2 + "assistant\n!\n", said * 2 + "!"
+    assert values(formatted_chats(spark, str(tmp_path)).drop("formatted_chars"), "*") == [
+        (1, 4, digest(transcript), len(trained), digest(trained)),
+        (2, 1, digest("\n\n"), 0, digest("")),
+    ]
 
 
 def test_a_fingerprint_depends_on_nested_paths_alone():
