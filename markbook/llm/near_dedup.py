@@ -9,6 +9,8 @@ capped:
    instead. The place of the first shingle that two sets share bounds their overlap exactly (Xiao,
    Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008), which leaves
    few pairs between components to be compared.
+3. Texts from one template have no rare shingles. They meet in tiles, as *outlines* of under 200
+   bytes, and only the pairs that a few bit operations cannot rule out go on to fetch their sets.
 
 So no link is lost that comparing all pairs of every bucket would find.
 """
@@ -25,14 +27,22 @@ from markbook.llm.arrays import count_where
 from markbook.llm.documents import document_key, unwrapped, wrapped
 from markbook.llm.kernels.hyperminhash import MANTISSA_BITS, REGISTERS, describe_texts
 from markbook.scaling.graph import connected_components
-from markbook.scaling.joins import join_side, join_summary
+from markbook.scaling.joins import SaltedRows, join_side, join_summary
+from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import Stage, staged, staging_area
+from markbook.settings import TILE_ROWS
 
 _SKETCH = "size bigint, registers array<smallint>"
+_MEETING = ["shingle", "a_tile", "b_tile"]
 
 # A pair is confirmed unless its estimate lies this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5
 
+# An outline holds these bits of every register, 64 registers to a word, and then parity words.
+_REGISTER_BITS = ("r > 0", *(f"r > 0 AND getbit(r, {bit}) = 1" for bit in range(3)))
+_REGISTER_WORDS = REGISTERS // 64
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -73,6 +83,42 @@ def estimated_jaccard(first: Column, second: Column) -> Column:
     return F.greatest(matches, F.lit(0)) / _occupied(first, second)
 
 
+def _outline() -> Column:
+    """A few bits of a set's ``registers``, and the parity of its ``shingles`` by residue."""
+    register_words = (
+        f"""aggregate(slice(registers, {1 + 64 * word}, 64), 0L,
+            (bits, r) -> shiftleft(bits, 1) | bigint({test})) AS r{word}_{plane}"""
+        for word in range(_REGISTER_WORDS)
+        for plane, test in enumerate(_REGISTER_BITS)
+    )
+    parity_words = (
+        f"""aggregate(filter(shingles, s -> pmod(shiftright(s, 6), {_PARITY_WORDS}) = {word}), 0L,
+            (bits, s) -> bits ^ shiftleft(1L, int(s & 63))) AS p{word}"""
+        for word in range(_PARITY_WORDS)
+    )
+    return F.struct(*map(F.expr, [*register_words, *parity_words]))
+
+
+def _outlines_allow_a_link(similarity: Similarity) -> Column:
+    """False only if the sets ``a`` and ``b`` would fail the estimate or the exact comparison.
+
+    Registers whose bits differ differ, and each parity that differs shows a shingle that only one
+    of the sets has (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
+    """
+
+    def differing(*words: str) -> Column:
+        return F.bit_count(F.expr(" | ".join(f"(a.outline.{w} ^ b.outline.{w})" for w in words)))
+
+    words, planes = range(_REGISTER_WORDS), range(len(_REGISTER_BITS))
+    occupied = sum(F.expr(f"bit_count(a.outline.r{w}_0 | b.outline.r{w}_0)") for w in words)
+    mismatches = sum(differing(*(f"r{word}_{plane}" for plane in planes)) for word in words)
+    threshold, sizes = similarity.percent / 100, F.expr("a.size + b.size")
+    error = F.sqrt(threshold * (1 - threshold) * occupied)
+    unshared = sum(differing(f"p{word}") for word in range(_PARITY_WORDS))
+    is_close = unshared <= sizes - 2 * similarity.least_overlap(sizes)
+    return is_close & (mismatches <= (1 - threshold) * occupied + _ESTIMATE_MARGIN * error)
+
+
 def _labelled(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
     """Add the ``label`` of the node in a column; a node that has none is its own."""
     joined = rows.join(labels.toDF(node, "label"), node, "left")
@@ -132,7 +178,7 @@ class _Grouping:
         labels = join_side(_labelled(hubs, hubs, "hub").select("node", "label"))
 
         undecided = _spanning(_labelled(members.where("node != pivot.node"), labels), "bucket")
-        pairs = self._remaining_pairs(self._prefixes(sets, undecided))
+        pairs = self._remaining_pairs(self._prefixes(sets, undecided), sets)
         further = self._confirmed(sets.join(join_side(pairs), "node"), sets)
         links = further.select("node", "other").union(stars.select("node", F.explode("others")))
         from_labels = _labelled(links, labels).selectExpr("label AS a", "other")
@@ -177,8 +223,9 @@ class _Grouping:
         overlap = F.size(F.array_intersect(first["shingles"], second["shingles"]))
         is_link = overlap >= self.similarity.least_overlap(first["size"] + second["size"])
         return (
-            proposed.withColumn("first", whole_set)
-            .join(sets.select(F.col("node").alias("other"), whole_set.alias("second")), "other")
+            SaltedRows(proposed, ["other"])
+            .join(sets.select(F.col("node").alias("other"), whole_set.alias("second")))
+            .withColumn("first", whole_set)
             .where(F.when(is_plausible, is_link))
         )
 
@@ -198,22 +245,43 @@ class _Grouping:
             .where(f"100 * overlap >= {self.similarity.percent} * size")
         )
 
-    def _remaining_pairs(self, prefixes: DataFrame) -> DataFrame:
+    def _remaining_pairs(self, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
         """Pair each node outside a shingle's main label with those that it could be linked to."""
-        needed = self.similarity.least_overlap
+        spark, needed = sets.sparkSession, self.similarity.least_overlap
         shingles = prefixes.groupBy("shingle").agg(
             F.min("size").alias("smallest"), F.max_by("label", "centrality").alias("main")
         )
         hopeful = self.stage(
             join_summary(prefixes, shingles, ["shingle"])
             .where(F.col("overlap") >= needed(F.expr("size + smallest")))
-            .selectExpr("shingle", "struct(node, label, size, overlap, label = main AS is_main) a")
+            .selectExpr("shingle", "node", "label", "size", "overlap", "label = main AS is_main")
+        )
+        tiles = hopeful.groupBy("shingle").agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"ceil(count_if(NOT is_main) / {TILE_ROWS.of(spark)}) AS a_tiles"),
+            F.expr(f"ceil(count(*) / {TILE_ROWS.of(spark)}) AS b_tiles"),
         )
+        contested = tiles.where("a_tiles > 0 AND row_count > 1")
+        outlines = sets.join(join_side(hopeful.select("node").distinct()), "node")
+        members = join_summary(hopeful, contested, ["shingle"], has_counts=True).join(
+            join_side(outlines.select("node", _outline().alias("outline"))), "node"
+        )
+
+        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+            placed = rows.selectExpr(
+                "shingle",
+                f"pmod(xxhash64(node), {own}_tiles) AS {own}_tile",
+                f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+                f"struct(node, label, size, overlap, is_main, outline) AS {own}",
+            )
+            return placed.repartition(shuffle_tasks(spark), *_MEETING)
+
         return (
-            hopeful.where("NOT a.is_main")
-            .join(hopeful.toDF("shingle", "b"), "shingle")
+            tiled(members.where("NOT is_main"), "a", "b")
+            .join(tiled(members, "b", "a").hint("merge"), _MEETING)
             .where("b.is_main OR a.label < b.label")
             .where(F.least("a.overlap", "b.overlap") >= needed(F.expr("a.size + b.size")))
+            .where(_outlines_allow_a_link(self.similarity))
             .selectExpr("a.node AS node", "b.node AS other")
             .distinct()
         )
@@ -240,6 +308,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, unchanged, one row of each document that `find_near_duplicates` marks as kept."""
-    kept = _groups(docs, similarity).where("doc = first").select("doc").distinct()
-    rows = wrapped(docs, document_key()).dropDuplicates(["doc"])
-    return unwrapped(rows.join(kept, "doc", "left_semi"))
+    documents = _groups(docs, similarity).groupBy("doc", F.expr("doc = first AS kept"))
+    affected = documents.agg(F.count("*").alias("row_count")).where("NOT kept OR row_count > 1")
+    rows = wrapped(docs, document_key())
+    untouched = join_summary(rows, affected, ["doc"], "left_anti", has_counts=True)
+    repeated = join_summary(rows, affected.where("kept"), ["doc"], "left_semi", has_counts=True)
+    return unwrapped(untouched.unionByName(repeated.dropDuplicates(["doc"])))

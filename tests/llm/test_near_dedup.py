@@ -11,6 +11,8 @@ from markbook.llm.near_dedup import (
     estimated_jaccard,
     find_near_duplicates,
 )
+from markbook.session import temporary_setting
+from markbook.settings import TILE_ROWS
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, ordered, rows_table, values, with_clashes, words
 
@@ -67,6 +69,19 @@ def test_groups_equal_comparing_all_pairs():
     assert values(found, "*") == ordered(brute_force.near_duplicate_groups(rows))
 
 
+def test_pages_from_one_template_are_grouped_like_all_their_pairs(spark):
+    draw, blocks = random.Random(1), [words(seed, 12) for seed in range(16)]
+
+    def page() -> str:
+        return " ".join(word for block in blocks for word in [*block[:9], draw.choice(block[9:])])
+
+    rows = [(doc_id, page()) for doc_id in range(400)]
+    expected = brute_force.near_duplicate_groups(rows)
+    assert 10 < sum(not kept for *_, kept in expected) < 200
+    with temporary_setting(spark, TILE_ROWS.name, "40"):
+        assert values(find_near_duplicates(documents(rows)), "*") == ordered(expected)
+
+
 def test_a_link_is_found_although_neither_text_is_ever_a_pivot():
     passage = words(1, 200)
     longer = [passage + words(2, 150) + words(seed, 3) for seed in range(10, 16)]
