@@ -6,8 +6,7 @@ ensembles", 2008). The rest are compiled into one column expression, so scoring
 model file and no shuffle.
 """
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import inf
 from typing import NamedTuple
@@ -20,10 +19,9 @@ from pyspark.sql import functions as F
 from markbook.llm.arrays import bind, count_where
 from markbook.llm.documents import text_or_empty, unwrapped, wrapped
 from markbook.llm.line_rules import SENTENCE_END, SYMBOL, WORD
+from markbook.llm.trees import Node, tree_nodes
 from markbook.scaling.scratch import materialize, measured
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
 
 def text_statistics(text: Column) -> Column:
     """A struct of the numbers that rules may test. All of them are 0 for an empty text."""
@@ -133,16 +131,19 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return materialize(described.orderBy(*pick, "statistics").limit(training.max_examples))
 
 
-def tree_paths(description: str, statistics: list[str]) -> Iterator[Rule]:
-    """The rule that leads to each node of a tree, given Spark's indented description of it."""
-    above_node: dict[int, dict[str, Bound]] = {}
-    for indent, feature, comparison, threshold in _BRANCH.findall(description):
-        name = statistics[int(feature)]
-        bounds = above_node.get(len(indent) - 1, {})
-        side = {"up_to" if comparison == "<=" else "above": float(threshold)}
-        bounds = bounds | {name: bounds.get(name, Bound(name))._replace(**side)}
-        above_node[len(indent)] = bounds
-        yield tuple(sorted(bounds.values()))
+def tree_paths(
+    nodes: Sequence[Node], statistics: Sequence[str], at: int = 0, so_far: Rule = ()
+) -> Iterator[Rule]:
+    """The rule that leads to each node below node ``at`` of a tree."""
+    node = nodes[at]
+    if node.is_leaf:
+        return
+    name, bounds = statistics[node.feature], {bound.statistic: bound for bound in so_far}
+    for child, side in ((node.left, "up_to"), (node.right, "above")):
+        narrowed = bounds.get(name, Bound(name))._replace(**{side: node.threshold})
+        rule = tuple(sorted((bounds | {name: narrowed}).values()))
+        yield rule
+        yield from tree_paths(nodes, statistics, child, rule)
 
 
 def fit_rule_ensemble(
@@ -150,8 +151,9 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn rules from the texts whose ``doc_id`` has a ``label`` of 1 (good) or 0 in ``labels``.
 
-    Null ids and labels are passed over and repeated rows count once. Without a bad example there
-    is no ground to reject anything, so every text scores 1; with only bad ones every text scores 0.
+    Null ids and labels are passed over and repeated rows count once. An id with both labels is an
+    example of each. Without a bad example there is no ground to reject anything, so every text
+    scores 1; with only bad ones every text scores 0.
     """
     examples = _examples(docs, labels, training)
     worst, best = examples.agg(F.min("label"), F.max("label")).first()
@@ -172,8 +174,8 @@ def fit_rule_ensemble(
     forest = RandomForestClassifier(
         numTrees=training.trees, maxDepth=training.depth, maxBins=256, seed=training.seed
     ).fit(design(statistics[name] for name in names))
-    paths = (rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, names))
-    rules = sorted(set(paths))
+    trees = tree_nodes(docs.sparkSession, forest)
+    rules = sorted({rule for nodes in trees for rule in tree_paths(nodes, names)})
     lasso = LogisticRegression(regParam=training.lasso, elasticNetParam=1.0, maxIter=60)
     fitted = lasso.fit(design([_holds(rule) for rule in rules] or [F.lit(0)]))
     weights = zip(rules, fitted.coefficients.toArray().tolist())

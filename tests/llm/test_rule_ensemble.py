@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from markbook.llm.rule_ensemble import (
     Bound,
@@ -9,8 +10,11 @@ from markbook.llm.rule_ensemble import (
     drop_low_quality,
     fit_rule_ensemble,
     score_quality,
+    text_statistics,
     tree_paths,
 )
+from markbook.llm.trees import Node
+from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, rows_table, values, with_clashes
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,22 +32,15 @@ def sample_text(doc_id: int) -> str:
 
 
 def test_every_node_gives_the_rule_of_its_path():
-    description = """DecisionTreeClassificationModel: depth=2
-  If (feature 0 <= 5.0)
-   If (feature 0 <= 1.0E-4)
-    Predict: 0.0
-   Else (feature 0 > 1.0E-4)
-    Predict: 1.0
-  Else (feature 0 > 5.0)
-   If (feature 1 <= 0.5)
-    Predict: 1.0
-"""
-    assert list(tree_paths(description, ["x", "y"])) == [
+    leaf = Node(-1, 0, -1, -1, 1)
+    left, right = [Node(0, 1e-4, 2, 3, 0), leaf, leaf], [Node(1, 0.5, 5, 6, 0), leaf, leaf]
+    assert list(tree_paths([Node(0, 5, 1, 4, 0), *left, *right], ["x", "y"])) == [
         (Bound("x", up_to=5),),
         (Bound("x", up_to=1e-4),),
         (Bound("x", 1e-4, 5),),
         (Bound("x", 5),),
         (Bound("x", 5), Bound("y", up_to=0.5)),
+        (Bound("x", 5), Bound("y", 0.5)),
     ]
 
 
@@ -71,10 +68,23 @@ def test_a_sparse_ensemble_sorts_unseen_documents():
     scores = values(score_quality(docs, ensemble), "text", "score")
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
+    for text, score in scores:
+        found = brute_force.text_statistics(text)
+        holding = (r for r in ensemble.weights if all(low < found[n] <= high for n, low, high in r))
+        odds = ensemble.intercept + sum(map(ensemble.weights.get, holding))
+        assert score == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
+def test_statistics_equal_plain_python():
+    texts = [*map(sample_text, range(10)), 'No no no!"\n \nNo no no!"\n1 2 #3']
+    docs = documents([*enumerate(texts), *odd_rows()]).fillna("")
+    for text, found in values(docs, "text", text_statistics(F.col("text"))):
+        assert found.asDict() == pytest.approx(brute_force.text_statistics(text))
 
 
 @pytest.mark.parametrize(
-    ("known", "score"), [([], 1), ([(1, 1)], 1), ([(1, 0)], 0), ([(1, 0), (2, 1)], 0.5)]
+    ("known", "score"),
+    [([], 1), ([(1, 1)], 1), ([(1, 0)], 0), ([(1, 0), (2, 1)], 0.5), ([(1, 0), (1, 1)], 0.5)],
 )
 def test_examples_that_teach_nothing_give_one_score(known, score):
     docs = documents([(1, "The same."), (2, "The same.")])

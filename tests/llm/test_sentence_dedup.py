@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,16 +19,24 @@ def test_sentences_add_up_to_their_text():
 @pytest.mark.usefixtures("either_scale")
 def test_removals_equal_a_sequential_pass():
     draw = random.Random(0)
-    stock = [prose(seed, 1) + " " for seed in range(5)]
-    texts = {doc_id: draw.choices(stock, [9, 2, 2, 1, 1], k=doc_id % 12) for doc_id in range(50)}
+    stock = [prose(seed, 1) + " " for seed in range(3)] + ["Yes. ", "No. "]
+    stock += [" ".join(words(count, count)) + ". " for count in (20, 35)]
+    weights = [9, 2, 2, 8, 4, 2, 1]
+    texts = {doc_id: draw.choices(stock, weights, k=doc_id % 12) for doc_id in range(80)}
     seen, expected = set(), []
     for doc_id, sentences in texts.items():
+        repeated = set()
+        for first, end in combinations(range(len(sentences) + 1), 2):
+            run = "".join(sentences[first:end]).strip().encode()
+            if end - first == 3 or (end - first < 3 and len(run) >= 200):
+                if run in seen:
+                    repeated.update(range(first, end))
+                seen.add(run)
         removed = set()
-        for first in range(len(sentences) - 2):
-            run = tuple(sentences[first : first + 3])
-            if run in seen:
-                removed.update(range(first, first + 3))
-            seen.add(run)
+        for is_repeated, numbers in groupby(range(len(sentences)), repeated.__contains__):
+            passage = list(numbers)
+            if is_repeated and sum(len(sentences[number].encode()) for number in passage) >= 50:
+                removed.update(passage)
         kept = "".join(one for number, one in enumerate(sentences) if number not in removed)
         expected.append((doc_id, kept, len(removed), len("".join(sentences)) - len(kept)))
 
