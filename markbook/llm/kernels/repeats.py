@@ -17,8 +17,6 @@ from markbook.llm.kernels.induced_sort import permuted_prefixes, suffix_array
 BLOCK_WINDOWS = 1 << 16
 
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_EXCERPTS = pa.list_(pa.struct([("start", pa.int32()), ("text", pa.binary())]))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -101,7 +99,7 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
 
 
 def search_shards(
-    batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int
+    batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int, result: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Give each ``stretch`` the byte ``spans`` under its windows that repeat within its shard.
 
@@ -121,7 +119,7 @@ def search_shards(
         repeated, is_new = zip(*repeated_windows([row["bytes"] for row in shard], length))
         columns = {
             "stretch": [row["stretch"] for row in shard],
-            "spans": pa.array(map(spans, repeated), _SPANS),
-            "excerpts": pa.array(map(excerpts, shard, is_new), _EXCERPTS),
+            "spans": list(map(spans, repeated)),
+            "excerpts": list(map(excerpts, shard, is_new)),
         }
-        yield pa.record_batch(columns)
+        yield pa.record_batch(columns, result)

@@ -16,8 +16,9 @@ that equal strings always meet:
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from markbook.llm.arrays import byte_excerpts, gaps, merged, span, total_length
@@ -29,58 +30,68 @@ from markbook.scaling.scratch import Stage, measured, staging_area
 
 _SEGMENTS = "anchor bigint, recurs boolean, start bigint, end bigint"
 _FINDINGS = (
-    "stretch binary, spans array<struct<start: int, end: int>>,"
-    " excerpts array<struct<start: int, text: binary>>"
+    "spans array<struct<start: int, end: int>>, excerpts array<struct<start: int, text: binary>>"
 )
 
 
-def _shifted(spans: str) -> Column:
-    """The spans within a part of a text, as spans of the text in which it lies at ``start``."""
-    offset = F.col("start")
-    return F.transform(spans, lambda one: span(offset + one["start"], offset + one["end"]))
+def _shifted(spans: str, offset: str) -> Column:
+    """The spans within a part of a text, as spans of the text in which it lies at an offset."""
+    return F.transform(spans, lambda s: span(s["start"] + F.col(offset), s["end"] + F.col(offset)))
 
 
 def _joined(spans: Column) -> Column:
     return merged(F.flatten(F.collect_set(spans)))
 
 
+def _ranges(segments: DataFrame) -> DataFrame:
+    """Join the segments of each ``doc`` into ``ranges`` of windows with one ``owner``."""
+    return (
+        segments.groupBy("doc", "block", "owner")
+        .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("segments"))
+        .select("doc", "owner", F.inline(merged(F.col("segments"))))
+        .groupBy("doc")
+        .agg(F.expr("collect_list(struct(owner, int(start) start, int(end) end)) AS ranges"))
+    )
+
+
+def _whole_copies(stretches: DataFrame) -> DataFrame:
+    whole = F.array(span(F.lit(0), F.length("bytes"))).alias("spans")
+    return stretches.where("copies > 1").select("stretch", whole)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps of one run, on tables of a key ``doc`` and a binary ``text``."""
 
     length: int
     shard_bytes: int
+    tasks: int
     stage: Stage
 
-    def repeats(self, texts: DataFrame, choices: int) -> DataFrame:
-        """The ``repeated`` byte spans of each ``doc``; an anchor is the least of ``choices``."""
-        stretches = self.stage(self._stretches(texts, self._suspect_windows(texts, choices)))
+    def repeats(self, texts: DataFrame) -> DataFrame:
+        """The ``repeated`` byte spans of each ``doc`` that has any."""
+        stretches = self.stage(self._stretches(texts, self._suspect_windows(texts)))
         return (
-            stretches.join(self._repeats_in(stretches, may_divide=choices > 1), "stretch")
+            stretches.join(self._repeats_in(stretches), "stretch")
             .groupBy("doc")
-            .agg(_joined(_shifted("spans")).alias("repeated"))
+            .agg(_joined(_shifted("spans", "start")).alias("repeated"))
         )
 
-    def _suspect_windows(self, texts: DataFrame, choices: int) -> DataFrame:
-        """The ``ranges`` of windows of each ``doc`` that may repeat, each with its ``owner``."""
+    def _segments(self, texts: DataFrame, choices: int) -> DataFrame:
         anchor = partial(anchored_segments, length=self.length, choices=choices)
         columns = StructType([texts.schema["doc"], *StructType.fromDDL(_SEGMENTS)])
-        segments = self.stage(texts.mapInArrow(anchor, columns))
-        segments = segments.selectExpr("*", f"xxhash64(doc, start DIV {BLOCK_WINDOWS}) block")
+        block = f"xxhash64(doc, start DIV {BLOCK_WINDOWS}) AS block"
+        return texts.mapInArrow(anchor, columns).selectExpr("*", block)
+
+    def _suspect_windows(self, texts: DataFrame) -> DataFrame:
+        """The ``ranges`` of windows of each ``doc`` that may repeat."""
+        segments = self.stage(self._segments(texts, choices=max(1, self.length * 3 // 8)))
         shared = self.stage(
             segments.groupBy("anchor")
             .agg(F.expr("sum(1 + int(recurs)) AS row_count"), F.min("block").alias("owner"))
             .where("row_count > 1")
         )
-        return self.stage(
-            SaltedRows(segments, ["anchor"], counts=shared)
-            .join(shared)
-            .groupBy("doc", "block", "owner")
-            .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("segments"))
-            .select("doc", "owner", F.inline(merged(F.col("segments"))))
-            .groupBy("doc")
-            .agg(F.expr("collect_list(struct(owner, int(start) start, int(end) end)) AS ranges"))
-        )
+        return _ranges(SaltedRows(segments, ["anchor"], counts=shared).join(shared))
 
     def _stretches(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         """The ``bytes`` under each range of windows, and their digest as the ``stretch``."""
@@ -93,40 +104,58 @@ class _Search:
             .withColumn("stretch", F.unhex(F.sha2("bytes", 256)))
         )
 
-    def _repeats_in(self, stretches: DataFrame, may_divide: bool) -> DataFrame:
-        """The repeated byte ``spans`` of each distinct ``stretch``."""
-        tasks = shuffle_tasks(stretches.sparkSession)
+    def _sorted(self, grouped: DataFrame) -> DataFrame:
+        """Search the suffix array of each ``group`` of stretches; see `search_shards`."""
+        columns = StructType([grouped.schema["stretch"], *StructType.fromDDL(_FINDINGS)])
+        shards = grouped.repartition(self.tasks, "group").sortWithinPartitions("group")
+        search = partial(search_shards, length=self.length, shard_bytes=self.shard_bytes)
+        return shards.mapInArrow(partial(search, result=to_arrow_schema(columns)), columns)
+
+    def _repeats_in(self, stretches: DataFrame) -> DataFrame:
+        """The repeated byte ``spans`` of each distinct ``stretch`` that has any."""
         distinct = self.stage(
-            stretches.groupBy("stretch")
-            .agg(*map(F.expr, ["first(owner) owner", "first(bytes) bytes", "count(*) copies"]))
-            .withColumn("size", F.length("bytes"))
+            stretches.groupBy("stretch").agg(
+                *map(F.expr, ["first(owner) owner", "first(bytes) bytes", "count(*) copies"])
+            )
+        )
+        loads, (total, heaviest) = measured(
+            distinct.groupBy("owner").agg(F.expr("sum(length(bytes)) load"), F.expr("count(*) n")),
+            "nvl(sum(load), 0)",
+            "nvl(max(if(n > 1, load, 0)), 0)",
         )
-        loads = distinct.groupBy("owner").agg(F.sum("size").alias("load"), F.expr("count(*) AS n"))
-        loads, (total,) = measured(loads, "nvl(sum(load), 0)")
-        share = min(self.shard_bytes, 1 + total // tasks)
-        parts = F.expr(f"least(ceil(load / {share}), n)") if may_divide else F.lit(1)
-        large_owners = self.stage(loads.select("owner", parts.alias("parts")).where("parts > 1"))
+        share = min(self.shard_bytes, 1 + total // self.tasks)
+        parts = loads.selectExpr("owner", f"least(ceil(load / {share}), n) AS parts")
         group = "xxhash64(owner, pmod(xxhash64(stretch), parts)) AS group"
-        search = partial(search_shards, length=self.length, shard_bytes=self.shard_bytes)
+        dealt = distinct.join(parts.where("parts > 1"), "owner", "left")
         findings = self.stage(
-            distinct.join(large_owners, "owner", "left")
-            .selectExpr(group, "parts IS NOT NULL AS divided", "stretch", "bytes")
-            .repartition(tasks, "group")
-            .sortWithinPartitions("group")
-            .mapInArrow(search, _FINDINGS)
+            self._sorted(dealt.selectExpr(group, "parts IS NOT NULL divided", "stretch", "bytes"))
         )
-        whole = F.array(span(F.lit(0), F.col("size"))).alias("spans")
-        copied = distinct.where("copies > 1").select("stretch", whole)
-        found = findings.drop("excerpts").union(copied)
-        if not large_owners.isEmpty():
+        found = findings.drop("excerpts").union(_whole_copies(distinct))
+        if heaviest > share:
             found = found.union(self._between_shards(findings))
-        return self.stage(found.groupBy("stretch").agg(_joined(F.col("spans")).alias("spans")))
+        by_stretch = found.where("size(spans) > 0").groupBy("stretch")
+        return by_stretch.agg(_joined(F.col("spans")).alias("spans"))
 
     def _between_shards(self, findings: DataFrame) -> DataFrame:
+        """The ``spans`` that recur in another shard. No key here has two rows from one shard."""
         excerpts = findings.select("stretch", F.inline("excerpts"))
-        excerpts = self.stage(excerpts.withColumn("doc", F.monotonically_increasing_id()))
-        repeats = self.repeats(excerpts.select("doc", "text"), choices=1)
-        return excerpts.join(repeats, "doc").select("stretch", _shifted("repeated"))
+        excerpts = excerpts.select(F.struct("stretch", "start").alias("doc"), "text")
+        alike = Window.partitionBy("anchor")
+        shared = (
+            self._segments(excerpts, choices=1)
+            .withColumns({"n": F.count("*").over(alike), "owner": F.min("block").over(alike)})
+            .where("n > 1")
+        )
+        place = "struct(doc.stretch AS within, doc.start + start AS start) AS stretch"
+        identical = Window.partitionBy("stretch")
+        stretches = self._stretches(excerpts, _ranges(shared.repartition("doc"))).select(
+            F.count("*").over(identical).alias("copies"),
+            F.row_number().over(identical.orderBy("doc", "start")).alias("copy"),
+            *map(F.expr, [place, "owner AS group", "false AS divided", "bytes"]),
+        )
+        found = self._sorted(stretches.where("copy = 1")).drop("excerpts")
+        spans = _shifted("spans", "stretch.start")
+        return found.union(_whole_copies(stretches)).select("stretch.within", spans)
 
 
 def remove_repeated_strings(
@@ -147,8 +176,8 @@ def remove_repeated_strings(
         document_key(), F.col("text").cast("binary")
     )
     with staging_area(docs.sparkSession) as stage:
-        repeats = _Search(length, shard_bytes, stage).repeats(texts, max(1, length * 3 // 8))
-        removals = join_side(repeats.where("size(repeated) > 0"))
+        search = _Search(length, shard_bytes, shuffle_tasks(docs.sparkSession), stage)
+        removals = join_side(search.repeats(texts))
     data = text_or_empty("row.text").cast("binary")
     removed = F.coalesce("repeated", F.array())
     remainder = byte_excerpts(data, gaps(removed, F.length(data)))
