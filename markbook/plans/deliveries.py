@@ -113,8 +113,8 @@ def take_delivery(
     lists = materialize(arrived.select(*LIST_KEY).distinct())
     if sections := frozenset(row[0] for row in lists.select(list_section()).distinct().collect()):
         scope = Scope(sections=sections)
-        stored = join_summary(warehouse.pages.read(scope), lists, LIST_KEY, "left_semi")
-        in_force = _extract(warehouse, spread(stored), delivery)
+        stored = join_summary(spread(warehouse.pages.read(scope)), lists, LIST_KEY, "left_semi")
+        in_force = _extract(warehouse, stored, delivery)
         clean_lists(warehouse, warehouse.raw.read(scope), countries, scope, aliases)
         runs.publish_stored(warehouse, scope)
         move_superseded(warehouse, stored, in_force)

@@ -82,5 +82,5 @@ def upsert_raw_lists(
 
 
 def write_raw_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the raw table as one CSV dataset per list, and return the manifest."""
+    """Export the raw table as one CSV file per list, and return the manifest."""
     return ingest.export_lists(Warehouse(spark, output_dir), Inputs(spark, data_dir).raw())

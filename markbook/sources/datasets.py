@@ -7,7 +7,7 @@ standard name is read as a dataset too.
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +91,14 @@ def write_datasets(cleaned: DataFrame, folder: Folder, name: Column) -> None:
     save_partitioned(as_text(named), folder, ["dataset"], keep_others=True)
 
 
+def written_by(write: Callable[[], None], folder: Folder) -> list[Folder]:
+    """Run a write, and return the places of the datasets in a folder that it made or replaced."""
+    witnesses = {name: (folder / name).any_part() for name in folder.names(_PREFIX)}
+    write()
+    kept = {name for name, part in witnesses.items() if part and part.exists()}
+    return [folder / name for name in folder.names(_PREFIX) if name not in kept]
+
+
 def dataset_of_file() -> Column:
     """The name of the dataset that the address ``file`` is, or is a part of."""
     pattern = rf"/(?:{_PREFIX}([^/]*)(?:/batch=[0-9]+)?/[^/]*|([^/]*))\z"

@@ -77,7 +77,7 @@ class VersionedStore(LayeredStore):
         self.recover()
         versions = rows.select(*self.schema.names, F.lit(False).alias("_withdrawn"))
         if not self._sections():
-            self.add(materialize(versions))
+            self.overwrite(materialize(versions))
             return
         if withdrawn is not None:
             endings = withdrawn.select(*self.key, F.lit(True).alias("_withdrawn")).distinct()

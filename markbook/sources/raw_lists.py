@@ -16,7 +16,7 @@ from markbook.sources.text_files import path_below, visible_text_files
 
 # The path of an exported list. It captures mode and year, sex, and file name.
 _EXPORTED_LIST = (
-    rf"^(?:source_id=[^/]*/)?({SEASONS}/[^/]*/|{ALL_TIME}/)"
+    rf"^(?:source_id=[^/]*/)?(?:list_year=[^/]*/)?({SEASONS}/[^/]*/|{ALL_TIME}/)"
     rf"(?:{DIGEST_PREFIX})?([^/]*/)(?:{DIGEST_PREFIX})?([^/]*)\z"
 )
 
@@ -37,10 +37,12 @@ def _storage_name(name: Column, *made_of: str) -> Column:
 def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
     """Export each list as one CSV file of the 14 raw columns, replacing that list and no other.
 
-    Each source gets a folder ``source_id=<id>`` that is laid out like an upload.
+    Each source gets a folder ``source_id=<id>`` that is laid out like an upload. An all-time list
+    that claims a year is a list of its own, and lies below a further folder ``list_year=<year>``.
     """
     path = fill(
-        "source_id={source}/{folder}/{name}",
+        "source_id={source}/{year}{folder}/{name}",
+        year=F.concat_ws("", F.when(F.col("mode") == ALL_TIME, fill("list_year={list_year}/"))),
         source=F.concat_ws("", "source_id"),
         folder=list_folder(sex=_storage_name(F.col("sex"), "sex")),
         name=_storage_name(list_file_name(), "type", "discipline", "age_cat"),
@@ -56,12 +58,12 @@ def read_raw_lists(folder: Folder) -> DataFrame:
     if damage := parsed.skipped().first():
         raise ValueError(f"cannot read the list {damage.file}: {damage.reason}")
     path = path_below(folder)
-    origin = F.regexp_extract(path, _EXPORTED_LIST, 1)
+    year = F.regexp_extract(path, f"^(?:source_id=[^/]*/)?(?:list_year=|{SEASONS}/)([^/]*)", 1)
     return parsed.rows(
         RAW_COLUMNS,
         source_id=F.regexp_extract(path, "^source_id=([^/]*)", 1).try_cast("bigint"),
-        mode=F.substring_index(origin, "/", 1),
-        list_year=F.get(F.split(origin, "/"), 1).try_cast("int"),
+        mode=F.substring_index(F.regexp_extract(path, _EXPORTED_LIST, 1), "/", 1),
+        list_year=year.try_cast("int"),
     )
 
 

@@ -188,6 +188,7 @@ def test_lists_that_share_a_file_name_are_exported_apart(spark, warehouse):
 def test_an_exported_list_is_one_file_and_writing_it_again_touches_no_other(warehouse):
     folder = warehouse.exports / "raw_lists"
     odd = [{"sex": ".."}, ALL_TIME_LIST | {"type": ".x", "source_id": None}, {"list_year": -5}]
+    odd += [ALL_TIME_LIST, {"mode": "all-time"}]
     listed = [row | {"age_cat": "u20"} for row in awkward_rows() if "sex" not in row]
     write_raw_lists(raw_rows({}, {}, *odd, *listed), folder)
     before = file_states(folder.path)
