@@ -1,6 +1,7 @@
 """Queries that publish datasets and report on them. Rows are returned as they are read back."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from markbook.plans import linking, packaging, publishing, runs, updating
 from markbook.plans.warehouse import Warehouse
 from markbook.queries.inputs import DEFAULT_AS_OF, Inputs
 from markbook.scope import BOTH, SEASONS, Scope
+from markbook.session import side_by_side
 from markbook.sources.folder import Folder
 
 
@@ -57,8 +59,11 @@ def dataset_inventory(
 ) -> DataFrame:
     """Publish all datasets and splits, then report their stored sizes and row counts."""
     warehouse, cleaned = Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned()
-    publishing.split_seasons(warehouse, cleaned)
-    publishing.split_all_time(warehouse, cleaned)
+    side_by_side(
+        spark,
+        partial(publishing.split_seasons, warehouse, cleaned),
+        partial(publishing.split_all_time, warehouse, cleaned),
+    )
     return publishing.take_inventory(warehouse.datasets, warehouse.live)
 
 

@@ -1,9 +1,11 @@
-"""Spark settings that suit these jobs. Results are the same without them."""
+"""Spark settings and ways of running that suit these jobs. Results are the same without them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -55,3 +57,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, previous)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that do not depend on each other at once, and raise the first one's error, if any.
+
+    The tasks of one then fill the cores that another leaves idle while it plans or commits.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for run in runs:
+        run.result()

@@ -5,6 +5,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from markbook.scaling import graph, joins, ranking, scratch
 from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, DOUBLE, declare
-from markbook.session import temporary_setting
+from markbook.session import side_by_side, temporary_setting
 from markbook.settings import HOT_KEY_ROWS
 from markbook.sources.folder import Folder
 from tests.support import assert_same_rows, rows_of, table
@@ -151,3 +152,19 @@ def test_a_staging_area_holds_tables_only_until_its_block_ends(spark):
         part = Folder(spark, stored.inputFiles()[0])
         assert stored.count() == 10 and part.exists()
     assert not part.exists()
+
+
+def test_steps_run_side_by_side_and_a_failure_waits_for_the_others(spark):
+    both_started, finished = Barrier(2, timeout=30), []
+
+    def fail():
+        both_started.wait()
+        raise InterruptedError
+
+    def succeed():
+        both_started.wait()
+        finished.append(spark.range(3).count())
+
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, fail, succeed)
+    assert finished == [3]
