@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from markbook.llm.arrays import byte_excerpts, gaps, merged, span, total_length
 from markbook.llm.documents import document_key, text_or_empty, unwrapped, wrapped
 from markbook.llm.kernels.repeats import BLOCK_WINDOWS, anchored_segments, search_shards
-from markbook.scaling.joins import SaltedRows, join_side
+from markbook.scaling.joins import SaltedRows, join_side, join_summary
 from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import Stage, measured, staging_area
 
@@ -72,7 +72,7 @@ class _Search:
         """The ``repeated`` byte spans of each ``doc`` that has any."""
         stretches = self.stage(self._stretches(texts, self._suspect_windows(texts)))
         return (
-            stretches.join(self._repeats_in(stretches), "stretch")
+            join_summary(stretches, self._repeats_in(stretches), ["stretch"])
             .groupBy("doc")
             .agg(_joined(_shifted("spans", "start")).alias("repeated"))
         )
@@ -91,7 +91,7 @@ class _Search:
             .agg(F.expr("sum(1 + int(recurs)) AS row_count"), F.min("block").alias("owner"))
             .where("row_count > 1")
         )
-        return _ranges(SaltedRows(segments, ["anchor"], counts=shared).join(shared))
+        return self.stage(_ranges(SaltedRows(segments, ["anchor"], counts=shared).join(shared)))
 
     def _stretches(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         """The ``bytes`` under each range of windows, and their digest as the ``stretch``."""
