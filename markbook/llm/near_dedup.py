@@ -256,10 +256,12 @@ class _Grouping:
             .where(F.col("overlap") >= needed(F.expr("size + smallest")))
             .selectExpr("shingle", "node", "label", "size", "overlap", "label = main AS is_main")
         )
+        # A tile is at most a task's share, so that even one shingle's pairs reach all tasks.
+        tile_rows = min(TILE_ROWS.of(spark), 1 + hopeful.count() // shuffle_tasks(spark))
         tiles = hopeful.groupBy("shingle").agg(
             F.count("*").alias("row_count"),
-            F.expr(f"ceil(count_if(NOT is_main) / {TILE_ROWS.of(spark)}) AS a_tiles"),
-            F.expr(f"ceil(count(*) / {TILE_ROWS.of(spark)}) AS b_tiles"),
+            F.expr(f"ceil(count_if(NOT is_main) / {tile_rows}) AS a_tiles"),
+            F.expr(f"ceil(count(*) / {tile_rows}) AS b_tiles"),
         )
         contested = tiles.where("a_tiles > 0 AND row_count > 1")
         outlines = sets.join(join_side(hopeful.select("node").distinct()), "node")
