@@ -112,7 +112,7 @@ def _scanned(docs: DataFrame, words: Sequence[str]) -> DataFrame:
     ranks = {word: rank for rank, word in enumerate(words, start=1)}
     for rank, word in enumerate(COMMON_PASSWORDS, start=1):
         ranks[word] = min(rank, ranks.get(word, rank))
-    dictionary = docs.sparkSession.sparkContext.broadcast(Dictionary(ranks))
+    dictionary = Dictionary(ranks)
     any_form = "|".join(f"(?:{form})" for form in [_CONTEXT, *dict(FIXED_FORMS.values())])
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
@@ -120,7 +120,7 @@ def _scanned(docs: DataFrame, words: Sequence[str]) -> DataFrame:
         # One automaton passes over the batch, and only the texts it stops at become Python strings.
         findings = [[]] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_form)).to_pylist():
-            findings[row] = secrets_in(texts[row].as_py(), dictionary.value)
+            findings[row] = secrets_in(texts[row].as_py(), dictionary)
         return pa.array(findings, pa.list_(_FINDING))
 
     # As a generator, the scan runs once even if the caller filters on its findings.
