@@ -29,7 +29,7 @@ from markbook.llm.kernels.hyperminhash import MANTISSA_BITS, REGISTERS, describe
 from markbook.scaling.graph import connected_components
 from markbook.scaling.joins import SaltedRows, join_side, join_summary
 from markbook.scaling.partitioning import shuffle_tasks
-from markbook.scaling.scratch import Stage, staged, staging_area
+from markbook.scaling.scratch import Stage, measured, staged, staging_area
 from markbook.settings import TILE_ROWS
 
 _SKETCH = "size bigint, registers array<smallint>"
@@ -256,14 +256,16 @@ class _Grouping:
             .where(F.col("overlap") >= needed(F.expr("size + smallest")))
             .selectExpr("shingle", "node", "label", "size", "overlap", "label = main AS is_main")
         )
+        sizes = F.count("*").alias("row_count"), F.expr("count_if(NOT is_main) AS outsiders")
+        contested, (total,) = measured(
+            hopeful.groupBy("shingle").agg(*sizes).where("outsiders > 0 AND row_count > 1"),
+            "nvl(sum(row_count), 0)",
+        )
         # A tile is at most a task's share, so that even one shingle's pairs reach all tasks.
-        tile_rows = min(TILE_ROWS.of(spark), 1 + hopeful.count() // shuffle_tasks(spark))
-        tiles = hopeful.groupBy("shingle").agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"ceil(count_if(NOT is_main) / {tile_rows}) AS a_tiles"),
-            F.expr(f"ceil(count(*) / {tile_rows}) AS b_tiles"),
+        tile_rows = min(TILE_ROWS.of(spark), 1 + total // shuffle_tasks(spark))
+        contested = contested.selectExpr(
+            "*", f"ceil(outsiders / {tile_rows}) a_tiles", f"ceil(row_count / {tile_rows}) b_tiles"
         )
-        contested = tiles.where("a_tiles > 0 AND row_count > 1")
         outlines = sets.join(join_side(hopeful.select("node").distinct()), "node")
         members = join_summary(hopeful, contested, ["shingle"], has_counts=True).join(
             join_side(outlines.select("node", _outline().alias("outline"))), "node"
