@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markbook.scaling.scratch import scratch_folder
 from markbook.schema import ATTEMPT_KEY, BACKFILL_QUEUE, LIST_KEY, RAW_PERFORMANCES, STORED_PAGES
 from markbook.sources.cleaned_files import CheckedScan
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 from markbook.sources.layers import VersionedStore
 from markbook.sources.registry import SeasonRegistry
 from markbook.sources.stores import CleanedStore, KeyedStore
@@ -60,4 +60,4 @@ class Warehouse:
 def save(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace a Parquet table with ``rows`` and return it as stored."""
     rows.write.parquet(folder.path, mode="overwrite")
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+    return literal_reader(folder.spark).schema(rows.schema).parquet(folder.path)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.session import temporary_setting
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -74,7 +74,7 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(spark, "table")
     with temporary_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return literal_reader(spark).schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.schema import CLEANED_COLUMNS, CLEANED_PERFORMANCES, INT, TEXT, declare
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 from markbook.sources.tables import no_rows
 from markbook.sources.text_files import load_paths
 
@@ -56,7 +56,7 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files with these declared columns; by default any misfit fails the job."""
     strict = {"mode": "FAILFAST", "enforceSchema": "false"}
-    reader = spark.read.format("csv").schema(declare(columns))
+    reader = literal_reader(spark).format("csv").schema(declare(columns))
     return load_paths(spark, reader.options(**READ_OPTIONS | strict | options), paths)
 
 

@@ -1,14 +1,18 @@
 """Folders on any file system that Spark can reach."""
 
 import atexit
-import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+
+
+def literal_reader(spark: SparkSession) -> DataFrameReader:
+    """``spark.read``, but for paths that mean what they say even with ``*``, ``[`` or ``{``."""
+    return spark.read.option("__globPaths__", "false")
 
 
 @dataclass(frozen=True)
@@ -31,10 +35,20 @@ class Folder:
         location = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
+    def _at(self, status: JavaObject) -> "Folder":
+        return Folder(self.spark, status.getPath().toString())
+
     def _glob(self, pattern: str) -> JavaObject | list:
-        literal = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
-        file_system, location = (Folder(self.spark, literal) / pattern)._locate()
-        return file_system.globStatus(location) or []
+        """Match level by level, as Hadoop's own globbing fails on a colon in any name it meets."""
+        file_system, location = self._locate()
+        if not file_system.exists(location):
+            return []
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        first, *deeper = map(hadoop.GlobFilter, pattern.split("/"))
+        found = file_system.listStatus(location, first)
+        for level in deeper:
+            found = file_system.listStatus(hadoop.FileUtil.stat2Paths(found), level)
+        return found
 
     @property
     def name(self) -> str:
@@ -73,9 +87,17 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if name.startswith(prefix))
 
+    def subfolders(self) -> list["Folder"]:
+        """The folders directly inside. Where there are only files, none of them leaves the JVM."""
+        file_system, location = self._locate()
+        if file_system.getContentSummary(location).getDirectoryCount() <= 1:
+            return []
+        entries = file_system.listStatus(location)
+        return [self._at(entry) for entry in entries if entry.isDirectory()]
+
     def matches(self, pattern: str) -> list["Folder"]:
-        """What lies below at the paths that match a glob pattern."""
-        return [Folder(self.spark, entry.getPath().toString()) for entry in self._glob(pattern)]
+        """What lies below at paths that match a glob pattern; of a file, its own name counts."""
+        return [self._at(entry) for entry in self._glob(pattern)]
 
     def has_match(self, pattern: str) -> bool:
         """Tell whether there are any `matches`, without fetching their names."""

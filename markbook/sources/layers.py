@@ -15,6 +15,7 @@ from markbook.scaling.joins import join_summary
 from markbook.scaling.scratch import materialize
 from markbook.schema import BIGINT, BOOLEAN, declare
 from markbook.settings import BUCKET_LAYERS
+from markbook.sources.folder import literal_reader
 from markbook.sources.stores import PARTITION, KeyedStore
 
 _VERSION = declare(["_version", "_withdrawn"], _version=BIGINT, _withdrawn=BOOLEAN)
@@ -27,8 +28,10 @@ class LayeredStore(KeyedStore):
         return self._scan_layers(folders) if self._has_layers(folders) else super()._scan(folders)
 
     def _has_layers(self, folders: Collection[str]) -> bool:
-        patterns = (name if "/" in name else f"{name}/shard=*" for name in folders)
-        return any(self.folder.has_match(f"{pattern}/layer=*") for pattern in patterns)
+        return any(
+            (self.folder / name).has_match("layer=*" if "/" in name else "shard=*/layer=*")
+            for name in folders
+        )
 
     def _scan_layers(self, folders: Collection[str]) -> DataFrame:
         return self._scan_files(folders, self.schema)
@@ -36,7 +39,7 @@ class LayeredStore(KeyedStore):
     def _scan_files(self, folders: Collection[str], columns: StructType) -> DataFrame:
         """Read bases and layers. They differ in depth, so Spark cannot name their folders."""
         paths = [(self.folder / name).path for name in folders if (self.folder / name).exists()]
-        reader = self.folder.spark.read.schema(columns).option("recursiveFileLookup", True)
+        reader = literal_reader(self.folder.spark).schema(columns).options(recursiveFileLookup=True)
         level = "substring_index(substring_index(_metadata.file_path, '/{0}=', -1), '/', 1) AS {0}"
         return reader.parquet(*paths).selectExpr("*", *map(level.format, PARTITION))
 

@@ -12,7 +12,7 @@ from markbook.sources.csv_files import parse_csv_files
 from markbook.sources.folder import Folder
 from markbook.sources.single_files import write_files
 from markbook.sources.stored_names import DIGEST_PREFIX, digested
-from markbook.sources.text_files import path_below, visible_text_files
+from markbook.sources.text_files import find_whole_files, path_below, visible_text_files
 
 # The path of an exported list. It captures mode and year, sex, and file name.
 _EXPORTED_LIST = (
@@ -70,13 +70,11 @@ def read_raw_lists(folder: Folder) -> DataFrame:
 def read_upload(folder: Folder, upload_id: int = 0) -> DataFrame:
     """Present a folder of raw CSV lists as rows of the ``raw_files`` table.
 
-    The folder may also be one that `write_raw_lists` wrote; each list then gets its plain path.
+    Every name that ends in ``.csv`` counts, also a hidden one. The folder may be one that
+    `write_raw_lists` wrote; each list then gets its plain path.
     """
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    absolute = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
-    path = F.substr(absolute, F.lit(len(folder.absolute_path()) + 2))
-    upload = F.lit(upload_id).cast("bigint")
-    return files.load(folder.path).select(
+    path, upload = path_below(folder), F.lit(upload_id).cast("bigint")
+    return find_whole_files(folder, ".csv").select(
         F.xxhash64(upload, path).alias("file_id"),
         upload.alias("upload_id"),
         F.regexp_replace(path, _EXPORTED_LIST, "$1$2$3").alias("path"),

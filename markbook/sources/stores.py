@@ -21,7 +21,7 @@ from markbook.scaling.scratch import materialize, staging_area
 from markbook.schema import CLEANED_PERFORMANCES, GROUP_KEY, declare
 from markbook.scope import EVERYTHING, Scope, list_section, section_year
 from markbook.settings import BUCKET_BYTES
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 from markbook.sources.tables import no_rows, read_parquet_folder
 
 PARTITION = ["section", "shard"]
@@ -113,7 +113,7 @@ class PartitionedStore(ABC):
         paths = [(self.folder / name).path for name in folders if (self.folder / name).exists()]
         if not paths:
             return no_rows(self.folder.spark, self._stored_schema)
-        reader = self.folder.spark.read.schema(self._stored_schema)
+        reader = literal_reader(self.folder.spark).schema(self._stored_schema)
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _sections(self, scope: Scope = EVERYTHING) -> list[str]:

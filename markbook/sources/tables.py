@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from markbook import schema
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 
 INPUT_SCHEMAS = {
     "raw_performances": schema.RAW_PERFORMANCES,
@@ -39,7 +39,7 @@ def read_parquet_folder(folder: Folder, columns: StructType) -> DataFrame:
     """Read a table that a job maintains; it is empty until the job has first written it."""
     if not folder.exists():
         return no_rows(folder.spark, columns)
-    return folder.spark.read.schema(columns).parquet(folder.path)
+    return literal_reader(folder.spark).schema(columns).parquet(folder.path)
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:

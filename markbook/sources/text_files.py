@@ -1,13 +1,15 @@
-"""Finding text files whatever their names start with, and reading their lines by byte range.
+"""Finding files whatever their names are, and reading them whole or as lines by byte range.
 
 Spark's file index passes over names that start with ``_`` or ``.``, even if it is given them one by
-one. Such files are therefore mounted under visible names in a Hadoop view file system that exists
-only in the options of one scan. Nothing is copied, and the folder is not written to.
+one, and Hadoop cannot name the checksum of a local file that has a colon in its name. Such files
+are therefore mounted under plain names in a Hadoop view file system that exists only in the options
+of one scan. Nothing is copied, and the folder is not written to.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,11 +17,16 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.session import temporary_setting
-from markbook.sources.folder import Folder
+from markbook.sources.folder import Folder, literal_reader
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# The names that Spark takes for bookkeeping files.
-_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+# The names that Spark takes for bookkeeping files, and all names that need a mount.
+_HIDDEN = r"\.[^/]*|_[^=/]*"
+_AWKWARD = rf"{_HIDDEN}|[^:/]*:[^/]*"
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -49,59 +56,111 @@ def load_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str
         return reader.load(list(paths))
 
 
-def _hidden_files(place: Folder, ending: str) -> Iterator[Folder]:
-    """Those below a place. Hidden folders stay hidden, as they hold unfinished writes."""
-    levels = ""
-    while place.has_match(f"{levels}*"):
-        yield from filter(_is_hidden_file, place.matches(f"{levels}{{[._]*{ending},{ending}}}"))
-        levels += "[^._]*/"
-
-
-def _is_hidden_file(place: Folder) -> bool:
-    return bool(_HIDDEN.fullmatch(place.name)) and place.is_file()
+@dataclass(frozen=True)
+class _Route:
+    """One way for Spark to open files.
 
+    Of the ``address`` that Spark opens, ``takes`` tells whether the file goes this way, and
+    ``file`` gives its true address.
+    """
 
-def _scan(spark: SparkSession, paths: Sequence[str], file: Column, **options: str) -> TextFiles:
-    """Read paths; ``file`` gives a file's true address from the ``address`` that Spark opens."""
-    scan = load_paths(spark, spark.read.format("text").options(lineSep="\n", **options), paths)
-    lines = scan.withColumn("address", F.col("_metadata.file_path")).select(
-        file.alias("file"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.col("value").alias("line"),
+    paths: Sequence[str]
+    options: Mapping[str, str]
+    takes: Column
+    file: Column
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader) -> DataFrame:
+        scan = load_paths(spark, reader.options(**self.options), self.paths)
+        return scan.withColumn("address", F.col("_metadata.file_path"))
+
+    def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.where(self.takes).select(self.file.alias("file"), *columns)
+
+    def text_files(self, spark: SparkSession) -> TextFiles:
+        scan = self._load(spark, literal_reader(spark).format("text").option("lineSep", "\n"))
+        lines = self._named(
+            scan,
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("value").alias("line"),
+        )
+        # A scan says nothing of empty files, so Spark's own listing becomes a table inside the JVM.
+        jvm = spark._jvm
+        found = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        listing = DataFrame(spark._jsparkSession.createDataset(found, as_text).toDF(), spark)
+        return TextFiles(lines, self._named(listing.toDF("address")))
+
+    def whole_files(self, spark: SparkSession) -> DataFrame:
+        scan = self._load(spark, literal_reader(spark).format("binaryFile"))
+        return self._named(scan, "modificationTime", "content")
+
+
+def _direct(places: Sequence[Folder], ending: str) -> _Route:
+    return _Route(
+        paths=[place.path for place in places if place.exists()],
+        options={"recursiveFileLookup": "true", "pathGlobFilter": f"*{ending}"},
+        takes=~F.col("address").rlike(rf"/(?:{_AWKWARD})\z"),
+        # Spark spells an address without a host both as file:/x and as file:///x.
+        file=F.replace("address", F.lit(":///"), F.lit(":/")),
     )
-    # A scan says nothing of empty files, so Spark's own listing becomes a table inside the JVM.
-    found = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(found, as_text).toDF(), spark)
-    return TextFiles(lines, listing.toDF("address").select(file.alias("file")))
 
 
-def _scan_mounted(spark: SparkSession, files: Sequence[Folder]) -> TextFiles:
+def _mounted(files: Sequence[Folder]) -> _Route:
     """Mount each file under the hexadecimal spelling of its address."""
     view = f"v{uuid4().hex}"
     addresses = (quote(file.qualified().path, safe="/:@") for file in files)
     mounts = {address.encode().hex(): address for address in addresses}
     links = {f"fs.viewfs.mounttable.{view}.link./{name}": to for name, to in mounts.items()}
-    true_address = F.unhex(F.substring_index("address", "/", -1)).cast("string")
-    return _scan(spark, [f"viewfs://{view}/{name}" for name in mounts], true_address, **links)
+    return _Route(
+        paths=[f"viewfs://{view}/{name}" for name in mounts],
+        options=links | _WITHOUT_CHECKSUMS,
+        takes=F.lit(True),
+        file=F.unhex(F.substring_index("address", "/", -1)).cast("string"),
+    )
+
+
+def _needs_mount(place: Folder) -> bool:
+    return bool(re.fullmatch(_AWKWARD, place.name)) and place.is_file()
+
+
+def _awkward_files(place: Folder, ending: str) -> Iterator[Folder]:
+    """Those at or below a place. Hidden folders stay hidden, as they hold unfinished writes."""
+    suspects = place.matches(f"{{[._]*{ending},{ending},*:*{ending}}}")
+    yield from filter(_needs_mount, suspects)
+    for folder in place.subfolders():
+        if not re.fullmatch(_HIDDEN, folder.name):
+            yield from _awkward_files(folder, ending)
+
+
+def _routes(places: Sequence[Folder], ending: str, mounted_ending: str) -> list[_Route]:
+    """The ways that together lead to each file once."""
+    present = [place for place in places if place.exists()]
+    awkward = [file for place in present for file in _awkward_files(place, mounted_ending)]
+    direct = _direct([place for place in present if not _needs_mount(place)], ending)
+    return [direct, _mounted(awkward)] if awkward else [direct]
 
 
 def visible_text_files(spark: SparkSession, places: Sequence[Folder], ending: str) -> TextFiles:
-    """Those of the files of `find_text_files` that Spark sees by itself."""
-    # Spark spells an address without a host both as file:/x and as file:///x.
-    address = F.replace("address", F.lit(":///"), F.lit(":/"))
-    paths = [place.path for place in places if place.exists()]
-    return _scan(spark, paths, address, recursiveFileLookup="true", pathGlobFilter=f"*{ending}")
+    """Those of the files of `find_text_files` that Spark can open by itself."""
+    return _direct(places, ending).text_files(spark)
 
 
 def find_text_files(spark: SparkSession, places: Sequence[Folder], ending: str) -> TextFiles:
     """The files at or below ``places`` whose names have this ending; missing places have none."""
-    visible = [place for place in places if not _is_hidden_file(place)]
-    hidden = [place for place in places if place not in visible and place.name.endswith(ending)]
-    hidden += (file for place in visible for file in _hidden_files(place, ending))
-    found = visible_text_files(spark, visible, ending)
-    return found.union(_scan_mounted(spark, hidden)) if hidden else found
+    routes = _routes(places, ending, mounted_ending=ending)
+    return reduce(TextFiles.union, (route.text_files(spark) for route in routes))
+
+
+def find_whole_files(folder: Folder, ending: str) -> DataFrame:
+    """The address ``file``, ``modificationTime`` and ``content`` of the files below a folder.
+
+    These are all that Spark can open by itself, and all others whose names have this ending.
+    """
+    if not folder.exists():
+        raise FileNotFoundError(folder.path)
+    routes = _routes([folder], "", mounted_ending=ending)
+    return reduce(DataFrame.union, (route.whole_files(folder.spark) for route in routes))
 
 
 def percent_decoded(text: Column) -> Column:

@@ -18,7 +18,8 @@ from markbook.sources import single_files
 from markbook.sources.cleaned_files import scan_cleaned_csv
 from markbook.sources.csv_files import parse_csv_files
 from markbook.sources.folder import Folder
-from markbook.sources.text_files import find_text_files
+from markbook.sources.raw_lists import read_upload
+from markbook.sources.text_files import find_text_files, path_below
 from tests.support import assert_same_rows, file_states, rows_of, table
 
 
@@ -146,6 +147,29 @@ def test_files_are_found_whatever_their_names_start_with(spark, lay_out, tmp_pat
     assert alone.lines.count() == 61
 
 
+@pytest.mark.parametrize("root", ["lists", "lists [1]", "{lists,other}", "lists*", "at 12:30"])
+def test_each_file_is_read_once_whatever_it_and_its_folder_are_called(
+    spark, lay_out, tmp_path, root
+):
+    names = ["a.csv", "a 12:30.csv", "_b:c.csv", "9:15/d.csv", "9:15/.e.csv", "_k=v/_f.csv"]
+    names += ["_metadata.csv", "_common_metadata_old.csv", "g[1].csv"]
+    files = {f"{root}/{name}": "mark\n1\n2\n" for name in names}
+    decoys = dict.fromkeys(["lists 1/x.csv", "other/x.csv", f"{root}/notes 12:30.txt"], "mark\n3\n")
+    lay_out(files | decoys)
+    tree = Folder(spark, str(tmp_path / root))
+    scan = scan_cleaned_csv(find_text_files(spark, [tree], ".csv"), path=path_below(tree))
+    assert_same_rows(scan.rows.select("path", "mark"), [(n, mark) for n in names for mark in "12"])
+    uploaded = read_upload(tree).select("path", "content")
+    assert_same_rows(uploaded, [(name, "mark\n1\n2\n") for name in names])
+    one_by_one = find_text_files(spark, [tree / name for name in names], ".csv")
+    assert one_by_one.lines.count() == 3 * len(names)
+
+
+def test_a_missing_upload_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_upload(Folder(spark, str(tmp_path / "missing")))
+
+
 def test_cells_that_do_not_fit_are_null_and_reported(lay_out):
     header = "competitor,wind,dob,result_score,mark_numeric\n"
     records = "A,NWI,1999,912.5,DNF\nB,NA,1999-05-04 00:00:00,912.0,inf\nC,+1.5,1999-02-30,-,nan\n"
