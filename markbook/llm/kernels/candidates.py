@@ -9,11 +9,16 @@ from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from markbook.llm.kernels.names import NAME_LEAD, address_extents, goes_on, is_name, name_extents
+
 FIXED_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*FIXED_KINDS, "ssn", "iban", "birth_date")
+WORDED_KINDS = ("name", "address")
+KINDS = (*FIXED_KINDS, "ssn", "iban", "birth_date", *WORDED_KINDS)
 
 # No text without a match has a span. The pattern suits Arrow's engine as well as Python's.
-ANY_SIGN = r"(?i)[0-9@]|[ \[({]dot[ \])}]|[\[({]at[\])}]| at [^ .]+\.[^\s.]|:[a-f]{0,4}:"
+ANY_SIGN = (
+    r"(?i:[0-9@]|[ \[({]dot[ \])}]|[\[({]at[\])}]| at [^ .]+\.[^\s.]|:[a-f]{0,4}:)|" + NAME_LEAD
+)
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
@@ -24,12 +29,14 @@ CUES = {
     "ssn": "ssn social security taxpayer",
     "iban": "iban account bank transfer konto compte cuenta",
     "birth_date": "born dob birth birthday geboren né née nacido nacimiento",
+    "name": "my full first last patient customer applicant mein je",
+    "address": "lives living resides home deliver ship wohnt anschrift habite vive domicilio",
 }
 # Words that announce values which only look like personal data.
 OTHER_CUES = """
     order invoice tracking serial ref reference isbn sku part model version build release commit
     timestamp total price population published updated since until page visit available mac
-    bestellung rechnung commande facture pedido factura
+    file product company brand project bestellung rechnung commande facture pedido factura
 """
 
 
@@ -81,6 +88,8 @@ _IS_VALID = {
     "ssn": lambda value: not re.match("000|666|9|...00|.....0000", digits_of(value)),
     "iban": lambda value: iban_remainder(value) == 1,
     "birth_date": lambda value: bool(re.search("(?:19|20)[0-9]{2}", value)),
+    "name": is_name,
+    "address": lambda value: not value.startswith("0"),
 }
 
 # Group 1 is the form. A second branch steps over a long run in which no match can start.
@@ -148,9 +157,14 @@ def _numbers(text: str) -> Iterator[Span]:
                 yield Span("ip", *extent)
 
 
+def _worded(text: str) -> Iterator[Span]:
+    yield from (Span("name", *extent) for extent in name_extents(text))
+    yield from (Span("address", *extent) for extent in address_extents(text))
+
+
 def proposals(text: str) -> Iterator[Span]:
     """Everything that could be personal data. Proposals overlap, and most of them are wrong."""
-    for generator in (_loose_forms, _accounts, _numbers):
+    for generator in (_loose_forms, _accounts, _numbers, _worded):
         yield from generator(text)
 
 
@@ -176,6 +190,7 @@ class Features(NamedTuple):
     spells_dot: bool
     continues_before: bool
     continues_after: bool
+    words_go_on: bool
     is_amount: bool
     own_cue_distance: int
     other_cue_distance: int
@@ -191,7 +206,8 @@ def features_of(text: str, span: Span) -> Features:
     """Describe a proposal by its format and its context."""
     value = text[span.start : span.end]
     before = text[max(0, span.start - _CONTEXT_CHARS) : span.start]
-    after = text[span.end : span.end + 4]
+    further = text[span.end : span.end + _CONTEXT_CHARS]
+    after = further[:4]
     digits, groups = digits_of(value), [len(group) for group in re.findall(r"\w+", value)]
     words = re.findall(r"[^\W\d_]+", before.lower())[: -1 - _CONTEXT_WORDS : -1]
     cues = [(place, _CUE_KINDS[word]) for place, word in enumerate(words) if word in _CUE_KINDS]
@@ -215,6 +231,7 @@ def features_of(text: str, span: Span) -> Features:
         spells_dot="dot" in value.lower(),
         continues_before=bool(re.search(r"(?:[\w#/]|[0-9)][-., ]{1,3})\Z", before[-4:])),
         continues_after=bool(re.match(r"\w|[-.,/ ]{1,3}\(?[0-9]", after)),
+        words_go_on=span.kind in WORDED_KINDS and goes_on(further),
         is_amount=bool(re.search(r"[$€£] ?\Z", before[-2:]) or re.match(r" ?[%€](?![%€])", after)),
         own_cue_distance=next((n for n, kind in cues if kind == span.kind), _CONTEXT_WORDS),
         other_cue_distance=next((n for n, kind in cues if kind != span.kind), _CONTEXT_WORDS),

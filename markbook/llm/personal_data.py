@@ -1,7 +1,7 @@
 """Finding and redacting personal data.
 
 Well-formed e-mail and IP addresses, card numbers and international telephone numbers are always
-reported. Beyond them, loose generators propose overlapping spans of seven kinds, gradient-boosted
+reported. Beyond them, loose generators propose overlapping spans of nine kinds, gradient-boosted
 trees judge each by its format and context, and a threshold per kind on the calibrated probability
 selects the redactions. Documents are scanned alone and whole, without a shuffle.
 """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from markbook.llm.documents import text_or_empty
+from markbook.llm.kernels import names
 from markbook.llm.kernels.candidates import (
     CUES,
     KINDS,
@@ -29,8 +30,19 @@ EXAMPLES = pa.schema(
     {"text": pa.string(), "kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 )
 
-# In a format, each of these signs stands for a random character, and W for a word of the excerpt.
-_ALPHABETS = {"#": string.digits, "N": "23456789", "X": "0123456789abcdef", "?": "ABCDEGHKLMPRS"}
+# In a format, each of these signs stands for a random choice. W is a word of the excerpt, and ^ such
+# a word with a capital.
+_ALPHABETS = {
+    "#": string.digits,
+    "N": "23456789",
+    "X": "0123456789abcdef",
+    "?": "ABCDEGHKLMPRS",
+    "~": names.PARTICLES,
+    "&": names.ROLES,
+    "<": names.STREET_OPENINGS,
+    "=": names.STREET_SUFFIXES,
+    ">": names.STREET_ENDINGS,
+}
 _DATES = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%y", "%d %B %Y", "%B %d, %Y", "%d %b %Y"]
 # The ways in which each kind of personal data is written.
 _PERSONAL_FORMATS = {
@@ -79,9 +91,22 @@ _PERSONAL_FORMATS = {
         "ES00####################",
     ],
     "birth_date": _DATES,
+    "name": ["^", "^ ^", "^ ?. ^", "^ ^-^", "^ ~ ^", "^ ^ ^", "^ O'^"],
+    "address": [
+        "N# ^ >",
+        "N##? ^ ^ >",
+        "1### ^ >, ^, ?? #####",
+        "N ^ >, ^ ??# #??",
+        "^= N#",
+        "^= N, ##### ^",
+        "N# < ~ ^",
+        "N, < ^ ^, ##### ^",
+        "< ~ ^, N#",
+        "< ^ N, ##### ^",
+    ],
 }
 # Harmless values that the generators also propose: references, book numbers, versions, times,
-# amounts, ranges, tables, device and web addresses, and dates.
+# amounts, ranges, tables, device and web addresses, greetings to nobody, and dates.
 _HARMLESS_FORMATS = [
     "N######",
     "N########",
@@ -106,18 +131,29 @@ _HARMLESS_FORMATS = [
     "XX:XX:XX:XX:XX:XX",
     "XXXX#########XXX#######XXXX",
     "W at W.example",
+    "Dear &",
+    "Regards, ^ &",
     *_DATES,
 ]
 # Some values are personal only by what announces them, and are harmless after another word.
 _NEED_A_CUE = {*_DATES, "N##N######"}
-_AMBIGUOUS_KINDS = ("card", "phone")
+_AMBIGUOUS_KINDS = ("card", "phone", "name")
 _EXCERPT_CHARS = 240
 
 
 def _filled(form: str, words: list[str], draw: Random) -> str:
     if form in _DATES:
         return (date(1940, 1, 1) + timedelta(draw.randrange(30_000))).strftime(form)
-    return re.sub("[#NX?W]", lambda sign: draw.choice(_ALPHABETS.get(sign[0], words)), form)
+    choices = _ALPHABETS | {"W": words, "^": [word.capitalize() for word in words]}
+    return "".join(draw.choice(choices[sign]) if sign in choices else sign for sign in form)
+
+
+def _name_lead(cue: str | None, draw: Random) -> str:
+    """What stands before a name: a label after its cue, as in "file name:", or else any lead."""
+    if cue:
+        return f"{cue} {draw.choice(names.LABELS)} "
+    title = draw.choice(names.TITLES) + draw.choice(["", "."])
+    return draw.choice([title, f"Dear {title}", draw.choice(names.INTRODUCTIONS), "Name:"]) + " "
 
 
 def _with_checksum(kind: str, value: str, draw: Random) -> str:
@@ -144,9 +180,13 @@ def planted_example(excerpt: str, draw: Random) -> dict:
     elif form in _NEED_A_CUE:
         has_cue = True
     value = _with_checksum(kind, _filled(form, words, draw), draw)
-    cue = draw.choice(cues.split()) + draw.choice([" ", ": ", " no. ", " is ", " on ", " me at "])
+    cue = draw.choice(cues.split()) if has_cue else None
+    if form in _PERSONAL_FORMATS["name"]:
+        lead = _name_lead(cue, draw)
+    else:
+        lead = cue + draw.choice([" ", ": ", " no. ", " is ", " on ", " me at "]) if cue else ""
     place = excerpt.find(" ", draw.randint(0, len(excerpt))) + 1
-    before = excerpt[:place] + cue * has_cue
+    before = excerpt[:place] + lead
     after = draw.choice([" ", " ", ", ", ". ", "\n", ") "]) + excerpt[place:]
     start, end = len(before), len(before) + len(value)
     return {"text": before + value + after, "kind": kind, "start": start, "end": end}

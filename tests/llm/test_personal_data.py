@@ -1,4 +1,4 @@
-"""All addresses, numbers and dates here are made up for the tests."""
+"""All names, addresses, numbers and dates here are made up for the tests."""
 
 import re
 import time
@@ -26,6 +26,7 @@ from tests.llm.corpora import documents, odd_rows, ordered, prose, rows_table, v
 
 NUMBERS = ["0", "1", "1.2", "255", "256", "0000", "4111 1111", "9" * 33]
 PIECES = [*NUMBERS, *"a@.+- ()é:", "b" * 33, "a@b.c", " at ", "(at)", " dot ", "::f"]
+PIECES += ["Dr. ", "name:", "\n", "Ab", " Road", "weg "]
 texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
@@ -47,7 +48,9 @@ def test_fixed_forms_equal_the_plain_patterns_and_no_text_with_a_span_is_skipped
         assert pc.match_substring_regex(pa.scalar(text), ANY_SIGN).as_py()
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a.", "a at ", "(1", ":", "+1 ("])
+@pytest.mark.parametrize(
+    "unit", ["a", "7", "a.", "a at ", "(1", ":", "+1 (", "Dr ", "A-", "1 Ab Road ", "Calle A 1 "]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     text = unit * (200_000 // len(unit))
@@ -112,6 +115,24 @@ def test_context_decides_what_is_redacted(model):
     ]
 
 
+def test_names_and_street_addresses_are_redacted_to_their_ends(model):
+    marked = [
+        "Ask Dr. <Alba J. Quenby> or Frau <Ösel von Tarn> about it.",
+        "Hello, my name is <Rin O'Harrow> and I run the club.",
+        "Dear Mr <Tolliver>, thank you. Regards,\n<Ines Marsh-Oake>",
+        "Dear Customer, the file name is Annual Report and it is ready.",
+        "They live at <48 Larkspur Lane, Dunmoor, OH 45999> with a dog.",
+        "Anschrift: <Finkenweg 12, 99999 Altdorf>.",
+        "On habite au <7 rue des Mimosas> depuis mai.",
+        "Vive en <Calle del Olmo, 23> desde mayo.",
+        "It is 3 miles down the road, past 12 Angry Geese and Main Street.",
+    ]
+    docs = documents((no, re.sub("[<>]", "", text)) for no, text in enumerate(marked))
+    assert values(redact_personal_data(docs, model, "*"), "doc_id", "text") == [
+        (no, re.sub("<.*?>", "*", text)) for no, text in enumerate(marked)
+    ]
+
+
 def test_odd_rows(model):
     long_text = prose(3, 3000) + " 😀 tel. 020 7946 0958"
     docs = with_clashes(documents([*odd_rows(), (1, long_text), (1, long_text)]))
