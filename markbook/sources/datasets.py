@@ -221,20 +221,25 @@ def _measured_parts(spark: SparkSession, folders: Sequence[Folder]) -> DataFrame
     )
 
 
+def _was_published(place: Folder) -> bool:
+    """Tell a folder of parts, or of splits that are such folders, from what other tools wrote."""
+    return not place.is_file() and (has_parts(place) or place.has_match("*/folder=*"))
+
+
 def stored_files(root: Folder, inside: Sequence[str]) -> DataFrame:
     """Measure the CSV files at or below the paths ``inside`` a root folder.
 
     Gives ``path``, ``size_bytes`` and ``row_count`` per file. ``path`` names the dataset that the
-    file is, or is a part of, without the folders and prefixes that only serve storage. A path that
-    is a file itself may be of any size, and has no rows if it ends inside quotes.
+    file is, or is a part of, without the folders and prefixes that only serve storage. A plain
+    file may have any size, name and depth, and has no rows if it ends inside quotes.
     """
     spark, measures = root.spark, {"size_bytes": BIGINT, "row_count": BIGINT}
     places = [root / name for name in inside if (root / name).exists()]
     files = no_rows(spark, declare(["file", *measures], **measures))
-    if plain_files := [place for place in places if place.is_file()]:
-        parsed = parse_csv_files(find_text_files(spark, plain_files, ".csv"))
+    if plain := [place for place in places if not _was_published(place)]:
+        parsed = parse_csv_files(find_text_files(spark, plain, ".csv"))
         files = parsed.files.where("size_bytes > 0").select(*files.columns)
-    if folders := [place for place in places if place not in plain_files]:
+    if folders := [place for place in places if place not in plain]:
         files = files.union(_measured_parts(spark, folders))
     storage_only = r"(/batch=[0-9]+)?/part-[^/]*\z|splits/\w+/(?=folder=)|(?<=/)(folder|dataset)="
     path = percent_decoded(F.regexp_replace(path_below(root), storage_only, ""))

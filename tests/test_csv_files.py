@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import csv_record
+from markbook.plans.publishing import take_inventory
 from markbook.schema import declare
 from markbook.session import temporary_setting
 from markbook.sources import single_files
@@ -165,6 +166,19 @@ def test_each_file_is_read_once_whatever_it_and_its_folder_are_called(
     assert one_by_one.lines.count() == 3 * len(names)
 
 
+def test_the_inventory_measures_plain_files_at_any_depth(spark, lay_out, tmp_path):
+    listed = {"by_type/male/jumps.csv": 40, "by_type/male/_draft.csv": 2, "by_type/9:15.csv": 0}
+    files = {
+        f"seasons/{path}": "mark,venue\r\n" + '1,"A\r\nB"\r\n\r\n' * count
+        for path, count in listed.items()
+    }
+    lay_out(files | dict.fromkeys(["all-time/by_type/jumps.csv", "seasons/x/a.txt"], "mark\n1\n"))
+    with ranges_of(spark, 100):
+        inventory = take_inventory(Folder(spark, str(tmp_path)))
+    expected = zip(files, listed.values(), map(len, files.values()))
+    assert_same_rows(inventory.select("path", "row_count", "size_bytes"), expected)
+
+
 def test_a_missing_upload_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_upload(Folder(spark, str(tmp_path / "missing")))
