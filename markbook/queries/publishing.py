@@ -118,8 +118,11 @@ def package_release(
 ) -> DataFrame:
     """Publish the datasets, deliver each as one ordinary CSV file, and measure those files."""
     warehouse, cleaned = Warehouse(spark, output_dir), Inputs(spark, data_dir).cleaned()
-    publishing.combine_seasons(warehouse, cleaned)
-    publishing.publish_all_time(warehouse, cleaned)
+    side_by_side(
+        spark,
+        partial(publishing.combine_seasons, warehouse, cleaned),
+        partial(publishing.publish_all_time, warehouse, cleaned),
+    )
     delivery = Folder(spark, delivery_dir) if delivery_dir else warehouse.exports / "release"
     return packaging.package_release(warehouse, delivery)
 
