@@ -30,8 +30,8 @@ EXAMPLES = pa.schema(
     {"text": pa.string(), "kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 )
 
-# In a format, each of these signs stands for a random choice. W is a word of the excerpt, and ^ such
-# a word with a capital.
+# In a format, each of these signs stands for a random choice. W is a word of the excerpt, and ^
+# such a word with a capital.
 _ALPHABETS = {
     "#": string.digits,
     "N": "23456789",
