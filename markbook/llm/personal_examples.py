@@ -112,6 +112,7 @@ _HARMLESS_FORMATS = [
     "N########",
     "16########",
     "16###########",
+    "################",
     "##################",
     "###-#######-#######",
     "??-########",

@@ -105,14 +105,16 @@ def test_context_decides_what_is_redacted(model):
         "The report was published on 14 March 1987 by the club.",
         "SSN: <123-45-6789>, IBAN <DE89 3704 0044 0532 0130 00>.",
         "Mobile: <2125550142>",
+        "The counter stood at 6100200300400501 when it stopped.",
+        "Charge the card <6100200300400501> although a digit is wrong.",
         "Your order 2125550142 left at 12:30:05 and cost $1234567.50.",
         "Login from <2001:db8::8a2e:7334> and <192.0.2.17> with version 3.11.4.",
         "Results from 1998-2004 are in ISBN 978-3-1614-8410-0.",
     ]
     docs = documents((no, re.sub("[<>]", "", text)) for no, text in enumerate(marked))
-    assert values(redact_personal_data(docs, model, "*"), "doc_id", "text") == [
+    assert values(redact_personal_data(docs, model, "*"), "doc_id", "text") == ordered(
         (no, re.sub("<.*?>", "*", text)) for no, text in enumerate(marked)
-    ]
+    )
 
 
 def test_names_and_street_addresses_are_redacted_to_their_ends(model):
