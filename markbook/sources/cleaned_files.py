@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from markbook.functions.dates import parse_iso_date
 from markbook.functions.numbers import null_if_missing, to_finite, to_mark_number, to_whole
 from markbook.scaling.evaluation import compile_apart
-from markbook.schema import CLEANED_COLUMNS, declare
+from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
 from markbook.sources.csv_files import CsvFiles, parse_csv_files
 from markbook.sources.csv_format import as_typed
 from markbook.sources.tables import no_rows
@@ -26,7 +26,7 @@ _CELL_READERS = {
     "season": to_whole,
 }
 TYPED_COLUMNS = list(_CELL_READERS)
-# By these a user can find the record of a rejected cell in its file.
+# These tell whose result a rejected cell belongs to.
 _LOCATORS = ["sex", "discipline", "competitor"]
 
 
@@ -36,6 +36,7 @@ class CheckedScan:
 
     ``skipped`` has the ``file`` and ``reason`` of each file that gave no rows. ``rejected`` has the
     ``file``, ``column_name`` and ``text`` of each cell that became null although it held a value.
+    Both give the ``line_no`` at which to look in the file.
     """
 
     rows: DataFrame
@@ -60,10 +61,14 @@ def typed_cells(parsed: CsvFiles, **of_file: Column) -> CheckedScan:
     belongs. Any other text that does not fit there, such as ``NWI`` for a wind, is null and is
     reported. ``of_file`` are further columns, as expressions over the address ``file``.
     """
-    text = compile_apart(parsed.rows(CLEANED_COLUMNS, file=F.col("file"), **of_file))
+    text = compile_apart(parsed.numbered_rows(CLEANED_COLUMNS, file=F.col("file"), **of_file))
     cells = ", ".join(f"'{name}', {name}" for name in TYPED_COLUMNS)
     rejected = text.withColumns(_rejected_texts()).selectExpr(
-        "file", *of_file, *_LOCATORS, f"stack({len(TYPED_COLUMNS)}, {cells}) AS (column_name, text)"
+        "file",
+        "line_no",
+        *of_file,
+        *_LOCATORS,
+        f"stack({len(TYPED_COLUMNS)}, {cells}) AS (column_name, text)",
     )
     rows = text.withColumns(_values()).select(*of_file, *CLEANED_COLUMNS)
     return CheckedScan(rows, parsed.skipped(), rejected.dropna(subset="text"))
@@ -76,8 +81,9 @@ def scan_cleaned_csv(files: TextFiles, **of_file: Column) -> CheckedScan:
 
 def no_cleaned_files(spark: SparkSession, *of_file: str) -> CheckedScan:
     """What `scan_cleaned_csv` gives for no files, without running a job."""
+    cell = ["file", "line_no", *of_file, *_LOCATORS, "column_name", "text"]
     return CheckedScan(
         as_typed(no_rows(spark, declare([*of_file, *CLEANED_COLUMNS]))),
-        no_rows(spark, declare(["file", "reason"])),
-        no_rows(spark, declare(["file", *of_file, *_LOCATORS, "column_name", "text"])),
+        no_rows(spark, declare(["file", "reason", "line_no"], line_no=BIGINT)),
+        no_rows(spark, declare(cell, line_no=BIGINT)),
     )

@@ -6,8 +6,8 @@ in byte ranges instead:
 
 1. A line either fixes the quote state whatever it was before, or flips it, or leaves it. The same
    holds for a whole range, so a running sum over one row per range tells which begin inside quotes.
-2. The lines that finish an earlier range's record are sent to that range. The same running sum over
-   a range's lines then tells where its records begin.
+2. In a range with a quoted line break, the same running sum over its lines, without their text,
+   tells which belong together. Only those are gathered; any other line is a record where it lies.
 3. Records are split by position, and joined to a table with each file's header and verdict.
 
 No step sees more than one range and one record at a time. The dialect is that of `csv_text`.
@@ -16,11 +16,11 @@ No step sees more than one range and one record at a time. The dialect is that o
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import field_text, quotes_open_after, split_fields
-from markbook.scaling.joins import join_side, join_summary
+from markbook.scaling.joins import join_on, join_side, join_summary
 from markbook.scaling.scratch import materialize, staged, staging_area
 from markbook.session import temporary_setting
 from markbook.sources.text_files import TextFiles
@@ -28,29 +28,35 @@ from markbook.sources.text_files import TextFiles
 # Spark counts a file as 4 MiB at least, which gives a tree of small lists a task per 32 files.
 _OPEN_COST = "spark.sql.files.openCostInBytes", str(256 << 10)
 
-# Why a file is unreadable. The first reason that holds is given.
-_REASONS = {
-    "open_quote": "ends_inside",
-    "bad_encoding": "NOT is_utf8",
-    "no_header": "has_header IS NOT TRUE",
-    "bad_record": "NOT is_even",
+# Why a file is unreadable, how that shows, and at which line. The first reason that holds is given.
+_FLAWS = {
+    "open_quote": ("never_closed", "unclosed_line"),
+    "bad_encoding": ("misencoded_line IS NOT NULL", "misencoded_line"),
+    "no_header": ("has_header IS NOT TRUE", "header_line"),
+    "bad_record": ("uneven_line IS NOT NULL", "uneven_line"),
 }
 
+_RANGE = ["file", "start"]
+_LINE_NO = "line_id + shift AS line_no"
+_EARLIER_ROWS = Window.unboundedPreceding, -1
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 @dataclass(frozen=True)
 class CsvFiles:
     """Parsed files. ``files`` has a row for each, with the ``reason`` why it is unreadable, if so.
 
     That row also holds the address ``file``, its ``size_bytes``, its number of ``lines``, its
-    ``header`` and the ``row_count`` after it.
+    ``header`` and the ``row_count`` after it. Lines are numbered from 1, empty ones too, and a
+    record has the ``line_no`` of its first line.
     """
 
     files: DataFrame
     _records: DataFrame
 
     def skipped(self) -> DataFrame:
-        """The ``file`` and the ``reason`` of each unreadable one."""
-        return self.files.dropna(subset="reason").select("file", "reason")
+        """The ``file`` and ``reason`` of each unreadable one, and the first such ``line_no``."""
+        return self.files.dropna(subset="reason").select("file", "reason", "line_no")
 
     def rows(self, columns: Sequence[str], **of_file: Column) -> DataFrame:
         """The records of the readable files, with ``columns`` taken by their names in each header.
@@ -58,11 +64,22 @@ class CsvFiles:
         An absent column and an empty field are null, and ``""`` is the empty text. ``of_file`` are
         further columns, as expressions over the address ``file``.
         """
+        return self.numbered_rows(columns, **of_file).drop("line_no")
+
+    def numbered_rows(self, columns: Sequence[str], **of_file: Column) -> DataFrame:
+        """The `rows`, each with its ``line_no``."""
         places = (f"int(array_position(header, '{name}')) - 1 AS `{name}`" for name in columns)
         readable = self.files.where("reason IS NULL").withColumns(of_file)
         layouts = readable.selectExpr("file_id", "row_count", *of_file, *places)
         joined = join_summary(self._records, layouts, ["file_id"], has_counts=True)
-        return joined.selectExpr(*of_file, *(f"get(fields, `{n}`) AS `{n}`" for n in columns))
+        values = (f"get(fields, `{name}`) AS `{name}`" for name in columns)
+        return joined.selectExpr(*of_file, "line_no", *values)
+
+
+def require_sound(skipped: DataFrame) -> None:
+    """Fail if there are any `CsvFiles.skipped` files, and tell where one of them is damaged."""
+    if damage := skipped.first():
+        raise ValueError(f"cannot read {damage.file}, line {damage.line_no or 1}: {damage.reason}")
 
 
 def _numbered_steps(lines: DataFrame) -> DataFrame:
@@ -75,26 +92,27 @@ def _numbered_steps(lines: DataFrame) -> DataFrame:
         .withColumn("fixed", F.when(from_outside == from_inside, from_outside.cast("int")))
         .withColumn("flips", (from_outside & ~from_inside).cast("int"))
         .withColumns({"is_utf8": F.is_valid_utf8(line), "is_blank": line.isin("", "\r")})
-        .drop("from_outside")
     )
 
 
-def _with_quote_state(steps: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add whether each step begins ``inside`` quotes; the first of its group does not.
+def _with_quote_state(steps: DataFrame, in_order: WindowSpec, initial: Column) -> DataFrame:
+    """Add whether each step begins ``inside`` quotes, and whether it ``ends_inside`` them.
 
     A step first sets the state to ``fixed``, unless that is null, and then ``flips`` it so often.
     """
-    earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rowsBetween(*_EARLIER_ROWS)
     summed = steps.withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
     correction = F.last(F.expr("fixed + flips_before"), ignorenulls=True).over(earlier)
-    state = F.col("flips_before") + F.coalesce(correction, F.lit(0))
-    return summed.withColumn("inside", state % 2 == 1)
+    state = F.col("flips_before") + F.coalesce(correction, initial.cast("int"))
+    ends_inside = F.expr("(nvl(fixed, int(inside)) + flips) % 2 = 1")
+    return summed.withColumn("inside", state % 2 == 1).withColumn("ends_inside", ends_inside)
 
 
 def _byte_ranges(steps: DataFrame) -> DataFrame:
-    """One row per range. If it begins ``inside``, its lines to ``first_close`` are ``owner``'s.
+    """One row per range. One that ``continues`` a record continues the last one of ``owner``.
 
-    A range is named by the id of its first line, and a file by that of its header.
+    A range is named by the id of its first line, and a file by that of its header. A line's id plus
+    the ``shift`` of its range is its number in the file.
     """
     last_fixing = F.when(F.col("fixed").isNotNull(), F.col("line_id"))
     later_flips = "size(filter(flipping, id -> id > nvl(last_fixing, -1)))"
@@ -102,10 +120,11 @@ def _byte_ranges(steps: DataFrame) -> DataFrame:
         steps.groupBy("file", "size_bytes", "start")
         .agg(
             F.count("*").alias("lines"),
-            F.bool_and("is_utf8").alias("is_utf8"),
             F.expr("min(line_id) AS range_id"),
             F.expr("min(if(is_blank, NULL, line_id)) AS first_text"),
-            F.expr("min(if(from_inside, NULL, line_id)) AS first_close"),
+            F.expr("min(if(is_utf8, NULL, line_id)) AS first_misencoded"),
+            F.expr("bool_or(from_outside) AS can_open"),
+            F.expr("bool_or(NOT from_inside) AS can_close"),
             F.max(last_fixing).alias("last_fixing"),
             F.max_by("fixed", last_fixing).alias("fixed"),
             F.expr("collect_list(if(flips = 1, line_id, NULL)) AS flipping"),
@@ -114,51 +133,87 @@ def _byte_ranges(steps: DataFrame) -> DataFrame:
         .drop("flipping")
     )
     in_file = Window.partitionBy("file").orderBy("start")
-    begins_records = F.expr("if(inside AND first_close IS NULL, NULL, range_id)")
-    return _with_quote_state(ranges, "file", "start").withColumns(
-        {
-            "file_id": F.first("first_text", ignorenulls=True).over(in_file),
-            "owner": F.last(begins_records, ignorenulls=True).over(
-                in_file.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            "ends_inside": F.expr("(nvl(fixed, int(inside)) + flips) % 2 = 1"),
-        }
+    earlier = in_file.rowsBetween(*_EARLIER_ROWS)
+    begins_records = F.expr("if(can_close OR NOT inside, range_id, NULL)")
+    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    return _with_quote_state(ranges, in_file, initial=F.lit(False)).select(
+        *"file size_bytes start lines range_id first_misencoded can_open".split(),
+        F.first("first_text", ignorenulls=True).over(in_file).alias("file_id"),
+        (lines_before + 1 - F.col("range_id")).alias("shift"),
+        F.col("inside").alias("continues"),
+        F.last(begins_records, ignorenulls=True).over(earlier).alias("owner"),
+        F.col("ends_inside").alias("runs_on"),
+        F.last("ends_inside").over(in_file.rowsBetween(*_ALL_ROWS)).alias("never_closed"),
     )
 
 
-def _whole_files(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("file", "size_bytes").agg(
-        F.sum("lines").alias("lines"),
-        F.max("file_id").alias("file_id"),
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.max_by("ends_inside", "start").alias("ends_inside"),
+def _fragments(steps: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``line_no`` of each line that is only a part of its ``record``.
+
+    A record is named by the id of its first line, or, if it runs on into another range, by the
+    complement of its first range's id. All that follows an unclosed quote would be one record, so
+    such a file gives first lines only.
+    """
+    lines = steps.drop("line").join(ranges.where("continues OR can_open"), _RANGE)
+    in_range = Window.partitionBy("range_id").orderBy("line_id")
+    beginning = F.max(F.expr("if(inside, NULL, line_id)"))
+    record = "nvl2(first_id, if(runs_on AND first_id = last_first_id, ~range_id, first_id), ~owner)"
+    return (
+        _with_quote_state(lines, in_range, initial=F.col("continues"))
+        .where("ends_inside AND NOT inside OR inside AND NOT never_closed")
+        .withColumn("first_id", beginning.over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("last_first_id", beginning.over(in_range.rowsBetween(*_ALL_ROWS)))
+        .selectExpr("file_id", _LINE_NO, f"{record} AS record")
     )
 
 
-def _records(steps: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The ``width`` of each record of a ``file_id``, and its values as ``header`` or ``fields``."""
-    home = "if(inside AND line_id <= nvl(first_close, line_id), owner, range_id) AS home"
-    placed = steps.join(ranges, ["file", "start"]).selectExpr(
-        "file_id", home, "start", "line_id", "fixed", "flips", "line"
+def _records(steps: DataFrame, ranges: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``width`` of each record, and its values as ``header`` or ``fields``."""
+    place = ["file_id", "line_no"]
+    lines = steps.join(ranges.where("NOT never_closed"), _RANGE).selectExpr(
+        "file_id", _LINE_NO, "line_id = file_id AS is_header", "line AS text"
     )
-    so_far = Window.partitionBy("home").orderBy("start", "line_id")
-    record_id = F.last(F.expr("if(inside, NULL, line_id)"), ignorenulls=True).over(
-        so_far.rowsBetween(Window.unboundedPreceding, 0)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    assembled = (
+        join_on(lines, fragments, place)
+        .groupBy("file_id", "record")
+        .agg(F.min("line_no"), F.bool_or("is_header"), F.array_join(in_order["text"], "\n"))
+        .drop("record")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "line_id", "line")))
     record = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     return (
-        _with_quote_state(placed, "home", "start", "line_id")
-        .withColumn("record_id", record_id)
-        .groupBy("record_id", "home", "file_id")
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
+        join_on(lines, fragments, place, "left_anti")
         .where(r"text NOT IN ('', '\r')")
+        .union(assembled)
         .withColumn("values", F.transform(split_fields(record), field_text))
         .selectExpr(
-            "file_id",
+            *place,
             "size(values) AS width",
-            "if(record_id = file_id, values, NULL) AS header",
-            "if(record_id = file_id, NULL, values) AS fields",
+            "if(is_header, values, NULL) AS header",
+            "if(is_header, NULL, values) AS fields",
+        )
+    )
+
+
+def _extents(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("file", "size_bytes", "never_closed").agg(
+        F.sum("lines").alias("lines"),
+        F.max("file_id").alias("file_id"),
+        F.expr("min(first_misencoded + shift) AS misencoded_line"),
+    )
+
+
+def _shapes(records: DataFrame) -> DataFrame:
+    header = F.expr("get(collect_list(header), 0) AS header")
+    return (
+        records.groupBy("file_id", "width")
+        .agg(header, F.count("*").alias("records"), F.min("line_no").alias("line_no"))
+        .groupBy("file_id")
+        .agg(
+            header,
+            F.expr("sum(records) - 1 AS row_count"),
+            F.expr("min(line_no) AS header_line"),
+            F.expr("min(if(header IS NULL, line_no, NULL)) AS uneven_line"),
         )
     )
 
@@ -174,28 +229,25 @@ def parse_csv_files(text: TextFiles, any_of: Sequence[str] | None = None) -> Csv
     spark = text.lines.sparkSession
     with staging_area(spark) as stage, temporary_setting(spark, *_OPEN_COST):
         steps = stage(_numbered_steps(text.lines))
-        ranges = materialize(_byte_ranges(steps))
-        # What follows an unclosed quote would be one record, so such files are not assembled.
-        closed = ~F.max_by("ends_inside", "start").over(Window.partitionBy("file"))
-        usable = ranges.withColumn("closed", closed).where("closed").dropna(subset="file_id")
-        routes = ["file", "start", "file_id", "range_id", "inside", "first_close", "owner"]
-        records = staged(_records(steps, join_side(usable.select(*routes))))
-    shapes = records.groupBy("file_id").agg(
-        F.expr("get(collect_list(header), 0) AS header"),
-        F.expr("count(*) - 1 AS row_count"),
-        F.expr("min(width) = max(width) AS is_even"),
-    )
+        ranges = join_side(_byte_ranges(steps))
+        fragments = join_side(_fragments(steps, ranges))
+        records = staged(_records(steps, ranges, fragments))
     # A carriage return in a header is the mark of a file whose records end in nothing else.
     has_header = ~F.array_join("header", "").rlike(r"\r(?!\n)")
     if any_of is not None:
         has_header &= F.arrays_overlap("header", F.lit(list(any_of)))
-    reason = F.coalesce(*(F.when(F.expr(test), name) for name, test in _REASONS.items()))
+    flaws = (
+        F.when(F.expr(test), F.struct(F.lit(reason).alias("reason"), F.col(line).alias("line_no")))
+        for reason, (test, line) in _FLAWS.items()
+    )
+    last_records = fragments.groupBy("file_id").agg(F.max("line_no").alias("unclosed_line"))
     files = (
-        text.listing.join(_whole_files(ranges), "file", "left")
-        .join(shapes, "file_id", "left")
+        text.listing.join(_extents(ranges), "file", "left")
+        .join(_shapes(records), "file_id", "left")
+        .join(last_records, "file_id", "left")
         .withColumn("has_header", has_header)
-        .withColumn("reason", reason)
+        .withColumn("flaw", F.coalesce(*flaws))
         .fillna(0, ["size_bytes", "lines", "row_count"])
-        .select("file", "size_bytes", "lines", "header", "row_count", "reason", "file_id")
+        .select("file", "size_bytes", "lines", "header", "row_count", "flaw.*", "file_id")
     )
-    return CsvFiles(materialize(files), records.dropna(subset="fields").select("file_id", "fields"))
+    return CsvFiles(materialize(files), records.dropna(subset="fields").drop("width", "header"))

@@ -18,7 +18,7 @@ from markbook.scaling.partitioning import sorted_ranges
 from markbook.schema import BIGINT, CLEANED_COLUMNS, declare
 from markbook.scope import ALL_TIME, SEASONS, Scope
 from markbook.sources.cleaned_files import CheckedScan, no_cleaned_files, scan_cleaned_csv
-from markbook.sources.csv_files import parse_csv_files
+from markbook.sources.csv_files import parse_csv_files, require_sound
 from markbook.sources.csv_format import WRITE_OPTIONS, as_text, as_typed, scan_csv
 from markbook.sources.folder import Folder
 from markbook.sources.stored_names import record_true_names, storable
@@ -121,8 +121,7 @@ def scan_datasets(spark: SparkSession, places: Collection[Folder]) -> DataFrame:
         rows = parts.withColumn("dataset", F.expr(name))
     if plain_files := [place for place in places if not has_parts(place)]:
         checked = check_datasets(spark, plain_files)
-        if damage := checked.skipped.first():
-            raise ValueError(f"cannot read the dataset {damage.file}: {damage.reason}")
+        require_sound(checked.skipped)
         rows = rows.unionByName(as_text(checked.rows))
     return rows
 

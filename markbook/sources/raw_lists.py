@@ -8,7 +8,7 @@ from markbook.functions.labels import fill, list_file_name, list_folder
 from markbook.scaling.joins import SaltedRows
 from markbook.schema import CATALOG_KEY, LIST_KEY, RAW_COLUMNS
 from markbook.scope import ALL_TIME, SEASONS
-from markbook.sources.csv_files import parse_csv_files
+from markbook.sources.csv_files import parse_csv_files, require_sound
 from markbook.sources.folder import Folder
 from markbook.sources.single_files import write_files
 from markbook.sources.stored_names import DIGEST_PREFIX, digested
@@ -55,8 +55,7 @@ def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
 def read_raw_lists(folder: Folder) -> DataFrame:
     """Read exported lists back into the raw table. A damaged file fails the job."""
     parsed = parse_csv_files(visible_text_files(folder.spark, [folder], ".csv"), any_of=RAW_COLUMNS)
-    if damage := parsed.skipped().first():
-        raise ValueError(f"cannot read the list {damage.file}: {damage.reason}")
+    require_sound(parsed.skipped())
     path = path_below(folder)
     year = F.regexp_extract(path, f"^(?:source_id=[^/]*/)?(?:list_year=|{SEASONS}/)([^/]*)", 1)
     return parsed.rows(

@@ -17,7 +17,7 @@ from markbook.schema import declare
 from markbook.session import temporary_setting
 from markbook.sources import single_files
 from markbook.sources.cleaned_files import scan_cleaned_csv
-from markbook.sources.csv_files import parse_csv_files
+from markbook.sources.csv_files import parse_csv_files, require_sound
 from markbook.sources.folder import Folder
 from markbook.sources.raw_lists import read_upload
 from markbook.sources.text_files import find_text_files, path_below
@@ -51,12 +51,34 @@ def by_name(rows) -> list[tuple]:
     return rows_of((unquote(row[0].rsplit("/", 1)[1]), *row[1:]) for row in rows.collect())
 
 
-def read_plainly(text: str) -> list[list[str]] | str:
-    """The records after the header by the standard library, or why there are none."""
-    *records, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+def read_plainly(text: str) -> list[tuple] | tuple[str, int]:
+    """The numbered records after the header by the standard library, or a flaw and its line."""
+    reader, records, line_no = csv.reader(io.StringIO(f"{text}\nend", newline="")), [], 1
+    for fields in reader:
+        if fields:
+            records.append((line_no, *fields))
+        line_no = reader.line_num + 1
+    last_line, *last = records.pop()
     if last != ["end"]:
-        return "open_quote"
-    return records[1:] if {len(record) for record in records} == {2} else "bad_record"
+        return "open_quote", last_line
+    return next((("bad_record", no) for no, *fields in records if len(fields) != 2), records[1:])
+
+
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that afterwards holds the plan of everything that ran in the block."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_run() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = last_run()
+    with temporary_setting(spark, "spark.sql.ui.explainMode", "formatted"):
+        yield plans
+    runs = range(before + 1, last_run() + 1)
+    plans += (history.execution(run).get().physicalPlanDescription() for run in runs)
 
 
 @pytest.mark.parametrize("range_bytes", [23, 1 << 20])
@@ -75,12 +97,12 @@ def test_random_files_are_read_as_the_standard_library_reads_them(spark, lay_out
     with ranges_of(spark, range_bytes):
         parsed = parse_csv_files(lay_out(files))
     expected = {name: read_plainly(content) for name, content in files.items()}
-    reasons = [(name, found) for name, found in expected.items() if isinstance(found, str)]
-    assert by_name(parsed.skipped()) == rows_of(reasons)
-    assert {reason for _, reason in reasons} == {"open_quote", "bad_record"}
-    rows = parsed.rows(["a", "b"], file=F.col("file")).fillna("")
+    flaws = {name: found for name, found in expected.items() if isinstance(found, tuple)}
+    assert by_name(parsed.skipped()) == rows_of((name, *flaw) for name, flaw in flaws.items())
+    assert {reason for reason, _ in flaws.values()} == {"open_quote", "bad_record"}
+    rows = parsed.numbered_rows(["a", "b"], file=F.col("file")).fillna("")
     assert by_name(rows) == rows_of(
-        (name, *record) for name in files.keys() - dict(reasons) for record in expected[name]
+        (name, *record) for name in files.keys() - flaws for record in expected[name]
     )
 
 
@@ -102,7 +124,10 @@ def test_large_files_are_read_by_many_tasks_or_skipped_whole(spark, lay_out):
         assert large.select(F.spark_partition_id()).distinct().count() > 2
         scan = scan_cleaned_csv(found)
     assert_same_rows(scan.rows.select("mark", "venue"), [*rows, ("last", None), ("small", None)])
-    assert by_name(scan.skipped) == [("damaged.csv", "bad_record"), ("headless.csv", "no_header")]
+    assert by_name(scan.skipped) == [
+        ("damaged.csv", "bad_record", files["damaged.csv"].count("\n")),
+        ("headless.csv", "no_header", 1),
+    ]
 
 
 def test_every_unreadable_file_is_reported_and_no_python_runs(spark, lay_out):
@@ -115,21 +140,28 @@ def test_every_unreadable_file_is_reported_and_no_python_runs(spark, lay_out):
         "header.csv": "mark,competitor",
         "twice.csv": 'mark,"no\nte",mark\n1,x,2\n',
     }
-    history = spark._jsparkSession.sharedState().statusStore()
-    spark.range(1).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    last_before = history.executionsList().last().executionId()
-    scan = scan_cleaned_csv(lay_out(files))
-    assert rows_of(scan.rows, "mark") == [("1",)]
-    assert dict(by_name(scan.skipped)) == {
-        "open.csv": "open_quote",
-        "latin.csv": "bad_encoding",
-        **dict.fromkeys(["zero.csv", "blank.csv", "returns.csv"], "no_header"),
-    }
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    runs = range(last_before + 1, history.executionsList().last().executionId() + 1)
-    plans = "".join(history.execution(run).get().physicalPlanDescription() for run in runs)
-    assert "Scan text" in plans and not re.search("EvalPython|MapInArrow|Pandas", plans)
+    with executed_plans(spark) as plans:
+        scan = scan_cleaned_csv(lay_out(files))
+        assert rows_of(scan.rows, "mark") == [("1",)]
+        assert by_name(scan.skipped) == [
+            ("blank.csv", "no_header", None),
+            ("latin.csv", "bad_encoding", 2),
+            ("open.csv", "open_quote", 3),
+            ("returns.csv", "no_header", 1),
+            ("zero.csv", "no_header", None),
+        ]
+    plan = "".join(plans)
+    assert "Scan text" in plan and not re.search("EvalPython|MapInArrow|Pandas", plan)
+    with pytest.raises(ValueError, match=r"open\.csv, line 3: open_quote"):
+        require_sound(scan.skipped.where("line_no = 3"))
+
+
+def test_the_text_of_one_line_records_is_never_shuffled(spark, lay_out):
+    with ranges_of(spark, 100), executed_plans(spark) as plans:
+        parsed = parse_csv_files(lay_out({"a.csv": "a,b\n" + '1,"x,y"\n' * 50 + '2,"x\ny"\n'}))
+    assert_same_rows(parsed.rows(["a", "b"]), [("1", "x,y")] * 50 + [("2", "x\ny")])
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans)))
+    assert "flips#" in shuffled and not re.search(r"\b(line|text|fields)#", shuffled)
 
 
 def test_files_are_found_whatever_their_names_start_with(spark, lay_out, tmp_path):
@@ -142,7 +174,8 @@ def test_files_are_found_whatever_their_names_start_with(spark, lay_out, tmp_pat
         scan = scan_cleaned_csv(found, origin=F.col("file"))
     counts = by_name(scan.rows.groupBy("origin", "venue").count())
     assert counts == sorted((Path(name).name, "A\nB", 30) for name in names)
-    assert by_name(scan.skipped) == [(".open.csv", "open_quote"), ("_empty.csv", "no_header")]
+    damaged = [(".open.csv", "open_quote", 2), ("_empty.csv", "no_header", None)]
+    assert by_name(scan.skipped) == damaged
     assert file_states(tmp_path) == before
     alone = find_text_files(spark, [Folder(spark, str(tmp_path / "_a.csv"))], ".csv")
     assert alone.lines.count() == 61
@@ -191,13 +224,13 @@ def test_cells_that_do_not_fit_are_null_and_reported(lay_out):
     typed = scan.rows.selectExpr("wind", "string(dob)", "result_score", "string(mark_numeric)")
     fitting = [(1.5, None, None, None), (None, "1999-05-04", 912, "Infinity")]
     assert rows_of(typed) == [*fitting, (None,) * 4]
-    assert rows_of(scan.rejected, "competitor", "column_name", "text") == [
-        ("A", "dob", "1999"),
-        ("A", "mark_numeric", "DNF"),
-        ("A", "result_score", "912.5"),
-        ("A", "wind", "NWI"),
-        ("C", "dob", "1999-02-30"),
-        ("C", "result_score", "-"),
+    assert rows_of(scan.rejected, "line_no", "competitor", "column_name", "text") == [
+        (2, "A", "dob", "1999"),
+        (2, "A", "mark_numeric", "DNF"),
+        (2, "A", "result_score", "912.5"),
+        (2, "A", "wind", "NWI"),
+        (4, "C", "dob", "1999-02-30"),
+        (4, "C", "result_score", "-"),
     ]
 
 

@@ -111,10 +111,10 @@ def test_cleaned_tree_skips_damaged_files_whole(warehouse):
         (tree / "mode=seasons/list_year=2024").add_file(name, text)
     scan = datasets.read_cleaned_tree(tree)
     assert_same_rows(scan.rows, cleaned.drop("source_id"))
-    assert {file.rsplit("/", 1)[1]: reason for file, reason in scan.skipped.collect()} == {
-        "zero.csv": "no_header",
-        "long.csv": "bad_record",
-        "open.csv": "open_quote",
+    assert {file.rsplit("/", 1)[1]: flaw for file, *flaw in scan.skipped.collect()} == {
+        "zero.csv": ["no_header", None],
+        "long.csv": ["bad_record", 3],
+        "open.csv": ["open_quote", 3],
     }
 
 
