@@ -19,6 +19,11 @@ Batches = Iterable[pa.RecordBatch]
 PENDING_ENDING = ".pending"
 
 
+def pending_name(path: str, piece: int | None = None) -> str:
+    """The path of a file, or of one of its pieces, until the file is finished."""
+    return path + (PENDING_ENDING if piece is None else f".piece-{piece}")
+
+
 def join_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: join each batch's run of ``line`` with one ``path`` into ``content``."""
     for batch in filter(len, batches):
@@ -45,7 +50,7 @@ def write_at_offsets(batches: Batches, address: str) -> Iterator[pa.RecordBatch]
     """Write each ``content`` at its ``offset`` of a pending file that other tasks write to too."""
     storage, root = FileSystem.from_uri(address)
     for path, chunks in groupby(_rows(batches), itemgetter("path")):
-        pending = _place(storage, root, path) + PENDING_ENDING
+        pending = pending_name(_place(storage, root, path))
         with open(os.open(pending, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             for chunk in chunks:
                 file.seek(chunk["offset"])
@@ -54,10 +59,10 @@ def write_at_offsets(batches: Batches, address: str) -> Iterator[pa.RecordBatch]
 
 
 def write_in_order(batches: Batches, address: str) -> Iterator[pa.RecordBatch]:
-    """Stream all the ``content`` of each ``path``, given in order, into its pending file."""
+    """Stream the ``content`` of each ``path`` and ``piece``, given in order, into a new file."""
     storage, root = FileSystem.from_uri(address)
-    for path, chunks in groupby(_rows(batches), itemgetter("path")):
-        with storage.open_output_stream(_place(storage, root, path) + PENDING_ENDING) as file:
+    for (path, piece), chunks in groupby(_rows(batches), itemgetter("path", "piece")):
+        with storage.open_output_stream(pending_name(_place(storage, root, path), piece)) as file:
             for chunk in chunks:
                 file.write(chunk["content"])
     yield from ()
@@ -67,7 +72,7 @@ def move_into_place(batches: Batches, address: str, target: str) -> Iterator[pa.
     """Rename each pending ``path`` below ``target``, unless an earlier try of the task has."""
     (storage, root), (_, target_root) = FileSystem.from_uri(address), FileSystem.from_uri(target)
     for file in _rows(batches):
-        pending = f"{root}/{file['path']}{PENDING_ENDING}"
+        pending = pending_name(f"{root}/{file['path']}")
         final = _place(storage, target_root, file["path"])
         if storage.get_file_info(pending).type == FileType.File:
             storage.move(pending, final)

@@ -30,3 +30,6 @@ BUCKET_BYTES = Setting("spark.markbook.bucketBytes", 32 << 20)
 
 # A bucket is compacted when more layers than this have been appended to it.
 BUCKET_LAYERS = Setting("spark.markbook.bucketLayers", 8)
+
+# Where a store can concatenate files, one task writes about this much of an ordinary file.
+PIECE_BYTES = Setting("spark.markbook.pieceBytes", 1 << 30)

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import atexit
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -136,6 +136,21 @@ class Folder:
         if target.exists() or not file_system.rename(location, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def can_concatenate(self) -> bool:
+        """Tell whether the store can join files by itself, as HDFS does without copying them."""
+        file_system, location = self._locate()
+        return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+    def concatenate(self, pieces: Sequence["Folder"]) -> None:
+        """Make a new file at this path out of files beside it, which the store may use up."""
+        file_system, location = self._locate()
+        gateway = self.spark.sparkContext._gateway
+        sources = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(pieces))
+        for place, piece in enumerate(pieces):
+            sources[place] = piece._locate()[1]
+        file_system.create(location, False).close()
+        file_system.concat(location, sources)
+
     @contextmanager
     def work_area(self, prefix: str = "") -> Iterator["Folder"]:
         """Yield a new subfolder. It is removed after success and left for recovery otherwise."""

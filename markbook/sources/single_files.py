@@ -2,9 +2,10 @@
 
 Tasks join their lines into chunks, and a running sum of the chunk sizes gives each chunk its offset
 in its file. On a mounted file system any number of tasks then write one file at the same time, and
-a retried task writes the same bytes again. A store that can only append, such as HDFS or S3, gets
-each file streamed by one task. Either way the tasks rename the finished files into place,
-so a file is replaced whole and the cost of committing is shared like that of writing.
+a retried task writes the same bytes again. On a store that can only append but joins files, such as
+HDFS, the tasks write the pieces of a large file side by side. A store that can do neither, such as
+S3, gets each file streamed by one task. In every case the tasks rename the finished files into
+place, so a file is replaced whole and the cost of committing is shared like that of writing.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from markbook.functions import file_chunks
 from markbook.scaling.joins import join_side
 from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import materialize
+from markbook.settings import PIECE_BYTES
 from markbook.sources.folder import Folder
 
 
@@ -30,8 +32,11 @@ def _run(rows: DataFrame, task: Callable, **arguments: str) -> None:
     done.write.format("noop").mode("append").save()
 
 
-def _chunks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``content`` of each ``chunk``, and apart from it, its extent in its file."""
+def _chunks(lines: DataFrame, piece_bytes: int | None) -> tuple[DataFrame, DataFrame]:
+    """The ``content`` of each ``chunk``, and apart from it, its extent in its file.
+
+    In a file of more than ``piece_bytes``, an extent also has the number of its ``piece``.
+    """
     chunks = materialize(
         lines.selectExpr(
             "path", r"concat(header, '\n') AS header", r"nvl(concat(line, '\n'), '') AS line"
@@ -41,12 +46,23 @@ def _chunks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("chunk", F.monotonically_increasing_id())
     )
     in_file = Window.partitionBy("path").orderBy("chunk")
+    file_size = F.sum("size").over(Window.partitionBy("path"))
+    piece = F.when(file_size > F.lit(piece_bytes), F.floor(F.col("offset") / F.lit(piece_bytes)))
     extents = (
         chunks.selectExpr("path", "chunk", "octet_length(header) AS top", "length(content) AS size")
         .withColumn("end", F.col("top") + F.sum("size").over(in_file))
         .withColumn("offset", F.lag("end", default=0).over(in_file))
     )
-    return chunks, join_side(extents.select("path", "chunk", "offset", "end"))
+    return chunks, join_side(extents.select("path", "chunk", "offset", "end", piece.alias("piece")))
+
+
+def _join_pieces(extents: DataFrame, pending: Folder) -> None:
+    """Have the store join the pieces of each large file; only their numbers leave the executors."""
+    numbers = F.sort_array(F.collect_set("piece"))
+    large_files = extents.dropna(subset="piece").groupBy("path").agg(numbers)
+    for path, pieces in large_files.toLocalIterator():
+        parts = [pending / file_chunks.pending_name(path, piece) for piece in pieces]
+        (pending / file_chunks.pending_name(path)).concatenate(parts)
 
 
 @contextmanager
@@ -56,18 +72,20 @@ def pending_files(lines: DataFrame, folder: Folder) -> Iterator[Folder]:
     The block gets a hidden folder that holds them under their paths plus ``.pending``. If it
     raises, no file of ``folder`` has been touched.
     """
-    chunks, extents = _chunks(lines)
-    placed = chunks.join(extents, ["path", "chunk"]).selectExpr(
-        "path", "offset", "if(offset = 0, concat(binary(header), content), content) AS content"
-    )
+    piece_bytes = PIECE_BYTES.of(folder.spark) if folder.can_concatenate() else None
+    chunks, extents = _chunks(lines, piece_bytes)
+    content = "if(offset = 0, concat(binary(header), content), content) AS content"
+    placed = chunks.join(extents, ["path", "chunk"]).selectExpr("path", "piece", "offset", content)
     tasks = shuffle_tasks(folder.spark)
     with folder.work_area("_pending-") as area:
         pending = area / "files"
         if _takes_offsets(folder):
             _run(placed, file_chunks.write_at_offsets, address=pending.uri())
         else:
-            by_file = placed.repartition(tasks, "path").sortWithinPartitions("path", "offset")
-            _run(by_file, file_chunks.write_in_order, address=pending.uri())
+            by_piece = placed.repartition(tasks, "path", "piece")
+            in_order = by_piece.sortWithinPartitions("path", "offset")
+            _run(in_order, file_chunks.write_in_order, address=pending.uri())
+            _join_pieces(extents, pending)
         yield pending
         files = extents.repartition(tasks, "path").groupBy("path")
         sizes = files.agg(F.max("end").alias("size_bytes"))

@@ -15,6 +15,7 @@ from markbook.functions.csv_text import csv_record
 from markbook.plans.publishing import take_inventory
 from markbook.schema import declare
 from markbook.session import temporary_setting
+from markbook.settings import PIECE_BYTES
 from markbook.sources import single_files
 from markbook.sources.cleaned_files import scan_cleaned_csv
 from markbook.sources.csv_files import parse_csv_files, require_sound
@@ -239,11 +240,20 @@ def lines_of(*records: tuple):
     return rows.select("path", F.lit("a,b").alias("header"), csv_record(["a", "b"]).alias("line"))
 
 
-@pytest.mark.parametrize("takes_offsets", [True, False], ids=["mounted", "append_only"])
-def test_many_tasks_write_one_file_that_replaces_only_its_namesake(
-    spark, tmp_path, monkeypatch, takes_offsets
-):
-    monkeypatch.setattr(single_files, "_takes_offsets", lambda folder: takes_offsets)
+@pytest.fixture(params=["mounted", "append_only", "concatenating"])
+def store(request, spark, monkeypatch):
+    """Let local folders stand in for a kind of store; Hadoop's raw ones can concatenate files."""
+    monkeypatch.setattr(single_files, "_takes_offsets", lambda folder: request.param == "mounted")
+    if request.param == "concatenating":
+        raw, locate = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem(), Folder._locate
+        raw.initialize(raw.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        monkeypatch.setattr(Folder, "_locate", lambda folder: (raw, locate(folder)[1]))
+    with temporary_setting(spark, PIECE_BYTES.name, "700"):
+        yield
+
+
+@pytest.mark.usefixtures("store")
+def test_many_tasks_write_one_file_that_replaces_only_its_namesake(spark, tmp_path):
     folder, large = Folder(spark, str(tmp_path / "a b%é")), "x/large.csv"
     single_files.write_files(lines_of((large, "old" * 9999, ""), ("other.csv", None, "")), folder)
     records = [(large, str(no), f'é"{no}",\r\n') for no in range(500)]
@@ -256,6 +266,21 @@ def test_many_tasks_write_one_file_that_replaces_only_its_namesake(
     assert header == ["a", "b"] and rows_of(found) == rows_of(record[1:] for record in records)
 
 
+@pytest.mark.parametrize("store", ["concatenating"], indirect=True)
+def test_only_large_files_are_joined_from_pieces_of_bounded_size(spark, tmp_path, store):
+    records = [("large.csv", str(no), "x" * 9) for no in range(900)] + [("small.csv", "1", "2")]
+    with (
+        temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"),
+        single_files.pending_files(lines_of(*records), Folder(spark, str(tmp_path))) as pending,
+    ):
+        sizes = {name: size for name, (size, _) in file_states(pending.path).items()}
+    whole, small = sizes.pop("large.csv.pending"), sizes.pop("small.csv.pending")
+    assert len(sizes) > 10 and max(sizes.values()) < 700 + 140
+    assert (sum(sizes.values()), small) == (whole, len("a,b\n1,2\n"))
+    header, *lines = (tmp_path / "large.csv").read_text().splitlines()
+    assert (header, sorted(lines)) == ("a,b", sorted(f"{a},{b}" for _, a, b in records[:-1]))
+
+
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):
     lines = lines_of(("../../out.csv", "1", "2"))
     with pytest.raises(Exception, match="no path of a file below"):
