@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.documents import document_key, text_or_empty, unwrapped, wrapped
+from markbook.llm.documents import text_or_empty, unwrapped, wrapped
 from markbook.llm.kernels.batches import portions
 from markbook.llm.kernels.ngram_table import NgramTable, Occurrences, occurrences
-from markbook.scaling.joins import join_summary
 from markbook.scaling.ranking import with_row_number
 from markbook.scaling.scratch import staged
 
@@ -152,9 +151,24 @@ def draw_documents(weighed: DataFrame, draw: Draw = Draw()) -> DataFrame:
 def resample(
     docs: DataFrame, target: DataFrame, features: Features = Features(), draw: Draw = Draw()
 ) -> DataFrame:
-    """Keep, unchanged, the rows that are drawn; a repeated row stays as often as it is drawn."""
-    keyed = docs.select(document_key(), "doc_id", "text")
-    weighed = weigh_documents(keyed, fit_importance(docs, target, features)).drop("text")
-    drawn = draw_documents(weighed, draw).dropna(subset="rank").groupBy("doc").count()
-    chosen = join_summary(wrapped(docs, document_key()), drawn, ["doc"]).dropDuplicates(["doc"])
-    return unwrapped(chosen.select("row", F.explode(F.sequence(F.lit(1), "count"))))
+    """Keep, unchanged, the rows that `draw_documents` draws; too few eligible rows give none.
+
+    The rows are stored with their scores and filtered by the place of the last one that is drawn,
+    so no text is joined or shuffled. Of rows that tie in score and id, the earlier ones stay.
+    """
+    model = fit_importance(docs, target, features)
+    place = F.struct(
+        (-F.col("weight") - _noise(F.col("doc_id"), draw.seed)).alias("negated_score"),
+        F.isnull("doc_id").alias("unnamed"),
+        "doc_id",
+        F.monotonically_increasing_id().alias("row_no"),
+    )
+    weighed = weigh_documents(wrapped(docs, F.col("doc_id"), F.col("text")), model)
+    stored = staged(weighed.select("row", "n_words", place.alias("place")))
+    eligible = stored.where(F.col("n_words") >= draw.min_words)
+    ranked = with_row_number(eligible.select("place"), [F.col("place")], "rank")
+    last = ranked.where(F.col("rank") == draw.percent * eligible.count() // 100).first()
+    if last is None:
+        return docs.limit(0)
+    cut_off = F.struct(*map(F.lit, last.place)).cast(stored.schema["place"].dataType)
+    return unwrapped(eligible.where(F.col("place") <= cut_off))

@@ -73,3 +73,32 @@ def test_the_drawn_documents_are_those_that_resemble_the_target():
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "text") == ordered(rows[:5] + rows[:1])
     assert resample(documents([]), docs).isEmpty()
+
+
+@pytest.mark.usefixtures("spark")
+def test_resampling_keeps_the_ranked_rows_each_with_its_own_columns():
+    rows = [(no % 30, prose(no % 30, 3)) for no in range(90)] + odd_rows()
+    docs = documents((*row, "en", f"source {no}") for no, row in enumerate(rows))
+    targets = [prose(7, 30)]
+    kept = resample(docs, documents(enumerate(targets)), draw=Draw(percent=50))
+    ranks = brute_force.importance_ranks(rows, targets, percent=50)
+    assert values(kept, "doc_id") == ordered((row[0],) for row in ranks if row[-1])
+    sources = values(kept, "source", "doc_id", "text")
+    assert len(set(sources)) == len(sources)
+    assert all(rows[int(source.split()[1])] == tuple(row) for source, *row in sources)
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_draw_can_end_among_copies_of_one_row():
+    docs = documents([(None, prose(1, 3))] * 40).repartition(3)
+    assert resample(docs, documents([]), draw=Draw(percent=33)).count() == 13
+
+
+def test_documents_are_drawn_in_proportion_to_their_importance(spark):
+    # A weight of 1099 thousandths makes a document three times as important as one of 0.
+    columns = "id AS doc_id", "20 AS n_words", "id % 2 * 1099 AS weight"
+    weighed = spark.range(200_000).selectExpr(*columns)
+    drawn = draw_documents(weighed, Draw(percent=2)).dropna(subset="rank")
+    counts = dict(drawn.groupBy("weight").count().collect())
+    assert sum(counts.values()) == 4000
+    assert counts[1099] / counts[0] == pytest.approx(3, rel=0.1)
