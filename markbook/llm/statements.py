@@ -71,3 +71,76 @@ SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(trained) AS
     sha256(trained) AS loss_sha256, CAST(chars AS bigint) AS formatted_chars
 FROM whole
 """
+
+INFILLED_DOCUMENTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        [CAST('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8) AS bigint)
+            FOR i IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, len(units) AS n, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90
+            THEN 'plain' WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT doc_id, whole, n, form,
+        coalesce(array_to_string(units[1:cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS suffix
+    FROM cut
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+# DuckDB has no CRC-32, so it is computed bit by bit; 3988292384 is its reflected polynomial.
+IMPORTANCE_RANKS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_target, doc_id, text FROM documents
+    UNION ALL SELECT true, NULL, text FROM benchmark
+), words AS (
+    SELECT is_target, doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), spelled AS (
+    SELECT word, flatten([[(CAST('0x' || octet AS bigint) >> i) & 1 FOR i IN range(8)]
+        FOR octet IN regexp_extract_all(hex(word), '..')]) AS bits
+    FROM (SELECT DISTINCT word FROM words)
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(list_prepend(4294967295, bits),
+        lambda crc, next: xor(crc >> 1, 3988292384 * (xor(crc, next) & 1)))) % 10000 AS bucket
+    FROM spelled
+), features AS (
+    SELECT is_target, doc_id, bucket FROM words JOIN hashed USING (word)
+), counts AS (
+    SELECT bucket, count_if(is_target)::double AS t, count_if(NOT is_target)::double AS s
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::bigint AS gain
+    FROM counts
+), weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::bigint AS weight,
+        CAST('0x' || left(sha256('2024:' || doc_id), 8) AS bigint)::double AS lot
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+), scored AS (
+    SELECT *, weight + floor(-1000 * ln(-ln((lot + 0.5) / 4294967296)))::bigint AS score
+    FROM weighed
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY n_features >= 20 DESC, score DESC, doc_id) AS place,
+        10 * count_if(n_features >= 20) OVER () // 100 AS wanted
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(place <= wanted, place, NULL) AS rank FROM placed
+"""
