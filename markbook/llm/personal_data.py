@@ -221,12 +221,20 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace in ``text`` each run of characters that `find_personal_data` reports.
 
-    Rows without a finding, those with a null text too, stay exactly as they are.
+    In ``mask``, ``{kind}`` stands for the kind of a run's first finding, so that a model can still
+    learn what belongs there. Rows without a finding, those with a null text too, stay exactly as
+    they are.
     """
-    text = F.make_valid_utf8(F.col("row.text"))
+    text, findings = F.make_valid_utf8(F.col("row.text")), F.col("findings")
+
+    def masks(ends: Column) -> Column:
+        opening = F.filter(findings, lambda one, i: (i == 0) | (F.get(ends, i - 1) < one.start))
+        return F.transform(opening, lambda one: F.replace(F.lit(mask), F.lit("{kind}"), one.kind))
 
     def masked(hidden: Column) -> Column:
-        return F.array_join(text_excerpts(text, gaps(hidden, F.length(text))), mask)
+        kept = text_excerpts(text, gaps(hidden, F.length(text)))
+        stand_ins = bind(F.sort_array(findings["end"]), masks)
+        return F.array_join(F.zip_with(kept, stand_ins, lambda a, b: F.concat_ws("", a, b)), "")
 
-    redacted = F.when(F.size("findings") > 0, bind(merged(F.col("findings")), masked))
+    redacted = F.when(F.size(findings) > 0, bind(merged(findings), masked))
     return unwrapped(_scanned(docs, model), text=redacted.otherwise(F.col("row.text")))

@@ -158,3 +158,15 @@ def test_without_usable_examples_only_the_fixed_forms_are_found():
     assert empty == SpanModel()
     docs = documents([(1, "call 212-555-0142 or +1 212 555 0142")])
     assert values(redact_personal_data(docs, empty, "*"), "text") == [("call 212-555-0142 or *",)]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_mask_can_name_the_kind_that_opens_each_run():
+    cases = {
+        "jo@mail.example 😀 192.0.2.17": "<email> 😀 <ip>",
+        "to jo@192.0.2.17.example or +1 212 555 0142.": "to <email> or <phone>.",
+        "192.0.2.17+1 212 555 0142, 4111 1111 1111 1111": "<ip>, <card>",
+        "no {kind} of finding": "no {kind} of finding",
+    }
+    redacted = redact_personal_data(documents(enumerate(cases)), mask="<{kind}>")
+    assert values(redacted, "doc_id", "text") == list(enumerate(cases.values()))
