@@ -8,11 +8,11 @@ from pyspark.sql.types import ArrayType
 
 from markbook.operators.extraction import attempts_in_force, judge_attempts
 from markbook.scaling.joins import join_summary
+from markbook.scaling.scratch import staging_area
 from markbook.schema import ATTEMPT_KEY, BIGINT, BOOLEAN, INT, LIST_KEY, TEXT, TIMESTAMP, declare
 from markbook.sources.folder import Folder
 from markbook.sources.layers import LayeredStore
-from markbook.sources.stores import PARTITION
-from markbook.sources.tables import read_parquet_folder
+from markbook.sources.stores import PARTITION, KeyedStore
 
 LOGGED_PAGES = declare(
     [*ATTEMPT_KEY, *"page ok stored_at ends_list results usable_rows batch entry is_floor".split()],
@@ -27,6 +27,11 @@ LOGGED_PAGES = declare(
     is_floor=BOOLEAN,
 )
 _LAST_BATCH = "_LAST_BATCH"
+_PAGE_BYTES = 512
+
+
+class _ColdPages(KeyedStore):
+    _row_bytes = _PAGE_BYTES
 
 
 class PageLog(LayeredStore):
@@ -35,14 +40,19 @@ class PageLog(LayeredStore):
     Compaction moves the attempts that are older than their list's attempt in force to a cold table,
     so the log's size follows the live attempts. In their place a list keeps one row that
     ``is_floor``, with the time of the newest of them: every later attempt is wholly in the log. The
-    cold table is read only if a page that is stored again undoes the attempt in force.
+    cold table is read only if a page that is stored again undoes the attempt in force, and then
+    only that list's bucket of it.
     """
 
-    _row_bytes = 512
+    _row_bytes = _PAGE_BYTES
 
     def __init__(self, folder: Folder, cold: Folder) -> None:
         super().__init__(folder, LOGGED_PAGES, LIST_KEY)
-        self._cold = cold
+        self._cold = _ColdPages(cold, LOGGED_PAGES, LIST_KEY)
+
+    def recover(self) -> None:
+        super().recover()
+        self._cold.recover()
 
     def record(self, parsed: DataFrame, batch: int) -> set[str]:
         """Add a batch of checkpointed pages, unless an earlier try has, and return its buckets."""
@@ -67,13 +77,12 @@ class PageLog(LayeredStore):
         return self._scan(buckets).drop(*PARTITION)
 
     def has_cold_pages(self) -> bool:
-        """Tell whether the log was ever compacted."""
-        return self._cold.exists()
+        """Tell whether the log has ever given up a superseded attempt."""
+        return self._cold.folder.exists()
 
     def all_pages(self, lists: DataFrame) -> DataFrame:
         """Every page of these lists that was ever recorded, once."""
-        cold = read_parquet_folder(self._cold, self.schema)
-        pages = join_summary(cold, lists, LIST_KEY, "left_semi").union(self.lookup(lists))
+        pages = self._cold.lookup(lists).union(self.lookup(lists))
         # A compaction that was stopped has left some pages in both places.
         return pages.where("NOT is_floor").dropDuplicates(["batch", "entry"])
 
@@ -92,7 +101,8 @@ class PageLog(LayeredStore):
         dated = join_summary(pages, since, LIST_KEY, "left")
         is_past = F.expr("is_floor OR (fetched_at < since) IS TRUE")
         superseded = dated.where(is_past).where("NOT is_floor").select(*self.schema.names)
-        superseded.write.parquet(self._cold.path, mode="append")
+        with staging_area(self.folder.spark) as stage:
+            self._cold.add(stage(superseded))
         floors = (
             dated.where(is_past)
             .groupBy(*LIST_KEY, *PARTITION)

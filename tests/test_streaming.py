@@ -117,6 +117,20 @@ def test_a_late_page_costs_no_more_in_a_tenfold_store(spark, tmp_path):
     assert 0 < large["written"] < 2 * small["written"]
 
 
+def test_falling_back_reads_one_bucket_of_the_superseded_pages(spark, warehouse):
+    job = ListIngest(warehouse)
+    names = [random.Random(number).randbytes(200).hex() for number in range(300)]
+    days = {"2025-01-01": "Old", "2025-02-01": "New"}
+    fetches = [full_fetch(*day, discipline=name) for name in names for day in days.items()]
+    with temporary_setting(spark, BUCKET_BYTES.name, "60000"):
+        deliver(job, page_rows(*fetches))
+        job.log.compact()
+    pages = job.log.all_pages(page_rows(fetches[0]))
+    assert pages.count() == 4
+    stored = data_files(job.state / "superseded_pages")
+    assert len(stored) >= 8 and sum("superseded_pages" in file for file in pages.inputFiles()) == 1
+
+
 def test_attempt_status_follows_its_pages(warehouse):
     job = AttemptStatus(warehouse)
     first, end, failed_after_the_end = attempt("2025-01-01", list_page("A"), list_page(), None)
