@@ -121,7 +121,7 @@ _LOOSE_FORMS = {
         rf"|(?:[0-9]{{1,2}}\.? {_MONTH_NAME}|{_MONTH_NAME} [0-9]{{1,2}},) [0-9]{{4}})\b"
     ),
 }
-_ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_ACCOUNT = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 _DIGIT_GROUP = re.compile(r"\(\+?[0-9]++\)|\+?[0-9]++")
 _GROUP_GAP = re.compile(r" ?[-./]? ?|\[\.\]")
 # The most groups that a number is written in, and how many digits each kind has.
@@ -137,7 +137,7 @@ def _loose_forms(text: str) -> Iterator[Span]:
 def _accounts(text: str) -> Iterator[Span]:
     """Each way to end an account number, as capitals that follow it may be other words."""
     for match in _ACCOUNT.finditer(text):
-        ends = (match.start() + group.end() for group in re.finditer("[^ ]+", match[0]))
+        ends = (match.start() + group.end() for group in re.finditer("[^ ]+", match[1]))
         yield from (Span("iban", match.start(), end) for end in ends if end >= match.start() + 15)
 
 
@@ -173,6 +173,7 @@ class Features(NamedTuple):
 
     kind: int
     is_valid: bool
+    has_usual_grouping: bool
     length: int
     digits: int
     letters: int
@@ -194,12 +195,45 @@ class Features(NamedTuple):
     is_amount: bool
     own_cue_distance: int
     other_cue_distance: int
+    bond_before: int
+    group_before: int
+    digits_before: int
+    bond_after: int
+    group_after: int
+    digits_after: int
 
 
 _CONTEXT_CHARS, _CONTEXT_WORDS = 48, 5
 _CUE_KINDS = dict.fromkeys(OTHER_CUES.split(), "other") | {
     word: kind for kind, words in CUES.items() for word in words.split()
 }
+# How the digits of each kind are commonly grouped. A span across two numbers rarely fits.
+_USUAL_GROUPINGS = {
+    "card": r"\d{13,19}|\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})",
+    "ssn": r"\d{3}([ -])\d{2}\1\d{4}",
+    "phone": (
+        r"\d{10}|(?:\+1 )?(?:\(\d{3}\) |\d{3}-)?\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
+        r"|(?:(?:\+|00)\d{1,3} |0)\d{2,4}(?: /)? (?:\d{6,8}|\d{3,4} \d{4})"
+        r"|(?:0\d \d\d|\d{3})(?: \d\d){3}"
+    ),
+}
+# The first three groups are ever tighter bonds, the fourth is the nearest group of digits.
+_NEIGHBOUR = re.compile(
+    r"(?:(, [+()]?| / [+()]?| [+(])|( \)?)|([-.,/]|[\[\]]\.[\[\]]))"
+    r"([0-9]++)(?:[\[\] ().-]{1,3}[0-9]++)*+"
+)
+
+
+def _neighbour(outwards: str) -> tuple[int, int, int]:
+    """Describe the number beside a span, from the text as read away from the span.
+
+    Gives how tightly it is bound, and the digits of its nearest group and of all its groups. These
+    tell the next entry of a list from the rest of a longer number.
+    """
+    if not (number := _NEIGHBOUR.match(outwards)):
+        return 0, 0, 0
+    bond = next(group for group in (1, 2, 3) if number[group])
+    return bond, len(number[4]), len(digits_of(number[0]))
 
 
 def features_of(text: str, span: Span) -> Features:
@@ -210,10 +244,15 @@ def features_of(text: str, span: Span) -> Features:
     after = further[:4]
     digits, groups = digits_of(value), [len(group) for group in re.findall(r"\w+", value)]
     words = re.findall(r"[^\W\d_]+", before.lower())[: -1 - _CONTEXT_WORDS : -1]
-    cues = [(place, _CUE_KINDS[word]) for place, word in enumerate(words) if word in _CUE_KINDS]
+    # Only the nearest cue counts, as one further back announces an earlier value.
+    cues = ((place, _CUE_KINDS[word]) for place, word in enumerate(words) if word in _CUE_KINDS)
+    distance, announced = next(cues, (_CONTEXT_WORDS, None))
+    bond_before, group_before, digits_before = _neighbour(before[::-1])
+    bond_after, group_after, digits_after = _neighbour(further)
     return Features(
         kind=KINDS.index(span.kind),
         is_valid=_IS_VALID[span.kind](value),
+        has_usual_grouping=bool(re.fullmatch(_USUAL_GROUPINGS.get(span.kind, "(?s).*"), value)),
         length=len(value),
         digits=len(digits),
         letters=sum(groups) - len(digits),
@@ -233,6 +272,12 @@ def features_of(text: str, span: Span) -> Features:
         continues_after=bool(re.match(r"\w|[-.,/ ]{1,3}\(?[0-9]", after)),
         words_go_on=span.kind in WORDED_KINDS and goes_on(further),
         is_amount=bool(re.search(r"[$€£] ?\Z", before[-2:]) or re.match(r" ?[%€](?![%€])", after)),
-        own_cue_distance=next((n for n, kind in cues if kind == span.kind), _CONTEXT_WORDS),
-        other_cue_distance=next((n for n, kind in cues if kind != span.kind), _CONTEXT_WORDS),
+        own_cue_distance=distance if announced == span.kind else _CONTEXT_WORDS,
+        other_cue_distance=distance if announced != span.kind else _CONTEXT_WORDS,
+        bond_before=bond_before,
+        group_before=group_before,
+        digits_before=digits_before,
+        bond_after=bond_after,
+        group_after=group_after,
+        digits_after=digits_after,
     )

@@ -139,6 +139,9 @@ _HARMLESS_FORMATS = [
 # Some values are personal only by what announces them, and are harmless after another word.
 _NEED_A_CUE = {*_DATES, "N##N######"}
 _AMBIGUOUS_KINDS = ("card", "phone", "name")
+# Numbers often stand in lists and table rows, where only their forms tell where each one ends.
+_LISTED_KINDS = ("ip", "card", "phone", "ssn", "iban")
+_LIST_SEPARATORS = [" ", " ", ", ", " / "]
 _EXCERPT_CHARS = 240
 
 
@@ -168,8 +171,26 @@ def _with_checksum(kind: str, value: str, draw: Random) -> str:
     return value
 
 
+def _list_around(kind: str | None, form: str, words: list[str], draw: Random) -> tuple[str, str]:
+    """What stands before and after a value in a list: more of its form, or other personal ones."""
+
+    def entry() -> str:
+        if kind is None or draw.random() < 0.3:
+            return _with_checksum(kind, _filled(form, words, draw), draw)
+        other = draw.choice(_LISTED_KINDS)
+        value = _filled(draw.choice(_PERSONAL_FORMATS[other]), words, draw)
+        return _with_checksum(other, value, draw)
+
+    separator, place = draw.choice(_LIST_SEPARATORS), draw.choice(["first", "inner", "last"])
+    before = "" if place == "first" else entry() + separator
+    return before, "" if place == "last" else separator + entry()
+
+
 def planted_example(excerpt: str, draw: Random) -> dict:
-    """Put one made-up value between two words, in half of the cases after a word announcing it."""
+    """Put one made-up value between two words, in half of the cases after a word announcing it.
+
+    Two in five numbers stand in a list, whose other entries are not labelled.
+    """
     words = re.findall(r"[^\W\d_]{2,}", excerpt) or ["name"]
     kind = draw.choice(KINDS)
     form, cues = draw.choice(_PERSONAL_FORMATS[kind]), CUES[kind]
@@ -181,14 +202,18 @@ def planted_example(excerpt: str, draw: Random) -> dict:
     elif form in _NEED_A_CUE:
         has_cue = True
     value = _with_checksum(kind, _filled(form, words, draw), draw)
+    # Without grouping or a valid checksum, nothing else tells a card from a serial number.
+    has_cue |= kind == "card" and value.isdigit() and luhn_remainder(value) != 0
     cue = draw.choice(cues.split()) if has_cue else None
     if form in _PERSONAL_FORMATS["name"]:
         lead = _name_lead(cue, draw)
     else:
         lead = cue + draw.choice([" ", ": ", " no. ", " is ", " on ", " me at "]) if cue else ""
     place = excerpt.find(" ", draw.randint(0, len(excerpt))) + 1
-    before = excerpt[:place] + lead
-    after = draw.choice([" ", " ", ", ", ". ", "\n", ") "]) + excerpt[place:]
+    is_listed = kind in (None, *_LISTED_KINDS) and digits_of(value) and draw.random() < 0.4
+    earlier, later = _list_around(kind, form, words, draw) if is_listed else ("", "")
+    before = excerpt[:place] + lead + earlier
+    after = later + draw.choice([" ", " ", ", ", ". ", "\n", ") "]) + excerpt[place:]
     start, end = len(before), len(before) + len(value)
     return {"text": before + value + after, "kind": kind, "start": start, "end": end}
 

@@ -135,6 +135,20 @@ def test_names_and_street_addresses_are_redacted_to_their_ends(model):
     ]
 
 
+def test_every_entry_of_a_list_is_redacted_and_a_table_of_results_is_not(model):
+    marked = [
+        "Numbers <212-555-0142>, <646-555-0187>, <(718) 555-0111> were tried.",
+        "Both <4111111111111111> <5500000000000004> were declined.",
+        "Seen <+1 (826) 555-0181> <192.0.2.17> today.",
+        "Row <123-45-6789> / <212.555.0142> ends here.",
+        "The jumps were 7.31 7.45 10.2 7.02, 7.11 7.25 10.4 6.98 in 1998 2002 2006.",
+    ]
+    docs = documents((no, re.sub("[<>]", "", text)) for no, text in enumerate(marked))
+    assert values(redact_personal_data(docs, model, "*"), "doc_id", "text") == [
+        (no, re.sub("<.*?>", "*", text)) for no, text in enumerate(marked)
+    ]
+
+
 def test_odd_rows(model):
     long_text = prose(3, 3000) + " 😀 tel. 020 7946 0958"
     docs = with_clashes(documents([*odd_rows(), (1, long_text), (1, long_text)]))
