@@ -79,7 +79,8 @@ class CsvFiles:
 def require_sound(skipped: DataFrame) -> None:
     """Fail if there are any `CsvFiles.skipped` files, and tell where one of them is damaged."""
     if damage := skipped.first():
-        raise ValueError(f"cannot read {damage.file}, line {damage.line_no or 1}: {damage.reason}")
+        place = f" at line {damage.line_no}" if damage.line_no else ""
+        raise ValueError(f"cannot read {damage.file}: {damage.reason}{place}")
 
 
 def _numbered_steps(lines: DataFrame) -> DataFrame:
