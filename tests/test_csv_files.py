@@ -153,7 +153,7 @@ def test_every_unreadable_file_is_reported_and_no_python_runs(spark, lay_out):
         ]
     plan = "".join(plans)
     assert "Scan text" in plan and not re.search("EvalPython|MapInArrow|Pandas", plan)
-    with pytest.raises(ValueError, match=r"open\.csv, line 3: open_quote"):
+    with pytest.raises(ValueError, match=r"open\.csv: open_quote at line 3"):
         require_sound(scan.skipped.where("line_no = 3"))
 
 
