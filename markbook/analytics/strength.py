@@ -3,19 +3,27 @@
 No pairs of athletes are formed. Each athlete pays one share per defeat into their place in each
 race, and a running sum over the race's places, of which there are at most 10,000, gives each place
 what all worse ones paid.
+
+Events do not affect each other. One of bounded size is shuffled once, to a task that does all its
+iterations on arrays; the iterations of a larger one are joins that all tasks share.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.analytics.performances import ATHLETE_EVENT, EVENT
 from markbook.analytics.rivalry import RACE, race_entries
+from markbook.functions.race_rank import rate_event
 from markbook.scaling.graph import WeightedLinks
 from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import materialize, numbered
+from markbook.scaling.partitioning import shuffle_tasks
+from markbook.scaling.scratch import materialize, numbered, staged
+from markbook.settings import EVENT_ROWS
 
 DAMPING = 0.85
 _ITERATIONS_PER_CHECKPOINT = 2
+_RATING = [*EVENT, "competitor", "dob", "wins", "losses", "strength"]
 
 
 def _contested_entries(entries: DataFrame) -> DataFrame:
@@ -57,9 +65,8 @@ def _roles(entries: DataFrame, athletes: DataFrame) -> DataFrame:
     return materialize(in_races.unionByName(in_pools))
 
 
-def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
-    """Rate every athlete who beat or lost to another; the strengths of an event add up to 1."""
-    entries = _contested_entries(materialize(race_entries(valid)))
+def _rated_by_joins(entries: DataFrame, iterations: int) -> DataFrame:
+    entries = _contested_entries(entries)
     totals = [F.sum("behind").alias("wins"), F.sum("ahead").alias("losses")]
     athletes = numbered(entries.groupBy(*ATHLETE_EVENT).agg(*totals), "athlete_no")
     roles = _roles(entries, athletes)
@@ -78,4 +85,31 @@ def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             strengths = materialize(strengths)
     rated = athletes.join(strengths.toDF("athlete_no", "strength"), "athlete_no")
-    return rated.select(*EVENT, "competitor", "dob", "wins", "losses", "strength")
+    return rated.select(*_RATING)
+
+
+def _rated_in_tasks(entries: DataFrame, events: DataFrame, iterations: int) -> DataFrame:
+    def rate(event: pa.Table) -> pa.Table:
+        return rate_event(event, iterations, DAMPING)
+
+    columns = "event_no long, competitor string, dob date, wins long, losses long, strength double"
+    rated = (
+        join_summary(entries, events, EVENT)
+        .drop(*EVENT)
+        .repartition(shuffle_tasks(entries.sparkSession, per_core=4), "event_no")
+        .groupBy("event_no")
+        .applyInArrow(rate, columns)
+    )
+    return join_summary(rated, events, ["event_no"]).select(*_RATING)
+
+
+def athlete_strength(valid: DataFrame, iterations: int = 20) -> DataFrame:
+    """Rate every athlete who beat or lost to another; the strengths of an event add up to 1."""
+    entries = staged(race_entries(valid))
+    events = numbered(entries.groupBy(*EVENT).count(), "event_no")
+    fits = F.col("count") <= EVENT_ROWS.of(valid.sparkSession)
+    rated = _rated_in_tasks(entries, events.where(fits).drop("count"), iterations)
+    large = events.where(~fits).select(*EVENT)
+    if large.isEmpty():
+        return rated
+    return rated.union(_rated_by_joins(join_summary(entries, large, EVENT), iterations))
