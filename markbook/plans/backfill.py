@@ -61,7 +61,7 @@ class Backfill:
             in_years & coverage.fetched_out_of_season()
         )
         wanted = join_summary(timely, pending.select(*LIST_KEY), LIST_KEY, "left_semi")
-        parsed = materialize(extraction.parse_pages(wanted))
+        parsed = extraction.parse_once(wanted, materialize)
         outcome = materialize(coverage.settle_lists(pending, extraction.judge_attempts(parsed)))
         deciding = outcome.where("status = 'written'").selectExpr(
             *LIST_KEY, "settled_at AS fetched_at", "end_page"
