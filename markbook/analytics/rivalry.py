@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from markbook.analytics.performances import EVENT, PERFORMANCE_KEY
 from markbook.scaling.joins import matching_pairs
+from markbook.scaling.partitioning import tasks_for
 from markbook.scaling.scratch import materialize
 
 RACE = ["venue", "date", "heat", *EVENT]
@@ -28,15 +29,20 @@ def head_to_head(valid: DataFrame) -> DataFrame:
     """One row per athlete and rival they have beaten in an event, with the score between them.
 
     The result itself has a row per pair. Each pair is met once per race and summed for both
-    directions together, and the field of a mass race is spread over many tasks.
+    directions together, and the field of a mass race is spread over many tasks. The pairs are
+    counted beforehand, so that more of them make more tasks and not larger ones.
     """
     decided_once = F.expr("a_place != b_place AND a_athlete < b_athlete")
     entries = materialize(race_entries(valid)).select(
         *RACE, "place", F.struct("competitor", "dob").alias("athlete")
     )
+    fields = entries.groupBy(F.xxhash64(*RACE)).count()
+    (load,) = fields.selectExpr("nvl(sum(count / 2 * (count + 1)), 0)").first()
+    tasks, pair = tasks_for(valid.sparkSession, load), [*EVENT, "a_athlete", "b_athlete"]
     return (
-        matching_pairs(entries, RACE, decided_once)
-        .groupBy(*EVENT, "a_athlete", "b_athlete")
+        matching_pairs(entries, RACE, decided_once, tasks)
+        .repartition(tasks, *pair)
+        .groupBy(*pair)
         .agg(
             F.expr("count_if(a_place < b_place) AS a_wins"),
             F.expr("count_if(b_place < a_place) AS b_wins"),
