@@ -81,7 +81,7 @@ class ListIngest(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(extraction.parse_pages(pages))
+        parsed = extraction.parse_once(pages, materialize)
         buckets = self.log.record(parsed, batch_id)
         lists = parsed.select(*LIST_KEY).distinct()
         known = join_summary(self.log.live_pages(buckets), lists, LIST_KEY, "left_semi")
@@ -128,7 +128,7 @@ class AttemptStatus(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_batch)
 
     def _take_batch(self, pages: DataFrame, batch_id: int) -> None:
-        summaries = materialize(extraction.parse_pages(pages).drop("results"))
+        summaries = extraction.page_summaries(pages)
         attempts = extraction.judge_attempts(_index_pages(self._index, summaries, batch_id))
         status = "CASE WHEN complete THEN 'complete' WHEN broken THEN 'failed' ELSE 'waiting' END"
         self._store.replace(attempts.withColumn("status", F.expr(status)))
