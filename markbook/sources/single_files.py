@@ -19,6 +19,7 @@ from markbook.functions import file_chunks
 from markbook.scaling.joins import join_side
 from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import materialize
+from markbook.session import small_batches
 from markbook.settings import PIECE_BYTES
 from markbook.sources.folder import Folder
 
@@ -29,7 +30,8 @@ def _takes_offsets(folder: Folder) -> bool:
 
 def _run(rows: DataFrame, task: Callable, **arguments: str) -> None:
     done = rows.mapInArrow(partial(task, **arguments), "done int")
-    done.write.format("noop").mode("append").save()
+    with small_batches(rows.sparkSession):
+        done.write.format("noop").mode("append").save()
 
 
 def _chunks(lines: DataFrame, piece_bytes: int | None) -> tuple[DataFrame, DataFrame]:
