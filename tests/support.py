@@ -189,7 +189,7 @@ def csv_records(folder: Folder) -> list[dict[str, str]]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that all stages inside the block ``read`` from files and have ``written``."""
+    """Count the rows ``read`` and ``written`` by the block's stages, and ``shuffled_bytes``."""
     context = spark.sparkContext
 
     def stages() -> Iterator:
@@ -205,3 +205,4 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     yield work
     for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
         work.update(read=stage.inputRecords(), written=stage.outputRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes())
