@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from markbook.operators.extraction import attempts_in_force, attempts_of
 from markbook.plans.warehouse import Warehouse
-from markbook.scaling.joins import join_summary
+from markbook.scaling.joins import join_side, join_summary
 from markbook.scaling.scratch import materialize, measured, staging_area
 from markbook.schema import ATTEMPT_KEY, LIST_KEY
 from markbook.sources.tables import no_rows
@@ -28,7 +28,7 @@ def move_superseded(warehouse: Warehouse, pages: DataFrame, in_force: DataFrame)
         superseded = stage(older.drop("in_force_since"))
         attempts, (count,) = measured(superseded.select(*ATTEMPT_KEY).distinct(), "count(*)")
         if count:
-            archived = materialize(archive.lookup(attempts).select("page_id"))
+            archived = join_side(archive.lookup(attempts).select("page_id"))
             archive.add(superseded.join(archived, "page_id", "left_anti"))
             store.replace(no_rows(warehouse.spark, store.schema), withdrawn=attempts)
 

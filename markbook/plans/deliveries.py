@@ -17,9 +17,9 @@ from markbook.plans import runs
 from markbook.plans.archive import move_superseded
 from markbook.plans.cleaning import clean_lists
 from markbook.plans.warehouse import Warehouse, save
-from markbook.scaling.joins import join_on, join_summary
+from markbook.scaling.joins import join_on, join_side, join_summary
 from markbook.scaling.partitioning import spread
-from markbook.scaling.scratch import materialize, staged, staging_area
+from markbook.scaling.scratch import materialize, measured, staged, staging_area
 from markbook.schema import BIGINT, INT, LIST_KEY, RESULT_PAGES, declare
 from markbook.scope import ALL_TIME, Scope, list_section
 from markbook.sources.tables import read_parquet_folder
@@ -50,19 +50,34 @@ def all_pages(warehouse: Warehouse) -> DataFrame:
     return warehouse.pages.read().union(warehouse.page_archive.read())
 
 
+def unknown_pages(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """One page for each ``page_id`` that is not ``known``.
+
+    The ids are compared apart from the HTML, which is grouped only for ids that came twice.
+    """
+    copies = pages.groupBy("page_id").count().join(known.select("page_id"), "page_id", "left_anti")
+    copies, (repeated,) = measured(copies, "count_if(count > 1)")
+
+    def having(condition: str) -> DataFrame:
+        ids = join_side(copies.where(condition).select("page_id"))
+        return join_on(pages, ids, ["page_id"], "left_semi")
+
+    single = having("count = 1")
+    return single.union(having("count > 1").dropDuplicates(["page_id"])) if repeated else single
+
+
 def add_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Store those pages whose ``page_id`` is in neither the page store nor its archive."""
     warehouse.pages.recover()
     warehouse.page_archive.recover()
-    unknown = pages.join(all_pages(warehouse).select("page_id"), "page_id", "left_anti")
-    new = unknown.select(*RESULT_PAGES.names).dropDuplicates(["page_id"])
+    new = unknown_pages(pages.select(*RESULT_PAGES.names), all_pages(warehouse))
     with staging_area(warehouse.spark) as stage:
         warehouse.pages.add(stage(new.withColumn("delivery", F.lit(open_delivery(warehouse)))))
 
 
 def _extract(warehouse: Warehouse, pages: DataFrame, delivery: int) -> DataFrame:
     """Bring the raw lists of these pages up to date, and return their attempts in force."""
-    parsed = staged(extraction.parse_pages(pages, "delivery"))
+    parsed = extraction.parse_once(pages, staged, "delivery")
     attempts = materialize(extraction.judge_attempts(parsed))
     save(extraction.incomplete_lists(attempts), warehouse.reports / "incomplete_lists")
     changed = materialize(extraction.changed_lists(parsed, attempts, F.col("delivery") == delivery))
@@ -113,8 +128,9 @@ def take_delivery(
     lists = materialize(arrived.select(*LIST_KEY).distinct())
     if sections := frozenset(row[0] for row in lists.select(list_section()).distinct().collect()):
         scope = Scope(sections=sections)
-        stored = join_summary(spread(warehouse.pages.read(scope)), lists, LIST_KEY, "left_semi")
-        in_force = _extract(warehouse, stored, delivery)
+        stored = warehouse.pages.read(scope)
+        touched = join_summary(spread(stored), lists, LIST_KEY, "left_semi")
+        in_force = _extract(warehouse, touched, delivery)
         clean_lists(warehouse, warehouse.raw.read(scope), countries, scope, aliases)
         runs.publish_stored(warehouse, scope)
         move_superseded(warehouse, stored, in_force)
