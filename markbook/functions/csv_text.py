@@ -55,10 +55,35 @@ def field_text(field: Column) -> Column:
     return F.when(field != "", _unquoted(field))
 
 
+def field_texts(record: Column) -> Column:
+    """The `field_text` of every field of a record.
+
+    Most records have at most one quoted field and no quote within it. Cutting those at their commas
+    is cheaper than matching them field by field.
+    """
+
+    def cut(text: Column) -> Column:
+        return F.transform(F.split(text, ","), lambda field: F.when(field != "", field))
+
+    quotes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))
+    before, after = F.substring_index(record, '"', 1), F.substring_index(record, '"', -1)
+    around_quotes = F.concat(
+        cut(F.substr(before, F.lit(1), F.length(before) - 1)),
+        F.array(F.substring_index(F.substring_index(record, '"', 2), '"', -1)),
+        cut(F.substr(after, F.lit(2))),
+    )
+    return (
+        F.when(~record.contains('"'), cut(record))
+        .when((quotes == 2) & before.endswith(",") & after.startswith(","), around_quotes)
+        .otherwise(F.transform(split_fields(record), field_text))
+    )
+
+
 def csv_field(name: str) -> Column:
     """Undo `field_text` for a text column, quoting only what needs it."""
     quoted = f"""concat('"', replace(`{name}`, '"', '""'), '"')"""
-    needs_quotes = rf"""`{name}` = '' OR `{name}` RLIKE '[",\r\n]'"""
+    signs = (f"contains(`{name}`, '{sign}')" for sign in (",", '"', r"\r", r"\n"))
+    needs_quotes = " OR ".join([f"`{name}` = ''", *signs])
     return F.expr(f"if({needs_quotes}, {quoted}, nvl(`{name}`, ''))")
 
 

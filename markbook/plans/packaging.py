@@ -31,10 +31,10 @@ _CONTROL_TOTALS = {
     "score_total": "sum(result_score)",
     "text_bytes": f"sum({_TEXT_BYTES})",
 }
+# A hash passes over nulls, so each value is followed by whether it is one.
+_HASHED = ", ".join(f"{name}, isnull({name})" for name in CLEANED_COLUMNS)
 # The same for two bags of rows in any order, and all but certainly for no others.
-_FINGERPRINT = (
-    f"sum(CAST(xxhash64(to_json(struct({', '.join(CLEANED_COLUMNS)}))) AS decimal(28, 0)))"
-)
+_FINGERPRINT = f"sum(CAST(xxhash64({_HASHED}) AS decimal(28, 0)))"
 
 
 def _release(warehouse: Warehouse) -> dict[str, Folder]:
