@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return exactly the columns they were given, whatever their names. Every stage reads texts
-whole, takes a null text for an empty one, and leaves an empty table empty.
+whole, takes a null text for an empty one, and leaves an empty table empty. The stages that fit
+models or broadcast tables first release what earlier work has left, so that memory does not add up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from markbook.llm.packing import pack_documents
 from markbook.llm.queries import packing_encoder, password_words, piece_digests, training_labels
 from markbook.llm.rule_ensemble import drop_low_quality, fit_rule_ensemble
 from markbook.llm.secret_scan import mask_secrets
-from markbook.scaling.scratch import scratch_folder, staged
+from markbook.scaling.scratch import release_unused, scratch_folder, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,6 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A row is judged by its text alone. Without a badly labelled document, nothing is dropped.
     """
+    release_unused(spark)
     return drop_low_quality(docs, fit_rule_ensemble(docs, training_labels(spark, sf_dir)))
 
 
@@ -30,6 +32,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null ids count as largest, a repeated row stays once, and texts without words are no copies.
     """
+    release_unused(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A row is judged by its text alone, and one without words stays.
     """
+    release_unused(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -51,6 +55,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, also a repeated one or one without id, text or source.
     """
+    release_unused(spark)
     return piece_digests(pack_documents(docs, packing_encoder(spark)), "token_ids")
 
 
