@@ -19,7 +19,7 @@ from markbook.functions import file_chunks
 from markbook.scaling.joins import join_side
 from markbook.scaling.partitioning import shuffle_tasks
 from markbook.scaling.scratch import materialize
-from markbook.session import small_batches
+from markbook.session import small_batches, small_splits
 from markbook.settings import PIECE_BYTES
 from markbook.sources.folder import Folder
 
@@ -75,7 +75,8 @@ def pending_files(lines: DataFrame, folder: Folder) -> Iterator[Folder]:
     raises, no file of ``folder`` has been touched.
     """
     piece_bytes = PIECE_BYTES.of(folder.spark) if folder.can_concatenate() else None
-    chunks, extents = _chunks(lines, piece_bytes)
+    with small_splits(folder.spark):
+        chunks, extents = _chunks(lines, piece_bytes)
     content = "if(offset = 0, concat(binary(header), content), content) AS content"
     placed = chunks.join(extents, ["path", "chunk"]).selectExpr("path", "piece", "offset", content)
     tasks = shuffle_tasks(folder.spark)

@@ -2,7 +2,11 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from markbook.functions import file_chunks
+from markbook.scaling.scratch import staged
+from markbook.session import temporary_setting
 from markbook.sources.single_files import write_files
 
 
@@ -21,3 +25,15 @@ def test_a_writing_task_never_holds_its_whole_share(spark, warehouse, monkeypatc
     )
     write_files(lines, warehouse.exports)
     assert Path(warehouse.exports.path, "a.csv").stat().st_size == 10_000_002
+
+
+def test_the_lines_of_a_large_scan_are_sorted_by_several_tasks(spark, warehouse):
+    # The lines are made-up noise that does not compress: about 20 MB in all.
+    noise = "array_join(transform(sequence(1, 100), n -> md5(concat(id, ':', n))), '') AS noise"
+    rows = staged(spark.range(12_000, numPartitions=6).selectExpr("'a.csv' AS path", noise))
+    line = F.concat_ws(",", F.spark_partition_id(), "noise")
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        write_files(rows.withColumns({"header": F.lit("h"), "line": line}), warehouse.exports)
+    _, *lines = Path(warehouse.exports.path, "a.csv").read_text().splitlines()
+    assert len(set(lines)) == len(lines) == 12_000
+    assert len({line.split(",")[0] for line in lines}) >= 3
