@@ -10,18 +10,27 @@ from markbook.analytics.performances import EVENT, valid_performances
 from markbook.analytics.venues import canonical_venues, match_spellings
 from markbook.plans.warehouse import save
 from markbook.scaling.joins import join_summary
-from markbook.scaling.scratch import materialize
+from markbook.scaling.scratch import Stage, staging_area
+from markbook.session import small_splits
 from markbook.sources.folder import Folder
 
 PERSON = ["person_name", "person_dob", "person_country", "sex"]
 _IDS = ["person_id", "venue_id", "event_id"]
+_RESULT = ["date", "position", "mark_numeric"]
+_MEASURES = ["wind", "result_score", "listings"]
 
 
-def _id_of(key: Sequence[str]) -> Column:
+def _id_of(key: Sequence[str | Column]) -> Column:
     """An id that depends on the key alone, and so is the same in every run."""
     return F.xxhash64(F.to_json(F.struct(*key)))
 
 
+def _profile_id() -> Column:
+    """The id that a person named after a row's profile has."""
+    own = "competitor", "dob", "nat_full", "sex"
+    return _id_of([F.col(source).alias(name) for source, name in zip(own, PERSON)])
+
+
 def check_links(results: DataFrame, table: DataFrame, id_column: str) -> None:
     """Raise a ValueError unless each id of the results or the table is in the table just once."""
     used, offered = results.selectExpr(id_column, "0 AS rows"), table.selectExpr(id_column, "1")
@@ -30,34 +39,69 @@ def check_links(results: DataFrame, table: DataFrame, id_column: str) -> None:
         raise ValueError(f"{id_column} {broken[id_column]} leads to {broken.rows} rows")
 
 
-def publish_linked_results(cleaned: DataFrame, countries: DataFrame, folder: Folder) -> DataFrame:
-    """Replace the tables ``persons``, ``venues``, ``events`` and ``results``; return them joined.
+def _merged_results(valid: DataFrame, profiles: DataFrame, spellings: DataFrame) -> DataFrame:
+    """One row per result, with its three ids. Texts give way to ids before any row is shuffled.
 
-    Results that differ only in the spelling of a person or venue become one, and their
-    ``listings`` add up. A result without a venue has no ``venue_id``. The stored ids are checked,
-    so two keys that hash alike fail the job instead of being taken for one.
+    A person has the id of the profile that they are named after, so only others are looked up.
     """
-    valid = materialize(valid_performances(cleaned).withColumn("event_id", _id_of(EVENT)))
-    profiles = materialize(athlete_identities(valid).withColumn("person_id", _id_of(PERSON)))
-    spellings = materialize(match_spellings(cleaned).withColumn("venue_id", _id_of(["venue_id"])))
-    tables = [
-        save(profiles.select("person_id", *PERSON).distinct(), folder / "persons"),
-        save(canonical_venues(spellings, countries), folder / "venues"),
-        save(valid.select("event_id", *EVENT).distinct(), folder / "events").drop("sex"),
-    ]
-    by_person = join_summary(valid, profiles.select(*PROFILE, "person_id"), PROFILE)
-    merged = (
-        join_summary(by_person, spellings.select("venue", "venue_id"), ["venue"], "left")
-        .groupBy(*_IDS, "date", "position", "mark_numeric")
+    results = valid.select(
+        _profile_id().alias("profile_id"),
+        F.when(F.col("venue").isNotNull(), _id_of(["venue"])).alias("spelling_id"),
+        _id_of(EVENT).alias("event_id"),
+        *_RESULT,
+        *_MEASURES,
+    )
+    variants = profiles.where("profile_id != person_id").select("profile_id", "person_id")
+    venues = spellings.select("spelling_id", "venue_id")
+    located = join_summary(results, venues, ["spelling_id"], "left")
+    return (
+        join_summary(located, variants, ["profile_id"], "left", counted_in=results)
+        .withColumn("person_id", F.coalesce("person_id", "profile_id"))
+        .groupBy(*_IDS, *_RESULT)
         .agg(
             F.max("wind").alias("wind"),
             F.max("result_score").alias("result_score"),
             F.sum("listings").alias("listings"),
         )
     )
-    results = joined = save(merged, folder / "results")
+
+
+def _write_tables(
+    cleaned: DataFrame, countries: DataFrame, folder: Folder, stage: Stage
+) -> list[DataFrame]:
+    """Store and return the persons, venues, events and results."""
+    with small_splits(folder.spark):
+        needed = dict.fromkeys([*PROFILE, *EVENT, "venue", *_RESULT, *_MEASURES])
+        valid = stage(valid_performances(cleaned).select(*needed))
+        ids = {"profile_id": _profile_id(), "person_id": _id_of(PERSON)}
+        profiles = stage(athlete_identities(valid).withColumns(ids).select(*ids, *PERSON))
+        ids = {"spelling_id": _id_of(["venue"]), "venue_id": _id_of(["venue_id"])}
+        spellings = stage(match_spellings(cleaned).withColumns(ids))
+        for table, id_column in ((profiles, "profile_id"), (spellings, "spelling_id")):
+            check_links(table.limit(0), table, id_column)
+        persons = profiles.where("profile_id = person_id").select("person_id", *PERSON)
+        events = valid.select(*EVENT).distinct().select(_id_of(EVENT).alias("event_id"), *EVENT)
+        return [
+            save(persons, folder / "persons"),
+            save(canonical_venues(spellings, countries), folder / "venues"),
+            save(events, folder / "events"),
+            save(_merged_results(valid, profiles, spellings), folder / "results"),
+        ]
+
+
+def publish_linked_results(cleaned: DataFrame, countries: DataFrame, folder: Folder) -> DataFrame:
+    """Replace the tables ``persons``, ``venues``, ``events`` and ``results``; return them joined.
+
+    Results that differ only in the spelling of a person or venue become one, and their
+    ``listings`` add up. A result without a venue has no ``venue_id``. All ids are checked, so two
+    keys that hash alike fail the job instead of being taken for one.
+    """
+    with staging_area(folder.spark) as stage:
+        persons, venues, events, results = _write_tables(cleaned, countries, folder, stage)
+    tables = persons, venues.select("venue_id", "venue", "city"), events.drop("sex")
+    joined = results
     for id_column, table in zip(_IDS, tables):
         check_links(results, table, id_column)
-        joined = join_summary(joined, table.drop("listings"), [id_column], "left")
+        joined = join_summary(joined, table, [id_column], "left", counted_in=results)
     performance = ["type", "normalized_discipline", "date", "venue", "position", "mark_numeric"]
-    return joined.select(*_IDS, *PERSON, *performance, "city", "wind", "result_score", "listings")
+    return joined.select(*_IDS, *PERSON, *performance, "city", *_MEASURES)
