@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import csv_record
 from markbook.functions.labels import fill, list_file_name, list_folder
-from markbook.scaling.joins import SaltedRows
-from markbook.schema import CATALOG_KEY, LIST_KEY, RAW_COLUMNS
+from markbook.scaling.evaluation import compile_apart
+from markbook.scaling.joins import SaltedRows, join_summary
+from markbook.scaling.scratch import materialize
+from markbook.schema import CATALOG_KEY, LIST_KEY, ORIGIN, RAW_COLUMNS
 from markbook.scope import ALL_TIME, SEASONS
 from markbook.sources.csv_files import parse_csv_files, require_sound
 from markbook.sources.folder import Folder
@@ -47,9 +49,13 @@ def write_raw_lists(raw: DataFrame, folder: Folder) -> None:
         folder=list_folder(sex=_storage_name(F.col("sex"), "sex")),
         name=_storage_name(list_file_name(), "type", "discipline", "age_cat"),
     )
-    lists = SaltedRows(raw.where(belongs_to_a_list()), LIST_KEY).clustered()
-    lines = lists.select(path, F.lit(",".join(RAW_COLUMNS)), csv_record(RAW_COLUMNS))
-    write_files(lines.toDF("path", "header", "line"), folder)
+    rows = raw.where(belongs_to_a_list())
+    sizes = rows.groupBy(*LIST_KEY).agg(F.count("*").alias("row_count"))
+    lists = materialize(sizes.withColumn("path", path))
+    placed = join_summary(rows.select(*ORIGIN, *RAW_COLUMNS), lists, LIST_KEY, has_counts=True)
+    lines = compile_apart(placed).select("path", csv_record(RAW_COLUMNS).alias("line"))
+    by_list = SaltedRows(lines, ["path"], counts=lists).clustered()
+    write_files(by_list.withColumn("header", F.lit(",".join(RAW_COLUMNS))), folder)
 
 
 def read_raw_lists(folder: Folder) -> DataFrame:
